@@ -1,0 +1,14 @@
+"""Giving every word of a vocabulary of any size a place in a model of bounded size."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def slot(rank: Column, slots: int) -> Column:
+    """The place of the word with this frequency rank, from 0, among ``slots`` places.
+
+    ``pyspark.ml`` sends a model to every executor whole, so its size needs a bound. Up to ``slots`` words each
+    have a place of their own. Beyond that, the rarer half of the places is shared; no word is left out.
+    """
+    own = slots // 2
+    return F.when(rank < own, rank).otherwise(own + (rank - own) % (slots - own)).cast("int")
