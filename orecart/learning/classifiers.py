@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,6 @@ GRIDS = {
     "perceptron": grid(maxIter=[100]),
 }
 
-# Tells the learners that there are two classes, even if the rows at hand show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -51,13 +49,12 @@ class Classifier:
     def describe(self) -> dict:
         facts = {"classifier": self.kind, **self.setting}
         if self.kind == "perceptron":
-            return facts | {"n_weights": self.model.weights.size}
+            return facts | {"n_weights": self.model.stages[-1].weights.size}
         return facts if self.kind == "forest" else facts | {"intercept": self.model.intercept}
 
 
 def labelled(rows: DataFrame, width: int, values_per_row: int | None = None) -> AbstractContextManager[TrainingSet]:
     """The training set of rows with ``features``, a 0/1 ``label`` and a uniform ``draw``."""
-    rows = rows.select("features", F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES), "draw")
     return training_set(rows, width, FOLDS, two_classes=True, values_per_row=values_per_row)
 
 
@@ -75,7 +72,7 @@ def search(kind: str, train: TrainingSet) -> list[Trial]:
 def fit(kind: str, train: TrainingSet) -> Classifier:
     """Choose the kind's best setting, if it has several, and fit it to all the rows."""
     setting = best(search(kind, train), greatest=True).setting if len(GRIDS[kind]) > 1 else GRIDS[kind][0]
-    rows = train.rows if train.size else _even_prior(train)
+    rows = _with_even_prior(train) if train.lacks_class else train.rows
     if kind == "perceptron":
         # A row costs a network hundreds of times what it costs a linear model, so it pays to use more tasks.
         tasks = task_count(cores(rows.sparkSession), train.size, least=PERCEPTRON_BLOCK)
@@ -94,12 +91,15 @@ def _estimator(kind: str, width: int, setting: dict) -> Estimator:
     if kind == "forest":
         return RandomForestClassifier(numTrees=20, seed=SEED, **setting)
     if kind == "perceptron":
-        layers = [width, width + 1, width, 2]
-        return MultilayerPerceptronClassifier(layers=layers, blockSize=PERCEPTRON_BLOCK, seed=SEED, **setting)
+        # The linear learners standardise by themselves. A network left to small raw values barely moves.
+        scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
+        network = MultilayerPerceptronClassifier(featuresCol="standardised", blockSize=PERCEPTRON_BLOCK, seed=SEED)
+        return Pipeline(stages=[scaler, network.setParams(layers=[width, width + 1, width, 2], **setting)])
     return {"logistic": LogisticRegression, "svm": LinearSVC}[kind](**setting)
 
 
-def _even_prior(train: TrainingSet) -> DataFrame:
-    """What is known without any example: both classes are equally likely, whatever the features."""
+def _with_even_prior(train: TrainingSet) -> DataFrame:
+    """The rows and one featureless example of each class. Given a single class, the learners fail or invert it."""
     blank = array_to_vector(F.array_repeat(F.lit(0.0), train.width))
-    return train.rows.sparkSession.range(0, 2, numPartitions=1).select(blank.alias("features"), F.col("id").alias("label"))
+    prior = train.rows.sparkSession.range(0, 2, numPartitions=1).select(blank, "id")
+    return train.rows.select("features", "label").union(prior)

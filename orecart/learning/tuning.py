@@ -81,6 +81,7 @@ class TrainingSet:
     size: int
     width: int
     usable: list[bool]
+    lacks_class: bool
 
 
 @contextmanager
@@ -103,6 +104,6 @@ def training_set(
     try:
         held = Counter({(row[0], row[1]): row[2] for row in laid_out.groupBy("fold", kind.alias("kind")).count().collect()})
         usable = [all(0 < held[number, value] < totals[value] for value in kinds) for number in range(folds)]
-        yield TrainingSet(laid_out, totals.total(), width, usable)
+        yield TrainingSet(laid_out, totals.total(), width, usable, lacks_class=len(totals) < len(kinds))
     finally:
         laid_out.unpersist()

@@ -58,7 +58,7 @@ class Cooccurrence:
         volumes = self.entries.groupBy(_volume_bucket()).count()
         (totals,), volumes = in_parallel(spark, lambda rows: rows.collect(), [_totals(self.entries), volumes])
         self.pair_total, self.value_total = totals.pair_total, totals.value_total
-        self._shards = _shards_per_block(totals.pairs, totals.longest, volumes, cores(spark), budget)
+        self._shards = shards_per_block(totals.pairs, totals.longest, volumes, cores(spark), budget)
 
     def pair_sums(self, sums: tuple[str, ...] = SUMS, at_least: float = 0, slack: float = 0) -> DataFrame:
         """One row per pair ``left < right`` whose first sum is ``at_least`` the given value.
@@ -178,7 +178,7 @@ def _totals(entries: DataFrame) -> DataFrame:
     ).fillna(0)
 
 
-def _shards_per_block(pairs: float, longest: float, volumes: list, slots: int, budget: Budget) -> list[int]:
+def shards_per_block(pairs: float, longest: float, volumes: list, slots: int, budget: Budget) -> list[int]:
     """Choose the number of blocks and, for each, the number of shards that its tiles need.
 
     More blocks mean more copies of every entry, so volume alone raises their number only to a point, and never

@@ -34,7 +34,7 @@ WITH cleaned AS (
     FROM (SELECT id, unnest(words) AS word FROM worded) JOIN sentiment_lexicon USING (word) GROUP BY id
 ), leaders AS (
     SELECT id, lang AS leader, count(*) AS hits
-    FROM (SELECT id, unnest(tokens) AS word FROM worded) JOIN stop_words USING (word) GROUP BY id, lang
+    FROM (SELECT id, unnest(tokens) AS word FROM worded) JOIN (SELECT DISTINCT * FROM stop_words) USING (word) GROUP BY id, lang
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, lang) = 1
 ), labelled AS (
     SELECT worded.*, coalesce(n, 0)::INTEGER AS n_matched, CASE WHEN abs(mean) > 1e-9 THEN mean ELSE 0 END AS polarity,
@@ -83,7 +83,7 @@ LANGUAGE_CONFUSION = r"""
 WITH tokens AS (
     SELECT doc_id, lower(unnest(regexp_extract_all(text, '\w+'))) AS word FROM documents
 ), leaders AS (
-    SELECT doc_id, lang AS leader FROM tokens JOIN stop_words USING (word) GROUP BY doc_id, lang
+    SELECT doc_id, lang AS leader FROM tokens JOIN (SELECT DISTINCT * FROM stop_words) USING (word) GROUP BY doc_id, lang
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY count(*) DESC, lang) = 1
 )
 SELECT lang AS true_lang, CASE WHEN regexp_matches(text, '\w') THEN coalesce(leader, 'und') ELSE 'no' END AS detected_lang,

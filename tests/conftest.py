@@ -1,13 +1,18 @@
 import os
+import random
 
 import pytest
 
 from orecart.session import get_session
+from orecart.sources.tables import SCHEMAS
+from tests.odd_tables import TABLES, posting
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("orecart tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    session = get_session("orecart tests", "local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -23,5 +28,31 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def odd_dir(spark, tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("odd"), **TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["small", "odd", "empty"])
+def data_dir(request):
+    """Each of three folders in turn: generated tables, a few awkward rows, and no rows at all."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def fraud_dir(spark, tmp_path_factory):
+    """Made-up postings in which only the description gives fraud away, and the odd ones."""
+    rng = random.Random(7)
+    themes = ("ledger audit invoice payroll budget".split(), "wire cash instant fee prize".split())
+    postings = []
+    for number in range(1500):
+        is_fraud = number < 90
+        words = rng.choices(themes[is_fraud], k=8) + rng.choices(themes[not is_fraud], k=2)
+        title = rng.choice(["Clerk", "Senior Clerk", "Agent"])
+        postings.append(posting(f"p{number}", title=title, description=" ".join(words), fraudulent=str(int(is_fraud))))
+    tables = {"job_postings": postings + TABLES["job_postings"], "stop_words": TABLES["stop_words"]}
+    return data_folder(tmp_path_factory.mktemp("fraud"), **tables)
