@@ -1,8 +1,8 @@
 """Exact sums over items that share baskets: words in sentences, movies in users' histories.
 
 The sums are the cells of a sparse matrix product, items by baskets times baskets by items, and are computed like
-one. Items are hashed into blocks, and each two blocks make a *tile* of the result. A task receives the entries of
-its tile's two blocks and adds up their products in arrays of bounded size. Hence:
+one. Items are hashed into *blocks*, and each two blocks make a *tile* of the result. A task receives the entries
+of its tile's blocks, packed in *parcels*, and adds up their products in arrays of bounded size. Hence:
 
 * pairs inside a basket never become rows; a task emits finished sums, after any threshold;
 * a long basket is divided among all tiles, so its work is spread over the cluster;
@@ -11,22 +11,22 @@ its tile's two blocks and adds up their products in arrays of bounded size. Henc
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orecart.operators.joins import attach, union_all
-from orecart.runtime import cores, in_parallel, materialize, ship_with_tasks
+from orecart.operators.tiles import COSINE_SUMS, Tile
+from orecart.runtime import cores, materialize, together
 
-ship_with_tasks(__name__)
+ALL_SUMS = ("baskets", *COSINE_SUMS)
 
-SUMS = ("baskets", "product", "left_square", "right_square")
+_ITEM_BUCKETS = 1 << 12
+_FEW_BLOCKS = 32
+_ENTRIES_PER_PARCEL = 2_000
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,7 @@ class Budget:
 
     entries: int = 4_000_000
     pairs: int = 16_000_000
-    pairs_in_memory: int = 250_000
-
-
-_VOLUME_BUCKETS = 1 << 12
-_BLOCKS_FOR_VOLUME = 32
+    pairs_in_memory: int = 125_000
 
 
 class Cooccurrence:
@@ -51,145 +47,141 @@ class Cooccurrence:
     """
 
     def __init__(self, entries: DataFrame, budget: Budget = Budget()):
-        self.entries = materialize(entries)
-        self._budget = budget
-        self._item_type = self.entries.schema["item"].dataType.simpleString()
         spark = entries.sparkSession
-        volumes = self.entries.groupBy(_volume_bucket()).count()
-        (totals,), volumes = in_parallel(spark, lambda rows: rows.collect(), [_totals(self.entries), volumes])
+        self.entries = materialize(entries)
+        totals, volumes = together(
+            spark, _totals(self.entries).first, self.entries.groupBy(_item_bucket()).count().collect
+        )
         self.pair_total, self.value_total = totals.pair_total, totals.value_total
         self._shards = shards_per_block(totals.pairs, totals.longest, volumes, cores(spark), budget)
+        self._size = sum(count for _, count in volumes)
+        self._chunk = budget.pairs_in_memory
+        self._item_type = self.entries.schema["item"].dataType.simpleString()
 
-    def pair_sums(self, sums: tuple[str, ...] = SUMS, at_least: float = 0, slack: float = 0) -> DataFrame:
+    def pair_sums(self, sums: Sequence[str] = ALL_SUMS, at_least: float = 0, slack: float = 0) -> DataFrame:
         """One row per pair ``left < right`` whose first sum is ``at_least`` the given value.
 
         The sums on offer are ``baskets`` (how many hold both items), ``product`` (of the two values) and
         ``left_square`` and ``right_square`` (of each value), all over the shared baskets. With ``slack``, shards
         keep their small sums to themselves, so the first sum may fall short by up to that much.
         """
-        schema = f"left {self._item_type}, right {self._item_type}, " + ", ".join(f"{name} double" for name in sums)
-        chunk = self._budget.pairs_in_memory
+        chunk = self._chunk
 
-        def summed(routed: DataFrame, threshold: float) -> DataFrame:
+        def summed(tasks: GroupedData, threshold: float) -> DataFrame:
             def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield from _Tile(pa.Table.from_batches(batches), chunk).pair_sums(sums, threshold)
+                yield from Tile(pa.Table.from_batches(batches), chunk).pair_sums(sums, threshold)
+
+            return tasks.applyInArrow(task, self._pair_schema(sums))
 
-            return routed.groupBy("task").applyInArrow(task, schema)
+        def merged(shards: GroupedData) -> DataFrame:
+            pairs = summed(shards, slack / max(self._shards)).groupBy("left", "right")
+            return pairs.agg(*[F.sum(name).alias(name) for name in sums]).where(F.col(sums[0]) >= at_least)
 
-        parts = []
-        for sharded, routed in self._routed():
-            if sharded:
-                partial = summed(routed, slack / max(self._shards))
-                merged = partial.groupBy("left", "right").agg(*[F.sum(name).alias(name) for name in sums])
-                parts.append(merged.where(F.col(sums[0]) >= at_least))
-            else:
-                parts.append(summed(routed, at_least))
-        return union_all(parts)
+        return union_all(merged(tasks) if sharded else summed(tasks, at_least) for sharded, tasks in self._tasks())
 
     def neighbour_means(self) -> DataFrame:
         """Estimate entries from the other entries of their basket, weighted by the items' cosine similarity.
 
         Entries need two more flags: ``known`` ones make the similarities and serve as neighbours, ``wanted`` ones
-        are estimated. Gives ``basket``, ``item``, ``neighbours`` and ``mean`` for every wanted entry that has
-        a neighbour of positive similarity.
+        are estimated. Gives every wanted ``basket``, ``item`` and ``value`` with its number of ``neighbours`` of
+        positive similarity and their weighted ``mean``, null without any.
         """
-        item = self._item_type
-        schema = f"basket bigint, item {item}, neighbours bigint, weight double, weighted double"
-        chunk = self._budget.pairs_in_memory
+        chunk = self._chunk
+        schema = f"basket bigint, item {self._item_type}, neighbours bigint, weight double, weighted double"
 
-        def alone(entries: pa.Table) -> pa.Table:
-            return _Tile(entries, chunk).neighbour_sums()
+        def whole(tasks: GroupedData) -> DataFrame:
+            return tasks.applyInArrow(lambda parcels: Tile(parcels, chunk).neighbour_sums(), schema)
 
-        def with_totals(entries: pa.Table, totals: pa.Table) -> pa.Table:
-            return _Tile(entries, chunk).neighbour_sums(totals)
+        def in_shards(shards: GroupedData) -> DataFrame:
+            both = shards.cogroup(self._totals_for(shards))
+            return both.applyInArrow(lambda parcels, totals: Tile(parcels, chunk).neighbour_sums(totals), schema)
 
-        def shard_sums(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _Tile(pa.Table.from_batches(batches), chunk).pair_sums(SUMS[1:], -math.inf):
-                yield batch.append_column("task", pa.repeat(key[0], len(batch)))
-
-        parts = []
-        for sharded, routed in self._routed():
-            if sharded:
-                # A shard sees only some baskets, so it is handed the totals of its pairs. A pair has one row a shard.
-                columns = f"left {item}, right {item}, product double, left_square double, right_square double, task int"
-                partial = routed.groupBy("task").applyInArrow(shard_sums, columns)
-                pair = Window.partitionBy("left", "right")
-                totals = partial.withColumns({name: F.sum(name).over(pair) for name in SUMS[1:]})
-                grouped = routed.groupBy("task").cogroup(self._by_task(totals, sharded).groupBy("task"))
-                parts.append(grouped.applyInArrow(with_totals, schema))
-            else:
-                parts.append(routed.groupBy("task").applyInArrow(alone, schema))
+        sums = union_all(in_shards(tasks) if sharded else whole(tasks) for sharded, tasks in self._tasks())
         return (
-            union_all(parts)
+            sums.unionByName(self.entries.where("wanted").select("basket", "item", "value"), allowMissingColumns=True)
             .groupBy("basket", "item")
-            .agg(F.sum("neighbours").alias("neighbours"), (F.sum("weighted") / F.sum("weight")).alias("mean"))
+            .agg(
+                F.expr("max(value) AS value"),
+                F.expr("coalesce(sum(neighbours), 0) AS neighbours"),
+                F.expr("sum(weighted) / sum(weight) AS mean"),
+            )
         )
 
-    def _routed(self) -> Iterator[tuple[bool, DataFrame]]:
-        """A copy of each entry for every task that needs it: first those of whole tiles, then those of shards."""
-        blocks = len(self._shards)
-        entries = self.entries.withColumn("block", (_volume_bucket() % blocks).cast("int"))
-        if blocks <= _BLOCKS_FOR_VOLUME:
-            entries = entries.withColumn("others", F.sequence(F.lit(0), F.lit(blocks - 1)))
-        else:
-            present = entries.groupBy("basket").agg(F.collect_set("block").alias("others"))
-            entries = attach(entries, present, "basket")
-        block, other = F.col("block"), F.col("other")
-        low, high = F.least(block, other), F.greatest(block, other)
-        shards_of = F.lit(self._shards)
-        shards = F.greatest(shards_of[block], shards_of[other])
-        tile = F.shiftright(high * (high + 1), 1) + low
-        task = F.pmod(F.hash("basket"), shards) * _tiles(blocks) + tile
-        copies = entries.withColumn("other", F.explode("others"))
-        for sharded in sorted({count > 1 for count in self._shards}):
-            routed = copies.where((shards > 1) == sharded).select(
-                *self.entries.columns, F.signum(block - other).cast("byte").alias("side"), task.alias("task")
-            )
-            yield sharded, self._by_task(routed, sharded)
+    def _totals_for(self, shards: GroupedData) -> GroupedData:
+        """For each shard, the sums over all shards of the pairs that occur in it. A pair has one row per shard."""
+        chunk = self._chunk
 
-    def _by_task(self, rows: DataFrame, sharded: bool) -> DataFrame:
-        counts = sorted(self._shards)
-        tasks = sum(count * (place + 1) for place, count in enumerate(counts) if (count > 1) == sharded)
-        return rows.repartition(tasks, "task") if sharded else rows.repartitionById(_tiles(len(counts)), "task")
+        def task(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in Tile(pa.Table.from_batches(batches), chunk).pair_sums(COSINE_SUMS):
+                yield batch.append_column("task", pa.repeat(key[0], len(batch)))
 
+        partial = shards.applyInArrow(task, f"{self._pair_schema(COSINE_SUMS)}, task int")
+        totals = {name: F.sum(name).over(Window.partitionBy("left", "right")) for name in COSINE_SUMS}
+        return self._grouped(partial.withColumns(totals), sharded=True)
 
-def cosine(product: Column, left_square: Column, right_square: Column) -> Column:
-    """The cosine of two items' values over their shared baskets, 0 if either has only zeros there."""
-    return F.least(F.coalesce(F.try_divide(product, F.sqrt(left_square * right_square)), F.lit(0.0)), F.lit(1.0))
+    def _parcels(self) -> DataFrame:
+        """The ``entries`` of a ``block`` and a ``lot`` of baskets in one row, with the ``others``: the blocks to meet.
 
+        Copying and converting one long row costs far less than doing so for each entry. With many blocks, most
+        baskets miss most of them; each basket is then a lot of its own and goes only where it has partners.
+        """
+        blocks = len(self._shards)
+        lots = max(self._size // (blocks * _ENTRIES_PER_PARCEL), 8 * max(self._shards))
+        lot = F.pmod(F.xxhash64("basket"), lots) if blocks <= _FEW_BLOCKS else F.xxhash64("basket")
+        placed = self.entries.withColumns({"block": (_item_bucket() % blocks).cast("int"), "lot": lot})
+        # Packing merges nothing, so it is left until after the shuffle, where rows of a parcel are together.
+        grouped = placed.repartition("block", "lot").groupBy("block", "lot")
+        parcels = grouped.agg(F.collect_list(F.struct(*self.entries.columns)).alias("entries"))
+        if blocks <= _FEW_BLOCKS:
+            return parcels.withColumn("others", F.expr(f"sequence(0, {blocks - 1})"))
+        return attach(parcels, placed.groupBy("lot").agg(F.collect_set("block").alias("others")), "lot")
+
+    def _tasks(self) -> Iterator[tuple[bool, GroupedData]]:
+        """Copies of the parcels, grouped by the task that needs them: those of whole tiles, then those of shards."""
+        shards = f"array({', '.join(map(str, self._shards))})"
+        copies = (
+            self._parcels()
+            .selectExpr("block", "lot", "entries", "explode(others) AS other")
+            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+            .selectExpr("*", f"greatest({shards}[low], {shards}[high]) AS shards")
+        )
+        task = f"int(pmod(lot, shards) * {self._tile_count()} + high * (high + 1) DIV 2 + low) AS task"
+        for sharded in sorted({count > 1 for count in self._shards}):
+            routed = copies.where("shards > 1" if sharded else "shards = 1")
+            yield sharded, self._grouped(routed.selectExpr("entries", "sign(block - other) AS side", task), sharded)
 
-def _volume_bucket() -> Column:
-    return F.pmod(F.xxhash64("item"), _VOLUME_BUCKETS)
+    def _grouped(self, rows: DataFrame, sharded: bool) -> GroupedData:
+        """About one partition per task. Sizing partitions by their bytes would overlook the quadratic work."""
+        if not sharded:
+            return rows.repartitionById(self._tile_count(), "task").groupBy("task")
+        tasks = sum(count * tiles for tiles, count in enumerate(sorted(self._shards), start=1) if count > 1)
+        return rows.repartition(tasks, "task").groupBy("task")
 
+    def _tile_count(self) -> int:
+        return math.comb(len(self._shards) + 1, 2)
 
-def _tiles(blocks: int) -> int:
-    return blocks * (blocks + 1) // 2
+    def _pair_schema(self, sums: Sequence[str]) -> str:
+        return ", ".join([f"left {self._item_type}", f"right {self._item_type}", *(f"{name} double" for name in sums)])
 
 
-def _totals(entries: DataFrame) -> DataFrame:
-    baskets = entries.groupBy("basket").agg(
-        F.count("*").cast("double").alias("n"), F.sum("value").alias("total"), F.expr("sum(value * value) AS squares")
-    )
-    return baskets.selectExpr(
-        "sum(n * (n - 1) / 2) AS pairs",
-        "max(n) AS longest",
-        "sum((total * total - squares) / 2) AS pair_total",
-        "sum(total) AS value_total",
-    ).fillna(0)
+def cosine() -> Column:
+    """From a pair's sums, the cosine of its items' values over their shared baskets; 0 if either has only zeros."""
+    return F.expr("least(coalesce(try_divide(product, sqrt(left_square * right_square)), 0), 1)")
 
 
-def shards_per_block(pairs: float, longest: float, volumes: list, slots: int, budget: Budget) -> list[int]:
+def shards_per_block(pairs: float, longest: float, volumes: Sequence, slots: int, budget: Budget) -> list[int]:
     """Choose the number of blocks and, for each, the number of shards that its tiles need.
 
-    More blocks mean more copies of every entry, so volume alone raises their number only to a point, and never
-    far beyond the usual basket length; shards take over from there. The longest basket may ask for more.
+    ``volumes`` are the item buckets with their numbers of entries. More blocks mean more copies of every entry,
+    so volume alone raises their number only to a point, and never far beyond the usual basket length; shards take
+    over from there. The ``longest`` basket may ask for more blocks, to keep its share of a tile within budget.
     """
     entries = sum(count for _, count in volumes)
     if not entries:
         return [1]
     wanted = max(math.sqrt(2 * max(slots, 2 * pairs / budget.pairs)), 4 * entries / budget.entries)
-    affordable = min(_BLOCKS_FOR_VOLUME, max(4, 4 * pairs / entries))
-    blocks = min(math.ceil(max(min(wanted, affordable), longest / math.sqrt(budget.pairs))), _VOLUME_BUCKETS)
+    affordable = min(_FEW_BLOCKS, max(4, 4 * pairs / entries))
+    blocks = min(math.ceil(max(min(wanted, affordable), longest / math.sqrt(budget.pairs))), _ITEM_BUCKETS)
     block_volumes = [0] * blocks
     for bucket, count in volumes:
         block_volumes[bucket % blocks] += count
@@ -197,95 +189,17 @@ def shards_per_block(pairs: float, longest: float, volumes: list, slots: int, bu
     return [max(1, math.ceil(volume * load_per_entry)) for volume in block_volumes]
 
 
-class _Tile:
-    """One task's entries as arrays. ``side`` is -1 or 1 for the tile's two blocks, and 0 if they are the same."""
-
-    def __init__(self, entries: pa.Table, pairs_in_memory: int):
-        self.items = pc.unique(entries["item"]).sort()
-        self.item = self._codes(entries["item"])
-        self.basket = entries["basket"].to_numpy()
-        self.value = entries["value"].to_numpy()
-        self.side = entries["side"].to_numpy()
-        flagged = "known" in entries.column_names
-        self.known = entries["known"].to_numpy() if flagged else None
-        self.wanted = entries["wanted"].to_numpy() if flagged else None
-        self.pairs_in_memory = pairs_in_memory
-
-    def pair_sums(self, names: tuple[str, ...], at_least: float) -> Iterator[pa.RecordBatch]:
-        for left, right, pair, keys in self._meetings():
-            sums = self._sums(names, left, right, pair)
-            keep = sums[0] >= at_least
-            codes = np.divmod(keys[keep], len(self.items))
-            columns = [*map(self.items.take, codes), *(total[keep] for total in sums)]
-            yield pa.record_batch(columns, names=["left", "right", *names])
-
-    def neighbour_sums(self, totals: pa.Table | None = None) -> pa.Table:
-        """Per wanted entry, the number, weight and weighted values of its neighbours within this tile."""
-        if totals is not None:
-            places = pd.Index(self._codes(totals["left"]) * len(self.items) + self._codes(totals["right"]))
-            given = _cosines(*(totals[name].to_numpy() for name in SUMS[1:]))
-        neighbours, weight, weighted = np.zeros((3, len(self.item)))
-        for left, right, pair, keys in self._meetings():
-            if totals is None:
-                similarity = _cosines(*self._sums(SUMS[1:], left, right, pair))[pair]
-            else:
-                similarity = given[places.get_indexer(keys)][pair]
-            for entry, neighbour in ((left, right), (right, left)):
-                share = np.where(self.known[neighbour] & (similarity > 0), similarity, 0.0)
-                np.add.at(neighbours, entry, np.sign(share))
-                np.add.at(weight, entry, share)
-                np.add.at(weighted, entry, share * self.value[neighbour])
-        keep = self.wanted & (neighbours > 0)
-        return pa.table(
-            {
-                "basket": self.basket[keep],
-                "item": self.items.take(self.item[keep]),
-                "neighbours": neighbours[keep].astype(np.int64),
-                "weight": weight[keep],
-                "weighted": weighted[keep],
-            }
-        )
-
-    def _codes(self, items: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(items, self.items).to_numpy().astype(np.int64)
-
-    def _sums(self, names: tuple[str, ...], left: np.ndarray, right: np.ndarray, pair: np.ndarray) -> list[np.ndarray]:
-        x, y = self.value[left], self.value[right]
-        counted = np.ones(len(pair)) if self.known is None else self.known[left] & self.known[right]
-        factors = {"baskets": (1.0, 1.0), "product": (x, y), "left_square": (x, x), "right_square": (y, y)}
-        return [np.bincount(pair, math.prod(factors[name], start=counted)) for name in names]
+def _item_bucket() -> Column:
+    return F.pmod(F.xxhash64("item"), _ITEM_BUCKETS)
 
-    def _meetings(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each time two entries share a basket, a few matrix rows at a time, so every pair falls in one chunk.
 
-        A chunk holds, per meeting, the positions of the entries with the lesser and the greater item and the
-        number of their pair; and, per pair, the key made of both items' codes.
-        """
-        width = len(self.items)
-        basket_start = pd.factorize(self.basket)[0] * width
-        place = basket_start + self.item
-        columns = np.flatnonzero(self.side >= 0)
-        columns = columns[np.argsort(place[columns])]
-        rows = np.flatnonzero(self.side <= 0)
-        rows = rows[np.argsort(place[rows])]
-        first = np.searchsorted(place[columns], np.where(self.side[rows] == 0, place[rows] + 1, basket_start[rows]))
-        partners = np.searchsorted(place[columns], basket_start[rows] + width) - first
-
-        by_item = np.argsort(self.item[rows], kind="stable")
-        load = np.bincount(self.item[rows], partners, width)
-        chunk_of_item = (np.cumsum(load) - load) // self.pairs_in_memory
-        cuts = np.flatnonzero(np.diff(chunk_of_item[self.item[rows[by_item]]])) + 1
-        for chunk in np.split(by_item, cuts):
-            counts = partners[chunk]
-            if not counts.any():
-                continue
-            one = np.repeat(rows[chunk], counts)
-            other = columns[np.arange(len(one)) + np.repeat(first[chunk] - (np.cumsum(counts) - counts), counts)]
-            in_order = self.item[one] < self.item[other]
-            left, right = np.where(in_order, one, other), np.where(in_order, other, one)
-            yield left, right, *pd.factorize(self.item[left] * width + self.item[right])
-
-
-def _cosines(product: np.ndarray, left_square: np.ndarray, right_square: np.ndarray) -> np.ndarray:
-    length = np.sqrt(left_square * right_square)
-    return np.divide(product, length, out=np.zeros_like(length), where=length > 0)
+def _totals(entries: DataFrame) -> DataFrame:
+    baskets = entries.groupBy("basket").agg(
+        F.expr("double(count(*)) AS n"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares")
+    )
+    return baskets.selectExpr(
+        "sum(n * (n - 1) / 2) AS pairs",
+        "max(n) AS longest",
+        "sum((total * total - squares) / 2) AS pair_total",
+        "sum(total) AS value_total",
+    ).fillna(0)

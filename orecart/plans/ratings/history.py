@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.draws import train_or_test
+from orecart.operators.columns import cast_columns
 from orecart.operators.joins import union_all
 from orecart.operators.sampling import number_copies
 from orecart.runtime import in_parallel, materialize
@@ -28,8 +29,10 @@ def split_current(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: in
 
 def split_raw(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Every row as it is, stored, with a ``split``. Copies of a row are drawn one by one."""
-    numbered = number_copies(ratings)
-    return materialize(numbered.select(*ratings.columns, train_or_test(numbered.columns, train_share, seed).alias("split")))
+    # Grouping by the number itself would turn -0.0 into 0.0.
+    numbered = number_copies(cast_columns(ratings, ["rating"], "string"))
+    drawn = numbered.select(*ratings.columns, train_or_test(numbered.columns, train_share, seed).alias("split"))
+    return materialize(cast_columns(drawn, ["rating"], "double"))
 
 
 def store_split(rows: DataFrame, output: Output) -> DataFrame:

@@ -72,10 +72,7 @@ def neighbour_predictions(ratings: DataFrame, known: str = "true", wanted: str =
     Both are conditions on the rows; similarities come from the known ones. No neighbour is left out.
     """
     pairs = Cooccurrence(ratings.selectExpr(*_ENTRY, f"{known} AS known", f"{wanted} AS wanted"))
-    joined = pairs.entries.where("wanted").join(pairs.neighbour_means(), ["basket", "item"], "left")
-    return joined.selectExpr("basket", "item", "value", "coalesce(neighbours, 0)", "mean").toDF(
-        *PAIR, "rating", "n_neighbours", "prediction"
-    )
+    return pairs.neighbour_means().toDF(*PAIR, "rating", "n_neighbours", "prediction")
 
 
 def _partners_of(ratings: DataFrame, movie_id: int) -> DataFrame:
@@ -99,5 +96,5 @@ def _with_raters(sums: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _scored(sums: DataFrame) -> DataFrame:
-    score = cosine(F.col("product"), F.col("left_square"), F.col("right_square"))
-    return sums.select("left", "right", score, F.expr("bigint(baskets)")).toDF("movie_a", "movie_b", "score", "strength")
+    scored = sums.select("left", "right", cosine(), F.expr("bigint(baskets)"))
+    return scored.toDF("movie_a", "movie_b", "score", "strength")

@@ -13,12 +13,8 @@ def stop_list(spark: SparkSession, data_dir: str, lang: str = "en") -> Lookup:
 
 
 def language_profiles(spark: SparkSession, data_dir: str) -> Lookup:
-    return profiles_of(load(spark, data_dir, "stop_words"))
-
-
-def profiles_of(stop_words: DataFrame) -> Lookup:
-    """From each function ``word`` to the languages (``lang``) that use it."""
-    return Lookup(stop_words.groupBy("word").agg(F.collect_set("lang")))
+    """From each function word to the languages that use it."""
+    return Lookup(load(spark, data_dir, "stop_words").groupBy("word").agg(F.collect_set("lang")))
 
 
 def polarities(spark: SparkSession, data_dir: str) -> Lookup:

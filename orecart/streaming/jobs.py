@@ -13,6 +13,7 @@ from orecart.plans.postings.fraud import FraudScorer
 from orecart.plans.ratings import history
 from orecart.plans.speeches import trends
 from orecart.plans.tweets import corpus, sentiment
+from orecart.runtime import spread
 from orecart.sources.store import Store, Table, replaced_by, summed_by
 from orecart.sources.tables import SCHEMAS, text_schema
 from orecart.sources.word_lists import polarities, stop_list
@@ -83,7 +84,8 @@ def stream_tweet_sentiment(
     stop_words, lexicon = stop_list(spark, data_dir), polarities(spark, data_dir)
 
     def counts(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"hours": sentiment.hourly_counts(sentiment.with_sentiment(corpus.with_words(batch, stop_words), lexicon))}
+        labelled = sentiment.with_sentiment(corpus.with_words(spread(batch), stop_words), lexicon)
+        return {"hours": sentiment.hourly_counts(labelled)}
 
     keep_current(read_stream(spark, tweets, "tweets", files_per_batch).dropna(), tables, counts, poll_seconds)
     return tables.read("hours")
@@ -103,7 +105,7 @@ def stream_word_counts(
     stop_words = stop_list(spark, data_dir)
 
     def counts(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"words": trends.yearly_reach(trends.dated_words(batch, stop_words))}
+        return {"words": trends.yearly_reach(trends.dated_words(spread(batch), stop_words))}
 
     keep_current(read_stream(spark, speeches, "speeches", files_per_batch), tables, counts, poll_seconds)
     return tables.read("words")
@@ -139,7 +141,7 @@ def stream_posting_scoring(
     sound = has_sound_flags(FLAGS).eqNullSafe(True)
 
     def scored(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"scores": scorer.score(batch.where(sound), stop_words), "quarantine": batch.where(~sound)}
+        return {"scores": scorer.score(spread(batch.where(sound)), stop_words), "quarantine": batch.where(~sound)}
 
     keep_current(stream, tables, scored, poll_seconds)
     scores = tables.read("scores").selectExpr("job_id", "'scored' AS status", "score", "prediction")

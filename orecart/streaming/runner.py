@@ -1,15 +1,20 @@
 """Running a stream into a store so that every row takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orecart.session import temporary_settings
 from orecart.sources.store import Store
 from orecart.sources.tables import SCHEMAS
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is too late to count, so state never expires. It lives on disk, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,20 +41,9 @@ def keep_current(
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{store.folder}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is too late to count, so state never expires and must not live on the heap."""
-    before = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_PROVIDER, before)

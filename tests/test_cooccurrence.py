@@ -52,11 +52,12 @@ def test_neighbour_means_use_known_entries_only(spark, budget):
     known = [entry for entry in entries if entry[3]]
     similarity = {pair: xy / math.sqrt(xx * yy) for pair, (_, xy, xx, yy) in brute_force_sums(known).items() if xy > 0}
     expected = []
-    for basket, item, _, _, wanted in entries:
+    for basket, item, own, _, wanted in entries:
         others = [(similarity.get((min(item, i), max(item, i))), value) for b, i, value, *_ in known if b == basket]
         others = [(weight, value) for weight, value in others if weight]
-        if wanted and others:
-            expected.append((basket, item, len(others), sum(w * v for w, v in others) / sum(w for w, _ in others)))
+        mean = sum(w * v for w, v in others) / sum(w for w, _ in others) if others else None
+        if wanted:
+            expected.append((basket, item, own, len(others), mean))
     table = local_table(spark, entries, "basket bigint, item bigint, value double, known boolean, wanted boolean")
     assert_same_rows(Cooccurrence(table, BUDGETS[budget]).neighbour_means(), expected)
 

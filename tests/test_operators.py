@@ -9,15 +9,16 @@ from pyspark.sql.types import NumericType, StringType
 from orecart.operators import columns, joins, lookup, metrics, ranking, sampling
 from orecart.operators.lookup import Lookup
 from orecart.operators.top_products import top_products
+from orecart.session import temporary_settings
 from orecart.sources.tables import local_table
-from tests.support import assert_same_rows, final_plan, pairwise_auc, settings
+from tests.support import assert_same_rows, final_plan, pairwise_auc
 
 
 @pytest.fixture(params=["in one sort", "in ranges"])
 def either_ranking(request, spark, monkeypatch):
     if request.param == "in ranges":
         monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_SORT", 0)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -38,7 +39,7 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, monkeypatch)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = hot_rows(spark)
-    with settings(spark, scaled_down):
+    with temporary_settings(spark, scaled_down):
         plan = final_plan(joins.attach(rows, rows.groupBy("key").count(), "key"))
     assert "skew=true" in plan and "Broadcast" not in plan
 
@@ -164,5 +165,5 @@ def test_top_products_equal_scoring_everything(spark, vectors_per_task):
         return local_table(spark, [(key, list(v)) for key, v in vectors.items()], f"{name} bigint, vector array<double>")
 
     pairs = local_table(spark, seen, "user bigint, item bigint")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_same_rows(top_products(table("user", users), table("item", items), pairs, 4, vectors_per_task), expected)
