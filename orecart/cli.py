@@ -42,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
                 shown = None if parameter.default is None else f"default: {parameter.default}"
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, type=kind, default=parameter.default, help=shown)
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format for --save")
     return parser
 

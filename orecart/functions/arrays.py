@@ -47,5 +47,6 @@ def multi_hot(indexes: Column | str, width: int) -> Column:
 
 def sparse_vector(width: int, indexes: Column, values: Column) -> Column:
     """A sparse ``pyspark.ml`` vector from ascending indexes, built without leaving the JVM."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), indexes.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": indexes, "values": values}
+    stored_form = F.struct(*[field.alias(name) for name, field in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored_form)), StructType().add("vector", VectorUDT()))["vector"]

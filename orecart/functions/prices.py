@@ -30,8 +30,3 @@ def realized_volatility(log_returns: str, within: str = "true") -> str:
 def inverse_root(count: str, scale: float = 1.0) -> str:
     """``sqrt(scale / count)``, null unless the count is positive."""
     return f"if({count} > 0, sqrt({scale}D / {count}), NULL)"
-
-
-def named(expressions: dict[str, str], prefix: str = "") -> list[str]:
-    """Select-list items from expressions by name."""
-    return [f"{expression} AS {prefix}{name}" for name, expression in expressions.items()]

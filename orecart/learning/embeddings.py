@@ -62,7 +62,8 @@ class Embedding:
             return rows.withColumn(vector, F.array_repeat(F.lit(0.0), DIMENSIONS)).drop("_tokens")
         rows = self._model.transform(rows).withColumn("_mean", vector_to_array(F.col("_mean")))
         share = f"array_repeat({known} / greatest(size({words}), 1), {DIMENSIONS})"
-        return rows.withColumn(vector, F.expr(f"zip_with(_mean, {share}, (x, share) -> x * share)")).drop("_tokens", "_mean")
+        scaled = F.expr(f"zip_with(_mean, {share}, (x, share) -> x * share)")
+        return rows.withColumn(vector, scaled).drop("_tokens", "_mean")
 
     def save(self, path: str) -> None:
         self._known.write.parquet(f"{path}/known")

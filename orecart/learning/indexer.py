@@ -20,7 +20,9 @@ from orecart.operators.ranking import with_position
 from orecart.runtime import in_parallel, materialize
 
 
-class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable):
+class FrequencyIndexer(
+    Estimator, HasInputCols, HasOutputCols, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable
+):
     """Ranks each column's non-null values from 0: by falling frequency, ties in code point order.
 
     Unlike ``StringIndexer`` it takes arrays and whole-number row weights, and its codes stay a distributed

@@ -51,7 +51,9 @@ def task_count(slots: int, values: int, least: int = MIN_VALUES_PER_TASK, most:
     return max(1, min(slots, values // least), math.ceil(values / most))
 
 
-def cross_validate(rows: DataFrame, usable: Sequence[bool], groups: Sequence[Sequence[dict]], assess: Assess) -> list[Trial]:
+def cross_validate(
+    rows: DataFrame, usable: Sequence[bool], groups: Sequence[Sequence[dict]], assess: Assess
+) -> list[Trial]:
     """Score all settings on each ``fold`` of the rows that is ``usable``, several fits at a time.
 
     ``assess(settings, fit_rows, held_out)`` is called once per group and fold, so settings that can share a fit
@@ -93,16 +95,18 @@ def training_set(
     There are fewer ``folds`` if the rows, or those of the smaller of ``two_classes``, are too few. Sparse vectors
     should state their usual ``values_per_row``.
     """
-    kind = F.col("label").cast("int") if two_classes else F.lit(0)
+    kind = (F.col("label").cast("int") if two_classes else F.lit(0)).alias("kind")
     kinds = (0, 1) if two_classes else (0,)
-    totals = Counter(dict(rows.groupBy(kind.alias("kind")).count().collect()))
+    totals = Counter(dict(rows.groupBy(kind).count().collect()))
     folds = max(2, min(folds, *(totals[value] for value in kinds)))
     tasks = task_count(cores(rows.sparkSession), totals.total() * (values_per_row or width))
     fold = F.floor(F.col("draw") * folds).alias("fold")
-    laid_out = materialize(rows.repartition(tasks, "draw").sortWithinPartitions("draw").select("features", "label", fold))
+    ordered = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+    laid_out = materialize(ordered.select("features", "label", fold))
     laid_out.persist()
     try:
-        held = Counter({(row[0], row[1]): row[2] for row in laid_out.groupBy("fold", kind.alias("kind")).count().collect()})
+        sizes = laid_out.groupBy("fold", kind).count().collect()
+        held = Counter({(number, value): size for number, value, size in sizes})
         usable = [all(0 < held[number, value] < totals[value] for value in kinds) for number in range(folds)]
         yield TrainingSet(laid_out, totals.total(), width, usable, lacks_class=len(totals) < len(kinds))
     finally:

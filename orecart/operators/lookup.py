@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from orecart.operators.joins import attach
 
 MAX_INLINE_ENTRIES = 20_000
-MAX_INLINE_BYTES = 1 << 20
+MAX_INLINE_ENTRY_BYTES = 256
 _ENTRIES_PER_BUCKET = 3
 
 
@@ -65,9 +65,10 @@ class Lookup:
 
     def _as_constant(self) -> Column | None:
         """The table as an array of small maps, one per hash bucket: Spark searches a single map entry by entry."""
-        entry = F.to_json(F.create_map("_key", "_value"))
-        entries = self._table.select(F.hash("_key"), entry).take(MAX_INLINE_ENTRIES + 1)
-        if len(entries) > MAX_INLINE_ENTRIES or sum(len(text) for _, text in entries) > MAX_INLINE_BYTES:
+        entry = "to_json(map(_key, _value))"
+        short_entry = f"if(octet_length({entry}) <= {MAX_INLINE_ENTRY_BYTES}, {entry}, NULL)"
+        entries = self._table.selectExpr("hash(_key)", short_entry).take(MAX_INLINE_ENTRIES + 1)
+        if len(entries) > MAX_INLINE_ENTRIES or not all(text for _, text in entries):
             return None
         buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
         for code, text in entries:

@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import dot
@@ -35,36 +35,49 @@ def top_products(
     ``users`` has ``user`` and ``vector``, ``items`` has ``item`` and ``vector``, and ``seen`` has the distinct
     ``user`` and ``item`` pairs to leave out. Ids are bigint and vectors are arrays of double.
     """
-    length = F.sqrt(dot("vector", "vector"))
-    placed = with_position(items.withColumn("length", length), "place", [F.desc("length"), "item"])
-    items = materialize(placed.selectExpr("item", "vector", "length", f"int(place DIV {vectors_per_task}) AS shard"))
-    longest = [row[1] for row in sorted(items.groupBy("shard").agg(F.max("length")).collect())]
+    items = _in_shards(items, vectors_per_task)
+    longest = [length for _, length in sorted(items.groupBy("shard").agg(F.max("length")).collect())]
     groups = max(cores(users.sparkSession), math.ceil(users.count() / vectors_per_task))
-    seen_in_shard = (
-        attach(seen, items.select("item", "shard"), "item").groupBy("user", "shard").agg(F.collect_list("item").alias("seen"))
-    )
+    seen = attach(seen, items.select("item", "shard"), "item")
+    seen_in_shard = seen.groupBy("user", "shard").agg(F.collect_list("item").alias("seen"))
+
+    def best_of(visits: DataFrame, shards: range) -> DataFrame:
+        def by_task(rows: DataFrame, group: str) -> GroupedData:
+            numbered = rows.selectExpr("*", f"{group} AS group").selectExpr("*", f"shard * {groups} + group AS task")
+            return numbered.repartitionById(groups * len(shards), "task").groupBy("task")
 
-    def visit(visits: DataFrame, shards: DataFrame, shard_count: int) -> DataFrame:
-        left = visits.join(seen_in_shard, ["user", "shard"], "left").withColumn("group", F.pmod(F.hash("user"), groups))
-        right = shards.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        left, right = (
-            side.selectExpr("*", f"shard * {groups} + group AS task").repartitionById(groups * shard_count, "task").groupBy("task")
-            for side in (left, right)
-        )
-        return left.cogroup(right).applyInArrow(lambda u, i: _best(u, i, k), "user bigint, item bigint, score double")
+        visitors = by_task(visits.join(seen_in_shard, ["user", "shard"], "left"), f"pmod(hash(`user`), {groups})")
+        visited = items.where(F.col("shard").between(shards[0], shards[-1]))
+        both = visitors.cogroup(by_task(visited, f"explode(sequence(0, {groups - 1}))"))
+        return both.applyInArrow(lambda left, right: _best(left, right, k), "user bigint, item bigint, score double")
 
-    picks = visit(users.withColumn("shard", F.lit(0)), items.where("shard = 0"), 1)
+    picks = best_of(users.withColumn("shard", F.lit(0)), range(1))
     if len(longest) > 1:
         picks = materialize(picks)
-        to_beat = picks.groupBy("user").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
-        waiting = users.join(to_beat, "user", "left").select("*", length.alias("length"))
-        visits = waiting.select("*", F.posexplode(F.lit(longest)).alias("shard", "longest")).where(
-            f"shard > 0 AND (to_beat IS NULL OR length * longest * {_BOUND_SLACK}D >= to_beat)"
-        )
-        picks = picks.unionByName(visit(visits.select("user", "vector", "shard"), items.where("shard > 0"), len(longest) - 1))
+        picks = picks.unionByName(best_of(_further_visits(users, picks, longest, k), range(1, len(longest))))
     return top_per_group(picks, "rank", [F.desc("score"), "item"], ["user"], k)
 
 
+def _with_length(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("length", F.sqrt(dot("vector", "vector")))
+
+
+def _in_shards(items: DataFrame, size: int) -> DataFrame:
+    placed = with_position(_with_length(items), "place", [F.desc("length"), "item"])
+    return materialize(placed.selectExpr("item", "vector", "length", f"int(place DIV {size}) AS shard"))
+
+
+def _further_visits(users: DataFrame, picks: DataFrame, longest: list[float], k: int) -> DataFrame:
+    """Each user with every later shard whose ``longest`` vector could beat the last of the user's picks."""
+    to_beat = picks.groupBy("user").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
+    return (
+        _with_length(users.join(to_beat, "user", "left"))
+        .select("*", F.posexplode(F.lit(longest)).alias("shard", "longest"))
+        .where(f"shard > 0 AND (to_beat IS NULL OR length * longest * {_BOUND_SLACK}D >= to_beat)")
+        .select("user", "vector", "shard")
+    )
+
+
 def _best(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
     items = items.sort_by("item")
     user_ids, item_ids = users["user"].to_numpy(), items["item"].to_numpy()

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from orecart.functions.prices import log_return, named, realized_volatility, relative_spread, weighted_price
-from orecart.plans.market.buckets import BUCKET, SECOND, STRETCH_STARTS, per_bucket, previous, series, ticks
+from orecart.functions.prices import log_return, realized_volatility, relative_spread, weighted_price
+from orecart.plans.market.buckets import BUCKET, SECOND, STRETCH_STARTS, named, per_bucket, previous, series, ticks
 
 QUOTE = ("bid_price1", "ask_price1", "bid_price2", "ask_price2", "bid_size1", "ask_size1", "bid_size2", "ask_size2")
 

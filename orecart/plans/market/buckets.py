@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orecart.functions.prices import named
-
 BUCKET = ("stock_id", "time_id")
 SECOND = "seconds_in_bucket"
 
@@ -28,6 +26,11 @@ def ticks(bucket_series: DataFrame) -> DataFrame:
     return bucket_series.selectExpr(*BUCKET, "inline(ticks)")
 
 
+def named(expressions: dict[str, str], prefix: str = "") -> list[str]:
+    """Select-list items from SQL expressions by name."""
+    return [f"{expression} AS {prefix}{name}" for name, expression in expressions.items()]
+
+
 def per_bucket(rows: DataFrame, aggregates: dict[str, str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*BUCKET).agg(*map(F.expr, named(aggregates, prefix)))
 

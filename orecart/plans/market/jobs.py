@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orecart.functions.prices import named
 from orecart.operators.columns import min_max_scale
-from orecart.plans.market import book, feature_table, forecasts, storage, trades
-from orecart.plans.market.buckets import BUCKET
+from orecart.plans.market import book, feature_table, storage, trades
+from orecart.plans.market.buckets import BUCKET, named
+from orecart.plans.market.forecasts import VolatilityModels, persistence_metrics
 from orecart.sources.csv import read_csv
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
@@ -64,7 +64,8 @@ def target_stock_split(spark: SparkSession, data_dir: str, *, seed: int = featur
 
 def volatility_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table that the volatility models learn from: every target with its split and 195 features."""
-    return feature_table.build(*(load(spark, data_dir, name) for name in ("order_book", "trades", "volatility_targets")))
+    tables = [load(spark, data_dir, name) for name in ("order_book", "trades", "volatility_targets")]
+    return feature_table.build(*tables)
 
 
 def market_partitioned_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def build_model_matrix(spark: SparkSession, features_csv: str, *, output: str |
 
 def naive_volatility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast that volatility stays as it was, per stock and overall."""
-    return forecasts.persistence_metrics(load(spark, data_dir, "order_book"), load(spark, data_dir, "volatility_targets"))
+    return persistence_metrics(load(spark, data_dir, "order_book"), load(spark, data_dir, "volatility_targets"))
 
 
 def volatility_linear(
@@ -139,9 +140,9 @@ def volatility_weighted_boosting(
     return _models(spark, data_dir, features_csv, output).weighted_predictions()
 
 
-def _models(spark: SparkSession, data_dir: str, features_csv: str | None, output: str | None) -> forecasts.VolatilityModels:
+def _models(spark: SparkSession, data_dir: str, features_csv: str | None, output: str | None) -> VolatilityModels:
     if features_csv:
         table = feature_table.from_text(read_csv(spark, features_csv))
     else:
         table = volatility_feature_table(spark, data_dir)
-    return forecasts.VolatilityModels(table, Output(spark, output))
+    return VolatilityModels(table, Output(spark, output))

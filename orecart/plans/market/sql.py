@@ -10,7 +10,8 @@ def _log_return(price: str) -> str:
 
 
 def _since(second: int, aggregate: str) -> str:
-    return f"CASE WHEN max(seconds_in_bucket) >= {second} THEN coalesce({aggregate} FILTER (seconds_in_bucket >= {second}), 0) END"
+    filtered = f"coalesce({aggregate} FILTER (seconds_in_bucket >= {second}), 0)"
+    return f"CASE WHEN max(seconds_in_bucket) >= {second} THEN {filtered} END"
 
 
 def _select(columns: dict[str, str]) -> str:
@@ -114,7 +115,9 @@ _SHAPE_COLUMNS = {
     "trade_inter_quartile_v": "quantile_cont(size, 0.75) - quantile_cont(size, 0.25)",
 }
 
-WHOLE_BUCKET_TRADE_FEATURES = f"SELECT stock_id, time_id, {_select(_WHOLE_BUCKET_COLUMNS)} FROM ({_TRADE_ROWS}) GROUP BY 1, 2"
+WHOLE_BUCKET_TRADE_FEATURES = f"""
+SELECT stock_id, time_id, {_select(_WHOLE_BUCKET_COLUMNS)} FROM ({_TRADE_ROWS}) GROUP BY 1, 2
+"""
 
 TRADE_FEATURES = f"SELECT stock_id, time_id, {_select(_TRADE_COLUMNS)} FROM ({_TRADE_ROWS}) GROUP BY 1, 2"
 
@@ -135,7 +138,9 @@ FROM (
 )
 """
 
-_SCALED = "CASE WHEN {0} IS NOT NULL THEN coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0.5) END"
+_SCALED = """
+CASE WHEN {0} IS NOT NULL THEN coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0.5)
+END"""
 
 SCALED_TRADE_FEATURES = f"""
 SELECT stock_id, time_id, {_select({name: _SCALED.format(name) for name in _WHOLE_BUCKET_COLUMNS})}
@@ -160,7 +165,8 @@ JOIN (SELECT stock_id, time_id, trade_size_sum, trade_amount_sum FROM ({TRADE_FE
 HOLDINGS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source, stock_id, count(*) AS n_rows, count(DISTINCT time_id) AS n_buckets,
-           min(seconds_in_bucket) AS first_second, max(seconds_in_bucket) AS last_second, sum({size})::BIGINT AS size_sum
+           min(seconds_in_bucket) AS first_second, max(seconds_in_bucket) AS last_second,
+           sum({size})::BIGINT AS size_sum
     FROM (SELECT DISTINCT * FROM {table}) GROUP BY stock_id
     """
     for table, size in (("order_book", "bid_size1::BIGINT + ask_size1"), ("trades", "size"))

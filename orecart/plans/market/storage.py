@@ -51,7 +51,8 @@ class TradeFeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = self._features(local_table(spark, [], SCHEMAS["trades"])).schema.toNullable().toDDL()
-        self._store = Store(spark, folder, trades=Table(SCHEMAS["trades"]), features=Table(schema, replaced_by(*BUCKET)))
+        features = Table(schema, replaced_by(*BUCKET))
+        self._store = Store(spark, folder, trades=Table(SCHEMAS["trades"]), features=features)
 
     def features(self) -> DataFrame:
         return self._store.read("features")

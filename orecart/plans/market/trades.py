@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.functions.prices import inverse_root, log_return, named, realized_volatility
-from orecart.plans.market.buckets import BUCKET, SECOND, STRETCH_STARTS, per_bucket, previous, series, ticks
+from orecart.functions.prices import inverse_root, log_return, realized_volatility
+from orecart.plans.market.buckets import BUCKET, SECOND, STRETCH_STARTS, named, per_bucket, previous, series, ticks
 
 TRADE = ("price", "size", "order_count")
 
@@ -85,10 +85,11 @@ def shape(trades: DataFrame) -> DataFrame:
         "df_min": "bigint(size(filter(moves, move -> move < 0)))",
     }
     for values in "pv":
+        lower, upper = (_quantile(f"sorted_{values}", share) for share in (0.25, 0.75))
         measures |= {
             f"abs_diff_{values}": _quantile(f"distances_{values}", 0.5),
             f"energy_{values}": f"{_total(f'transform({values}, x -> x * x)')} / size({values})",
-            f"inter_quartile_{values}": f"{_quantile(f'sorted_{values}', 0.75)} - {_quantile(f'sorted_{values}', 0.25)}",
+            f"inter_quartile_{values}": f"{upper} - {lower}",
         }
     return buckets.selectExpr(*BUCKET, *named(measures, prefix="trade_"))
 

@@ -1,6 +1,7 @@
 """Telling fraudulent postings from genuine ones by their text and flags."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -13,7 +14,7 @@ from orecart.learning import classifiers
 from orecart.learning.classifiers import Classifier
 from orecart.learning.embeddings import DIMENSIONS, Embedding
 from orecart.learning.explain import ranked
-from orecart.learning.tuning import best
+from orecart.learning.tuning import TrainingSet, best
 from orecart.operators.joins import union_all
 from orecart.operators.lookup import Lookup
 from orecart.operators.metrics import area_under_roc, binary_metrics
@@ -99,7 +100,8 @@ class FraudStudy:
         self._spark = postings.sparkSession
         self._output = output
         rows = cleaning.with_words(cleaning.with_sample_split(postings), stop_list)
-        self._postings = materialize(rows.select("job_id", "label", "split", *FLAGS, "title_words", "description_words"))
+        needed = ["job_id", "label", "split", *FLAGS, "title_words", "description_words"]
+        self._postings = materialize(rows.select(needed))
         self._featurizer = Featurizer.fit(self._postings)
 
     def text_vectors(self) -> DataFrame:
@@ -122,8 +124,9 @@ class FraudStudy:
         self._output.report("feature_weights", self._weights([one for one in fitted if one.kind in TUNED]))
         n_train = self._sample.where("split = 'train'").count()
         chosen = [(one.kind, one.setting.get("maxDepth") or one.setting["maxIter"], n_train) for one in fitted]
-        results = self._test_metrics(fitted).select("classifier", "tn", "fp", "fn", "tp", "accuracy", "f1_genuine", "f1_weighted")
-        return local_table(self._spark, chosen, "classifier string, best_param int, n_train bigint").join(results, "classifier")
+        metrics = ["tn", "fp", "fn", "tp", "accuracy", "f1_genuine", "f1_weighted"]
+        settings = local_table(self._spark, chosen, "classifier string, best_param int, n_train bigint")
+        return settings.join(self._test_metrics(fitted).select("classifier", *metrics), "classifier")
 
     def grid_search(self) -> DataFrame:
         """Every candidate setting of the tuned kinds with its area under the ROC curve in each fold."""
@@ -148,11 +151,12 @@ class FraudStudy:
     @cached_property
     def _sample(self) -> DataFrame:
         rows = self._featurizer.with_features(self._postings.where("split <> 'dropped'"))
-        sample = materialize(rows.select("label", "split", "features", uniform(["job_id"], cleaning.SEED, "fold").alias("draw")))
+        draw = uniform(["job_id"], cleaning.SEED, "fold").alias("draw")
+        sample = materialize(rows.select("label", "split", "features", draw))
         self._output.report("class_counts", cleaning.class_counts(sample))
         return sample
 
-    def _training_set(self):
+    def _training_set(self) -> AbstractContextManager[TrainingSet]:
         return classifiers.labelled(self._sample.where("split = 'train'"), len(FEATURES))
 
     def _fitted(self, kinds: Sequence[str]) -> list[Classifier]:
@@ -163,7 +167,9 @@ class FraudStudy:
 
     def _test_metrics(self, fitted: Sequence[Classifier]) -> DataFrame:
         test = self._sample.where("split = 'test'")
-        scored = union_all(classifiers.with_scores(one.model, test).withColumn("classifier", F.lit(one.kind)) for one in fitted)
+        scored = union_all(
+            classifiers.with_scores(one.model, test).withColumn("classifier", F.lit(one.kind)) for one in fitted
+        )
         # Without test postings a classifier still gets its row, of zeros.
         kinds = local_table(self._spark, [(one.kind,) for one in fitted], "classifier string")
         return screen_metrics(scored.unionByName(kinds, allowMissingColumns=True), by=["classifier"])

@@ -49,7 +49,9 @@ def posting_category_codes(
     return cleaning.category_codes(_valid(spark, data_dir, postings_csv), Output(spark, output))
 
 
-def posting_undersample(spark: SparkSession, data_dir: str, *, seed: int = cleaning.SEED, output: str | None = None) -> DataFrame:
+def posting_undersample(
+    spark: SparkSession, data_dir: str, *, seed: int = cleaning.SEED, output: str | None = None
+) -> DataFrame:
     """Balance the classes by keeping all fraud and 6% of the rest, and split that sample 70:30."""
     sampled = cleaning.with_sample_split(_valid(spark, data_dir), seed).select("job_id", "label", "split")
     Output(spark, output).report("class_counts", cleaning.class_counts(sampled))

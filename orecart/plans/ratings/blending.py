@@ -64,7 +64,11 @@ def comparison(blended: DataFrame) -> DataFrame:
 def errors(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row per recommender, given as name and prediction column, from one pass. Null predictions are left out."""
     figures = [
-        F.struct(F.lit(name).alias("recommender"), F.count(column).alias("n_scored"), *regression_metrics("rating", column, ERRORS))
+        F.struct(
+            F.lit(name).alias("recommender"),
+            F.count(column).alias("n_scored"),
+            *regression_metrics("rating", column, ERRORS),
+        )
         for name, column in columns.items()
     ]
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -12,7 +12,9 @@ from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
 
 
-def rating_csv_split(spark: SparkSession, data_dir: str, *, seed: int = history.SEED, output: str | None = None) -> DataFrame:
+def rating_csv_split(
+    spark: SparkSession, data_dir: str, *, seed: int = history.SEED, output: str | None = None
+) -> DataFrame:
     """Split the raw ratings 80:20 into two CSV folders for later jobs."""
     return history.store_split(history.split_raw(_raw(spark, data_dir), seed=seed), Output(spark, output))
 
@@ -63,7 +65,8 @@ def similar_movies(
     movie_id: int | None = None,
 ) -> DataFrame:
     """List the ten most similar movies, with their titles, for every movie or for one."""
-    return similarity.most_similar(_current(spark, data_dir), load(spark, data_dir, "movies"), min_score, min_strength, movie_id)
+    ratings, movies = _current(spark, data_dir), load(spark, data_dir, "movies")
+    return similarity.most_similar(ratings, movies, min_score, min_strength, movie_id)
 
 
 def item_cf_predictions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -90,7 +93,7 @@ def als_rating_predictions(
     blending.store_predictions("als", test, results)
     results.report("als_cross_validation", trial.setting | {"fold_rmse": trial.fold_scores, "rmse": trial.mean})
     results.report("als_test_errors", blending.errors(test, {"als": "prediction"}))
-    return train.select(*PAIR, "rating", "split").unionByName(test.selectExpr("*", "'test' AS split"), allowMissingColumns=True)
+    return train.select(*PAIR, "rating", "split").unionByName(test, allowMissingColumns=True)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None) -> DataFrame:
@@ -98,9 +101,12 @@ def als_grid_search(spark: SparkSession, data_dir: str, *, ratings_csv: str | No
     return factorization.grid_search(materialize(_current(spark, data_dir, ratings_csv)))
 
 
-def als_factors(spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, output: str | None = None) -> DataFrame:
+def als_factors(
+    spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, output: str | None = None
+) -> DataFrame:
     """Factorise all current ratings and store the user and movie factors for serving."""
-    return Output(spark, output).table("factors", Factorizer(materialize(_current(spark, data_dir, ratings_csv))).factors())
+    ratings = materialize(_current(spark, data_dir, ratings_csv))
+    return Output(spark, output).table("factors", Factorizer(ratings).factors())
 
 
 def als_top_movies(
@@ -110,7 +116,8 @@ def als_top_movies(
     results = Output(spark, output)
     ratings = materialize(_current(spark, data_dir, ratings_csv))
     factors = results.table("factors", Factorizer(ratings).factors())
-    return results.table("recommendations", factorization.recommendations(factors, ratings, load(spark, data_dir, "movies")))
+    picks = factorization.recommendations(factors, ratings, load(spark, data_dir, "movies"))
+    return results.table("recommendations", picks)
 
 
 def hybrid_rating_predictions(
@@ -128,7 +135,9 @@ def recommender_comparison(
     return blending.comparison(hybrid_rating_predictions(spark, data_dir, ratings_csv=ratings_csv, output=output))
 
 
-def blend_prediction_files(spark: SparkSession, data_dir: str, predictions: str, *, output: str | None = None) -> DataFrame:
+def blend_prediction_files(
+    spark: SparkSession, data_dir: str, predictions: str, *, output: str | None = None
+) -> DataFrame:
     """Blend the CSV folders als_predictions, item_cf_predictions and genre_predictions that earlier jobs stored."""
     return blending.blend(_current(spark, data_dir), predictions, Output(spark, output))
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.operators.cooccurrence import Cooccurrence, cosine
-from orecart.operators.joins import attach, sized
+from orecart.operators.joins import sized
 from orecart.operators.ranking import top_per_group
 from orecart.plans.ratings.history import PAIR
-from orecart.runtime import materialize
+from orecart.runtime import materialize, together
 
 MIN_SCORE = 0.95
 MIN_STRENGTH = 5
@@ -28,16 +28,19 @@ def all_pairs(ratings: DataFrame) -> DataFrame:
 def strong_pairs(ratings: DataFrame, strength: int, long_history: int = LONG_HISTORY) -> DataFrame:
     """The pairs of at least the given ``strength``, exactly, for much less work than all pairs.
 
-    A movie with fewer raters is in no such pair, which shortens long histories most. The few longest that remain
-    are not paired up at all: a strong pair is still found through its other raters, and their ratings are then
-    added to its sums.
+    A movie with fewer raters is in no such pair, which shortens long histories most. The few longest are not
+    paired up at all: a strong pair is still found through its other raters, and their ratings are then added to
+    its sums.
     """
     entries = materialize(ratings.selectExpr(*_ENTRY))
-    supported = entries.groupBy("item").count().where(F.col("count") >= strength).select("item")
-    entries = attach(entries, supported, "item", "left_semi")
-    histories = entries.groupBy("basket").count().where(F.col("count") > long_history)
-    heavy = [row.basket for row in histories.orderBy(F.desc("count"), "basket").take(max(0, strength // 2))]
-    is_heavy = F.col("basket").isin(heavy)
+    movies = entries.groupBy("item").count().where(F.col("count") >= strength)
+    users = entries.groupBy("basket").count().where(F.col("count") > long_history).orderBy(F.desc("count"), "basket")
+    supported, heavy = together(
+        ratings.sparkSession,
+        lambda: sized(movies.select("item")),
+        lambda: [row.basket for row in users.take(max(0, strength // 2))],
+    )
+    entries, is_heavy = entries.join(supported, "item", "left_semi"), F.col("basket").isin(heavy)
     sums = Cooccurrence(entries.where(~is_heavy)).pair_sums(at_least=strength - len(heavy))
     if heavy:
         sums = _with_raters(sums, entries.where(is_heavy)).where(F.col("baskets") >= strength)
@@ -58,7 +61,8 @@ def most_similar(
     else:
         partners = _partners_of(ratings, movie_id).toDF("movie_id", "similar_id", "score", "strength")
     # Rounding lets scores that differ only by floating-point error tie, so that strength decides.
-    good = partners.withColumn("score", F.round("score", 9)).where((F.col("score") > min_score) & (F.col("strength") > min_strength))
+    rounded = partners.withColumn("score", F.round("score", 9))
+    good = rounded.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
     best = top_per_group(good, "match_rank", [F.desc("score"), F.desc("strength"), "similar_id"], ["movie_id"], MATCHES)
     titles = movies.selectExpr("movie_id AS similar_id", "title AS similar_title")
     return best.join(titles, "similar_id", "left").select(
@@ -87,11 +91,12 @@ def _with_raters(sums: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the entries of a few users to pair sums that were made without them."""
     by_movie = sized(entries.groupBy("item").agg(F.expr("map_from_entries(collect_list(struct(basket, value)))")))
     terms = {"baskets": "1", "product": "x[u] * y[u]", "left_square": "x[u] * x[u]", "right_square": "y[u] * y[u]"}
+    added = {name: F.expr(f"aggregate(shared, {name}, (total, u) -> total + {term})") for name, term in terms.items()}
     return (
         sums.join(by_movie.toDF("left", "x"), "left", "left")
         .join(by_movie.toDF("right", "y"), "right", "left")
         .selectExpr("*", "coalesce(array_intersect(map_keys(x), map_keys(y)), array()) AS shared")
-        .withColumns({name: F.expr(f"aggregate(shared, {name}, (total, u) -> total + {term})") for name, term in terms.items()})
+        .withColumns(added)
     )
 
 

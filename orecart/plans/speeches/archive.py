@@ -32,7 +32,9 @@ def index_links(pages: DataFrame) -> DataFrame:
         latest_fetches(pages, indexes=True)
         .select("url", F.posexplode(targets).alias("position", "target"))
         .selectExpr(
-            "url AS index_url", "position + 1 AS link_no", f"left(url, length(url) - {len(INDEX_PAGE)}) || target AS link_url"
+            "url AS index_url",
+            "position + 1 AS link_no",
+            f"left(url, length(url) - {len(INDEX_PAGE)}) || target AS link_url",
         )
     )
     downloaded = pages.where("html IS NOT NULL").selectExpr("url AS link_url", "true AS fetched").distinct()

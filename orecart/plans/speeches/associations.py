@@ -47,7 +47,9 @@ def pair_counts(words: Cooccurrence, at_least: float = 1, slack: float = 0) -> D
     return sums.selectExpr("left AS left_word", "right AS right_word", "bigint(product) AS pair_count")
 
 
-def pair_statistics(speeches: DataFrame, stop_list: Lookup, min_count: int = MIN_COUNT, both_sides: bool = False) -> DataFrame:
+def pair_statistics(
+    speeches: DataFrame, stop_list: Lookup, min_count: int = MIN_COUNT, both_sides: bool = False
+) -> DataFrame:
     """The pairs counted more than ``min_count`` times, with ``support`` and the left word's count and share.
 
     ``support`` is the pair's share of all pair counts, rare ones included; a word's share is that of all word

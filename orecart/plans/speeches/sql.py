@@ -16,7 +16,8 @@ FROM (
 """
 
 PAGE_EXTRACT = f"""
-SELECT url, status, CASE WHEN status = 'ok' THEN year::INTEGER END AS year, CASE WHEN status = 'ok' THEN body END AS body
+SELECT url, status, CASE WHEN status = 'ok' THEN year::INTEGER END AS year,
+       CASE WHEN status = 'ok' THEN body END AS body
 FROM (
     SELECT url, regexp_extract(regexp_extract(html, '(?s)<h3>(.*?)</h3>', 1), '(?s), (.*)', 1) AS year,
            regexp_extract(html, '(?s)<h3>.*?</h3>(.*?)<div class="textNav"><a href="#top">', 1) AS body,
@@ -59,7 +60,7 @@ FROM occurrences a JOIN occurrences b USING (path, sentence_no) WHERE a.word < b
 FREQUENT_PAIR_COUNTS = f"SELECT * FROM ({ALL_PAIR_COUNTS}) WHERE pair_count > 5"
 
 _PAIR_STATISTICS = f"""
-WITH shares AS (SELECT word, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM ({_OCCURRENCES}) GROUP BY word),
+WITH shares AS (SELECT word, count(*) AS n, n / sum(count(*)) OVER () AS share FROM ({_OCCURRENCES}) GROUP BY word),
      pairs AS (SELECT *, pair_count / sum(pair_count) OVER () AS support FROM ({ALL_PAIR_COUNTS}))
 SELECT left_word, right_word, pair_count, a.n AS left_count, support, a.share AS left_share,
        support / a.share AS pba, b.share AS right_share

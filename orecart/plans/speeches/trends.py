@@ -39,7 +39,8 @@ def yearly_counts(words: DataFrame) -> DataFrame:
 def yearly_reach(words: DataFrame) -> DataFrame:
     """``yearly_counts`` together with the number of speeches that hold each word."""
     per_speech = words.select("year", F.inline(element_counts("words")).alias("word", "occurrences"))
-    return per_speech.groupBy("year", "word").agg(F.expr("sum(occurrences) AS word_count"), F.expr("count(*) AS n_speeches"))
+    totals = F.sum("occurrences").alias("word_count"), F.count("*").alias("n_speeches")
+    return per_speech.groupBy("year", "word").agg(*totals)
 
 
 def yearly_vocabulary(words: DataFrame) -> DataFrame:
@@ -87,9 +88,10 @@ def _in_period(counts: DataFrame, periods: Periods, follow_up_distance: int | No
 def _summarised(counts: DataFrame) -> DataFrame:
     """A word seen in a single year has that count as its deviation, so one sighting sets a high bar."""
     own = "FILTER (WHERE NOT follows)"
+    deviation = f"round(stddev_pop(word_count) {own}, 2)"
     return counts.groupBy("word", "start", "period").agg(
         F.expr(f"sort_array(collect_list(struct(year, word_count)) {own}).word_count AS year_counts"),
         F.expr(f"avg(word_count) {own} AS avg_count"),
-        F.expr(f"if(count(*) {own} > 1, round(stddev_pop(word_count) {own}, 2), max(word_count) {own}) AS stddev_count"),
+        F.expr(f"if(count(*) {own} > 1, {deviation}, max(word_count) {own}) AS stddev_count"),
         F.expr("max(word_count) FILTER (WHERE follows) AS next_count"),
     )

@@ -26,7 +26,8 @@ def from_terms(corpus: DataFrame, output: Output) -> DataFrame:
 def from_topics(corpus: DataFrame, output: Output) -> DataFrame:
     """Classify the same documents by their topic shares alone. The topics are found without the labels."""
     mixtures = TopicModel(TermVectors(_with_split(corpus))).mixtures()
-    rows = mixtures.select("tweet_id", "sentiment", "split", "draw", array_to_vector(F.col("mixture")).alias("features"))
+    features = array_to_vector(F.col("mixture")).alias("features")
+    rows = mixtures.select("tweet_id", "sentiment", "split", "draw", features)
     return _classified(materialize(rows), TOPICS, TOPICS, output)
 
 

@@ -52,9 +52,12 @@ def tweet_language(spark: SparkSession, data_dir: str, *, tweets_csv: str | None
     return language.with_language(worded, language_profiles(spark, data_dir)).select("tweet_id", "lang", "n_hits")
 
 
-def tweet_model_language(spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, keep: str = "en") -> DataFrame:
+def tweet_model_language(
+    spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, keep: str = "en"
+) -> DataFrame:
     """Detect each tweet's language with a character trigram model, and keep the tweets of one language."""
-    detected = language.by_spelling(tweet_words(spark, data_dir, tweets_csv=tweets_csv), language_profiles(spark, data_dir))
+    worded = tweet_words(spark, data_dir, tweets_csv=tweets_csv)
+    detected = language.by_spelling(worded, language_profiles(spark, data_dir))
     return detected.where(detected.lang == keep)
 
 
@@ -79,7 +82,9 @@ def tweet_tfidf(spark: SparkSession, data_dir: str, *, tweets_csv: str | None =
     return terms.weights(materialize(_documents(spark, data_dir, tweets_csv)))
 
 
-def tweet_topics(spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None) -> DataFrame:
+def tweet_topics(
+    spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None
+) -> DataFrame:
     """Find ten topics in the English tweets and describe each by its top words."""
     Output(spark, output).report("missing_profile", tweet_missing_profile(spark, data_dir, tweets_csv=tweets_csv))
     return TopicModel(TermVectors(_documents(spark, data_dir, tweets_csv))).top_terms()
@@ -95,7 +100,8 @@ def tweet_topic_mixtures(
 ) -> DataFrame:
     """Give every English tweet its topic shares and length, and store the usable ones for a topic browser."""
     mixtures = TopicModel(TermVectors(_documents(spark, data_dir, tweets_csv))).mixtures()
-    mixtures = materialize(mixtures.selectExpr("tweet_id", "size(words) AS doc_length", "mixture", "usable", "top_topic"))
+    columns = ["tweet_id", "size(words) AS doc_length", "mixture", "usable", "top_topic"]
+    mixtures = materialize(mixtures.selectExpr(*columns))
     Output(spark, output).table("topic_documents", mixtures.where("usable"))
     return mixtures
 
@@ -109,14 +115,16 @@ def tweet_sentiment_classifier(
     spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Learn sentiment from term weights and score every tweet, held-out ones included."""
-    return classification.from_terms(tweet_english_corpus(spark, data_dir, tweets_csv=tweets_csv), Output(spark, output))
+    documents = tweet_english_corpus(spark, data_dir, tweets_csv=tweets_csv)
+    return classification.from_terms(documents, Output(spark, output))
 
 
 def tweet_topic_classifier(
     spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Learn sentiment from topic shares alone, to compare with learning it from terms."""
-    return classification.from_topics(tweet_english_corpus(spark, data_dir, tweets_csv=tweets_csv), Output(spark, output))
+    documents = tweet_english_corpus(spark, data_dir, tweets_csv=tweets_csv)
+    return classification.from_topics(documents, Output(spark, output))
 
 
 def _from_csv(spark: SparkSession, tweets_csv: str) -> DataFrame:

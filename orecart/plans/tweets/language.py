@@ -20,7 +20,8 @@ def with_language(worded: DataFrame, profiles: Lookup) -> DataFrame:
 
     The smallest language code wins a tie.
     """
-    leader = "array_min(transform(array_distinct(_hits), lang -> struct(size(array_remove(_hits, lang)) AS misses, lang)))"
+    standing = "struct(size(array_remove(_hits, lang)) AS misses, lang)"
+    leader = f"array_min(transform(array_distinct(_hits), lang -> {standing}))"
     return (
         profiles.values(worded, "tokens", "_hits")
         .withColumn("_hits", F.flatten("_hits"))
@@ -55,7 +56,8 @@ def by_spelling(worded: DataFrame, profiles: Lookup) -> DataFrame:
     padded = F.expr("concat(' ', array_join(tokens, ' '), ' ')")
     grams = rows.withColumn("grams", F.regexp_extract_all(padded, F.lit(f"(?=(.{{{GRAM_LENGTH}}}))"), 1))
     vectors = HashingTF(inputCol="grams", outputCol="features", numFeatures=GRAM_SLOTS).transform(grams)
-    model = NaiveBayes().fit(vectors.where(teaches).withColumn("label", F.array_position(F.lit(languages), F.col("lang")) - 1))
+    label = F.array_position(F.lit(languages), F.col("lang")) - 1
+    model = NaiveBayes().fit(vectors.where(teaches).withColumn("label", label))
     has_words = F.size("words") > 0
     return model.transform(vectors).select(
         "tweet_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orecart.functions.arrays import total
 from orecart.operators.lookup import Lookup
 
 # A mean this close to zero is what rounding leaves of polarities that cancel out.
@@ -40,7 +41,7 @@ def with_sentiment(worded: DataFrame, polarities: Lookup) -> DataFrame:
 
 
 def with_sentiment_in_context(worded: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """As ``with_sentiment``, but heeding the ``tokens`` before each word: "very good" and "not good" differ from "good".
+    """As ``with_sentiment``, but "very good" and "not good" among the ``tokens`` differ from "good".
 
     An intensifier scales the word after it. A negation shortly before a word reverses and halves it.
     """
@@ -49,11 +50,13 @@ def with_sentiment_in_context(worded: DataFrame, lexicon: DataFrame) -> DataFram
     intensifiers = ", ".join(f"'{word}', {factor}D" for word, factor in INTENSIFIERS.items())
     preceding = f"slice(tokens, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH}))"
     scaled = f"_polarity[token] * coalesce(map({intensifiers})[get(tokens, i - 1)], 1)"
-    signed = f"greatest(least({scaled}, 1), -1) * if(arrays_overlap({preceding}, array({negations})), {NEGATION_FACTOR}D, 1)"
+    negated = f"arrays_overlap({preceding}, array({negations}))"
+    signed = f"greatest(least({scaled}, 1), -1) * if({negated}, {NEGATION_FACTOR}D, 1)"
+    opinions = f"array_compact(transform(tokens, (token, i) -> nvl2(_polarity[token], {signed}, NULL)))"
     rows = (
         entries.values(worded, "words", "_polarity")
         .withColumn("_polarity", F.expr("map_from_entries(array_distinct(_polarity))"))
-        .withColumn("_matched", F.expr(f"array_compact(transform(tokens, (token, i) -> nvl2(_polarity[token], {signed}, NULL)))"))
+        .withColumn("_matched", F.expr(opinions))
     )
     return _labelled(rows.drop("_polarity"))
 
@@ -75,8 +78,9 @@ def hourly_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _labelled(matched: DataFrame) -> DataFrame:
+    mean = F.try_divide(total("_matched"), F.size("_matched"))
     return (
-        matched.selectExpr("*", "size(_matched) AS n_matched", "try_divide(aggregate(_matched, 0D, (a, b) -> a + b), size(_matched)) AS _mean")
+        matched.withColumns({"n_matched": F.size("_matched"), "_mean": mean})
         .selectExpr("*", f"if(abs(_mean) > {NEUTRAL_MARGIN}, _mean, 0) AS polarity")
         .selectExpr(
             "*",

@@ -34,16 +34,19 @@ WITH cleaned AS (
     FROM (SELECT id, unnest(words) AS word FROM worded) JOIN sentiment_lexicon USING (word) GROUP BY id
 ), leaders AS (
     SELECT id, lang AS leader, count(*) AS hits
-    FROM (SELECT id, unnest(tokens) AS word FROM worded) JOIN (SELECT DISTINCT * FROM stop_words) USING (word) GROUP BY id, lang
+    FROM (SELECT id, unnest(tokens) AS word FROM worded) JOIN (SELECT DISTINCT * FROM stop_words) USING (word)
+    GROUP BY id, lang
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, lang) = 1
 ), labelled AS (
     SELECT worded.*, coalesce(n, 0)::INTEGER AS n_matched, CASE WHEN abs(mean) > 1e-9 THEN mean ELSE 0 END AS polarity,
-           coalesce(hits, 0)::INTEGER AS n_hits, CASE WHEN len(words) = 0 THEN 'no' ELSE coalesce(leader, 'und') END AS lang
+           coalesce(hits, 0)::INTEGER AS n_hits,
+           CASE WHEN len(words) = 0 THEN 'no' ELSE coalesce(leader, 'und') END AS lang
     FROM worded LEFT JOIN matched USING (id) LEFT JOIN leaders USING (id)
 ), documents AS (
     SELECT * FROM labelled WHERE lang = 'en'
 ), frequencies AS (
-    SELECT id, tweet_id, term, count(*) AS tf FROM (SELECT id, tweet_id, unnest(words) AS term FROM documents) GROUP BY ALL
+    SELECT id, tweet_id, term, count(*) AS tf
+    FROM (SELECT id, tweet_id, unnest(words) AS term FROM documents) GROUP BY ALL
 ), terms AS (
     SELECT term, sum(tf)::BIGINT AS term_count, count(*) AS doc_count,
            ln(((SELECT count(*) FROM documents) + 1) / (count(*) + 1)) AS idf
@@ -83,10 +86,12 @@ LANGUAGE_CONFUSION = r"""
 WITH tokens AS (
     SELECT doc_id, lower(unnest(regexp_extract_all(text, '\w+'))) AS word FROM documents
 ), leaders AS (
-    SELECT doc_id, lang AS leader FROM tokens JOIN (SELECT DISTINCT * FROM stop_words) USING (word) GROUP BY doc_id, lang
+    SELECT doc_id, lang AS leader
+    FROM tokens JOIN (SELECT DISTINCT * FROM stop_words) USING (word) GROUP BY doc_id, lang
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY count(*) DESC, lang) = 1
 )
-SELECT lang AS true_lang, CASE WHEN regexp_matches(text, '\w') THEN coalesce(leader, 'und') ELSE 'no' END AS detected_lang,
+SELECT lang AS true_lang,
+       CASE WHEN regexp_matches(text, '\w') THEN coalesce(leader, 'und') ELSE 'no' END AS detected_lang,
        count(*) AS n_docs, count(*) / sum(count(*)) OVER (PARTITION BY lang) AS share
 FROM documents LEFT JOIN leaders USING (doc_id) GROUP BY 1, 2
 """

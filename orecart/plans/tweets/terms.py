@@ -22,7 +22,8 @@ def frequencies(documents: DataFrame) -> DataFrame:
 
 def statistics(documents: DataFrame) -> DataFrame:
     """Per term its occurrences, its documents and its inverse document frequency. Reads the documents twice."""
-    counts = frequencies(documents).groupBy("term").agg(F.expr("sum(tf) AS term_count"), F.expr("count(*) AS doc_count"))
+    totals = F.sum("tf").alias("term_count"), F.count("*").alias("doc_count")
+    counts = frequencies(documents).groupBy("term").agg(*totals)
     return counts.selectExpr("*", f"ln({documents.count() + 1} / (doc_count + 1)) AS idf")
 
 
@@ -35,7 +36,8 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 def weights(documents: DataFrame) -> DataFrame:
     """``frequencies`` with each term's weight in its document, ``tfidf``."""
     rows = frequencies(documents)
-    return attach(rows, statistics(documents).select("term", "idf"), "term").selectExpr(*rows.columns, "tf * idf AS tfidf")
+    weighted = attach(rows, statistics(documents).select("term", "idf"), "term")
+    return weighted.selectExpr(*rows.columns, "tf * idf AS tfidf")
 
 
 class TermVectors:
@@ -50,7 +52,8 @@ class TermVectors:
         self.size, self.occurrences = documents.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
         slotted = Lookup(self.terms.select("term", "slot")).values(documents, "words", "slots")
         tf = sparse_vector(self.width, F.col("slots.element"), F.col("slots.occurrences"))
-        counted = materialize(slotted.withColumn("slots", element_counts("slots")).select(*documents.columns, tf.alias("tf")))
+        counted = slotted.withColumn("slots", element_counts("slots")).withColumn("tf", tf)
+        counted = materialize(counted.drop("slots"))
         if self.size:
             self.documents = IDF(inputCol="tf", outputCol="features").fit(counted).transform(counted).drop("tf")
         else:

@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import position_of_greatest, total
 from orecart.learning.tuning import task_count
+from orecart.operators.joins import attach
 from orecart.operators.ranking import top_per_group
 from orecart.plans.tweets.terms import TermVectors
 from orecart.runtime import cores
@@ -44,8 +45,9 @@ class TopicModel:
             "topic", "inline(arrays_zip(termIndices, termWeights)) AS (slot, slot_weight)"
         )
         # Terms that share a slot divide its weight by their counts.
-        shares = terms.withColumn("share", F.col("term_count") / F.sum("term_count").over(Window.partitionBy("slot")))
-        return by_slot.join(shares, "slot").selectExpr("topic", "term", "term_count", "slot_weight * share AS weight")
+        shares = terms.selectExpr("*", "term_count / sum(term_count) OVER (PARTITION BY slot) AS share")
+        weighted = attach(by_slot, shares, "slot")
+        return weighted.selectExpr("topic", "term", "term_count", "slot_weight * share AS weight")
 
     def top_terms(self) -> DataFrame:
         ranked = top_per_group(self.term_weights(), "term_rank", [F.desc("weight"), "term"], ["topic"], TOP_TERMS)
@@ -61,15 +63,17 @@ class TopicModel:
             rows = documents.withColumn("mixture", F.array_repeat(F.lit(0.0), TOPICS))
         else:
             rows = self._model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        rows = rows.drop("features", "topicDistribution").withColumn("usable", F.abs(total("mixture") - 1) <= SUM_TOLERANCE)
-        return rows.withColumn("top_topic", F.when(F.col("usable"), position_of_greatest("mixture")))
+        usable = F.abs(total("mixture") - 1) <= SUM_TOLERANCE
+        rated = rows.withColumns({"usable": usable, "top_topic": F.when(usable, position_of_greatest("mixture"))})
+        return rated.drop("features", "topicDistribution")
 
     def sentiment_by_topic(self) -> DataFrame:
         """Each topic's top terms, its number of documents and how many of them have ``sentiment`` 1."""
-        listed = self.top_terms().groupBy("topic").agg(F.expr("sort_array(collect_list(struct(term_rank, term))).term AS top_terms"))
+        top_terms = F.expr("sort_array(collect_list(struct(term_rank, term))).term AS top_terms")
         counts = (
             self.mixtures()
             .groupBy(F.zeroifnull("top_topic").alias("topic"))
             .agg(F.expr("count(*) AS n_tweets"), F.expr("count_if(sentiment = 1) AS n_positive"))
         )
-        return listed.join(counts, "topic", "left").fillna(0).selectExpr("*", "try_divide(n_positive, n_tweets) AS positive_share")
+        topics = self.top_terms().groupBy("topic").agg(top_terms).join(counts, "topic", "left").fillna(0)
+        return topics.selectExpr("*", "try_divide(n_positive, n_tweets) AS positive_share")

@@ -112,7 +112,12 @@ def stream_word_counts(
 
 
 def stream_rating_upsert(
-    spark: SparkSession, ratings: str, store: str, *, files_per_batch: int | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    ratings: str,
+    store: str,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep one current rating per user and movie, and quarantine the invalid ratings."""
     tables = Store(spark, store, ratings=CURRENT_RATINGS, quarantine=Table(SCHEMAS["ratings"]))
@@ -145,4 +150,5 @@ def stream_posting_scoring(
 
     keep_current(stream, tables, scored, poll_seconds)
     scores = tables.read("scores").selectExpr("job_id", "'scored' AS status", "score", "prediction")
-    return scores.unionByName(tables.read("quarantine").selectExpr("job_id", "'bad_flag' AS status"), allowMissingColumns=True)
+    damaged = tables.read("quarantine").selectExpr("job_id", "'bad_flag' AS status")
+    return scores.unionByName(damaged, allowMissingColumns=True)

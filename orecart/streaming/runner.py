@@ -24,7 +24,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def keep_current(
-    stream: DataFrame, store: Store, change: Callable[[DataFrame], dict[str, DataFrame]], poll_seconds: int | None = None
+    stream: DataFrame,
+    store: Store,
+    change: Callable[[DataFrame], dict[str, DataFrame]],
+    poll_seconds: int | None = None,
 ) -> None:
     """Apply ``change`` of each batch to the store: until no new file is left, or with ``poll_seconds`` for good.
 

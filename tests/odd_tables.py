@@ -6,6 +6,7 @@ from orecart.sources.tables import POSTING_COLUMNS, TWEET_COLUMNS
 
 WIDE_ID = 2**62 + 1
 LARGEST_INT = 2**31 - 1
+LINKS = '<a href="x"><li><a href="a.html"><li><a href=""><li><a href="gone.html"><li><a href="a.html"'
 BODY_END = '<div class="textNav"><a href="#top">'
 
 
@@ -96,7 +97,13 @@ TABLES = {
         tweet("9", None),
         tweet(None, "the good"),
     ],
-    "documents": [(1, "The cat and LA", "en"), (2, None, "en"), (3, "...", None), (4, "zork", "es"), (5, "de la", None)],
+    "documents": [
+        (1, "The cat and LA", "en"),
+        (2, None, "en"),
+        (3, "...", None),
+        (4, "zork", "es"),
+        (5, "de la", None),
+    ],
     "speeches": [
         ("a/2009.txt", "<p>Ore cart CART, the ore-cart.</p>\r\n" * 3 + "Rare\N{NO-BREAK SPACE}word: 3.5 <P> Éa\vz.."),
         ("b/2009.txt", "ore cart. Lamp"),
@@ -110,7 +117,7 @@ TABLES = {
     ],
     "speech_pages": [
         _page("index.html", '<li><a href="old.html">'),
-        *[_page("index.html", '<a href="x"><li><a href="a.html"><li><a href=""><li><a href="gone.html"><li><a href="a.html"', 2)] * 2,
+        *[_page("index.html", LINKS, 2)] * 2,
         _page("index.html", None, 3),
         _page("bare/index.html", "<ul></ul>"),
         _page("a.html", f"<h3>May 1, 1999</h3>old{BODY_END}"),

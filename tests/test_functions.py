@@ -11,7 +11,9 @@ from tests.support import assert_binomial
 
 
 def evaluate(spark, expression, values, kind="string"):
-    return [row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
@@ -58,7 +60,8 @@ def test_element_counts(spark):
 def test_vectors_from_indexes(spark):
     assert evaluate(spark, arrays.multi_hot("x", 4), [[0, 2, 2], []], "array<int>") == [[1, 0, 1, 0], [0, 0, 0, 0]]
     vector = arrays.sparse_vector(3, F.col("x"), F.transform("x", lambda index: index / 3))
-    assert [list(v.toArray()) for v in evaluate(spark, vector, [[1, 2], []], "array<int>")] == [[0, 1 / 3, 2 / 3], [0, 0, 0]]
+    filled, blank = evaluate(spark, vector, [[1, 2], []], "array<int>")
+    assert (list(filled.toArray()), list(blank.toArray())) == ([0, 1 / 3, 2 / 3], [0, 0, 0])
 
 
 def test_first_of_the_greatest_wins(spark):

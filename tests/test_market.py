@@ -37,7 +37,10 @@ EXACT = {
     jobs.market_partitioned_store: sql.HOLDINGS,
     jobs.naive_volatility_metrics: sql.PERSISTENCE_METRICS,
 }
-FEATURE_TABLE = "stock_id bigint, time_id bigint, split string, target double, signal double, twin double, noise double, fixed double"
+FEATURE_TABLE = (
+    "stock_id bigint, time_id bigint, split string, target double, "
+    "signal double, twin double, noise double, fixed double"
+)
 
 
 @pytest.mark.parametrize("job", EXACT)
@@ -64,7 +67,9 @@ def test_features_by_hand(spark, tmp_path):
     assert (row.trade_abs_diff_v, row.trade_energy_v, row.trade_inter_quartile_v) == (6, 91, 7.5)
 
 
-@pytest.mark.parametrize(("job", "shuffles"), [(jobs.book_features, 1), (jobs.trade_shape, 1), (jobs.market_features, 2)])
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(jobs.book_features, 1), (jobs.trade_shape, 1), (jobs.market_features, 2)]
+)
 def test_features_take_one_shuffle_per_table_and_no_python(spark, tiny_dir, job, shuffles):
     plan = final_plan(job(spark, tiny_dir))
     assert plan.count("- Exchange hashpartitioning") == shuffles
@@ -93,7 +98,9 @@ def test_the_stock_store_is_whole_after_a_restart_and_prunes(spark, odd_dir, tmp
     for table in ("order_book", "trades"):
         source = load(spark, odd_dir, table)
         assert_same_rows(spark.read.parquet(str(tmp_path / table)).select(source.columns), set(TABLES[table]))
-    assert "PartitionFilters: [isnotnull(stock_id" in final_plan(spark.read.parquet(str(tmp_path / "trades")).where("stock_id = 3"))
+    assert "PartitionFilters: [isnotnull(stock_id" in final_plan(
+        spark.read.parquet(str(tmp_path / "trades")).where("stock_id = 3")
+    )
 
 
 def test_upserts_end_as_one_computation_would(spark, small_dir, tmp_path):
@@ -112,7 +119,9 @@ def test_targets_are_split_two_to_one_within_each_stock(spark, data_dir):
     assert_same_rows([(row.stock_id, row.time_id, row.target) for row in rows], sql_rows(sql.TARGETS, data_dir))
     assert all(row.row_id == f"{row.stock_id}-{row.time_id}" for row in rows)
     sizes = Counter(row.stock_id for row in rows)
-    assert Counter(row.stock_id for row in rows if row.split == "train") == {key: round(2 * n / 3) for key, n in sizes.items()}
+    assert Counter(row.stock_id for row in rows if row.split == "train") == {
+        key: round(2 * n / 3) for key, n in sizes.items()
+    }
 
 
 def test_feature_table_summaries_stay_within_their_split(spark, small_dir):
@@ -126,7 +135,14 @@ def test_feature_table_summaries_stay_within_their_split(spark, small_dir):
 
 
 def test_model_matrix_casts_text_and_skips_incomplete_rows(spark, tmp_path):
-    lines = ["time_id,stock_id,row_id,target,b,Z", f"{WIDE_ID},2,x, 0.5 ,1e-1,3", "2,2,x,0,1,1", "3,2,x,n/a,1,1", "4,2,x,1,NaN,1", "5,2,x,1,1,"]
+    lines = [
+        "time_id,stock_id,row_id,target,b,Z",
+        f"{WIDE_ID},2,x, 0.5 ,1e-1,3",
+        "2,2,x,0,1,1",
+        "3,2,x,n/a,1,1",
+        "4,2,x,1,NaN,1",
+        "5,2,x,1,1,",
+    ]
     (tmp_path / "features.csv").write_text("\n".join(lines))
     matrix = jobs.build_model_matrix(spark, str(tmp_path / "features.csv"), output=tmp_path)
     assert_same_rows(matrix, [(2, WIDE_ID, 0.5, 4.0, [3.0, 0.1, 2.0]), (2, 2, 0.0, None, [1.0, 1.0, 2.0])], 1e-7)
@@ -135,13 +151,19 @@ def test_model_matrix_casts_text_and_skips_incomplete_rows(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def learnable(spark):
-    """The target follows ``signal``, which ``twin`` repeats. One row lacks a feature, one its target; one target is 0."""
+    """The target follows ``signal``, which ``twin`` repeats. The first three rows are odd ones."""
     rng = random.Random(5)
-    rows = [(1, -1, "train", 0.002, 0.5, 0.5, None, 1.0), (1, -2, "test", None, 0.5, 0.5, 0.0, 1.0), (1, -3, "test", 0.0, 0.0, 0.0, 0.0, 1.0)]
+    rows = [
+        (1, -1, "train", 0.002, 0.5, 0.5, None, 1.0),
+        (1, -2, "test", None, 0.5, 0.5, 0.0, 1.0),
+        (1, -3, "test", 0.0, 0.0, 0.0, 0.0, 1.0),
+    ]
     for number in range(600):
         signal = rng.random()
         target = 0.001 + 0.004 * signal * rng.uniform(0.95, 1.05)
-        rows.append((number % 7, WIDE_ID + number, "train" if number % 3 else "test", target, signal, signal, rng.random(), 1.0))
+        rows.append(
+            (number % 7, WIDE_ID + number, "train" if number % 3 else "test", target, signal, signal, rng.random(), 1.0)
+        )
     return local_table(spark, rows, FEATURE_TABLE)
 
 
@@ -184,7 +206,10 @@ def test_models_without_rows_to_fit(spark, learnable):
     models = VolatilityModels(learnable.where("split = 'test'"), Output(spark))
     assert {row.prediction for row in models.predictions("forest").collect()} == {None}
     assert {tuple(row[1:]) for row in models.comparison().collect()} == {(None, None, 0, 0, None, None, None, None)}
-    assert_same_rows(models.importances(), [(name, 0.0, n + 1) for n, name in enumerate(["fixed", "noise", "signal", "stock_id", "twin"])])
+    assert_same_rows(
+        models.importances(),
+        [(name, 0.0, n + 1) for n, name in enumerate(["fixed", "noise", "signal", "stock_id", "twin"])],
+    )
     assert {row.prediction for row in models.weighted_predictions().collect()} == {0.0}
 
 

@@ -58,7 +58,9 @@ def test_lookup_gives_the_same_inline_and_joined(spark, monkeypatch, inline):
     rows = [("a", ["a", "x", '"é\\', "a", ""])] * 2 + [("x", []), (None, None), ("", ["y", None, "y"])]
     result = local_table(spark, rows, "one string, many array<string>")
     result = table.value(table.unlisted(table.values(result, "many", "found"), "many", "many"), "one", "one")
-    expected = [(0.1, ["x"], [0.1, -1e-300, 0.1, 3.0])] * 2 + [(None, [], []), (None, None, None), (3.0, ["y", "y"], [])]
+    expected = [(0.1, ["x"], [0.1, -1e-300, 0.1, 3.0])] * 2 + [
+        (None, [], []), (None, None, None), (3.0, ["y", "y"], [])
+    ]
     assert_same_rows(result, expected)
     assert ("Join" not in final_plan(result)) == inline
 
@@ -68,7 +70,9 @@ def test_running_totals_within_a_hot_group(spark, either_ranking):
     rows = [(rng.choice(["hot", "hot", None, f"g{place % 9}"]), place, rng.randrange(5)) for place in range(600)]
     expected = [(*row, sum(other[2] for other in rows if other[0] == row[0] and other[1] > row[1])) for row in rows]
     table = local_table(spark, rows, "group string, place int, amount int")
-    assert_same_rows(ranking.with_total_before(table, "before", F.col("amount"), [F.desc("place")], ["group"]), expected)
+    assert_same_rows(
+        ranking.with_total_before(table, "before", F.col("amount"), [F.desc("place")], ["group"]), expected
+    )
 
 
 def test_positions_have_no_gaps(spark, either_ranking):
@@ -77,7 +81,9 @@ def test_positions_have_no_gaps(spark, either_ranking):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = ranking.top_per_group(spark.range(100).selectExpr("id", "id % 2 AS side"), "rank", [F.desc("id")], ["side"], 2)
+    top = ranking.top_per_group(
+        spark.range(100).selectExpr("id", "id % 2 AS side"), "rank", [F.desc("id")], ["side"], 2
+    )
     assert_same_rows(top, [(99, 1, 1), (97, 1, 2), (98, 0, 1), (96, 0, 2)])
     assert "row_number(), 2, Partial" in final_plan(top)
 
@@ -86,7 +92,9 @@ def test_copies_are_numbered_across_runs(spark, monkeypatch):
     monkeypatch.setattr(sampling, "COPIES_PER_ROW", 4)
     copies = {"a": 1, "b": 4, "c": 5, None: 13}
     rows = local_table(spark, [(value,) for value in Counter(copies).elements()], "value string")
-    assert_same_rows(sampling.number_copies(rows), [(value, n) for value, count in copies.items() for n in range(count)])
+    assert_same_rows(
+        sampling.number_copies(rows), [(value, n) for value, count in copies.items() for n in range(count)]
+    )
 
 
 def test_stratified_split_is_exact_and_ignores_row_order(spark, either_ranking):
@@ -103,7 +111,9 @@ def test_stratified_split_is_exact_and_ignores_row_order(spark, either_ranking):
 
 
 def test_missing_values_depend_on_the_column_type(spark):
-    rows = local_table(spark, [("NaN", float("nan"), 1), (None, 1.0, None), ("nan", None, 0)], "`a.b` string, x double, n int")
+    rows = local_table(
+        spark, [("NaN", float("nan"), 1), (None, 1.0, None), ("nan", None, 0)], "`a.b` string, x double, n int"
+    )
     assert [row.n_missing for row in columns.missing_profile(rows).collect()] == [1, 1, 1]
     assert [row.n_missing for row in columns.missing_profile(rows, nan_is_missing=True).collect()] == [2, 2, 1]
 
@@ -123,12 +133,16 @@ def test_selecting_and_casting_columns(spark):
 
 def test_scaling_constant_and_null_columns(spark):
     rows = local_table(spark, [(2, 7, None), (4, None, None), (10, 7, None)], "x int, constant int, nothing int")
-    assert_same_rows(columns.min_max_scale(rows, rows.columns), [(0.0, 0.5, None), (0.25, None, None), (1.0, 0.5, None)])
+    assert_same_rows(
+        columns.min_max_scale(rows, rows.columns), [(0.0, 0.5, None), (0.25, None, None), (1.0, 0.5, None)]
+    )
 
 
 def test_regression_metrics_by_hand(spark):
     rows = [("a", 1.0, 1.1), ("a", 2.0, 1.8), ("a", 9.0, None), ("b", 0.0, 1.0), ("b", 0.0, 1.0)]
-    result = local_table(spark, rows, "g string, y double, p double").groupBy("g").agg(*metrics.regression_metrics("y", "p"))
+    result = local_table(spark, rows, "g string, y double, p double").groupBy("g").agg(
+        *metrics.regression_metrics("y", "p")
+    )
     assert_same_rows(result, [("a", 0.025, 0.025**0.5, 0.15, 0.9, 0.1), ("b", 1.0, 1.0, 1.0, None, None)])
 
 
@@ -143,7 +157,9 @@ def test_binary_metrics_by_hand(spark):
 def test_area_under_roc_counts_every_pair(spark, either_ranking):
     rng = random.Random(2)
     scored = [(label, rng.randrange(30) + 5.0 * label) for label in rng.choices([0, 1], k=400)]
-    table = local_table(spark, [("mixed", *row) for row in scored] + [("pure", 1, 0.5)], "g string, y int, score double")
+    table = local_table(
+        spark, [("mixed", *row) for row in scored] + [("pure", 1, 0.5)], "g string, y int, score double"
+    )
     positives = sum(label for label, _ in scored)
     expected = [("mixed", positives, 400 - positives, pairwise_auc(scored)), ("pure", 1, 0, None)]
     assert_same_rows(metrics.area_under_roc(table, "y", "score", ["g"]), expected)
@@ -162,7 +178,9 @@ def test_top_products_equal_scoring_everything(spark, vectors_per_task):
         expected += [(user, item, -score, rank) for rank, (score, item) in enumerate(best, start=1)]
 
     def table(name, vectors):
-        return local_table(spark, [(key, list(v)) for key, v in vectors.items()], f"{name} bigint, vector array<double>")
+        return local_table(
+            spark, [(key, list(v)) for key, v in vectors.items()], f"{name} bigint, vector array<double>"
+        )
 
     pairs = local_table(spark, seen, "user bigint, item bigint")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):

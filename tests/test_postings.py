@@ -57,11 +57,20 @@ def test_awkward_exports_are_read_as_python_reads_them(spark, tmp_path):
     # Deliberately awkward and corrupted files, made up for this test.
     rng = random.Random(6)
     parts = ["a", ",", '"', '""', "\\", "\n", "\r\n", "\r", " ", "#", "é\N{FIRE}"]
-    exports = [("empty", ""), ("header", "a,b\r\n\r\n"), ("short", 'a\n \n""\n,\n\n#x\n"\n"'), ("long", 'a\n"' + 'x""\n' * 30_000 + '"')]
+    exports = [
+        ("empty", ""),
+        ("header", "a,b\r\n\r\n"),
+        ("short", 'a\n \n""\n,\n\n#x\n"\n"'),
+        ("long", 'a\n"' + 'x""\n' * 30_000 + '"'),
+    ]
     for number in range(150):
         text = io.StringIO("\N{BYTE ORDER MARK}" * (number % 2), newline="")
         text.seek(0, io.SEEK_END)
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\n\n"]), quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        writer = csv.writer(
+            text,
+            lineterminator=rng.choice(["\n", "\r\n", "\n\n"]),
+            quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+        )
         writer.writerow(POSTING_COLUMNS)
         for _ in range(10):
             values = ["1" if rng.random() < 0.6 else "".join(rng.choices(parts, k=rng.randrange(5))) for _ in range(19)]
@@ -94,20 +103,28 @@ def test_undersampling_keeps_all_fraud_and_repeats(spark, tmp_path):
     assert_binomial(genuine, 10_000, 0.06)
     assert_binomial(counts[0, "train"], genuine, 0.7)
     assert_binomial(counts[1, "train"], 500, 0.7)
-    assert_same_rows(jobs.posting_undersample(spark, data_folder(tmp_path / "reversed", job_postings=postings[::-1])), rows)
+    assert_same_rows(
+        jobs.posting_undersample(spark, data_folder(tmp_path / "reversed", job_postings=postings[::-1])), rows
+    )
 
 
 def test_text_vectors_are_zero_exactly_without_known_words(spark, data_dir):
     words = sql_rows(f"SELECT job_id, title_words, description_words FROM ({sql.WORDS})", data_dir)
     counts = [Counter(word for row in words for word in row[column]) for column in (1, 2)]
-    expected = [(row[0], *(sum(count[word] >= 5 for word in text) for count, text in zip(counts, row[1:]))) for row in words]
+    expected = [
+        (row[0], *(sum(count[word] >= 5 for word in text) for count, text in zip(counts, row[1:]))) for row in words
+    ]
     rows = jobs.posting_text_vectors(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], expected)
-    assert all(len(vector) == 100 and any(vector) == (known > 0) for row in rows for known, vector in zip(row[1:3], row[3:]))
+    assert all(
+        len(vector) == 100 and any(vector) == (known > 0) for row in rows for known, vector in zip(row[1:3], row[3:])
+    )
 
 
 def test_a_classifier_scores_every_posting_and_its_scores_can_be_evaluated(spark, fraud_dir, tmp_path):
-    jobs.posting_fraud_perceptron(spark, fraud_dir, output=tmp_path).write.partitionBy("split").parquet(str(tmp_path / "scores"))
+    jobs.posting_fraud_perceptron(spark, fraud_dir, output=tmp_path).write.partitionBy("split").parquet(
+        str(tmp_path / "scores")
+    )
     rows = spark.read.parquet(str(tmp_path / "scores")).collect()
     assert_same_rows([(row.job_id, row.label, row.split) for row in rows], jobs.posting_undersample(spark, fraud_dir))
     assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in rows)
@@ -139,7 +156,9 @@ def test_all_classifiers_are_compared_on_the_same_postings_from_csv(spark, fraud
 
 def test_grid_search_marks_each_classifiers_best_setting(spark, tiny_dir):
     rows = jobs.posting_grid_search(spark, tiny_dir).collect()
-    assert [(row.max_iter, row.reg_param) for row in rows if row.classifier == "svm"] == [(10, 0.1), (10, 0.01), (15, 0.1), (15, 0.01)]
+    assert [(row.max_iter, row.reg_param) for row in rows if row.classifier == "svm"] == [
+        (10, 0.1), (10, 0.01), (15, 0.1), (15, 0.01)
+    ]
     assert all(row.mean_auc == fmean(auc for auc in row.fold_auc if auc is not None) for row in rows)
     for kind in fraud.TUNED:
         own = [row for row in rows if row.classifier == kind]

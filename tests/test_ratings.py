@@ -43,7 +43,9 @@ def test_the_raw_split_loses_nothing_and_parts_copies(spark, tmp_path):
 def test_strong_pairs_are_exact_with_or_without_long_histories_set_aside(spark, small_dir):
     expected = sql_rows(f"SELECT * FROM ({sql.PAIR_SIMILARITY}) WHERE strength >= 20", small_dir)
     assert_same_rows(jobs.approx_movie_similarity(spark, small_dir), expected)
-    assert_same_rows(similarity.strong_pairs(history.current(load(spark, small_dir, "ratings")), 20, long_history=30), expected)
+    assert_same_rows(
+        similarity.strong_pairs(history.current(load(spark, small_dir, "ratings")), 20, long_history=30), expected
+    )
 
 
 def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir):
@@ -55,7 +57,9 @@ def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir):
 
 def test_the_saved_genre_index_encodes_as_the_fitted_one(spark, odd_dir, tmp_path):
     index = {row.genre: row.genre_index for row in jobs.genre_vocabulary(spark, odd_dir, output=tmp_path).collect()}
-    encoded = FrequencyIndexerModel.load(str(tmp_path / "genre_index")).transform(genres.catalogue(load(spark, odd_dir, "movies")))
+    encoded = FrequencyIndexerModel.load(str(tmp_path / "genre_index")).transform(
+        genres.catalogue(load(spark, odd_dir, "movies"))
+    )
     assert all(row.genre_indexes == [index[genre] for genre in row.genre_list] for row in encoded.collect())
 
 
@@ -77,7 +81,9 @@ def test_factorisation_from_csv_beats_the_mean_on_held_out_ratings(spark, small_
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in sql_rows(sql.CURRENT_RATINGS, small_dir)])
     train = [row for row in rows if row.split == "train"]
     assert_binomial(len(train), len(rows), 0.8)
-    users, movies, mean = {row.user_id for row in train}, {row.movie_id for row in train}, fmean(row.rating for row in train)
+    users, movies, mean = {row.user_id for row in train}, {row.movie_id for row in train}, fmean(
+        row.rating for row in train
+    )
     scored = [row for row in rows if row.split == "test" and row.user_id in users and row.movie_id in movies]
     assert scored == [row for row in rows if row.prediction is not None]
     error = rmse(row.rating - row.prediction for row in scored)
@@ -92,17 +98,23 @@ def test_factorisation_from_csv_beats_the_mean_on_held_out_ratings(spark, small_
 def test_stored_factors_solve_the_problem_and_give_the_top_movies(spark, data_dir, tmp_path):
     picks = jobs.als_top_movies(spark, data_dir, output=tmp_path).collect()
     stored = spark.read.parquet(str(tmp_path / "factors"))
-    users, movies = ({row.entity_id: np.array(row.factors) for row in stored.collect() if row.side == side} for side in ("user", "movie"))
+    users, movies = (
+        {row.entity_id: np.array(row.factors) for row in stored.collect() if row.side == side}
+        for side in ("user", "movie")
+    )
     rated, titles = defaultdict(dict), dict(sql_rows("SELECT movie_id, title FROM movies", data_dir))
     for user, movie, rating, _ in sql_rows(sql.CURRENT_RATINGS, data_dir):
         rated[user][movie] = rating
-    assert {row.entity_id: row.n_ratings for row in stored.where("side = 'user'").collect()} == {u: len(r) for u, r in rated.items()}
+    counts = stored.where("side = 'user'").select("entity_id", "n_ratings")
+    assert_same_rows(counts, [(user, len(ratings)) for user, ratings in rated.items()])
     expected = []
     for user, ratings in rated.items():
         v = np.array([movies[movie] for movie in ratings])
         optimum = np.linalg.solve(v.T @ v + 0.05 * len(ratings) * np.eye(20), v.T @ list(ratings.values()))
         assert np.linalg.norm(users[user] - optimum) <= 0.01 * np.linalg.norm(optimum)
-        scores = sorted((float(users[user] @ movies[m]) for m in movies if m in titles and m not in ratings), reverse=True)
+        scores = sorted(
+            (float(users[user] @ movies[m]) for m in movies if m in titles and m not in ratings), reverse=True
+        )
         expected += [(user, rank, score) for rank, score in enumerate(scores[:10], start=1)]
     assert_same_rows([(row.user_id, row.pick_rank, row.prediction) for row in picks], expected)
     assert all(row.title == titles[row.movie_id] and row.movie_id not in rated[row.user_id] for row in picks)
@@ -110,6 +122,18 @@ def test_stored_factors_solve_the_problem_and_give_the_top_movies(spark, data_di
     assert_same_rows(factorization.with_predictions(picked.drop("prediction"), stored), picked)
 
 
+def test_a_hot_movie_is_solved_in_parts(spark):
+    scale = "(1 + user_id % 3 / 2) * (1 + movie_id % 4 / 3)"
+    pairs = spark.range(900).selectExpr("id AS user_id", "explode(array(0, 1 + id % 11, 20 + id % 13)) AS movie_id")
+    ratings = pairs.selectExpr("*", f"{scale} AS rating")
+    factorizer = factorization.Factorizer(ratings, max_ratings=200)
+    assert factorizer.ratings.where("movie_id = 0").select("movie").distinct().count() == 5
+    factors = factorizer.factors()
+    assert [row.n_ratings for row in factors.where("side = 'movie' AND entity_id = 0").collect()] == [900]
+    predicted = factorization.with_predictions(ratings.where("movie_id = 0"), factors).collect()
+    assert rmse(row.rating - row.prediction for row in predicted) < 0.15
+
+
 def test_grid_search_chooses_the_least_error(spark, small_dir):
     rows = jobs.als_grid_search(spark, small_dir).collect()
     ratings = [row[2] for row in sql_rows(sql.CURRENT_RATINGS, small_dir)]
@@ -146,13 +170,18 @@ def test_every_recommender_beats_the_mean(spark, small_dir):
 
 def test_prediction_files_are_matched_by_key_and_fall_back(spark, tmp_path):
     folder = data_folder(tmp_path, ratings=[(WIDE_ID, movie, 3.0, 0) for movie in (1, 2, 3)])
-    for model, lines in {"als": ["1,NaN", "2,2", "3,1"], "item_cf": ["2,4", "1,3", "9,9"], "genre": ["3,1", "2,2"]}.items():
+    files = {"als": ["1,NaN", "2,2", "3,1"], "item_cf": ["2,4", "1,3", "9,9"], "genre": ["3,1", "2,2"]}
+    for model, lines in files.items():
         (tmp_path / f"{model}_predictions").write_text("".join(f"{WIDE_ID},{line}\n" for line in lines))
-    blended = jobs.blend_prediction_files(spark, folder, folder, output=tmp_path).select("movie_id", "als_prediction", "blend", "hybrid")
+    blended = jobs.blend_prediction_files(spark, folder, folder, output=tmp_path).select(
+        "movie_id", "als_prediction", "blend", "hybrid"
+    )
     assert_same_rows(blended, [(1, None, 3.0, None), (2, 2.0, 3.2, 2.72), (3, 1.0, None, None)])
     assert [errors["mae"] for errors in report(tmp_path, "blend_errors")] == pytest.approx([0.1, 0.28])
 
 
-@pytest.mark.parametrize("job", [jobs.als_rating_predictions, jobs.als_factors, jobs.als_top_movies, jobs.hybrid_rating_predictions])
+@pytest.mark.parametrize(
+    "job", [jobs.als_rating_predictions, jobs.als_factors, jobs.als_top_movies, jobs.hybrid_rating_predictions]
+)
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

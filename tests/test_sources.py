@@ -62,14 +62,17 @@ def test_a_rerun_replaces_its_results_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for size in (5, 2):
         output = Output(spark, tmp_path)
-        assert output.table("numbers", spark.range(size)).count() == output.csv("text", spark.range(size)).count() == size
+        assert output.table("numbers", spark.range(size)).count() == size
+        assert output.csv("text", spark.range(size)).count() == size
         output.report("figures", spark.range(size).agg(F.max("id").alias("greatest")))
     assert report(tmp_path, "figures") == [{"greatest": 1}]
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def three_tables(spark, folder):
-    return Store(spark, folder, log=Table(PAIRS), latest=Table(PAIRS, replaced_by("key")), total=Table(PAIRS, summed_by("key")))
+    return Store(
+        spark, folder, log=Table(PAIRS), latest=Table(PAIRS, replaced_by("key")), total=Table(PAIRS, summed_by("key"))
+    )
 
 
 def test_merge_rules_survive_folding(spark, tmp_path, monkeypatch):
@@ -90,7 +93,10 @@ def test_a_change_that_fails_halfway_leaves_no_trace(spark, tmp_path):
     rows = dict.fromkeys(tables.tables, local_table(spark, [("a", 1)], PAIRS))
     tables.apply(rows, batch=0)
     with pytest.raises(Exception, match="stopped"):
-        tables.apply(rows | {"latest": spark.range(1).selectExpr("string(raise_error('stopped')) AS key", "id AS value")}, batch=1)
+        tables.apply(
+            rows | {"latest": spark.range(1).selectExpr("string(raise_error('stopped')) AS key", "id AS value")},
+            batch=1,
+        )
     assert tables.last_batch() == 0
     assert_same_rows(tables.read("total"), [("a", 1)])
     tables.apply(rows, batch=1)

@@ -64,7 +64,8 @@ def test_jobs_read_a_folder_of_text_files(spark, odd_dir, tmp_path):
 def test_the_archive_is_filed_by_year_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         jobs.speech_page_extract(spark, odd_dir, output=tmp_path)
-    assert {row.body for row in spark.read.parquet(str(tmp_path / "speeches" / "year=2010")).collect()} == {"", "\n<h3>Étape</h3>"}
+    filed = spark.read.parquet(str(tmp_path / "speeches" / "year=2010")).collect()
+    assert {row.body for row in filed} == {"", "\n<h3>Étape</h3>"}
     assert spark.read.parquet(str(tmp_path / "speeches")).count() == 2
     statuses = Counter(row.status for row in spark.read.parquet(str(tmp_path / "quarantine")).collect())
     assert statuses == {"bad_year": 2, "no_end": 1, "no_heading": 1}
@@ -82,13 +83,17 @@ def test_deliveries_add_up_and_none_counts_twice(spark, tiny_dir, tmp_path):
 def test_heavy_pairs_keep_their_error_bound(spark, data_dir, error):
     exact = {(left, right): count for left, right, count in sql_rows(sql.ALL_PAIR_COUNTS, data_dir)}
     tolerance = error * sum(exact.values())
-    found = {(left, right): n for left, right, n in jobs.approx_frequent_word_pairs(spark, data_dir, error=error).collect()}
+    found = {
+        (left, right): n for left, right, n in jobs.approx_frequent_word_pairs(spark, data_dir, error=error).collect()
+    }
     assert {pair for pair, count in exact.items() if count >= 2 * tolerance} <= found.keys()
     assert all(exact[pair] >= tolerance and abs(exact[pair] - count) <= tolerance for pair, count in found.items())
 
 
 def test_vocabulary_estimates_are_close(spark, data_dir):
-    exact = sql_rows(f"SELECT year, sum(word_count), count(*) FROM ({sql.YEARLY_COUNTS}) GROUP BY 1 ORDER BY 1", data_dir)
+    exact = sql_rows(
+        f"SELECT year, sum(word_count), count(*) FROM ({sql.YEARLY_COUNTS}) GROUP BY 1 ORDER BY 1", data_dir
+    )
     estimates = sorted(jobs.approx_yearly_vocabulary(spark, data_dir).collect())
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert all(abs(row.approx_distinct - n) <= max(2, 0.05 * n) for row, (_, _, n) in zip(estimates, exact))

@@ -73,7 +73,9 @@ def test_streamed_postings_score_as_they_do_outside_the_stream(spark, fraud_dir,
     train_posting_scorer(spark, fraud_dir, model)
     for parts in ([0, 1], [2]):
         deliver(fraud_dir, ["job_postings"], tmp_path, parts)
-        result = jobs.stream_posting_scoring(spark, fraud_dir, str(tmp_path / "job_postings"), model, str(tmp_path / "store"))
+        result = jobs.stream_posting_scoring(
+            spark, fraud_dir, str(tmp_path / "job_postings"), model, str(tmp_path / "store")
+        )
     scored = result.where("status = 'scored'").drop("status").collect()
     assert_same_rows(scored, score_postings(spark, fraud_dir, model), tolerance=0)
     assert_same_rows(result.where("status <> 'scored'"), [(job_id, "bad_flag", None, None) for job_id in "56"])

@@ -79,13 +79,18 @@ def test_negations_and_intensifiers_change_polarity(spark, tmp_path):
 
 def test_spelling_places_tweets_without_function_words(spark, tmp_path):
     taught = ["the thinking and the walking is nothing", "el gato de la casa de el mercado"] * 3
-    folder = data_folder(tmp_path, tweets=[tweet(text, text) for text in [*taught, "talking", "pescado", "the"]], **WORD_TABLES)
-    assert Counter(row.tweet_id for row in jobs.tweet_model_language(spark, folder).collect()) == {taught[0]: 3, "talking": 1}
+    folder = data_folder(
+        tmp_path, tweets=[tweet(text, text) for text in [*taught, "talking", "pescado", "the"]], **WORD_TABLES
+    )
+    english = jobs.tweet_model_language(spark, folder).collect()
+    assert Counter(row.tweet_id for row in english) == {taught[0]: 3, "talking": 1}
 
 
 def test_spelling_recovers_known_languages_from_content_words_alone(spark, small_dir):
     profiles = language_profiles(spark, small_dir)
-    documents = load(spark, small_dir, "documents").selectExpr("doc_id", "lang AS tweet_id", r"split(lower(text), r'\W+') AS tokens")
+    documents = load(spark, small_dir, "documents").selectExpr(
+        "doc_id", "lang AS tweet_id", r"split(lower(text), r'\W+') AS tokens"
+    )
     taught = documents.where("doc_id % 2 = 0").selectExpr("'taught' AS tweet_id", "tokens")
     held_out = profiles.unlisted(documents.where("doc_id % 2 = 1"), "tokens", "tokens").drop("doc_id")
     detected = language.by_spelling(taught.unionByName(held_out).selectExpr("*", "tokens AS words"), profiles)
@@ -109,7 +114,9 @@ def test_topic_sentiment_accounts_for_every_document(spark, themed_dir):
     rows = jobs.tweet_topic_sentiment(spark, themed_dir).collect()
     assert (len(rows), sum(row.n_tweets for row in rows), sum(row.n_positive for row in rows)) == (10, 600, 400)
     for row in rows:
-        assert row.positive_share == (pytest.approx(float(row.top_terms[0] in THEMES[0]), abs=0.1) if row.n_tweets else None)
+        assert row.positive_share == (
+            pytest.approx(float(row.top_terms[0] in THEMES[0]), abs=0.1) if row.n_tweets else None
+        )
 
 
 def test_mixtures_are_usable_unless_all_terms_weigh_nothing(spark, tmp_path):
@@ -136,7 +143,9 @@ def test_terms_beyond_the_model_bound_still_get_their_weights(spark):
 @pytest.mark.parametrize("job", [jobs.tweet_sentiment_classifier, jobs.tweet_topic_classifier])
 def test_sentiment_is_learned_for_held_out_tweets(spark, themed_dir, tmp_path, job):
     rows = job(spark, themed_dir, output=tmp_path).collect()
-    assert_same_rows([row[:2] for row in rows], sql_rows(f"SELECT tweet_id, sentiment FROM ({sql.ENGLISH_CORPUS})", themed_dir))
+    assert_same_rows(
+        [row[:2] for row in rows], sql_rows(f"SELECT tweet_id, sentiment FROM ({sql.ENGLISH_CORPUS})", themed_dir)
+    )
     assert_binomial(sum(row.split == "train" for row in rows if row.tweet_id == "0"), 201, 0.7)
     assert all(row.prediction == (1 if row.score > 0.5 else 2) for row in rows)
     auc = pairwise_auc((row.sentiment == 1, row.score) for row in rows if row.split == "test")
@@ -144,6 +153,14 @@ def test_sentiment_is_learned_for_held_out_tweets(spark, themed_dir, tmp_path, j
     assert report(tmp_path, "sentiment_classifier")["test_auc"] == pytest.approx(auc)
 
 
-@pytest.mark.parametrize("job", [jobs.tweet_topic_sentiment, jobs.tweet_topic_classifier, jobs.tweet_sentiment_classifier, jobs.tweet_model_language])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.tweet_topic_sentiment,
+        jobs.tweet_topic_classifier,
+        jobs.tweet_sentiment_classifier,
+        jobs.tweet_model_language,
+    ],
+)
 def test_no_documents_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
