@@ -35,18 +35,24 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=kind)
-            else:
-                shown = None if parameter.default is None else f"default: {parameter.default}"
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=kind, default=parameter.default, help=shown)
+            _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format for --save")
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+    option = "--" + parameter.name.replace("_", "-")
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=kind)
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
+    else:
+        shown = None if parameter.default is None else f"default: {parameter.default}"
+        command.add_argument(option, type=kind, default=parameter.default, help=shown)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folder, file_format = options.pop("job"), options.pop("save"), options.pop("format")

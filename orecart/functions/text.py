@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning profiles: the patterns that each kind of text has replaced by a space, in order.
-SPEECH_WORDS = (r"""(?:</?p>|[-.,!()"'?;\s])++""",)
+SPEECH_WORDS = (r"""</?p>|[-.,!()"'?;\t\n\x0B\f\r]""",)
 SPEECH_SENTENCES = (r"""(?:</?p>|[-,!()"'?;:\s])++""",)
 PLAIN_WORDS = (r"\W+",)
 TWEET = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orecart.operators.joins import attach, union_all
 from orecart.operators.tiles import COSINE_SUMS, Tile
-from orecart.runtime import cores, materialize, together
+from orecart.runtime import cores, materialize, partitions_for, together
 
 ALL_SUMS = ("baskets", *COSINE_SUMS)
 
@@ -115,7 +115,7 @@ class Cooccurrence:
             for batch in Tile(pa.Table.from_batches(batches), chunk).pair_sums(COSINE_SUMS):
                 yield batch.append_column("task", pa.repeat(key[0], len(batch)))
 
-        partial = shards.applyInArrow(task, f"{self._pair_schema(COSINE_SUMS)}, task int")
+        partial = shards.applyInArrow(task, f"{self._pair_schema(COSINE_SUMS)}, task bigint")
         totals = {name: F.sum(name).over(Window.partitionBy("left", "right")) for name in COSINE_SUMS}
         return self._grouped(partial.withColumns(totals), sharded=True)
 
@@ -145,17 +145,20 @@ class Cooccurrence:
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .selectExpr("*", f"greatest({shards}[low], {shards}[high]) AS shards")
         )
-        task = f"int(pmod(lot, shards) * {self._tile_count()} + high * (high + 1) DIV 2 + low) AS task"
+        tile = "int(high * (high + 1) DIV 2 + low)"
         for sharded in sorted({count > 1 for count in self._shards}):
+            task = f"pmod(lot, shards) * {self._tile_count()} + {tile}" if sharded else tile
             routed = copies.where("shards > 1" if sharded else "shards = 1")
-            yield sharded, self._grouped(routed.selectExpr("entries", "sign(block - other) AS side", task), sharded)
+            routed = routed.selectExpr("entries", "sign(block - other) AS side", f"{task} AS task")
+            yield sharded, self._grouped(routed, sharded)
 
     def _grouped(self, rows: DataFrame, sharded: bool) -> GroupedData:
-        """About one partition per task. Sizing partitions by their bytes would overlook the quadratic work."""
+        """Partition by the number of tasks. Going by their bytes, as Spark would, overlooks the quadratic work."""
+        spark = rows.sparkSession
         if not sharded:
-            return rows.repartitionById(self._tile_count(), "task").groupBy("task")
+            return rows.repartitionById(partitions_for(spark, self._tile_count()), "task").groupBy("task")
         tasks = sum(count * tiles for tiles, count in enumerate(sorted(self._shards), start=1) if count > 1)
-        return rows.repartition(tasks, "task").groupBy("task")
+        return rows.repartition(partitions_for(spark, tasks), "task").groupBy("task")
 
     def _tile_count(self) -> int:
         return math.comb(len(self._shards) + 1, 2)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orecart.functions.arrays import dot
 from orecart.operators.joins import attach
 from orecart.operators.ranking import top_per_group, with_position
-from orecart.runtime import cores, materialize, ship_with_tasks
+from orecart.runtime import cores, materialize, partitions_for, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -35,16 +35,17 @@ def top_products(
     ``users`` has ``user`` and ``vector``, ``items`` has ``item`` and ``vector``, and ``seen`` has the distinct
     ``user`` and ``item`` pairs to leave out. Ids are bigint and vectors are arrays of double.
     """
+    spark = users.sparkSession
     items = _in_shards(items, vectors_per_task)
     longest = [length for _, length in sorted(items.groupBy("shard").agg(F.max("length")).collect())]
-    groups = max(cores(users.sparkSession), math.ceil(users.count() / vectors_per_task))
+    groups = max(cores(spark), math.ceil(users.count() / vectors_per_task))
     seen = attach(seen, items.select("item", "shard"), "item")
     seen_in_shard = seen.groupBy("user", "shard").agg(F.collect_list("item").alias("seen"))
 
     def best_of(visits: DataFrame, shards: range) -> DataFrame:
         def by_task(rows: DataFrame, group: str) -> GroupedData:
             numbered = rows.selectExpr("*", f"{group} AS group").selectExpr("*", f"shard * {groups} + group AS task")
-            return numbered.repartitionById(groups * len(shards), "task").groupBy("task")
+            return numbered.repartitionById(partitions_for(spark, groups * len(shards)), "task").groupBy("task")
 
         visitors = by_task(visits.join(seen_in_shard, ["user", "shard"], "left"), f"pmod(hash(`user`), {groups})")
         visited = items.where(F.col("shard").between(shards[0], shards[-1]))
@@ -54,7 +55,9 @@ def top_products(
     picks = best_of(users.withColumn("shard", F.lit(0)), range(1))
     if len(longest) > 1:
         picks = materialize(picks)
-        picks = picks.unionByName(best_of(_further_visits(users, picks, longest, k), range(1, len(longest))))
+        visits = _further_visits(users, picks, longest, k)
+        if last_shard := visits.agg(F.max("shard")).first()[0]:
+            picks = picks.unionByName(best_of(visits, range(1, last_shard + 1)))
     return top_per_group(picks, "rank", [F.desc("score"), "item"], ["user"], k)
 
 

@@ -6,6 +6,7 @@ from orecart.operators.columns import min_max_scale
 from orecart.plans.market import book, feature_table, storage, trades
 from orecart.plans.market.buckets import BUCKET, named
 from orecart.plans.market.forecasts import VolatilityModels, persistence_metrics
+from orecart.runtime import spread
 from orecart.sources.csv import read_csv
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
@@ -13,27 +14,27 @@ from orecart.sources.tables import SCHEMAS, load
 
 def book_quote_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive weighted prices, spreads and volumes for every order book snapshot."""
-    return book.quote_measures(load(spark, data_dir, "order_book"))
+    return book.quote_measures(_quotes(spark, data_dir))
 
 
 def book_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the returns between consecutive snapshots of each bucket."""
-    return book.log_returns(load(spark, data_dir, "order_book"))
+    return book.log_returns(_quotes(spark, data_dir))
 
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each bucket's quotes as price, spread, volume and volatility features."""
-    return book.features(load(spark, data_dir, "order_book"))
+    return book.features(_quotes(spark, data_dir))
 
 
 def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each bucket's trades as volatility, activity, size and amount features."""
-    return trades.features(load(spark, data_dir, "trades"))
+    return trades.features(_trades(spark, data_dir))
 
 
 def trade_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the direction and scatter of each bucket's trade prices and sizes."""
-    return trades.shape(load(spark, data_dir, "trades"))
+    return trades.shape(_trades(spark, data_dir))
 
 
 def trade_size_tau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,18 @@ def trade_size_tau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale the whole-bucket trade features to run from 0 to 1, for learners that are sensitive to scale."""
-    features = trades.features(load(spark, data_dir, "trades"), stretch_starts=())
+    features = trades.features(_trades(spark, data_dir), stretch_starts=())
     return min_max_scale(features, features.drop(*BUCKET).columns)
 
 
 def approx_trade_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each stock's trade prices and sizes over its whole history."""
-    return trades.estimated_quartiles(load(spark, data_dir, "trades"))
+    return trades.estimated_quartiles(_trades(spark, data_dir))
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the quote, trade and shape features of each bucket side by side."""
-    return feature_table.market_features(load(spark, data_dir, "order_book"), load(spark, data_dir, "trades"))
+    return feature_table.market_features(_quotes(spark, data_dir), _trades(spark, data_dir))
 
 
 def target_stock_split(spark: SparkSession, data_dir: str, *, seed: int = feature_table.SPLIT_SEED) -> DataFrame:
@@ -64,8 +65,8 @@ def target_stock_split(spark: SparkSession, data_dir: str, *, seed: int = featur
 
 def volatility_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table that the volatility models learn from: every target with its split and 195 features."""
-    tables = [load(spark, data_dir, name) for name in ("order_book", "trades", "volatility_targets")]
-    return feature_table.build(*tables)
+    targets = load(spark, data_dir, "volatility_targets")
+    return feature_table.build(_quotes(spark, data_dir), _trades(spark, data_dir), targets)
 
 
 def market_partitioned_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -88,7 +89,7 @@ def build_model_matrix(spark: SparkSession, features_csv: str, *, output: str |
 
 def naive_volatility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast that volatility stays as it was, per stock and overall."""
-    return persistence_metrics(load(spark, data_dir, "order_book"), load(spark, data_dir, "volatility_targets"))
+    return persistence_metrics(_quotes(spark, data_dir), load(spark, data_dir, "volatility_targets"))
 
 
 def volatility_linear(
@@ -140,6 +141,14 @@ def volatility_weighted_boosting(
     return _models(spark, data_dir, features_csv, output).weighted_predictions()
 
 
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "order_book"), *BUCKET)
+
+
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "trades"), *BUCKET)
+
+
 def _models(spark: SparkSession, data_dir: str, features_csv: str | None, output: str | None) -> VolatilityModels:
     if features_csv:
         table = feature_table.from_text(read_csv(spark, features_csv))

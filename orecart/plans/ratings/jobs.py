@@ -6,7 +6,7 @@ from orecart.operators.joins import attach
 from orecart.plans.ratings import blending, factorization, genres, history, similarity
 from orecart.plans.ratings.factorization import Factorizer
 from orecart.plans.ratings.history import PAIR
-from orecart.runtime import materialize, together
+from orecart.runtime import materialize, spread, together
 from orecart.sources.csv import read_csv
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
@@ -63,10 +63,19 @@ def similar_movies(
     min_score: float = similarity.MIN_SCORE,
     min_strength: int = similarity.MIN_STRENGTH,
     movie_id: int | None = None,
+    stored_pairs: str | None = None,
 ) -> DataFrame:
-    """List the ten most similar movies, with their titles, for every movie or for one."""
-    ratings, movies = _current(spark, data_dir), load(spark, data_dir, "movies")
-    return similarity.most_similar(ratings, movies, min_score, min_strength, movie_id)
+    """List the ten most similar movies, with their titles, for every movie or for one.
+
+    With ``stored_pairs``, the table that ``movie_pair_similarity`` wrote, the ratings are not read at all.
+    """
+    if stored_pairs:
+        pairs = spark.read.parquet(stored_pairs)
+    elif movie_id is None:
+        pairs = similarity.strong_pairs(_current(spark, data_dir), min_strength + 1)
+    else:
+        pairs = similarity.pairs_of(_current(spark, data_dir), movie_id)
+    return similarity.most_similar(pairs, load(spark, data_dir, "movies"), min_score, min_strength, movie_id)
 
 
 def item_cf_predictions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -109,6 +118,11 @@ def als_factors(
     return Output(spark, output).table("factors", Factorizer(ratings).factors())
 
 
+def predict_ratings(spark: SparkSession, pairs: str, factors: str) -> DataFrame:
+    """Predict a Parquet table of user_id and movie_id from the factors that an earlier job stored."""
+    return factorization.with_predictions(spark.read.parquet(pairs), spark.read.parquet(factors))
+
+
 def als_top_movies(
     spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -143,7 +157,8 @@ def blend_prediction_files(
 
 
 def _raw(spark: SparkSession, data_dir: str, ratings_csv: str | None = None) -> DataFrame:
-    return read_csv(spark, ratings_csv, SCHEMAS["ratings"]) if ratings_csv else load(spark, data_dir, "ratings")
+    rows = read_csv(spark, ratings_csv, SCHEMAS["ratings"]) if ratings_csv else load(spark, data_dir, "ratings")
+    return spread(rows, *PAIR)
 
 
 def _current(spark: SparkSession, data_dir: str, ratings_csv: str | None = None) -> DataFrame:

@@ -47,19 +47,28 @@ def strong_pairs(ratings: DataFrame, strength: int, long_history: int = LONG_HIS
     return _scored(sums)
 
 
+def pairs_of(ratings: DataFrame, movie_id: int) -> DataFrame:
+    """The pairs of one movie, as ``movie_a``. A plain join does: each rating meets at most one of that movie."""
+    own = ratings.where(F.col("movie_id") == movie_id).selectExpr("user_id", "movie_id AS left", "rating AS x")
+    others = ratings.where(F.col("movie_id") != movie_id).selectExpr("user_id", "movie_id AS right", "rating AS y")
+    sums = ("count(*) AS baskets", "sum(x * y) AS product", "sum(x * x) AS left_square", "sum(y * y) AS right_square")
+    return _scored(others.join(own, "user_id").groupBy("left", "right").agg(*map(F.expr, sums)))
+
+
 def most_similar(
-    ratings: DataFrame,
+    pairs: DataFrame,
     movies: DataFrame,
     min_score: float = MIN_SCORE,
     min_strength: int = MIN_STRENGTH,
     movie_id: int | None = None,
 ) -> DataFrame:
     """The ten best partners, above both thresholds, of every movie or of the one given."""
+    both_ways = "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_id)"
     if movie_id is None:
-        both_ways = "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_id)"
-        partners = strong_pairs(ratings, min_strength + 1).selectExpr(both_ways, "score", "strength")
+        partners = pairs.selectExpr(both_ways, "score", "strength")
     else:
-        partners = _partners_of(ratings, movie_id).toDF("movie_id", "similar_id", "score", "strength")
+        own = pairs.where((F.col("movie_a") == movie_id) | (F.col("movie_b") == movie_id))
+        partners = own.selectExpr(both_ways, "score", "strength").where(F.col("movie_id") == movie_id)
     # Rounding lets scores that differ only by floating-point error tie, so that strength decides.
     rounded = partners.withColumn("score", F.round("score", 9))
     good = rounded.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
@@ -79,14 +88,6 @@ def neighbour_predictions(ratings: DataFrame, known: str = "true", wanted: str =
     return pairs.neighbour_means().toDF(*PAIR, "rating", "n_neighbours", "prediction")
 
 
-def _partners_of(ratings: DataFrame, movie_id: int) -> DataFrame:
-    """One movie's pairs need no pairing: each rating meets at most one rating of that movie."""
-    own = ratings.where(F.col("movie_id") == movie_id).selectExpr("user_id", "movie_id AS left", "rating AS x")
-    others = ratings.where(F.col("movie_id") != movie_id).selectExpr("user_id", "movie_id AS right", "rating AS y")
-    sums = ("count(*) AS baskets", "sum(x * y) AS product", "sum(x * x) AS left_square", "sum(y * y) AS right_square")
-    return _scored(others.join(own, "user_id").groupBy("left", "right").agg(*map(F.expr, sums)))
-
-
 def _with_raters(sums: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the entries of a few users to pair sums that were made without them."""
     by_movie = sized(entries.groupBy("item").agg(F.expr("map_from_entries(collect_list(struct(basket, value)))")))

@@ -88,16 +88,29 @@ def yearly_word_counts(spark: SparkSession, data_dir: str, *, speech_folder: str
     return trends.yearly_counts(trends.dated_words(*_inputs(spark, data_dir, speech_folder)))
 
 
-def period_word_stats(spark: SparkSession, data_dir: str, *, speech_folder: str | None = None) -> DataFrame:
-    """Summarise each word's yearly counts per four-year period."""
-    return trends.period_statistics(yearly_word_counts(spark, data_dir, speech_folder=speech_folder))
+def period_word_stats(
+    spark: SparkSession, data_dir: str, *, speech_folder: str | None = None, count_store: str | None = None
+) -> DataFrame:
+    """Summarise each word's yearly counts per four-year period.
+
+    With ``count_store``, the store that ``stream_word_counts`` keeps, no speech is read.
+    """
+    return trends.period_statistics(_counts(spark, data_dir, speech_folder, count_store))
 
 
 def word_bursts(
-    spark: SparkSession, data_dir: str, *, speech_folder: str | None = None, deviations: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    speech_folder: str | None = None,
+    count_store: str | None = None,
+    deviations: float = 2.0,
 ) -> DataFrame:
-    """Find the words whose use jumps after a four-year period."""
-    return trends.bursts(yearly_word_counts(spark, data_dir, speech_folder=speech_folder), deviations=deviations)
+    """Find the words whose use jumps after a four-year period.
+
+    With ``count_store``, the store that ``stream_word_counts`` keeps, no speech is read.
+    """
+    return trends.bursts(_counts(spark, data_dir, speech_folder, count_store), deviations=deviations)
 
 
 def approx_yearly_vocabulary(spark: SparkSession, data_dir: str, *, speech_folder: str | None = None) -> DataFrame:
@@ -108,3 +121,9 @@ def approx_yearly_vocabulary(spark: SparkSession, data_dir: str, *, speech_folde
 def _inputs(spark: SparkSession, data_dir: str, speech_folder: str | None) -> tuple[DataFrame, Lookup]:
     speeches = read_text_files(spark, speech_folder) if speech_folder else load(spark, data_dir, "speeches")
     return spread(speeches), stop_list(spark, data_dir)
+
+
+def _counts(spark: SparkSession, data_dir: str, speech_folder: str | None, count_store: str | None) -> DataFrame:
+    if count_store:
+        return trends.count_store(spark, count_store).read("words")
+    return yearly_word_counts(spark, data_dir, speech_folder=speech_folder)

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import element_counts
 from orecart.functions.text import SPEECH_WORDS, file_year, tokens
 from orecart.operators.lookup import Lookup
+from orecart.sources.store import Store, Table, summed_by
 
 FIRST_YEAR = 2009
 
@@ -43,6 +44,12 @@ def yearly_reach(words: DataFrame) -> DataFrame:
     return per_speech.groupBy("year", "word").agg(*totals)
 
 
+def count_store(spark: SparkSession, folder: str) -> Store:
+    """Where ``yearly_reach`` adds up, as the table ``words``, while speeches arrive."""
+    words = Table("year int, word string, word_count bigint, n_speeches bigint", summed_by("year", "word"))
+    return Store(spark, folder, words=words)
+
+
 def yearly_vocabulary(words: DataFrame) -> DataFrame:
     """Each year's number of words and an estimate of how many differ. Only fixed-size sketches are shuffled."""
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("word", SKETCH_PRECISION))

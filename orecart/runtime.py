@@ -10,6 +10,10 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
+MAX_PARTITIONS_PER_CORE = 32
+
+# A scan of this many partitions holds a few gigabytes at most.
+MAX_PARTITIONS_TO_SPREAD = 32
 
 
 def cores(spark: SparkSession) -> int:
@@ -41,15 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that consists of a few small files.
 
-    Meant for the step before costly per-row work. Input that already fills the cluster is not shuffled.
+    Meant for the step before costly per-row work, or before grouping by ``keys``, which then needs no shuffle of
+    its own. Larger input is left as it is.
     """
     slots = cores(rows.sparkSession)
-    if rows.rdd.getNumPartitions() > slots or len(rows.inputFiles()) >= slots:
+    if rows.rdd.getNumPartitions() > min(slots, MAX_PARTITIONS_TO_SPREAD) or len(rows.inputFiles()) >= slots:
         return rows
-    return rows.repartition(slots)
+    return rows.repartition(slots, *keys)
+
+
+def partitions_for(spark: SparkSession, groups: int) -> int:
+    """One partition per costly group, up to a number that the scheduler handles with ease."""
+    return min(groups, MAX_PARTITIONS_PER_CORE * cores(spark))
 
 
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -18,8 +18,8 @@ MAX_REPORT_ROWS = 10_000
 class Output:
     """Named results under one folder; a new scratch folder if none is given.
 
-    A rerun replaces each result that it writes again and touches nothing else in the folder. Every writer
-    returns what it stored, read back, so later steps do not compute it a second time.
+    A rerun replaces the results that it writes again. Whatever else is in the folder stays, even under a result's
+    name: that is an error. Every writer returns what it stored, read back, so it is not computed a second time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -31,17 +31,18 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table, with one subfolder per value of the ``partition_by`` columns."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        rows.write.parquet(self.path(name), mode=self._save_mode(name), partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame, header: bool = False) -> DataFrame:
         """Store single-line values as a CSV folder; they are read back by position."""
-        write_csv(rows, self.path(name), header=header, mode="overwrite")
+        write_csv(rows, self.path(name), header=header, mode=self._save_mode(name))
         return read_csv(self.spark, self.path(name), rows.schema, header=header)
 
     def model(self, name: str, model):
         """Store a fitted ``pyspark.ml`` model."""
-        model.write().overwrite().save(self.path(name))
+        writer = model.write().overwrite() if self._save_mode(name) == "overwrite" else model.write()
+        writer.save(self.path(name))
         return type(model).load(self.path(name))
 
     def report(self, name: str, figures: DataFrame | dict | list) -> None:
@@ -53,3 +54,13 @@ class Output:
         text = json.dumps(figures, default=str)
         logger.info("%s: %s", name, text)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
+
+    def _save_mode(self, name: str) -> str:
+        """A free name is claimed before anything is written, so a half-written result can be replaced too."""
+        claim = self.path(f"_results/{name}")
+        if files.exists(self.spark, claim):
+            return "overwrite"
+        if files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} is not the result of an earlier run; choose another folder.")
+        files.write_text(self.spark, claim, "")
+        return "errorifexists"

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orecart.sources import files
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_text_files(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
     """``path`` relative to ``folder`` and the unchanged UTF-8 ``content`` of every non-empty file below it.
 
     As everywhere in Spark, names that start with ``.`` or ``_`` are taken for bookkeeping files and left out.
+    Given a ``stream`` reader, the result is the stream of the files as they arrive.
     """
     root = files.qualified(spark, folder).rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found = (stream or spark.read).load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return found.select(
         F.substr("path", F.lit(len(root) + 1)).alias("path"), F.col("content").cast("string").alias("content")
     )

@@ -16,8 +16,9 @@ from orecart.plans.tweets import corpus, sentiment
 from orecart.runtime import spread
 from orecart.sources.store import Store, Table, replaced_by, summed_by
 from orecart.sources.tables import SCHEMAS, text_schema
+from orecart.sources.text_files import read_text_files
 from orecart.sources.word_lists import polarities, stop_list
-from orecart.streaming.runner import keep_current, read_stream
+from orecart.streaming.runner import keep_current, read_stream, stream_reader
 
 VOLATILITY = Table(
     "stock_id bigint, time_id bigint, n_quotes bigint, "
@@ -33,7 +34,6 @@ HOURLY_SENTIMENT = Table(
     "created_hour string, n_tweets bigint, n_positive bigint, n_neutral bigint, n_negative bigint",
     summed_by("created_hour"),
 )
-WORD_COUNTS = Table("year int, word string, word_count bigint, n_speeches bigint", summed_by("year", "word"))
 CURRENT_RATINGS = Table(SCHEMAS["ratings"], history.current)
 POSTING_SCORES = Table("job_id string, score double, prediction int")
 
@@ -97,17 +97,25 @@ def stream_word_counts(
     speeches: str,
     store: str,
     *,
+    text_files: bool = False,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep yearly word counts current as speeches arrive, so that trend reports need no recount."""
-    tables = Store(spark, store, words=WORD_COUNTS)
+    """Keep yearly word counts current as speeches arrive, so that trend reports need no recount.
+
+    With ``text_files`` each speech arrives as a text file of its own.
+    """
+    tables = trends.count_store(spark, store)
     stop_words = stop_list(spark, data_dir)
 
     def counts(batch: DataFrame) -> dict[str, DataFrame]:
         return {"words": trends.yearly_reach(trends.dated_words(spread(batch), stop_words))}
 
-    keep_current(read_stream(spark, speeches, "speeches", files_per_batch), tables, counts, poll_seconds)
+    if text_files:
+        stream = read_text_files(spark, speeches, stream_reader(spark, files_per_batch))
+    else:
+        stream = read_stream(spark, speeches, "speeches", files_per_batch)
+    keep_current(stream, tables, counts, poll_seconds)
     return tables.read("words")
 
 

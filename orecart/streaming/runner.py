@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from orecart.session import temporary_settings
 from orecart.sources.store import Store
@@ -17,10 +18,13 @@ _STATE_SETTINGS = {
 }
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+    return stream_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def keep_current(

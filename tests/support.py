@@ -28,6 +28,14 @@ def data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def lay_out(folder: Path, texts: Iterable[tuple[str, str]]) -> str:
+    """Write each (path, content) as a file below ``folder``."""
+    for path, content in texts:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode())
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -48,11 +48,14 @@ def test_strong_pairs_are_exact_with_or_without_long_histories_set_aside(spark,
     )
 
 
-def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir):
+def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir, tmp_path):
     thresholds = {"min_score": 0.9, "min_strength": 2}
     everyone = jobs.similar_movies(spark, tiny_dir, **thresholds).where("movie_id = 7").collect()
     assert len(everyone) == 10
     assert_same_rows(jobs.similar_movies(spark, tiny_dir, movie_id=7, **thresholds), everyone)
+    jobs.movie_pair_similarity(spark, tiny_dir, output=tmp_path)
+    stored = str(tmp_path / "movie_pairs")
+    assert_same_rows(jobs.similar_movies(spark, tiny_dir, movie_id=7, stored_pairs=stored, **thresholds), everyone)
 
 
 def test_the_saved_genre_index_encodes_as_the_fitted_one(spark, odd_dir, tmp_path):
@@ -119,7 +122,8 @@ def test_stored_factors_solve_the_problem_and_give_the_top_movies(spark, data_di
     assert_same_rows([(row.user_id, row.pick_rank, row.prediction) for row in picks], expected)
     assert all(row.title == titles[row.movie_id] and row.movie_id not in rated[row.user_id] for row in picks)
     picked = spark.read.parquet(str(tmp_path / "recommendations")).select("user_id", "movie_id", "prediction")
-    assert_same_rows(factorization.with_predictions(picked.drop("prediction"), stored), picked)
+    picked.drop("prediction").write.parquet(str(tmp_path / "pairs"))
+    assert_same_rows(jobs.predict_ratings(spark, str(tmp_path / "pairs"), str(tmp_path / "factors")), picked)
 
 
 def test_a_hot_movie_is_solved_in_parts(spark):

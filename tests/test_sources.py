@@ -13,7 +13,7 @@ from orecart.sources.output import Output
 from orecart.sources.store import Store, Table, replaced_by, summed_by
 from orecart.sources.tables import local_table
 from orecart.sources.text_files import read_text_files
-from tests.support import assert_same_rows, report
+from tests.support import assert_same_rows, lay_out, report
 
 # Pieces of deliberately awkward text, made up for these tests.
 AWKWARD = ["a", ",", '"', '""', "\\", "\n", "\r\n", "\r", " ", "\t", "#", "é\N{FIRE}", "NaN", "\N{BYTE ORDER MARK}"]
@@ -52,10 +52,7 @@ def test_text_files_are_read_whole_and_unchanged(spark, tmp_path):
         "year=7/deep er/100%20 é+[x].txt": "one\r\ntwo\n",
         "plain.gz": "\N{BYTE ORDER MARK}not compressed",
     }
-    for path, content in texts.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content.encode())
-    assert_same_rows(read_text_files(spark, str(tmp_path)), texts.items())
+    assert_same_rows(read_text_files(spark, lay_out(tmp_path, texts.items())), texts.items())
 
 
 def test_a_rerun_replaces_its_results_and_nothing_else(spark, tmp_path):
@@ -69,6 +66,14 @@ def test_a_rerun_replaces_its_results_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "tweets").mkdir()
+    (tmp_path / "tweets" / "input.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Output(spark, tmp_path).table("tweets", spark.range(1))
+    assert (tmp_path / "tweets" / "input.csv").read_text() == "mine"
+
+
 def three_tables(spark, folder):
     return Store(
         spark, folder, log=Table(PAIRS), latest=Table(PAIRS, replaced_by("key")), total=Table(PAIRS, summed_by("key"))

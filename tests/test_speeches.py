@@ -5,7 +5,7 @@ import pytest
 from orecart.plans.speeches import jobs, sql, trends
 from orecart.sources.tables import local_table
 from tests.odd_tables import TABLES
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, final_plan, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, final_plan, lay_out, sql_rows
 
 EXACT = {
     jobs.speech_index_links: sql.INDEX_LINKS,
@@ -20,13 +20,6 @@ EXACT = {
 }
 
 
-def lay_out(folder, speeches) -> str:
-    for path, content in speeches:
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content.encode())
-    return str(folder)
-
-
 @pytest.mark.parametrize("job", EXACT)
 def test_job_equals_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), EXACT[job], data_dir)

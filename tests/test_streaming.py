@@ -2,14 +2,17 @@ import random
 
 import pytest
 
+from orecart import cli
 from orecart.plans.market import sql as market_sql
 from orecart.plans.postings.jobs import score_postings, train_posting_scorer
 from orecart.plans.ratings import sql as rating_sql
 from orecart.plans.speeches import sql as speech_sql
+from orecart.plans.speeches.jobs import period_word_stats, word_bursts
 from orecart.plans.tweets import sql as tweet_sql
 from orecart.sources.store import Store
 from orecart.streaming import jobs
-from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, sql_rows, write_table
+from tests.odd_tables import TABLES
+from tests.support import assert_matches_sql, assert_same_rows, lay_out, pairwise_auc, sql_rows, write_table
 
 # Per job: the tables that it streams, whether it also needs the word tables, and the SQL of its final result.
 STREAMS = {
@@ -61,6 +64,14 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, odd_dir, tmp_path, mo
     assert_matches_sql(job(spark, *arguments(job, odd_dir, tmp_path)), sql, odd_dir)
 
 
+def test_trends_come_from_counts_that_text_files_streamed_into(spark, odd_dir, tmp_path):
+    store = str(tmp_path / "store")
+    for speeches in (TABLES["speeches"][3:], TABLES["speeches"][:3]):
+        cli.main(["stream_word_counts", odd_dir, lay_out(tmp_path / "texts", speeches), store, "--text-files"])
+    assert_matches_sql(word_bursts(spark, "", count_store=store), speech_sql.BURSTS, odd_dir)
+    assert_matches_sql(period_word_stats(spark, "", count_store=store), speech_sql.PERIOD_STATISTICS, odd_dir)
+
+
 def test_invalid_ratings_are_quarantined(spark, odd_dir, tmp_path):
     deliver(odd_dir, ["ratings"], tmp_path, [0, 1, 2])
     jobs.stream_rating_upsert(spark, str(tmp_path / "ratings"), str(tmp_path / "store"))
