@@ -23,7 +23,7 @@ def store_by_stock(tables: dict[str, DataFrame], output: Output) -> dict[str, Da
     def store(name: str) -> DataFrame:
         rows = tables[name]
         buckets = series(rows, rows.drop(*BUCKET, SECOND).columns).repartitionByRange(*BUCKET)
-        return output.table(name, ticks(buckets.sortWithinPartitions(*BUCKET)), partition_by=["stock_id"])
+        return output.table(name, ticks(buckets).sortWithinPartitions(*BUCKET, SECOND), partition_by=["stock_id"])
 
     return dict(zip(tables, in_parallel(output.spark, store, tables)))
 

@@ -42,14 +42,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     It is 'bad_width' for a wrong number of fields, of which only the id is then kept; else 'bad_flag' or 'ok'.
     """
-    record = F.col("record")
-    whole = (csv.field_count(record) == len(POSTING_COLUMNS)).alias("whole")
+    record, whole = F.col("record"), F.col("whole")
+    # Spark's parser gives up on a record of very many fields, so it sees no more of a misshapen one than is kept.
+    fields = csv.fields(F.when(whole, record).otherwise(csv.first_field(record)), SCHEMAS["job_postings"])
     parsed = (
         exports.select("path", F.explode(csv.records(F.col("content"))).alias("record"))
-        .select("path", computed_once(F.struct(whole, csv.fields(record, SCHEMAS["job_postings"]).alias("fields"))))
-        .select("path", "col.whole", "col.fields.*")
+        .withColumn("whole", csv.field_count(record) == len(POSTING_COLUMNS))
+        .select("path", "whole", computed_once(fields).alias("fields"))
+        .select("path", "whole", "fields.*")
     )
-    status = F.when(~F.col("whole"), "bad_width").when(has_sound_flags(), "ok").otherwise("bad_flag")
+    status = F.when(~whole, "bad_width").when(has_sound_flags(), "ok").otherwise("bad_flag")
     return parsed.withColumn("status", status).selectExpr(
         "path", "status", "job_id", *[f"if(whole, {name}, NULL) AS {name}" for name in POSTING_COLUMNS[1:]]
     )

@@ -93,16 +93,19 @@ def als_rating_predictions(
     split = history.split_current(_raw(spark, data_dir, ratings_csv))
     factorizer = Factorizer(split)
     train = factorizer.ratings.where("split = 'train'")
-    test, ((trial,), _), _ = together(
-        spark,
-        lambda: materialize(factorizer.held_out_predictions()),
-        lambda: factorizer.cross_validate(train, [factorization.SETTING]),
-        lambda: history.store_split(split, results),
-    )
-    blending.store_predictions("als", test, results)
-    results.report("als_cross_validation", trial.setting | {"fold_rmse": trial.fold_scores, "rmse": trial.mean})
-    results.report("als_test_errors", blending.errors(test, {"als": "prediction"}))
-    return train.select(*PAIR, "rating", "split").unionByName(test, allowMissingColumns=True)
+
+    def predict() -> DataFrame:
+        test = materialize(factorizer.held_out_predictions())
+        blending.store_predictions("als", test, results)
+        results.report("als_test_errors", blending.errors(test, {"als": "prediction"}))
+        return test
+
+    def cross_validate() -> None:
+        (trial,), _ = factorizer.cross_validate(train, [factorization.SETTING])
+        results.report("als_cross_validation", trial.setting | {"fold_rmse": trial.fold_scores, "rmse": trial.mean})
+
+    predicted = together(spark, predict, cross_validate, lambda: history.store_split(split, results))[0]
+    return train.select(*PAIR, "rating", "split").unionByName(predicted, allowMissingColumns=True)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def pair_statistics(
 
 
 def lifted_pairs(
-    speeches: DataFrame, stop_list: Lookup, symmetric: bool, min_count: int = MIN_COUNT, min_lift: float = MIN_LIFT
+    speeches: DataFrame, stop_list: Lookup, min_count: int = MIN_COUNT, min_lift: float = MIN_LIFT, *, symmetric: bool
 ) -> DataFrame:
     """The frequent pairs whose ``lift`` exceeds ``min_lift``.
 

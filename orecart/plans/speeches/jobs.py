@@ -50,7 +50,7 @@ def word_pair_lift(
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Report the word pairs that are frequent for how rare their first word is, by falling lift."""
-    pairs = associations.lifted_pairs(*_inputs(spark, data_dir, speech_folder), False, min_count, min_lift)
+    pairs = associations.lifted_pairs(*_inputs(spark, data_dir, speech_folder), min_count, min_lift, symmetric=False)
     # Sorting reads its input twice, to sample it and to sort it.
     pairs = materialize(pairs.select("left_word", "right_word", "pba", "lift"))
     return pairs.orderBy(F.desc("lift"), "left_word", "right_word")
@@ -65,7 +65,7 @@ def word_pair_standard_lift(
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Find the word pairs that share sentences more often than both words' frequencies explain."""
-    pairs = associations.lifted_pairs(*_inputs(spark, data_dir, speech_folder), True, min_count, min_lift)
+    pairs = associations.lifted_pairs(*_inputs(spark, data_dir, speech_folder), min_count, min_lift, symmetric=True)
     return pairs.select("left_word", "right_word", "pair_count", "lift")
 
 

@@ -19,7 +19,6 @@ TOP_TERMS = 10
 SEED = 0
 SUM_TOLERANCE = 1e-6
 
-DOCUMENTS_PER_ITERATION = 1_000_000
 MIN_WORDS_PER_TASK = 20_000
 
 
@@ -30,9 +29,8 @@ class TopicModel:
         self._vectors = vectors
         self._model = None
         if vectors.size:
-            # Spark's defaults suit hundreds of iterations. With ten, each must take a large step on much of the data.
-            share = min(1.0, max(1 / ITERATIONS, DOCUMENTS_PER_ITERATION / vectors.size))
-            learner = LDA(k=TOPICS, maxIter=ITERATIONS, subsamplingRate=share, learningOffset=1.0, seed=SEED)
+            # Spark's defaults suit hundreds of iterations. With ten, each must take a large step on all the data.
+            learner = LDA(k=TOPICS, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=SEED)
             tasks = task_count(cores(vectors.terms.sparkSession), vectors.occurrences, least=MIN_WORDS_PER_TASK)
             self._model = learner.fit(vectors.documents.coalesce(tasks))
 

@@ -66,6 +66,11 @@ def field_count(record: Column) -> Column:
     return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
 
 
+def first_field(record: Column) -> Column:
+    """The record cut after its first field, still quoted."""
+    return F.regexp_extract(record, _FIELD, 0)
+
+
 def fields(record: Column, schema: str) -> Column:
     """One record as a struct, filled by position. Empty fields are null."""
     return F.from_csv(record, schema, _QUOTING)

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from orecart.learning import classifiers, regressors
 from orecart.session import get_session
 from orecart.sources.tables import SCHEMAS
 from tests.odd_tables import TABLES, posting
@@ -56,3 +57,10 @@ def fraud_dir(spark, tmp_path_factory):
         postings.append(posting(f"p{number}", title=title, description=" ".join(words), fraudulent=str(int(is_fraud))))
     tables = {"job_postings": postings + TABLES["job_postings"], "stop_words": TABLES["stop_words"]}
     return data_folder(tmp_path_factory.mktemp("fraud"), **tables)
+
+
+@pytest.fixture
+def two_folds(monkeypatch):
+    """For tests of what a tuned model predicts. Other tests cover the tuning with its usual folds."""
+    for learners in (classifiers, regressors):
+        monkeypatch.setattr(learners, "FOLDS", 2)

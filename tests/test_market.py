@@ -168,9 +168,28 @@ def learnable(spark):
     return local_table(spark, rows, FEATURE_TABLE)
 
 
-def test_a_tuned_regressor_predicts_held_out_rows_from_a_stored_table(spark, learnable, tmp_path):
-    write_csv(learnable, str(tmp_path / "features"))
-    rows = jobs.volatility_linear(spark, "", features_csv=str(tmp_path / "features"), output=tmp_path).collect()
+@pytest.fixture(scope="module")
+def features_csv(learnable, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("stored") / "features")
+    write_csv(learnable, folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [jobs.volatility_tree, jobs.volatility_forest, jobs.volatility_boosted])
+def test_trees_predict_held_out_rows(spark, features_csv, two_folds, job):
+    rows = job(spark, "", features_csv=features_csv).where("role = 'test'").collect()
+    assert median(abs(row.target - row.prediction) for row in rows) < 0.0002
+
+
+def test_the_signal_is_the_most_important_feature(spark, features_csv, two_folds):
+    rows = jobs.volatility_feature_importance(spark, "", features_csv=features_csv).collect()
+    shares = {row.feature: row.importance for row in rows}
+    assert (rows[0].feature, rows[0].importance_rank, shares["fixed"]) == ("signal", 1, 0)
+    assert sum(shares.values()) == pytest.approx(1)
+
+
+def test_a_tuned_regressor_predicts_held_out_rows_from_a_stored_table(spark, features_csv, tmp_path):
+    rows = jobs.volatility_linear(spark, "", features_csv=features_csv, output=tmp_path).collect()
     roles = Counter(row.role for row in rows)
     assert (roles["skipped"], roles["test"], roles["fit"] + roles["validation"]) == (2, 201, 400)
     assert_binomial(roles["fit"], 400, 0.7)
@@ -181,8 +200,8 @@ def test_a_tuned_regressor_predicts_held_out_rows_from_a_stored_table(spark, lea
     assert [trial["maxIter"] for trial in report(tmp_path, "linear_cross_validation")] == [10, 15, 20]
 
 
-def test_every_regressor_beats_the_mean(spark, learnable, tmp_path):
-    rows = VolatilityModels(learnable, Output(spark, tmp_path)).comparison().collect()
+def test_every_regressor_beats_the_mean(spark, features_csv, tmp_path):
+    rows = jobs.volatility_regressor_comparison(spark, "", features_csv=features_csv, output=tmp_path).collect()
     tuned = {row.regressor: (row.max_iter is not None, row.max_depth is not None) for row in rows}
     assert tuned == {"linear": (True, False), "tree": (False, True), "forest": (False, True), "boosted": (True, True)}
     assert all(row.mae <= row.rmse < 0.4 * row.baseline_rmse and row.n_fit + row.n_validation == 400 for row in rows)

@@ -63,6 +63,7 @@ def test_awkward_exports_are_read_as_python_reads_them(spark, tmp_path):
         ("short", 'a\n \n""\n,\n\n#x\n"\n"'),
         ("long", 'a\n"' + 'x""\n' * 30_000 + '"'),
     ]
+    exports.append(("wide", "a\n7" + "," * 30_000))
     for number in range(150):
         text = io.StringIO("\N{BYTE ORDER MARK}" * (number % 2), newline="")
         text.seek(0, io.SEEK_END)
@@ -137,6 +138,28 @@ def test_a_classifier_scores_every_posting_and_its_scores_can_be_evaluated(spark
     assert report(tmp_path, "perceptron_test_metrics") == [{"classifier": "perceptron"} | metrics]
 
 
+@pytest.mark.parametrize(
+    ("job", "threshold"),
+    [(jobs.posting_fraud_logistic, 0.5), (jobs.posting_fraud_svm, 0.0), (jobs.posting_fraud_forest, 0.5)],
+)
+def test_tuned_classifiers_rank_unseen_fraud_first(spark, fraud_dir, two_folds, job, threshold):
+    rows = job(spark, fraud_dir).collect()
+    assert all(row.prediction == (row.score > threshold) for row in rows)
+    assert pairwise_auc((row.label, row.score) for row in rows if row.split != "train") > 0.85
+
+
+def test_the_feature_that_gives_fraud_away_ranks_first(spark, two_folds, tmp_path):
+    postings = [
+        posting(str(n), title=None, description=None, has_questions=str(int(n < 40)), fraudulent=str(int(n < 40)))
+        for n in range(700)
+    ]
+    folder = data_folder(tmp_path, job_postings=postings, stop_words=[])
+    rows = jobs.posting_feature_weights(spark, folder, output=tmp_path).collect()
+    assert len(rows) == 609
+    assert [row.feature for row in rows if row.weight_rank == 1] == ["has_questions"] * 3
+    assert [entry["intercept"] < 0 for entry in report(tmp_path, "classifiers")[:2]] == [True, True]
+
+
 def test_all_classifiers_are_compared_on_the_same_postings_from_csv(spark, fraud_dir, tmp_path):
     write_csv(load(spark, fraud_dir, "job_postings"), str(tmp_path / "in"))
     rows = jobs.posting_fraud_comparison(spark, fraud_dir, postings_csv=str(tmp_path / "in"), output=tmp_path).collect()
