@@ -26,6 +26,20 @@ JOBS: dict[str, Callable] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+PARAMETER_HELP = {
+    "data_dir": "the folder of input tables, each named <table>.parquet",
+    "output": "the folder for the job's tables, models and reports",
+    "store": "the folder in which results are kept between runs",
+    "model": "the folder of the saved model",
+    "speech_folder": "a folder tree with one text file per speech",
+    "postings_csv": "read the postings from this headered CSV",
+    "tweets_csv": "read the tweets from this headered CSV",
+    "ratings_csv": "read the ratings from this headered CSV",
+    "features_csv": "read the feature table from this headered CSV",
+    "files_per_batch": "take in at most this many files at a time",
+    "poll_seconds": "keep running, and look for new files this often",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orecart", description="Run a data-mining job on Spark.")
@@ -44,12 +58,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     option = "--" + parameter.name.replace("_", "-")
+    text = PARAMETER_HELP.get(parameter.name)
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=kind)
+        command.add_argument(parameter.name, type=kind, help=text)
     elif kind is bool:
-        command.add_argument(option, action="store_true")
+        command.add_argument(option, action="store_true", help=text)
     else:
-        shown = None if parameter.default is None else f"default: {parameter.default}"
+        shown = text if parameter.default is None else f"default: {parameter.default}"
         command.add_argument(option, type=kind, default=parameter.default, help=shown)
 
 

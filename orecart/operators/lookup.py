@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from orecart.operators.joins import attach
+from orecart.runtime import materialize
 
 MAX_INLINE_ENTRIES = 20_000
 MAX_INLINE_ENTRY_BYTES = 256
@@ -49,7 +50,7 @@ class Lookup:
         if self._inline is not None:
             return rows.withColumn(name, F.array_compact(F.transform(keys, lambda key: pick(key, self._find(key)))))
         # Equal arrays share a digest and are looked up once, so no group is longer than one array.
-        keyed = rows.withColumn("_digest", F.sha2(F.to_json(keys), 256))
+        keyed = materialize(rows.withColumn("_digest", F.sha2(F.to_json(keys), 256)))
         elements = keyed.select("_digest", keys).where(F.col(keys).isNotNull()).distinct()
         elements = elements.select("_digest", F.posexplode_outer(keys).alias("_position", "_key"))
         picked = F.struct("_position", pick(F.col("_key"), F.col("_value")).alias("picked"))

@@ -28,11 +28,11 @@ def split_current(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: in
 
 
 def split_raw(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Every row as it is, stored, with a ``split``. Copies of a row are drawn one by one."""
+    """Every row as it is, with a ``split``. Copies of a row are drawn one by one."""
     # Grouping by the number itself would turn -0.0 into 0.0.
     numbered = number_copies(cast_columns(ratings, ["rating"], "string"))
     drawn = numbered.select(*ratings.columns, train_or_test(numbered.columns, train_share, seed).alias("split"))
-    return materialize(cast_columns(drawn, ["rating"], "double"))
+    return cast_columns(drawn, ["rating"], "double")
 
 
 def store_split(rows: DataFrame, output: Output) -> DataFrame:

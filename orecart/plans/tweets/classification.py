@@ -10,7 +10,7 @@ from orecart.operators.metrics import area_under_roc
 from orecart.operators.sampling import number_copies
 from orecart.plans.tweets.terms import TermVectors
 from orecart.plans.tweets.topics import TOPICS, TopicModel
-from orecart.runtime import materialize, spread
+from orecart.runtime import materialize
 from orecart.sources.output import Output
 
 TRAIN_SHARE = 0.7
@@ -35,7 +35,7 @@ def _with_split(corpus: DataFrame) -> DataFrame:
     numbered = number_copies(corpus)
     identity = numbered.columns
     draws = {"split": train_or_test(identity, TRAIN_SHARE, SEED), "draw": uniform(identity, SEED, "fold")}
-    return spread(materialize(numbered.withColumns(draws)))
+    return numbered.withColumns(draws)
 
 
 def _classified(rows: DataFrame, width: int, values_per_row: int, output: Output) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orecart.functions.arrays import computed_once, position_of_greatest
 from orecart.functions.text import PLAIN_WORDS, tokens
 from orecart.operators.lookup import Lookup
 from orecart.runtime import materialize
@@ -58,10 +59,12 @@ def by_spelling(worded: DataFrame, profiles: Lookup) -> DataFrame:
     vectors = HashingTF(inputCol="grams", outputCol="features", numFeatures=GRAM_SLOTS).transform(grams)
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
     model = NaiveBayes().fit(vectors.where(teaches).withColumn("label", label))
+    chances = computed_once(vector_to_array(F.col("probability"))).alias("chances")
+    classified = model.transform(vectors).select("tweet_id", "words", chances)
     has_words = F.size("words") > 0
-    return model.transform(vectors).select(
+    return classified.select(
         "tweet_id",
         "words",
-        F.when(has_words, F.lit(languages)[F.col("prediction").cast("int")]).otherwise("no").alias("lang"),
-        F.when(has_words, F.array_max(vector_to_array(F.col("probability")))).alias("confidence"),
+        F.when(has_words, F.lit(languages)[position_of_greatest("chances")]).otherwise("no").alias("lang"),
+        F.when(has_words, F.array_max("chances")).alias("confidence"),
     )

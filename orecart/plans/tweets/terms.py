@@ -9,7 +9,7 @@ from orecart.learning.vocabulary import slot
 from orecart.operators.joins import attach
 from orecart.operators.lookup import Lookup
 from orecart.operators.ranking import with_position
-from orecart.runtime import materialize
+from orecart.runtime import materialize, spread
 
 # Bounds a ten-topic model at 84 MB.
 MAX_SLOTS = 1 << 20
@@ -50,7 +50,7 @@ class TermVectors:
         self.terms = materialize(ranked.select("term", "term_count", slot(F.col("rank"), max_slots).alias("slot")))
         self.width = max(1, min(self.terms.count(), max_slots))
         self.size, self.occurrences = documents.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
-        slotted = Lookup(self.terms.select("term", "slot")).values(documents, "words", "slots")
+        slotted = Lookup(self.terms.select("term", "slot")).values(spread(documents), "words", "slots")
         tf = sparse_vector(self.width, F.col("slots.element"), F.col("slots.occurrences"))
         counted = slotted.withColumn("slots", element_counts("slots")).withColumn("tf", tf)
         counted = materialize(counted.drop("slots"))
