@@ -15,6 +15,7 @@ from orecart.runtime import cores, in_parallel, materialize
 
 MIN_VALUES_PER_TASK = 250_000
 MAX_VALUES_PER_TASK = 16_000_000
+_CHEAP_TASKS = 16
 
 Assess = Callable[[Sequence[dict], DataFrame, DataFrame], Sequence[float | None]]
 
@@ -44,11 +45,13 @@ def best(trials: Sequence[Trial], greatest: bool) -> Trial:
 
 
 def task_count(slots: int, values: int, least: int = MIN_VALUES_PER_TASK, most: int = MAX_VALUES_PER_TASK) -> int:
-    """How many tasks an iterative fit should use: all slots if each gets ``least``, more if one would get ``most``.
+    """How many tasks an iterative fit should use, each with ``least`` to ``most`` values.
 
-    Such a fit runs hundreds of short stages, so tasks that hold next to nothing cost more than they save.
+    Such a fit runs hundreds of short stages and merges all tasks' results after each. That cost grows with the
+    tasks while their work shrinks, so the best number grows with the root of the data, up to the ``slots``.
     """
-    return max(1, min(slots, values // least), math.ceil(values / most))
+    portions = values // least
+    return max(1, min(slots, portions, math.isqrt(_CHEAP_TASKS * portions)), math.ceil(values / most))
 
 
 def cross_validate(

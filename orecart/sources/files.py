@@ -1,4 +1,4 @@
-"""Small files and folder listings on any file system that Spark is configured for."""
+"""Small files on any file system that Spark is configured for."""
 
 import uuid
 
@@ -21,14 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -47,10 +39,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file in one step: readers see all of it or nothing."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    system, target = _locate(spark, f"{folder}/{name}")
+    system, target = _locate(spark, path)
     if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
-        raise FileExistsError(f"{folder}/{name}")
+        raise FileExistsError(path)

@@ -6,6 +6,7 @@ tables as they were. Readers combine the listed folders with each table's merge
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -85,13 +86,24 @@ class Store:
             folded = {table: self._merged(table, changes[-FOLD_AT:]) for table in self.tables}
             changes[-FOLD_AT:] = [self._write(number, folded, age=changes[-1]["age"] + 1)]
         entry = {"number": number, "batch": last["batch"] if batch is None else batch, "changes": changes}
-        files.publish_text(self.spark, f"{self.folder}/log", f"{number:012d}.json", json.dumps(entry))
+        files.publish_text(self.spark, self._entry_path(number), json.dumps(entry))
 
     def _last_entry(self) -> dict:
-        names = [name for name in files.names_in(self.spark, f"{self.folder}/log") if name.endswith(".json")]
-        if not names:
+        """Entries are numbered without gaps, so the last is found by bisection however long the log has grown."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._entry_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return {"number": 0, "batch": -1, "changes": []}
-        return json.loads(files.read_text(self.spark, f"{self.folder}/log/{names[-1]}"))
+        first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing)
+        return json.loads(files.read_text(self.spark, self._entry_path(first_missing - 1)))
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.folder}/log/{number:012d}.json"
 
     def _path(self, table: str, change: dict) -> str:
         return f"{self.folder}/{table}/{CHANGE}={change['name']}"

@@ -109,9 +109,9 @@ def test_a_change_that_fails_halfway_leaves_no_trace(spark, tmp_path):
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
-    files.publish_text(spark, str(tmp_path), "entry", "first")
+    files.publish_text(spark, f"{tmp_path}/entry", "first")
     with pytest.raises(FileExistsError):
-        files.publish_text(spark, str(tmp_path), "entry", "second")
+        files.publish_text(spark, f"{tmp_path}/entry", "second")
     assert files.read_text(spark, f"{tmp_path}/entry") == "first"
 
 
