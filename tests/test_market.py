@@ -239,3 +239,4 @@ def test_models_with_a_single_row_to_fit(spark, learnable):
     models = VolatilityModels(learnable.where(f"time_id = {lone.time_id}"), Output(spark))
     for kind in ("linear", "tree", "forest", "boosted"):
         assert models.predictions(kind).first().prediction == pytest.approx(lone.target)
+    assert [row.prediction for row in models.weighted_predictions().collect()] == pytest.approx([lone.target] * 2)

@@ -53,6 +53,10 @@ def test_exports_are_loaded_and_a_rerun_adds_nothing(spark, small_dir, tmp_path)
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [row for row in expected if row[1] != "ok"])
 
 
+def test_no_exports_give_no_records(spark, empty_dir):
+    assert jobs.posting_csv_load(spark, empty_dir).collect() == []
+
+
 def test_awkward_exports_are_read_as_python_reads_them(spark, tmp_path):
     # Deliberately awkward and corrupted files, made up for this test.
     rng = random.Random(6)
