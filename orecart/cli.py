@@ -8,7 +8,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from orecart.plans.market import jobs as market
 from orecart.plans.postings import jobs as postings
@@ -19,12 +20,17 @@ from orecart.session import get_session
 from orecart.sources.csv import write_csv
 from orecart.streaming import jobs as streaming
 
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in (speeches, postings, tweets, ratings, market, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(speeches, postings, tweets, ratings, market, streaming)
 
 PARAMETER_HELP = {
     "data_dir": "the folder of input tables, each named <table>.parquet",
@@ -41,10 +47,10 @@ PARAMETER_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orecart", description="Run a data-mining job on Spark.")
+def build_parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a data-mining job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -68,12 +74,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=kind, default=parameter.default, help=shown)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "orecart") -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, folder, file_format = options.pop("job"), options.pop("save"), options.pop("format")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("orecart").setLevel(logging.INFO)
-    result = JOBS[name](get_session(f"orecart {name}"), **options)
+    result = jobs[name](get_session(f"{program} {name}"), **options)
     if result is None:
         return
     if not folder:
