@@ -6,6 +6,7 @@ subsequence skips multiplies its weight by ``DECAY``, so inserted characters wea
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,25 @@ _STRIDE = 16
 _WORDS_AT_ONCE = 2048
 
 
+class _Occurrences(NamedTuple):
+    """Where one letter stands in some strings, with the decayed counts of the letters ``before`` and ``after`` it.
+
+    First come its first occurrences, one in each of ``strings``, then its second ones, and so on. Strings that have it
+    most often are in front, so every later layer lines up with the start of the first.
+    """
+
+    strings: np.ndarray
+    layers: list[int]
+    before: np.ndarray
+    after: np.ndarray
+
+    def by_string(self, rows: np.ndarray) -> np.ndarray:
+        """Add up, in place, the rows of each string's occurrences."""
+        for start, stop in pairwise(self.layers):
+            rows[: stop - start] += rows[start:stop]
+        return rows[: len(self.strings)]
+
+
 class Landmarks:
     """Compares words with landmarks under two powers of the normalised kernel.
 
@@ -30,18 +50,18 @@ class Landmarks:
         characters, lengths, _ = _stretches(self.words)
         if len(lengths) != len(self.words):
             raise ValueError(f"A landmark has at most {STRETCH - 2} characters.")
-        self.alphabet = np.unique(characters)
-        self.by_middle = {middle: rest for middle, *rest in self._surroundings(characters, lengths)}
+        self._alphabet = np.unique(characters)
+        self._by_letter = dict(self._occurrences(characters, lengths))
 
     def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """In batches, a row per word: its broad and then its sharp kernel values with the landmarks."""
         for part in arrays.slices(np.fromiter(map(len, words), int) // _STRIDE + 1, _WORDS_AT_ONCE):
             characters, lengths, owners = _stretches(words[part])
-            values, offsets = np.zeros((part.stop - part.start, 2 * len(self.words)), np.float32), arrays.offsets_of(lengths)
-            for some in arrays.slices(np.ones_like(lengths), 2 * _WORDS_AT_ONCE):
-                broad = self.kernel(characters[offsets[some.start] : offsets[some.stop]], lengths[some]) ** 2
-                both = np.hstack((broad, np.square(np.square(np.square(np.where(broad > 0.01, broad, 0))))))
-                _add_rows(values, owners[some], both)
+            offsets, count = arrays.offsets_of(lengths), part.stop - part.start
+            values = self._powers(characters[: offsets[count]], lengths[:count])
+            for start, stop in pairwise([*range(count, len(lengths), _WORDS_AT_ONCE), len(lengths)]):
+                further = self._powers(characters[offsets[start] : offsets[stop]], lengths[start:stop])
+                np.add.at(values, owners[start:stop], further)
             yield values
 
     def whitening(self) -> np.ndarray:
@@ -53,48 +73,64 @@ class Landmarks:
             result[power, power] = vectors / np.sqrt(np.maximum(values, 1e-3))
         return result
 
-    def kernel(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Common subsequences are a common middle character, times what is common before it, times what is after it."""
+    def _powers(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        broad = np.square(self._kernel(characters, lengths))
+        # The floor keeps the high power clear of subnormal numbers, on which processors are slow.
+        sharp = np.maximum(broad, 1e-3)
+        for _ in range(3):
+            sharp *= sharp
+        return np.hstack((broad, sharp))
+
+    def _kernel(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Common subsequences are a common middle letter, times what is common before it, times what is after it."""
         values = np.zeros((len(lengths), len(self.words)), np.float32)
-        for middle, rows, before, after in self._surroundings(characters, lengths):
-            columns, landmark_before, landmark_after = self.by_middle[middle]
-            by_landmark = np.zeros((len(self.words), len(rows)), np.float32)
-            _add_rows(by_landmark, columns, (landmark_before @ before.T) * (landmark_after @ after.T))
-            _add_rows(values, rows, by_landmark.T)
+        for letter, own in self._occurrences(characters, lengths):
+            theirs = self._by_letter[letter]
+            common = theirs.before @ own.before.T
+            common *= theirs.after @ own.after.T
+            by_landmark = np.zeros((len(self.words), len(own.strings)), np.float32)
+            by_landmark[theirs.strings] = own.by_string(theirs.by_string(common).T).T
+            values[own.strings] += by_landmark.T
         return values
 
-    def _surroundings(self, characters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per letter of the alphabet: the strings that it occurs in, and the decayed letter counts on either side."""
-        size, offsets = len(self.alphabet), arrays.offsets_of(lengths)
-        letters = np.searchsorted(self.alphabet, characters).clip(max=size - 1)
-        letters[self.alphabet[letters] != characters] = size
+    def _occurrences(self, characters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, _Occurrences]]:
+        """Those of every letter of the landmarks. ``before`` is divided by the string's own length in feature space."""
+        size, offsets = len(self._alphabet), arrays.offsets_of(lengths)
+        letters = np.searchsorted(self._alphabet, characters).clip(max=size - 1)
+        letters[self._alphabet[letters] != characters] = size
         before, after = np.empty((2, len(characters), size), np.float32)
+        earlier, total = np.empty((2, len(characters)), np.uint8)
         one_hot = np.eye(size + 1, size, dtype=np.float32)
         for length in np.unique(lengths):
             places = offsets[:-1][lengths == length, None] + np.arange(length)
             decay = np.tril(DECAY ** (np.arange(length)[:, None] - np.arange(length) - 1.0), -1).astype(np.float32)
             same = (characters[places][:, :, None] == characters[places][:, None, :]).astype(np.float32)
-            square = (same * (decay @ same @ decay.T) * (decay.T @ same @ decay)).sum(axis=(1, 2), keepdims=True)
+            square = np.einsum("nij,nij,nij->n", same, _both_sides(same, decay.T), _both_sides(same, decay))
+            earlier[places] = np.einsum("nij,ij->ni", same, np.sign(decay))
+            total[places] = np.einsum("nij->ni", same)
             counts = one_hot[letters[places]]
-            before[places], after[places] = (decay / np.sqrt(np.maximum(square, 1))) @ counts, decay.T @ counts
-        order, owners = np.argsort(letters, kind="stable"), np.repeat(np.arange(len(lengths)), lengths)
-        for middle, (start, stop) in enumerate(pairwise(np.searchsorted(letters[order], np.arange(size + 1)))):
+            before[places] = decay / np.sqrt(np.maximum(square, 1))[:, None, None] @ counts
+            after[places] = decay.T @ counts
+        order = np.lexsort((STRETCH - total, earlier, letters.astype(np.uint16)))
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        for letter, (start, stop) in enumerate(pairwise(np.searchsorted(letters[order], np.arange(size + 1)))):
             if start < stop:
-                yield middle, owners[order[start:stop]], before[order[start:stop]], after[order[start:stop]]
+                places = order[start:stop]
+                layers = np.bincount(earlier[places]).cumsum().tolist()
+                yield letter, _Occurrences(owners[places[: layers[0]]], layers, before[places], after[places])
+
+
+def _both_sides(symmetric: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """``factor.T @ matrix @ factor`` for each of many small symmetric matrices, in two large products."""
+    return np.tensordot(np.tensordot(symmetric, factor, 1), factor, (1, 0))
 
 
 def _stretches(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code points of the words' stretches, end to end, their lengths, and the word that each belongs to."""
+    """The code points of the stretches, end to end, their lengths and their words. All first stretches are in front."""
     characters = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), np.uint32)
     sizes = np.fromiter(map(len, words), int) + 2
-    counts = 1 + -(-np.maximum(sizes - STRETCH, 0) // _STRIDE)
-    owners, starts = np.repeat(np.arange(len(sizes)), counts), arrays.ranges(0, counts) * _STRIDE
+    further = -(-np.maximum(sizes - STRETCH, 0) // _STRIDE)
+    owners = np.concatenate((np.arange(len(sizes)), np.repeat(np.arange(len(sizes)), further)))
+    starts = np.concatenate((np.zeros_like(sizes), arrays.ranges(1, further) * _STRIDE))
     lengths = np.minimum(sizes[owners] - starts, STRETCH)
     return characters[arrays.ranges(arrays.offsets_of(sizes)[owners] + starts, lengths)], lengths, owners
-
-
-def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``target[rows] += values`` for sorted ``rows``, in which a row may come more than once."""
-    repeat = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    for turn in range(repeat.max(initial=0) + 1):
-        target[rows[repeat == turn]] += values[repeat == turn]

@@ -27,8 +27,8 @@ MAX_TEXTS_PER_CLASS = 3000
 LANDMARKS = 256
 SENTENCE_WORDS = 40
 PASSAGE_WORDS = 300
-SENTENCES_PER_TEXT = 3
-COST = 1.0
+SENTENCES_PER_TEXT = 5
+COST = 0.25
 REFITS = 2
 
 MAX_REMEMBERED_BYTES = 16 << 20

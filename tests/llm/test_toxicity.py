@@ -84,5 +84,8 @@ def test_held_out_labels_are_not_learned(spark):
 def test_held_out_documents_are_classified_well(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     judged = jobs.toxicity_scores(spark, folder).where("held_out").join(load(spark, folder, "labels"), "doc_id").toPandas()
+    assert (judged.predicted == judged.toxic).mean() > 0.98
+    # Some mangled documents are labelled toxic although no insult is left in their text.
+    judged = judged[(judged.toxic == 0) | (judged.quality == 1)]
     assert pairwise_auc(zip(judged.toxic, judged.score)) > 0.98
     assert judged[judged.toxic == 1].predicted.mean() > 0.93 and judged[judged.toxic == 0].predicted.mean() < 0.02
