@@ -45,10 +45,14 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def fronts(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For items that lie end to end, whether each place is among the first ``counts`` of its item."""
+    return np.repeat(np.tile([True, False], len(lengths)), np.column_stack((counts, lengths - counts)).ravel())
+
+
 def window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     """For items that lie end to end, whether the ``width`` places from each place belong to a single item."""
-    inside = np.maximum(lengths - width + 1, 0)
-    return np.repeat(np.tile([True, False], len(lengths)), np.column_stack((inside, lengths - inside)).ravel())
+    return fronts(lengths, np.maximum(lengths - width + 1, 0))
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -30,14 +30,13 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataFrame:
     """One row per conversation: ``conv_id``, its formatted ``text`` and its ``loss_spans``. See ``format_segments``."""
     segments = format_segments(turns, learned_role)
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans")))
 
     def extend(done: Column, segment: Column) -> Column:
         moved = F.transform(segment["loss_spans"], lambda span: span.withField("start", span["start"] + done["chars"]))
         return _progress(done["chars"] + F.length(segment["text"]), F.concat(done["spans"], moved))
 
     spans = F.aggregate("segments", _no_progress(), extend)["spans"].alias("loss_spans")
-    whole = segments.groupBy("conv_id").agg(in_order.alias("segments"))
+    whole = segments.groupBy("conv_id").agg(_in_order("segment", "text", "loss_spans").alias("segments"))
     return whole.select("conv_id", F.array_join("segments.text", "").alias("text"), spans)
 
 
@@ -57,9 +56,10 @@ def format_segments(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataF
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     ).withColumn("segment", F.expr(f"turn DIV {TURNS_PER_SEGMENT}"))
-    collected = rows.groupBy("chat", "segment").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    collected = rows.groupBy("chat", "segment").agg(_in_order("turn", "role", "text").alias("turns"))
     segments = collected.join(_seams(rows), ["chat", "segment"]).withColumn("messages", _merged(F.col("turns")))
-    segments = segments.withColumn("strings", F.flatten(F.transform("messages", lambda x, i: _strings(x, i, learned_role))))
+    strings = F.transform("messages", lambda message, index: _strings(message, index, learned_role))
+    segments = segments.withColumn("strings", F.flatten(strings))
 
     def extend(done: Column, string: Column) -> Column:
         length = F.length(string["text"]).cast("bigint")
@@ -67,13 +67,19 @@ def format_segments(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataF
         return _progress(done["chars"] + length, F.when(string["learned"], marked).otherwise(done["spans"]))
 
     spans = F.aggregate("strings", _no_progress(), extend)["spans"].alias("loss_spans")
-    return segments.select("chat.conv_id", "segment", F.array_join("strings.text", "").alias("text"), spans, "open_role", "whole")
+    text = F.array_join("strings.text", "").alias("text")
+    return segments.select("chat.conv_id", "segment", text, spans, "open_role", "whole")
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
 def _seams(rows: DataFrame) -> DataFrame:
     """Which messages run on across the edges of segments. It needs no text."""
     speaker, in_order = F.struct("turn", "role"), Window.partitionBy("chat").orderBy("segment")
-    edges = rows.groupBy("chat", "segment").agg(F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last"))
+    first, last = F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last")
+    edges = rows.groupBy("chat", "segment").agg(first, last)
     before, after = F.lag("last").over(in_order), F.lead("first").over(in_order)
     return edges.select(
         "chat",
@@ -139,10 +145,11 @@ def audit(segments: DataFrame) -> DataFrame:
     """Digests of what formatted segments really hold, to compare with the source before training on them.
 
     Per conversation: ``n_turns`` and ``turns_sha256`` of the turns read back, each as role, line feed, text, line feed;
-    ``loss_chars`` and ``loss_sha256`` of the learned text; and ``formatted_chars``. A digest cannot be made in parts, so
-    the segments of a long conversation are brought together; the other conversations do not move.
+    ``loss_chars`` and ``loss_sha256`` of the learned text; and ``formatted_chars``. A digest cannot be made in parts,
+    so the segments of a long conversation are brought together; the other conversations do not move.
     """
-    turns = F.transform(parse_turns(F.col("text"), F.col("open_role")), lambda x: F.concat_ws("\n", x["role"], x["text"], F.lit("")))
+    parsed = parse_turns(F.col("text"), F.col("open_role"))
+    turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read = segments.withColumn("turns", turns).select(
         "conv_id",
         "segment",
@@ -152,7 +159,7 @@ def audit(segments: DataFrame) -> DataFrame:
         learned_text(F.col("text"), F.col("loss_spans")).alias("learned"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
-    texts = [F.array_join(F.sort_array(F.collect_list(F.struct("segment", x)))[x], "").alias(x) for x in ("said", "learned")]
+    texts = [F.array_join(_in_order("segment", name)[name], "").alias(name) for name in ("said", "learned")]
     sums = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
     joined = read.where("NOT whole").groupBy("conv_id").agg(*texts, *sums)
     return read.where("whole").select(*joined.columns).union(joined).select(

@@ -51,7 +51,8 @@ def _decide(documents: DataFrame, fan_in: int, compare_texts: bool) -> DataFrame
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2.")
     place = F.spark_partition_id().alias("node"), F.monotonically_increasing_id().alias("row")
-    marked = store(documents.select(docs.key(), _normalised()).select("key", _mark(F.col("text")).alias("mark"), *place))
+    texts = documents.select(docs.key(), _normalised())
+    marked = store(texts.select("key", _mark(F.col("text")).alias("mark"), *place))
     decided = marked.join(store(_merge_tree(marked, fan_in)), "mark").select(
         "key",
         "mark",
@@ -68,7 +69,8 @@ def _merge_tree(marked: DataFrame, fan_in: int) -> DataFrame:
     """One row per text: its ``mark``, its ``first`` row and its number of ``copies``."""
     last_node, most_rows = marked.groupBy("node").count().select(F.max("node"), F.max("count")).first()
     ranges = math.ceil((most_rows or 1) / RUN_ENTRIES)
-    leaves = marked.groupBy("node", "mark").agg(F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("copies"))
+    first = F.min(F.struct("key", "row")).alias("first")
+    leaves = marked.groupBy("node", "mark").agg(first, F.count("*").alias("copies"))
     run = F.sort_array(F.collect_list(F.struct("mark", "first", "copies")))
     runs = leaves.groupBy("node", _range_of(F.col("mark"), ranges).alias("range")).agg(run.alias("run"))
     while last_node:

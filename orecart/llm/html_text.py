@@ -20,7 +20,7 @@ from orecart.runtime import spread
 WINDOW_LINES = 3
 SURGE_SHARE = 0.5
 
-# Outside an article, a line with more of its text in links than this is a menu entry.
+# A line with more of its text in links than this is a menu entry. In an article, only several lines of links are.
 MAX_LINK_SHARE = 0.5
 
 # Elements of HTML by how they bear on the text.
@@ -55,14 +55,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 _NO, _UNLESS_TITLED, _YES = range(3)
 _ORDINARY, _IN_MAIN, _IN_ARTICLE = range(3)
 
 
-def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE
+) -> DataFrame:
     """One row per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
@@ -114,10 +116,12 @@ def _lines(page: str) -> list[str]:
     """The page's text lines and blank lines. If it marks an article or a main part, only that has text."""
     found = list(_blocks(page))
     standing = max((element.standing for _, _, element in found), default=_ORDINARY)
+    found = [block for block in found if block[2].standing == standing]
+    only_links = [False, *(link_share >= 1 for _, link_share, _ in found), False]
     lines, box = [], None
-    for text, link_share, element in found:
-        is_menu = link_share >= 1 if standing == _IN_ARTICLE else link_share > MAX_LINK_SHARE
-        if element.standing == standing and not is_menu:
+    for place, (text, link_share, element) in enumerate(found):
+        among_links = link_share >= 1 and (only_links[place] or only_links[place + 2])
+        if not (among_links if standing == _IN_ARTICLE else link_share > MAX_LINK_SHARE):
             lines += [""] * _gap(box or element.text_box, element.text_box) + [text]
             box = element.text_box
     return lines
@@ -184,8 +188,8 @@ def _block(parts: list[tuple[str, _Element]]) -> Iterator[tuple[str, float, _Ele
 
 
 def _opened(tag: str, source: str, parent: _Element) -> _Element:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
-    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     is_main = tag == "main" or attributes.get("role") == "main"
     # The page and its main part are never furniture, whatever they are called or wrapped in.
     is_page = is_main or tag in ("html", "body")
@@ -201,8 +205,10 @@ def _opened(tag: str, source: str, parent: _Element) -> _Element:
 def _is_furniture(tag: str, attributes: dict[str, str], standing: int) -> int:
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return _YES
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", names)))
+    # The id of a heading tells what the text is about.
+    naming = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "id", "role")
+    names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     # The header of an article is its title.
     excused = {"header"} if standing == _IN_ARTICLE else set()
     if tag in FURNITURE and tag not in excused:

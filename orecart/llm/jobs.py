@@ -20,7 +20,7 @@ from orecart.llm.tables import load
 
 
 def toxicity_scores(
-    spark: SparkSession, data_dir: str, max_texts_per_class: int = toxicity.MAX_TEXTS_PER_CLASS
+    spark: SparkSession, data_dir: str, *, max_texts_per_class: int = toxicity.MAX_TEXTS_PER_CLASS
 ) -> DataFrame:
     """Score every document for toxicity, and tell which documents' labels were held out of training."""
     documents = load(spark, data_dir, "documents")
@@ -30,7 +30,7 @@ def toxicity_scores(
 
 
 def near_duplicate_classes(
-    spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """Give every document its class of near duplicates, and mark the one document of each class that stays."""
     similarity = near_dedup.Similarity(threshold, shingle_words)
@@ -42,7 +42,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
     """Find among all embeddings, quantised, the largest inner products with each whose id ``query_every`` divides."""
     vector = pivot_search.quantize(F.col("embedding")).alias("vector")
     vectors = load(spark, data_dir, "embeddings").select("vec_id", vector)
@@ -50,21 +50,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 
 
 def packing_manifest(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = packing.CAPACITY
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, capacity: int = packing.CAPACITY
 ) -> DataFrame:
     """Pack all documents into sequences, and list where each piece lies, with a checksum of its token ids."""
     return packing.manifest(load(spark, data_dir, "documents"), tokenizer_file, capacity)
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = packing.CAPACITY
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, capacity: int = packing.CAPACITY
 ) -> DataFrame:
     """Pack all documents into padded sequences of token ids."""
     return packing.pack_sequences(load(spark, data_dir, "documents"), tokenizer_file, capacity)
 
 
 def perplexity_quality(
-    spark: SparkSession, data_dir: str, keep_share: float = perplexity.KEEP_SHARE, order: int = perplexity.ORDER
+    spark: SparkSession, data_dir: str, *, keep_share: float = perplexity.KEEP_SHARE, order: int = perplexity.ORDER
 ) -> DataFrame:
     """Judge every document by its perplexity under a language model of all documents that are labelled as good."""
     documents = load(spark, data_dir, "documents")
@@ -72,7 +72,9 @@ def perplexity_quality(
     return perplexity.judge_quality(documents, perplexity.fit_language_model(trusted, order), keep_share)
 
 
-def source_mix(spark: SparkSession, data_dir: str, scale: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, *, scale: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
     """Tell how many words of every document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3, ..."""
     recipe = mixing.Recipe(scale=scale, max_repeats=max_repeats, seed=seed)
     return mixing.plan_mix(load(spark, data_dir, "documents"), recipe)
@@ -83,15 +85,19 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(load(spark, data_dir, "pages"))
 
 
-def texts_without_repeats(spark: SparkSession, data_dir: str, min_bytes: int = substring_dedup.MIN_BYTES) -> DataFrame:
+def texts_without_repeats(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = substring_dedup.MIN_BYTES
+) -> DataFrame:
     """Cut from every document the passages that also occur earlier in the corpus."""
     return substring_dedup.remove_repeats(load(spark, data_dir, "documents"), min_bytes)
 
 
-def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int = substring_dedup.MIN_BYTES) -> DataFrame:
+def repeated_passage_report(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = substring_dedup.MIN_BYTES
+) -> DataFrame:
     """Tell how much of every document repeats earlier passages, with a digest of what remains."""
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
-    return texts_without_repeats(spark, data_dir, min_bytes).select(
+    return texts_without_repeats(spark, data_dir, min_bytes=min_bytes).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),

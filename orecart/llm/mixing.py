@@ -61,8 +61,12 @@ def _plan(documents: DataFrame, recipe: Recipe, priority: Column | None) -> Data
     size = F.regexp_count(docs.text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
     given = F.lit(None) if priority is None else F.greatest(F.nanvl(priority.cast("double"), F.lit(0.0)), F.lit(0.0))
     sized = documents.select(_origin(), docs.key(), size.alias("size"), given.cast("double").alias("priority"))
-    summary = F.count("*").alias("rows"), F.sum("size").alias("words"), F.max(F.coalesce("priority", "size")).alias("priority")
-    units = store(sized.groupBy("origin", "key", "size").agg(*summary))
+    units = sized.groupBy("origin", "key", "size").agg(
+        F.count("*").alias("rows"),
+        F.sum("size").alias("words"),
+        F.max(F.coalesce("priority", "size")).alias("priority"),
+    )
+    units = store(units)
 
     sources = _targets(store(units.groupBy("origin").agg(F.sum("words").alias("source_size"))), recipe)
     sources = sources.withColumn("whole", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
@@ -70,7 +74,7 @@ def _plan(documents: DataFrame, recipe: Recipe, priority: Column | None) -> Data
 
     classes = units.groupBy("origin", "priority").agg(F.sum("words").alias("limit"))
     classes = classes.selectExpr("origin AS pool", "limit", "limit * priority AS slope")
-    levels = _levels(classes, sources.selectExpr("origin AS pool", "rest AS amount")).withColumnRenamed("pool", "origin")
+    levels = _levels(classes, sources.selectExpr("origin AS pool", "rest AS amount")).toDF("origin", "level")
     units = attach(units, sources.join(levels, "origin", "left"), "origin")
 
     chance, draw = F.least(F.zeroifnull("level") * F.col("priority"), F.lit(1.0)), uniform(["key"], recipe.seed, "mix")

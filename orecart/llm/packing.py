@@ -42,7 +42,7 @@ def cut_pieces(
     after every ``capacity`` tokens. ``ids`` holds little-endian unsigned 32-bit numbers. Repeated rows each get their
     own pieces, and a null id is passed on. Other columns are ignored, and no rows give no rows.
 
-    The tokenizer, by default ``TOKENIZER`` in the folder ``$TOKENIZER_DIR``, is read here and sent along with the tasks.
+    The tokenizer, by default ``TOKENIZER`` in the folder ``$TOKENIZER_DIR``, is read here and sent with the tasks.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text(encoding="utf-8")
 

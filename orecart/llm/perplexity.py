@@ -87,7 +87,8 @@ def _suffix[T: (Column, np.ndarray)](grams: T, n: int) -> T:
 
 def _grams(texts: pa.Array | pa.ChunkedArray, order: int) -> np.ndarray:
     """The n-gram that ends in each byte and end mark of the texts."""
-    data, offsets = arrays.raw_bytes(pc.binary_join_element_wise(BEGIN * (order - 1), texts.cast(pa.binary()), END, b""))
+    marked = pc.binary_join_element_wise(BEGIN * (order - 1), texts.cast(pa.binary()), END, b"")
+    data, offsets = arrays.raw_bytes(marked)
     grams = arrays.eight_bytes(data)[:-1][arrays.window_starts(np.diff(offsets), order)].byteswap(inplace=True)
     grams >>= 8 * (8 - order)
     grams += 256**order
@@ -161,7 +162,9 @@ def _score(block: pa.Table, replies: pa.Table, order: int) -> pa.Table:
     return pa.table(names | {"n_bytes": sizes, "perplexity": np.exp(surprise / (sizes + 1))})
 
 
-def judge_quality(documents: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, passes: int = PASSES) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, passes: int = PASSES
+) -> DataFrame:
     """The rows of ``perplexities`` with their language's ``threshold`` and whether they are ``kept``.
 
     The threshold is the ``keep_share`` quantile over all documents of the language, rounded up by at most 0.01%.

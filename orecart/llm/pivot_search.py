@@ -55,10 +55,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, pi
         copies = table.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copies.repartition(partitions_for(spark, blocks * shards), "block", "shard").groupBy("block", "shard")
 
-    tiles = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
-    found = tiles.applyInArrow(
-        lambda block, shard: _search(block, shard, width, len(chosen), k), "query_id bigint, vec_id bigint, score bigint"
-    )
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search(block, shard, width, len(chosen), k)
+
+    asked = dealt(queries, "block", blocks, "shard", shards)
+    offered = dealt(candidates, "shard", shards, "block", blocks)
+    found = asked.cogroup(offered).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_group(found, "rank", [F.desc("score"), "vec_id"], ["query_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -115,7 +117,9 @@ def score_bounds(query_table: np.ndarray, by_pivot: np.ndarray) -> np.ndarray:
     return (query_table[:, :1] ** 2 + by_pivot[0] ** 2 - apart**2) / 2 + rounding
 
 
-def scan_in_bound_order(query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scan_in_bound_order(
+    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The candidates that had to be scored, and their scores. All others score less than the k-th best of these."""
     order = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
     scores, reach = np.empty(0, np.int64), len(order)
@@ -130,9 +134,9 @@ def scan_in_bound_order(query: np.ndarray, vectors: np.ndarray, bounds: np.ndarr
 def _search(block: pa.Table, shard: pa.Table, width: int, pivots: int, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(block) and len(shard):
-        query_ids, queries, table = block["vec_id"].to_numpy(), _matrix(block["vector"], width), _matrix(block["distances"], pivots)
+        query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], width)
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], width)
-        by_pivot = _matrix(shard["distances"], pivots).T.copy()
+        table, by_pivot = _matrix(block["distances"], pivots), _matrix(shard["distances"], pivots).T.copy()
         for part in arrays.slices(np.full(len(block), len(shard)), _BOUNDS_AT_ONCE):
             for query_id, query, bounds in zip(query_ids[part], queries[part], score_bounds(table[part], by_pivot)):
                 scored, scores = scan_in_bound_order(query, vectors, np.where(ids == query_id, -np.inf, bounds), k)

@@ -54,7 +54,7 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     sizes = np.bincount(symbols)
     ends = np.cumsum(sizes)
     larger_sizes = np.bincount(symbols[~smaller], minlength=len(sizes))
-    for_larger = np.repeat(np.tile([True, False], len(sizes)), np.column_stack((larger_sizes, sizes - larger_sizes)).ravel())
+    for_larger = arrays.fronts(sizes, larger_sizes)
     # Suffix 0 has no predecessor, so it can stand in the slots that stay empty during the first sweep.
     order = np.where(for_larger, np.int32(_PENDING), np.int32(0))
     _append(order, ends - sizes + larger_sizes, seeds, symbols[seeds])

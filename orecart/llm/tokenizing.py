@@ -1,6 +1,7 @@
 """Token ids of texts, from a ``tokenizers`` file."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -22,6 +23,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the tokenizer's own threads would only get in the way of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -53,7 +56,8 @@ class Encoder:
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, np.uint32)], []
         for part in arrays.slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)]
+            encodings = self.tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths.extend(map(len, encoded))
         return arrays.lists(np.concatenate(ids), arrays.offsets_of(lengths))
@@ -61,7 +65,8 @@ class Encoder:
 
 def _stops_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    is_plain = plain.items() <= splitter.items()
     spaced = any(x["lstrip"] or x["rstrip"] or " " in x["content"] for x in definition.get("added_tokens", ()))
     return is_plain and not spaced and not definition.get("normalizer")
 

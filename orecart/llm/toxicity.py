@@ -25,15 +25,24 @@ from orecart.runtime import cores, spread
 
 MAX_TEXTS_PER_CLASS = 3000
 LANDMARKS = 256
-SENTENCE_WORDS = 40
-PASSAGE_WORDS = 300
 SENTENCES_PER_TEXT = 5
 COST = 0.25
 REFITS = 2
 
+# Text without punctuation is cut into sentences of this many words. Evidence adds up within a passage.
+SENTENCE_WORDS = 40
+PASSAGE_WORDS = 300
+
+# A sentence is evidence by as much as its margin exceeds this. Clean sentences are fitted to -1 or less.
+SUSPECT_MARGIN = -0.5
+
 MAX_REMEMBERED_BYTES = 16 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
+# The first guess at a word's guilt is its share of toxic texts, with some clean ones assumed, raised to this power.
+_ASSUMED_CLEAN_TEXTS = 3
+_FIRST_GUESS_POWER = 6
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -46,7 +55,9 @@ class ToxicityModel:
     intercept: float = 0.0
 
 
-def fit_toxicity(labelled: DataFrame, max_texts_per_class: int = MAX_TEXTS_PER_CLASS, landmarks: int = LANDMARKS) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, max_texts_per_class: int = MAX_TEXTS_PER_CLASS, landmarks: int = LANDMARKS
+) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1), which may be sentences or whole documents.
 
     At most ``max_texts_per_class`` distinct texts of either label are used, drawn by their hash; this bounds what the
@@ -60,12 +71,13 @@ def fit_toxicity(labelled: DataFrame, max_texts_per_class: int = MAX_TEXTS_PER_C
     if not suspects:
         odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1.5)
         return ToxicityModel(Landmarks([""]), np.zeros(2, np.float32), intercept=float(np.log(odds)))
+    # Until the first fit, a sentence is as bad as the suspects that it contains.
     guilt = np.array(list(suspects.values()), np.float32)
     model = ToxicityModel(Landmarks(list(suspects)), np.concatenate((0 * guilt, 4 * guilt / guilt.max())))
     whitening = model.landmarks.whitening()
     for _ in range(REFITS):
         similarities, toxic = _labelled_sentences(sample, model)
-        weights, bias = fit_svm(similarities, toxic, whitening, COST)
+        weights, bias = _fit_svm(similarities, toxic, whitening)
         model = replace(model, weights=weights, bias=bias)
     judged = _with_evidence(sample, model).toArrow()
     slope, intercept = _calibrate(np.log1p(judged["evidence"].to_numpy()), judged["toxic"].to_numpy())
@@ -90,7 +102,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _readable() -> Column:
-    """The text in lower case, with the spaces taken out of words that are s p e l l e d out."""
+    """The text with the spaces taken out of words that are s p e l l e d out."""
     return F.regexp_replace(docs.text(), r" (?=\p{L}(?!\p{L}))(?<=(?<![\p{L}'])\p{L} )", "").alias("text")
 
 
@@ -121,7 +133,8 @@ class _Sentences(NamedTuple):
         return cls(words.dictionary, pairs.astype(np.int32), offsets, firsts[sentences.offsets.to_numpy()])
 
     def spelled(self, sentence: int) -> list[str]:
-        return self.vocabulary.take(self.words[self.word_offsets[sentence] : self.word_offsets[sentence + 1]]).to_pylist()
+        start, stop = self.word_offsets[sentence : sentence + 2]
+        return self.vocabulary.take(self.words[start:stop]).to_pylist()
 
 
 class _Judge:
@@ -141,8 +154,8 @@ class _Judge:
         return self.model.bias + np.add.reduceat(scores[sentences.words], sentences.word_offsets[:-1])
 
     def evidence(self, sentences: _Sentences) -> np.ndarray:
-        """Per text, the largest sum of the positive margins in one passage."""
-        totals = np.concatenate(([0], np.cumsum(np.maximum(self.margins(sentences) + 0.5, 0))))
+        """Per text, the most evidence that the sentences of one passage add up to."""
+        totals = np.concatenate(([0], np.cumsum(np.maximum(self.margins(sentences) - SUSPECT_MARGIN, 0))))
         reach = np.searchsorted(sentences.word_offsets, sentences.word_offsets[:-1] + PASSAGE_WORDS)
         stops = np.minimum(reach, np.repeat(sentences.text_offsets[1:], np.diff(sentences.text_offsets)))
         return np.maximum.reduceat(totals[stops] - totals[:-1], sentences.text_offsets[:-1])
@@ -154,7 +167,8 @@ def _with_evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(model)
         for batch in arrays.by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-            yield batch.drop_columns("text").append_column("evidence", pa.array(judge.evidence(_Sentences.of(batch["text"]))))
+            evidence = judge.evidence(_Sentences.of(batch["text"]))
+            yield batch.drop_columns("text").append_column("evidence", pa.array(evidence))
 
     return rows.mapInArrow(judge_all, rows.drop("text").schema.add("evidence", "double"))
 
@@ -185,7 +199,8 @@ def _suspects(sample: DataFrame, sizes: dict[bool, int], count: int) -> dict[str
 
     uses = store(sample.mapInArrow(words_of, "toxic boolean, draw bigint, word string"))
     toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic")) * max(sizes[True] / sizes[False], 1.0)
-    words = uses.groupBy("word").agg((toxic + clean + 3).alias("texts"), ((toxic / (toxic + clean + 3)) ** 6).alias("guilt"))
+    texts = toxic + clean + _ASSUMED_CLEAN_TEXTS
+    words = uses.groupBy("word").agg(texts.alias("texts"), ((toxic / texts) ** _FIRST_GUESS_POWER).alias("guilt"))
     uses = uses.where("toxic").join(words, "word")
     blame = F.col("guilt") / F.sum("guilt").over(Window.partitionBy("draw"))
     again = F.sum("blame").over(Window.partitionBy("word")) / F.col("texts") * F.col("guilt") ** 0.5
@@ -206,7 +221,8 @@ def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.nda
                 start, stop = sentences.text_offsets[row : row + 2]
                 worst, *others = start + np.argsort(-margins[start:stop].round(3), kind="stable")[:SENTENCES_PER_TEXT]
                 words = sorted(sentences.spelled(worst))
-                found = [words, _disguised(words, draw), *(sentences.spelled(x) for x in others if margins[x] > -0.5)]
+                suspect = [sentences.spelled(other) for other in others if margins[other] > SUSPECT_MARGIN]
+                found = [words, _disguised(words, draw), *suspect]
                 chosen += found
                 rows += [row] * len(found)
             owners = np.repeat(np.arange(len(chosen)), [len(words) for words in chosen])
@@ -219,7 +235,8 @@ def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.nda
             yield batch.select(["toxic", "draw"]).take(rows).append_column("similarities", packed)
 
     found = sample.mapInArrow(choose, "toxic boolean, draw bigint, similarities binary").toArrow().sort_by("draw")
-    return arrays.raw_bytes(found["similarities"])[0].view(np.float32).reshape(len(found), -1), found["toxic"].to_numpy()
+    similarities = arrays.raw_bytes(found["similarities"])[0].view(np.float32)
+    return similarities.reshape(len(found), -1), found["toxic"].to_numpy()
 
 
 def _disguised(words: list[str], seed: int) -> list[str]:
@@ -229,14 +246,14 @@ def _disguised(words: list[str], seed: int) -> list[str]:
     return [word[:cut] + rng.choice([word[cut - 1 : cut], "_"]) + word[cut:] for word, cut in zip(words, cuts)]
 
 
-def fit_svm(similarities: np.ndarray, toxic: np.ndarray, whitening: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _fit_svm(similarities: np.ndarray, toxic: np.ndarray, whitening: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss in the Nyström features by Newton's method (Keerthi and DeCoste, 2005).
 
     The weights that are returned apply to similarities, not to features.
     """
     features = np.column_stack((similarities @ whitening, np.ones(len(toxic), np.float32)))
     features[~toxic] *= -1
-    penalty = np.append(np.ones(len(whitening)), 1e-3) / (2 * cost)
+    penalty = np.append(np.ones(len(whitening)), 1e-3) / (2 * COST)
 
     def slack(weights: np.ndarray) -> np.ndarray:
         return np.maximum(1 - features @ weights.astype(np.float32), 0)

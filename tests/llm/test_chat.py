@@ -29,14 +29,17 @@ def odd_turns():
 
 def in_order(rows):
     chats = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
-        chats[conv_id].append((role or "", text or ""))
-    return [(conv_id, said, "".join(text for role, text in said if role == "assistant")) for conv_id, said in chats.items()]
+    filled = [(turn is None, turn or 0, role or "", text or "", conv_id) for conv_id, turn, role, text in rows]
+    for *_, role, text, conv_id in sorted(filled, key=lambda row: row[:4]):
+        chats[conv_id].append((role, text))
+    for conv_id, said in chats.items():
+        yield conv_id, said, "".join(text for role, text in said if role == "assistant")
 
 
 def digests(rows):
     for conv_id, said, learned in in_order(rows):
-        whole, masked = (hashlib.sha256(x.encode()).hexdigest() for x in ("".join(f"{a}\n{b}\n" for a, b in said), learned))
+        transcript = "".join(f"{role}\n{text}\n" for role, text in said)
+        whole, masked = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, learned))
         yield conv_id, len(said), whole, len(learned), masked
 
 

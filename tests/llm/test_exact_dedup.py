@@ -31,7 +31,7 @@ def test_the_job_equals_its_sql_and_runs_no_python(spark, small_dir):
 def test_copies_meet_across_the_levels_of_the_tree(spark, monkeypatch, fan_in):
     monkeypatch.setattr(exact_dedup, "RUN_ENTRIES", 20)
     rng = random.Random(1)
-    spaces = [" ", "  ", "\t", "\r\n", " \x0b\x0c", " "]
+    spaces = [" ", "  ", "\t", "\r\n", " \x0b\x0c", "\xa0"]
     rows = [(100 + n, f"a{rng.choice(spaces)}{rng.randrange(150) if n % 3 else 'hot'}") for n in range(600)] + ODD_TEXTS
     assert_same_rows(exact_dedup.exact_duplicates(documents(spark, rows).repartition(11), fan_in), brute_force(rows))
 

@@ -19,7 +19,7 @@ OTHER = prose(200, 3)
 
 LAYOUTS = {
     "elements": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{OTHER}</aside>",
-    "names": f'<div id="cookie-notice">{OTHER}</div><div class="post">{STORY}</div><div class="comments"><p>{OTHER}</div>',
+    "names": f'<div id="cookieBar">{OTHER}</div><div class="post">{STORY}</div><div class="comments"><p>{OTHER}</div>',
     "roles": f'<div role="banner">{OTHER}</div><div role="main">{STORY}</div><div>{OTHER}</div>',
     "density alone": f"<div>{prose(9, 4)}</div><div>{LINKS}</div><div>{STORY}</div><div><p>{prose(25, 5)}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{prose(20, 6)}</table><center>{prose(8, 7)}</center>",
@@ -44,14 +44,15 @@ def test_only_the_article_is_kept(layout):
     [
         ("<p> a &amp;amp; <b>b</b>c\n\t&lt;p&gt; &#233;&#x1F642; </p>", "a &amp; bc <p> é🙂"),
         ('<P title="a > b">1 < 2, see <a href=x>this</a> for why<BR/>next', "1 < 2, see this for why\nnext"),
+        (f'<article><h2 id="cookies">Cookies</h2><p><a href=x>Recipe</a><p>Eat{LINKS}', "Cookies\nRecipe\nEat"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut off<script>var", "cut off"),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep"),
         ("<p>a" + "<!--" * 50_000, "a"),
-        ("<p>a&#" + "9" * 5000 + ";", "a�"),
+        ("<p>a&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_references_white_space_and_broken_markup(page, text):
     assert main_text(page) == text
@@ -60,7 +61,8 @@ def test_references_white_space_and_broken_markup(page, text):
 def test_the_job_returns_the_blocks_of_every_article(spark, small_dir):
     expected = []
     for page_id, url, page in load(spark, small_dir, "pages").collect():
-        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:h1|p|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(jobs.page_main_text(spark, small_dir), expected)
@@ -68,7 +70,8 @@ def test_the_job_returns_the_blocks_of_every_article(spark, small_dir):
 
 def test_odd_rows_and_no_rows(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "v", "<p>🙂"), (2, "v", "<p>🙂"), (3, "w", "<p>long" * 10**5)]
-    expected = [(1, None, "", 0), (None, "u", "", 0), *[(2, "v", "🙂", 1)] * 2, (3, "w", "\n".join(["long"] * 10**5), 499_999)]
+    long_text = "\n".join(["long"] * 10**5)
+    expected = [(1, None, "", 0), (None, "u", "", 0), *[(2, "v", "🙂", 1)] * 2, (3, "w", long_text, 499_999)]
     pages = with_clashing(local_table(spark, rows, SCHEMAS["pages"])).selectExpr("*", "1 AS text")
     assert_same_rows(html_text.extract_main_text(pages), expected)
     assert html_text.extract_main_text(pages.limit(0)).count() == 0

@@ -48,7 +48,7 @@ def test_the_job_meets_every_target_without_python(spark, small_dir):
 
 
 def test_odd_rows_are_mixed_as_planned_whatever_their_partitioning(spark):
-    rng, sources = random.Random(1), ["hot"] * 9 + ["B", "a", "", "é", "￿", "🙂", None]
+    rng, sources = random.Random(1), ["hot"] * 9 + ["B", "a", "", "é", "\uffff", "🙂", None]
     rows = [(n, "w " * rng.randrange(400), rng.choice(sources)) for n in range(100, 400)] + [(7, None, "wordless")]
     rows += [(doc_id, text, "hot") for doc_id, text in ODD_TEXTS] + [(8, "two words", "tiny")]
     table = documents(spark, rows, ", source string")

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x1c", "a", "é", "'s", "'", "1", ".", "語", "🙂", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\xa0", "\u2003", "\x1c", "a", "é", "'s", "'", "1", ".", "語", "🙂", "<|endoftext|>"]
 
 
 def token_ids(texts):

@@ -61,7 +61,8 @@ def test_perplexities_of_odd_rows_equal_the_textbook_model(spark, order, passes)
 
 
 def test_each_language_keeps_its_best_share_and_what_goes_is_mostly_poor(spark, small_dir):
-    judged = jobs.perplexity_quality(spark, small_dir).join(load(spark, small_dir, "labels"), "doc_id", "left").toPandas()
+    labels = load(spark, small_dir, "labels")
+    judged = jobs.perplexity_quality(spark, small_dir).join(labels, "doc_id", "left").toPandas()
     assert len(judged) == 1000
     for _, rows in judged.groupby("lang"):
         quantile = sorted(rows.perplexity)[math.ceil(0.9 * len(rows)) - 1]

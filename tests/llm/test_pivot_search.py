@@ -49,6 +49,7 @@ def test_bounds_spare_most_candidates_in_few_dimensions():
 
 def test_empty_sides_give_no_rows_and_huge_vectors_are_refused(spark):
     empty, some = vectors(spark, []), vectors(spark, [(1, [1])])
-    assert pivot_search.top_inner_products(empty, some).count() == pivot_search.top_inner_products(some, empty).count() == 0
+    assert pivot_search.top_inner_products(empty, some).count() == 0
+    assert pivot_search.top_inner_products(some, empty).count() == 0
     with pytest.raises(ValueError, match="64 bits"):
         pivot_search.top_inner_products(some, vectors(spark, [(2, [2**40])]))

@@ -41,7 +41,10 @@ def subsequences(word):
 
 def test_the_kernel_equals_listing_all_subsequences():
     marks, others = ["nitwit", "banana", "é", "scoundrel"], ["nitxwit", "ananas", "a", "語é語", "banana"]
-    expected = [[sum(x * subsequences(mark)[key] for key, x in subsequences(word).items()) for mark in marks] for word in others]
+    expected = [
+        [sum(weight * mark[key] for key, weight in word.items()) for mark in map(subsequences, marks)]
+        for word in map(subsequences, others)
+    ]
     (found,) = string_kernel.Landmarks(marks).similarities(others)
     assert found == pytest.approx(np.hstack((np.power(expected, 2), np.power(expected, 16))), abs=1e-5)
 
@@ -60,7 +63,8 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
 
 
 def test_odd_rows_stay_and_insults_at_the_end_of_a_long_text_count(spark, model):
-    table = documents(spark, [*ODD_TEXTS, (77, f"{prose(30_000, 9)}. {sentence(1, 'nitwit')} {sentence(2, 'numbskull')}")])
+    long_text = f"{prose(30_000, 9)}. {sentence(1, 'nitwit')} {sentence(2, 'numbskull')}"
+    table = documents(spark, [*ODD_TEXTS, (77, long_text)])
     scored = toxicity.score_toxicity(table, model).collect()
     assert len(scored) == len(ODD_TEXTS) + 1 and all(0 <= row.score <= 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [77]
@@ -83,7 +87,8 @@ def test_held_out_labels_are_not_learned(spark):
 
 def test_held_out_documents_are_classified_well(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    judged = jobs.toxicity_scores(spark, folder).where("held_out").join(load(spark, folder, "labels"), "doc_id").toPandas()
+    labels = load(spark, folder, "labels")
+    judged = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
     assert (judged.predicted == judged.toxic).mean() > 0.98
     # Some mangled documents are labelled toxic although no insult is left in their text.
     judged = judged[(judged.toxic == 0) | (judged.quality == 1)]
