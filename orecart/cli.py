@@ -41,6 +41,8 @@ PARAMETER_HELP = {
     "postings_csv": "read the postings from this headered CSV",
     "tweets_csv": "read the tweets from this headered CSV",
     "ratings_csv": "read the ratings from this headered CSV",
+    "targets_csv": "read the volatility targets from this headered CSV",
+    "table_csv": "a headered CSV with an id first and a label last",
     "features_csv": "read the feature table from this headered CSV",
     "files_per_batch": "take in at most this many files at a time",
     "poll_seconds": "keep running, and look for new files this often",

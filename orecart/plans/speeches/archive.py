@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orecart.functions.text import after, before, file_year, four_digit_year
 from orecart.operators.joins import attach
-from orecart.runtime import in_parallel, materialize
 from orecart.sources.output import Output
 
 # The markup of the archive sites.
@@ -58,15 +57,9 @@ def extract(pages: DataFrame) -> DataFrame:
 
 
 def file_by_year(extracted: DataFrame, output: Output) -> DataFrame:
-    """Store the speeches in one folder per year and the other pages in quarantine; return both."""
-    extracted = materialize(extracted)
+    """Store the pages in one folder per status, and those that are 'ok' in one per year within it; return them all."""
     # Rebalancing gives a year few files, yet spreads a large year over many tasks.
-    tables = (
-        ("speeches", extracted.where("status = 'ok'").hint("rebalance", "year"), ["year"]),
-        ("quarantine", extracted.where("status <> 'ok'").select("url", "status"), []),
-    )
-    speeches, quarantine = in_parallel(output.spark, lambda table: output.table(*table), tables)
-    return speeches.unionByName(quarantine, allowMissingColumns=True)
+    return output.table("speeches", extracted.hint("rebalance", "status", "year"), partition_by=["status", "year"])
 
 
 def catalogue(files: DataFrame) -> DataFrame:

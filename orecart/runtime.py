@@ -57,6 +57,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(slots, *keys)
 
 
+def require_model_fits(spark: SparkSession, model: str, size: int) -> None:
+    """``pyspark.ml`` gathers a model whole and sends it to every executor, so one that is too large is refused."""
+    allowed = spark.sparkContext._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    if allowed and size > allowed:
+        raise ValueError(f"{model} takes {size} bytes. Raise spark.driver.maxResultSize, and the memory to match.")
+
+
 def partitions_for(spark: SparkSession, groups: int) -> int:
     """One partition per costly group, up to a number that the scheduler handles with ease."""
     return min(groups, MAX_PARTITIONS_PER_CORE * cores(spark))

@@ -28,9 +28,10 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder.
 
-    A ``schema`` names and types the fields by position; without one all are text, unless ``infer_types`` spends
-    a scan on guessing. ``multi_line`` is for free text: records stay whole and their line breaks become LF, but
-    each file is read by one task. ``keep_empty`` tells a quoted empty string from a missing value.
+    A ``schema`` names and types the fields by position, whatever the header says; to go by names, see ``headers``.
+    Without one all are text, unless ``infer_types`` spends a scan on guessing. ``multi_line`` is for free text: records
+    stay whole and their line breaks become LF, but each file is read by one task. ``keep_empty`` tells a quoted empty
+    string from a missing value.
     """
     options = _QUOTING | {"header": header, "inferSchema": infer_types, "multiLine": multi_line}
     if keep_empty:

@@ -1,9 +1,15 @@
 """Small files on any file system that Spark is configured for."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from orecart.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """A ``qualified`` path as a file system and a place in it, for Python code on an executor."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -49,10 +49,19 @@ def summed_by(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's schema and its merge rule, which must give the same when applied in stages."""
+    """A stored table's schema and its merge rule, which must give the same when applied in stages.
+
+    With ``cluster_by``, each file holds one sorted range of those columns, so that a filter on them skips the others.
+    """
 
     schema: str
     merge: Merge = appended
+    cluster_by: Sequence[str] = ()
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.cluster_by:
+            return rows
+        return rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
 
 
 class Store:
@@ -110,7 +119,8 @@ class Store:
 
     def _write(self, number: int, rows: dict[str, DataFrame], age: int) -> dict:
         change = {"name": f"{number:012d}-{uuid.uuid4().hex}", "age": age}
-        in_parallel(self.spark, lambda table: rows[table].write.parquet(self._path(table, change)), rows)
+        writers = {table: self.tables[table].laid_out(rows[table]).write for table in rows}
+        in_parallel(self.spark, lambda table: writers[table].parquet(self._path(table, change)), rows)
         return change
 
     def _merged(self, table: str, changes: Sequence[dict]) -> DataFrame:

@@ -1,22 +1,75 @@
 """Folders of text files, one row per file."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from orecart.sources import files
+from orecart.operators.joins import union_all
+from orecart.runtime import cores, materialize, ship_with_tasks
+from orecart.sources.files import in_task, qualified
+from orecart.sources.tables import local_table
+
+ship_with_tasks(__name__)
+
+BYTES_PER_TASK = 128 << 20
 
+_BYTES_PER_BATCH = 16 << 20
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
-def read_text_files(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` relative to ``folder`` and the unchanged UTF-8 ``content`` of every non-empty file below it.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are taken for bookkeeping files and left out.
-    Given a ``stream`` reader, the result is the stream of the files as they arrive.
+    Spark's own file sources skip names that start with ``.`` or ``_`` and fail on a colon, so the executors list the
+    tree level by level and read the files themselves. Only Hadoop's checksums of other files are left out.
     """
-    root = files.qualified(spark, folder).rstrip("/") + "/"
-    found = (stream or spark.read).load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return found.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("path"), F.col("content").cast("string").alias("content")
-    )
+    root = qualified(spark, folder).rstrip("/")
+    folders, folder_count, levels, total = local_table(spark, [("",)], "path string"), 1, [], 0
+    while folder_count:
+        dealt = folders.repartition(min(folder_count, cores(spark)))
+        entries = materialize(dealt.mapInArrow(lambda batches: _list(root, batches), "path string, size bigint"))
+        folders = entries.where("size IS NULL")
+        folder_count, size = entries.selectExpr("count_if(size IS NULL)", "coalesce(sum(size), 0)").first()
+        levels.append(entries.where("size > 0"))
+        total += size
+    listed = union_all(levels).repartition(max(cores(spark), total // BYTES_PER_TASK), "path")
+    found = listed.mapInArrow(lambda batches: _read(root, batches), "path string, content binary")
+    return found.selectExpr("substring(path, 2) AS path", "string(content)")
+
+
+def stream_text_files(spark: SparkSession, folder: str, stream: DataStreamReader) -> DataFrame:
+    """The same rows as the files arrive. A name that starts with ``.`` or ``_`` marks a file still being written."""
+    root = qualified(spark, folder).rstrip("/") + "/"
+    found = stream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return found.select(F.substr("path", F.lit(len(root) + 1)).alias("path"), F.col("content").cast("string"))
+
+
+def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each folder holds. A folder in it has no size."""
+    system, top = in_task(root)
+    for batch in batches:
+        entries = []
+        for folder in batch["path"].to_pylist():
+            found = system.get_file_info(fs.FileSelector(top + folder))
+            checksums = {f".{entry.base_name}.crc" for entry in found}
+            wanted = (entry for entry in found if entry.base_name not in checksums)
+            entries += [{"path": f"{folder}/{entry.base_name}", "size": entry.size} for entry in wanted]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = in_task(root)
+    for batch in batches:
+        paths, rows, size = batch["path"].to_pylist(), [], 0
+        for path in paths:
+            with system.open_input_stream(top + path, compression=None) as file:
+                rows.append({"path": path, "content": file.read()})
+            size += len(rows[-1]["content"])
+            if size > _BYTES_PER_BATCH or path == paths[-1]:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0

@@ -1,15 +1,28 @@
 """The word tables that the text jobs look words up in."""
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from orecart.operators.lookup import Lookup
-from orecart.sources.tables import load
+from orecart.sources import files
+from orecart.sources.tables import load, local_table
+
+logger = logging.getLogger("orecart")
+
+
+def stop_list(spark: SparkSession, data_dir: str) -> Lookup:
+    """The English function words of the table ``stop_words``, or Spark's own if the folder has no such table."""
+    if not files.exists(spark, f"{data_dir}/stop_words.parquet"):
+        logger.warning("%s has no stop_words.parquet; using Spark's English stop list.", data_dir)
+        return built_in_stop_list(spark)
+    return Lookup.of_keys(load(spark, data_dir, "stop_words").where("lang = 'en'").select("word"))
 
 
-def stop_list(spark: SparkSession, data_dir: str, lang: str = "en") -> Lookup:
-    """The function words of one language."""
-    return Lookup.of_keys(load(spark, data_dir, "stop_words").where(F.col("lang") == lang).select("word"))
+def built_in_stop_list(spark: SparkSession) -> Lookup:
+    return Lookup.of_keys(local_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string"))
 
 
 def language_profiles(spark: SparkSession, data_dir: str) -> Lookup:

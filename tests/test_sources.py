@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from orecart import runtime
 from orecart.sources import files, store
 from orecart.sources.csv import read_csv, write_csv
+from orecart.sources.headers import read_by_name
 from orecart.sources.output import Output
 from orecart.sources.store import Store, Table, replaced_by, summed_by
-from orecart.sources.tables import local_table
+from orecart.sources.tables import SCHEMAS, local_table
 from orecart.sources.text_files import read_text_files
 from tests.support import assert_same_rows, lay_out, report
 
@@ -40,6 +41,22 @@ def test_csv_fields_are_text_unless_declared_or_inferred(spark, tmp_path):
     assert read_csv(spark, str(path), "id bigint, stars float").first().asDict() == {"id": 5000000000, "stars": 4.5}
 
 
+def test_each_files_own_header_tells_its_columns(spark, tmp_path):
+    texts = {
+        "plain.csv": "user_id,movie_id,rating,rated_at\n1,100,4.5,7\n",
+        "re ordered 100%.csv": '\N{BYTE ORDER MARK}movie_id,"a,note",user_id,rated_at,rating\r\n200,x,2,8,n/a\r\n',
+        "other names.csv": "userId,movieId,rating,timestamp\n3,300,1,9",
+    }
+    rows = read_by_name(spark, lay_out(tmp_path, texts.items()), SCHEMAS["ratings"])
+    assert_same_rows(rows, [(1, 100, 4.5, 7), (2, 200, None, 8), (3, 300, 1.0, 9)])
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    folder = lay_out(tmp_path, [("whole.csv", "key,value\na,1"), ("short.csv", "key,other\nb,2")])
+    with pytest.raises(ValueError, match="short.csv has no column value"):
+        read_by_name(spark, folder, PAIRS)
+
+
 def test_arrays_and_vectors_are_written_as_json(spark, tmp_path):
     rows = local_table(spark, [([1.0, 2.5],)], "numbers array<double>")
     write_csv(rows.withColumn("vector", array_to_vector(F.col("numbers"))), str(tmp_path / "out"))
@@ -52,7 +69,10 @@ def test_text_files_are_read_whole_and_unchanged(spark, tmp_path):
         "year=7/deep er/100%20 é+[x].txt": "one\r\ntwo\n",
         "plain.gz": "\N{BYTE ORDER MARK}not compressed",
     }
-    assert_same_rows(read_text_files(spark, lay_out(tmp_path, texts.items())), texts.items())
+    texts |= {path: path for path in ("_old/2011.txt", "t/_2012.txt", "t/.2013.txt", "t/part:2011.txt", ".lone.crc")}
+    folder = lay_out(tmp_path / "100% ours", texts.items())
+    files.write_text(spark, f"{folder}/_SUCCESS", "")
+    assert_same_rows(read_text_files(spark, folder), texts.items())
 
 
 def test_a_rerun_replaces_its_results_and_nothing_else(spark, tmp_path):

@@ -57,10 +57,11 @@ def test_jobs_read_a_folder_of_text_files(spark, odd_dir, tmp_path):
 def test_the_archive_is_filed_by_year_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         jobs.speech_page_extract(spark, odd_dir, output=tmp_path)
-    filed = spark.read.parquet(str(tmp_path / "speeches" / "year=2010")).collect()
+    filed = spark.read.parquet(str(tmp_path / "speeches" / "status=ok" / "year=2010")).collect()
     assert {row.body for row in filed} == {"", "\n<h3>Étape</h3>"}
-    assert spark.read.parquet(str(tmp_path / "speeches")).count() == 2
-    statuses = Counter(row.status for row in spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    assert spark.read.parquet(str(tmp_path / "speeches" / "status=ok")).count() == 2
+    quarantined = spark.read.parquet(str(tmp_path / "speeches")).where("status <> 'ok'")
+    statuses = Counter(row.status for row in quarantined.collect())
     assert statuses == {"bad_year": 2, "no_end": 1, "no_heading": 1}
 
 
