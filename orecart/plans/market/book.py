@@ -36,17 +36,17 @@ def quote_measures(book: DataFrame) -> DataFrame:
 def log_returns(book: DataFrame) -> DataFrame:
     """Each weighted price's return since the bucket's previous snapshot. An unusable price is not bridged."""
     change = f"wap1 - {previous('wap1')} AS wap1_change"
-    return ticks(wap_series(book, list(WAPS))).selectExpr(*BUCKET, SECOND, *_returns(list(WAPS)), change)
+    return _distinct(waps(book, list(WAPS))).selectExpr(*BUCKET, SECOND, *_returns(list(WAPS)), change)
 
 
-def wap_series(book: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    """Bucket series of just some weighted prices, which is all that their returns need."""
-    return series(book.selectExpr(*BUCKET, SECOND, *_waps(numbers)), [f"wap{number}" for number in numbers])
+def waps(book: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The snapshots with just some weighted prices, which is all that their returns need."""
+    return book.selectExpr(*BUCKET, SECOND, *_waps(numbers))
 
 
-def volatilities(bucket_series: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    """Per bucket of ``wap_series``, ``n_quotes`` and the realized volatility of each weighted price."""
-    returns = ticks(bucket_series).selectExpr(*BUCKET, *_returns(numbers))
+def volatilities(prices: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Per bucket of ``waps``, ``n_quotes`` and the realized volatility of each weighted price. Copies count once."""
+    returns = _distinct(prices).selectExpr(*BUCKET, *_returns(numbers))
     return per_bucket(returns, {"n_quotes": "count(*)"} | _volatilities(numbers))
 
 
@@ -62,6 +62,10 @@ def features(book: DataFrame) -> DataFrame:
     return per_bucket(_measures(ticks(series(book, QUOTE))).selectExpr("*", *_returns(list(WAPS))), aggregates)
 
 
+def _distinct(prices: DataFrame) -> DataFrame:
+    return ticks(series(prices, prices.drop(*BUCKET, SECOND).columns))
+
+
 def _measures(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("*", *_waps(list(WAPS))).selectExpr("*", *named(SPREADS_AND_VOLUMES)).drop(*QUOTE)
 

@@ -1,13 +1,17 @@
 """Market jobs over a folder of tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orecart.functions.numbers import parse_number
 from orecart.operators.columns import min_max_scale
 from orecart.plans.market import book, feature_table, storage, trades
 from orecart.plans.market.buckets import BUCKET, named
-from orecart.plans.market.forecasts import VolatilityModels, persistence_metrics
+from orecart.plans.market.forecasts import WEIGHTED_SETTINGS, VolatilityModels, forecast, persistence_metrics
 from orecart.runtime import spread
 from orecart.sources.csv import read_csv
+from orecart.sources.headers import read_by_name
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
 
@@ -63,9 +67,9 @@ def target_stock_split(spark: SparkSession, data_dir: str, *, seed: int = featur
     return feature_table.split_targets(load(spark, data_dir, "volatility_targets"), seed)
 
 
-def volatility_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_feature_table(spark: SparkSession, data_dir: str, *, targets_csv: str | None = None) -> DataFrame:
     """Build the table that the volatility models learn from: every target with its split and 195 features."""
-    targets = load(spark, data_dir, "volatility_targets")
+    targets = _targets(spark, data_dir, targets_csv)
     return feature_table.build(_quotes(spark, data_dir), _trades(spark, data_dir), targets)
 
 
@@ -77,9 +81,9 @@ def market_partitioned_store(spark: SparkSession, data_dir: str, *, output: str
 
 def upsert_trade_features(spark: SparkSession, delivery: str, store: str) -> DataFrame:
     """Bring stored trade features up to date with a Parquet delivery of new or late trades."""
-    features = storage.TradeFeatureStore(spark, store)
-    features.upsert(spark.read.schema(SCHEMAS["trades"]).parquet(delivery))
-    return features.features()
+    buckets = storage.trade_feature_store(spark, store)
+    buckets.upsert(spark.read.schema(SCHEMAS["trades"]).parquet(delivery))
+    return buckets.read("features")
 
 
 def build_model_matrix(spark: SparkSession, features_csv: str, *, output: str | None = None) -> DataFrame:
@@ -135,10 +139,49 @@ def volatility_regressor_comparison(
 
 
 def volatility_weighted_boosting(
-    spark: SparkSession, data_dir: str, *, features_csv: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features_csv: str | None = None,
+    max_depth: int = WEIGHTED_SETTINGS[0].max_depth,
+    output: str | None = None,
+) -> DataFrame:
+    """Train and save two boosted models that minimise relative error, and predict every bucket with both.
+
+    ``max_depth`` is that of the first model's trees.
+    """
+    settings = replace(WEIGHTED_SETTINGS[0], max_depth=max_depth), *WEIGHTED_SETTINGS[1:]
+    return _models(spark, data_dir, features_csv, output).weighted_predictions(settings)
+
+
+def train_volatility_forecaster(
+    spark: SparkSession, data_dir: str, model: str, *, targets_csv: str | None = None
+) -> None:
+    """Train a boosted model that minimises relative error and save it, for forecasting other buckets."""
+    table = volatility_feature_table(spark, data_dir, targets_csv=targets_csv)
+    VolatilityModels(table, Output(spark, model)).save_forecaster()
+
+
+def forecast_volatility(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """Forecast every bucket that has quotes and trades with a saved model. No targets are needed."""
+    return forecast(feature_table.without_targets(_quotes(spark, data_dir), _trades(spark, data_dir)), model)
+
+
+def volatility_unlabelled_forecast(
+    spark: SparkSession, data_dir: str, *, targets_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Train and save two boosted models that minimise relative error, and predict every bucket with both."""
-    return _models(spark, data_dir, features_csv, output).weighted_predictions()
+    """Train and save a forecaster, then store its forecasts for the buckets whose outcome is not known yet."""
+    results = Output(spark, output)
+    train_volatility_forecaster(spark, data_dir, results.folder, targets_csv=targets_csv)
+    known = _targets(spark, data_dir, targets_csv).where(parse_number("target").isNotNull())
+    forecasts = forecast_volatility(spark, data_dir, results.folder)
+    return results.table("forecasts", forecasts.join(known, list(BUCKET), "left_anti"))
+
+
+def _targets(spark: SparkSession, data_dir: str, targets_csv: str | None) -> DataFrame:
+    if targets_csv:
+        return read_by_name(spark, targets_csv, SCHEMAS["volatility_targets"])
+    return load(spark, data_dir, "volatility_targets")
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame
 
 from orecart.plans.market.book import SPREADS_AND_VOLUMES
-from orecart.plans.market.buckets import BUCKET, SECOND, per_bucket
+from orecart.plans.market.buckets import BUCKET, SECOND, per_bucket, series, ticks
 
 
-def summary(quotes: DataFrame, trades: DataFrame) -> DataFrame:
-    """Activity, widest spread and turnover of each bucket that has both. Copies count once.
-
-    The two sides meet in one aggregation rather than a join, so neither multiplies the other and the same plan
-    serves tables and streams. A bucket holds at most 600 ticks of each side.
-    """
+def side_by_side(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """What ``summary`` needs of both tables or streams, as one: each row has a ``quote`` or a ``trade``."""
     spread = SPREADS_AND_VOLUMES["price_spread"]
-    both = quotes.selectExpr(*BUCKET, f"struct({SECOND}, {spread} AS spread) AS quote").unionByName(
-        trades.selectExpr(*BUCKET, f"struct({SECOND}, price, size) AS trade"), allowMissingColumns=True
-    )
-    return (
-        per_bucket(both, {"quotes": "collect_set(quote)", "trades": "sort_array(collect_set(trade))"})
-        .where("size(quotes) > 0 AND size(trades) > 0")
-        .selectExpr(
-            *BUCKET,
-            "bigint(size(quotes)) AS n_quotes",
-            "bigint(size(trades)) AS n_trades",
-            "array_max(quotes.spread) AS price_spread_max",
-            "aggregate(trades, 0L, (total, trade) -> total + trade.size) AS trade_size_sum",
-            "aggregate(trades, 0D, (total, trade) -> total + trade.price * trade.size) AS trade_amount_sum",
-        )
+    return quotes.selectExpr(*BUCKET, SECOND, f"struct({spread} AS spread) AS quote").unionByName(
+        trades.selectExpr(*BUCKET, SECOND, "struct(price, size) AS trade"), allowMissingColumns=True
     )
+
+
+def summary(both: DataFrame) -> DataFrame:
+    """Activity, widest spread and turnover of each bucket that has quotes and trades. Copies count once.
+
+    The two sides meet in one aggregation rather than a join, so neither multiplies the other.
+    """
+    figures = {
+        "n_quotes": "count(quote)",
+        "n_trades": "count(trade)",
+        "price_spread_max": "max(quote.spread)",
+        "trade_size_sum": "sum(trade.size)",
+        "trade_amount_sum": "sum(trade.price * trade.size)",
+    }
+    return per_bucket(ticks(series(both, ["quote", "trade"])), figures).where("n_quotes > 0 AND n_trades > 0")

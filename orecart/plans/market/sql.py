@@ -192,3 +192,8 @@ FROM (
 )
 GROUP BY ROLLUP (stock_id) HAVING count(*) > 0
 """
+
+BUCKETS_WITHOUT_OUTCOME = f"""
+SELECT stock_id, time_id, row_id, log_return1_realized_volatility AS current_volatility
+FROM ({MARKET_FEATURES}) ANTI JOIN (FROM ({TARGETS}) WHERE target IS NOT NULL) USING (stock_id, time_id)
+"""

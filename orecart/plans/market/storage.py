@@ -1,9 +1,11 @@
-"""Stored market data: raw rows in one folder per stock, and trade features kept current."""
+"""Stored market data: raw rows in one folder per stock, and features of buckets kept current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orecart.operators.joins import sized, union_all
+from orecart.operators.joins import union_all
 from orecart.plans.market import trades
 from orecart.plans.market.buckets import BUCKET, SECOND, series, ticks
 from orecart.runtime import in_parallel, materialize
@@ -11,6 +13,9 @@ from orecart.sources.output import Output
 from orecart.sources.store import Store, Table, replaced_by
 from orecart.sources.tables import SCHEMAS, local_table
 
+# A delivery's ids are named one by one in the filter on the stored ticks, or beyond this many by their range.
+MAX_LISTED_IDS = 1_000
+
 _SIZE = {"order_book": "bigint(bid_size1) + ask_size1", "trades": "size"}
 
 
@@ -43,33 +48,54 @@ def holdings(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-class TradeFeatureStore:
-    """Whole-bucket trade features that stay current as trades arrive late or twice.
+class BucketStore(Store):
+    """The ``features`` of whole buckets, which stay current as ticks arrive late or twice.
 
-    A late trade changes the returns on both sides of it, so the trades are kept along with the features.
+    A late tick changes the returns on both sides of it, so the ``ticks`` are kept too, clustered by time and stock.
+    ``summarise`` makes a row per bucket from rows with the columns of ``like``, and must count copies once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = self._features(local_table(spark, [], SCHEMAS["trades"])).schema.toNullable().toDDL()
-        features = Table(schema, replaced_by(*BUCKET))
-        self._store = Store(spark, folder, trades=Table(SCHEMAS["trades"]), features=features)
-
-    def features(self) -> DataFrame:
-        return self._store.read("features")
+    def __init__(self, folder: str, like: DataFrame, summarise: Callable[[DataFrame], DataFrame]):
+        self._summarise, self._columns = summarise, like.drop(*BUCKET, SECOND).columns
+        nothing = local_table(like.sparkSession, [], _declared(like))
+        clustering = ("time_id", "stock_id")
+        history = Table(_declared(self._series(nothing)), lambda rows: self._series(ticks(rows)), clustering)
+        features = Table(_declared(summarise(nothing)), replaced_by(*BUCKET))
+        super().__init__(like.sparkSession, folder, ticks=history, features=features)
 
     def upsert(self, delivery: DataFrame) -> None:
-        """Recompute the buckets that ``delivery`` touches and leave all others alone."""
-        key = [*BUCKET, SECOND]
-        delivery = materialize(ticks(series(delivery, trades.TRADE)))
-        earliest, latest = delivery.agg(F.min("time_id"), F.max("time_id")).first()
-        if earliest is None:
-            return
-        # The range reaches the Parquet scan, which skips the files of other times by their statistics.
-        nearby = self._store.read("trades").where(F.col("time_id").between(earliest, latest))
-        known = nearby.join(sized(delivery.select(*BUCKET).distinct()), list(BUCKET), "left_semi")
-        new = delivery.join(known, key, "left_anti")
-        self._store.apply({"trades": new, "features": self._features(known.unionByName(delivery))})
-
-    @staticmethod
-    def _features(rows: DataFrame) -> DataFrame:
-        return trades.features(rows, stretch_starts=())
+        self.apply(self.change(delivery))
+
+    def change(self, delivery: DataFrame) -> dict[str, DataFrame]:
+        """The ticks of ``delivery``, and the features of the buckets that it touches."""
+        delivered = materialize(self._series(delivery))
+        both = delivered.join(self.ticks_near(delivered).withColumnRenamed("ticks", "known"), list(BUCKET), "left")
+        whole = both.selectExpr(*BUCKET, "inline(concat(ticks, coalesce(known, array())))")
+        return {"ticks": delivered, "features": self._summarise(whole)}
+
+    def ticks_near(self, buckets: DataFrame) -> DataFrame:
+        """The stored ticks of the times and stocks of ``buckets``. Files that hold none of those are not read."""
+
+        def touched(key: str) -> Column:
+            ids = [row[key] for row in buckets.select(key).distinct().take(MAX_LISTED_IDS + 1)]
+            if len(ids) > MAX_LISTED_IDS:
+                return F.col(key).between(*buckets.agg(F.min(key), F.max(key)).first())
+            return F.expr(f"{key} IN ({', '.join(f'{x}L' for x in ids)})") if ids else F.lit(False)
+
+        stored = self.read("ticks")
+        if not stored.inputFiles():
+            return stored
+        stocks, times = in_parallel(self.spark, touched, BUCKET)
+        return stored.where(stocks & times)
+
+    def _series(self, rows: DataFrame) -> DataFrame:
+        return series(rows, self._columns)
+
+
+def trade_feature_store(spark: SparkSession, folder: str) -> BucketStore:
+    like = local_table(spark, [], SCHEMAS["trades"])
+    return BucketStore(folder, like, lambda rows: trades.features(rows, stretch_starts=()))
+
+
+def _declared(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

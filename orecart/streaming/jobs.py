@@ -7,29 +7,19 @@ there. With ``poll_seconds`` it keeps watching instead. Results do not depend on
 from pyspark.sql import DataFrame, SparkSession
 
 from orecart.plans.market import book, liquidity
-from orecart.plans.market.buckets import BUCKET
+from orecart.plans.market.storage import BucketStore
 from orecart.plans.postings.cleaning import FLAGS, LABEL, has_sound_flags
 from orecart.plans.postings.fraud import FraudScorer
 from orecart.plans.ratings import history
 from orecart.plans.speeches import trends
 from orecart.plans.tweets import corpus, sentiment
 from orecart.runtime import spread
-from orecart.sources.store import Store, Table, replaced_by, summed_by
+from orecart.sources.store import Store, Table, summed_by
 from orecart.sources.tables import SCHEMAS, text_schema
-from orecart.sources.text_files import read_text_files
+from orecart.sources.text_files import stream_text_files
 from orecart.sources.word_lists import polarities, stop_list
 from orecart.streaming.runner import keep_current, read_stream, stream_reader
 
-VOLATILITY = Table(
-    "stock_id bigint, time_id bigint, n_quotes bigint, "
-    "log_return1_realized_volatility double, log_return2_realized_volatility double",
-    replaced_by(*BUCKET),
-)
-LIQUIDITY = Table(
-    "stock_id bigint, time_id bigint, n_quotes bigint, n_trades bigint, "
-    "price_spread_max double, trade_size_sum bigint, trade_amount_sum double",
-    replaced_by(*BUCKET),
-)
 HOURLY_SENTIMENT = Table(
     "created_hour string, n_tweets bigint, n_positive bigint, n_neutral bigint, n_negative bigint",
     summed_by("created_hour"),
@@ -41,15 +31,12 @@ POSTING_SCORES = Table("job_id string, score double, prediction int")
 def stream_book_volatility(
     spark: SparkSession, quotes: str, store: str, *, files_per_batch: int | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep each bucket's realized volatility current as snapshots arrive, late or repeated.
-
-    A bucket's state is its distinct ticks, since a late one replaces the return between its neighbours by two.
-    """
+    """Keep each bucket's realized volatility current as snapshots arrive, late or repeated."""
     levels = (1, 2)
-    tables = Store(spark, store, volatility=VOLATILITY)
-    series = book.wap_series(read_stream(spark, quotes, "order_book", files_per_batch), levels)
-    keep_current(series, tables, lambda changed: {"volatility": book.volatilities(changed, levels)}, poll_seconds)
-    return tables.read("volatility")
+    prices = book.waps(read_stream(spark, quotes, "order_book", files_per_batch), levels)
+    buckets = BucketStore(store, prices, lambda rows: book.volatilities(rows, levels))
+    keep_current(prices, buckets, buckets.change, poll_seconds)
+    return buckets.read("features")
 
 
 def stream_book_trade_join(
@@ -62,12 +49,12 @@ def stream_book_trade_join(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a liquidity summary of each bucket that has both quotes and trades, whichever arrive first."""
-    tables = Store(spark, store, liquidity=LIQUIDITY)
-    summary = liquidity.summary(
+    both = liquidity.side_by_side(
         read_stream(spark, quotes, "order_book", files_per_batch), read_stream(spark, trades, "trades", files_per_batch)
     )
-    keep_current(summary, tables, lambda changed: {"liquidity": changed}, poll_seconds)
-    return tables.read("liquidity")
+    buckets = BucketStore(store, both, liquidity.summary)
+    keep_current(both, buckets, buckets.change, poll_seconds)
+    return buckets.read("features")
 
 
 def stream_tweet_sentiment(
@@ -112,7 +99,7 @@ def stream_word_counts(
         return {"words": trends.yearly_reach(trends.dated_words(spread(batch), stop_words))}
 
     if text_files:
-        stream = read_text_files(spark, speeches, stream_reader(spark, files_per_batch))
+        stream = stream_text_files(spark, speeches, stream_reader(spark, files_per_batch))
     else:
         stream = read_stream(spark, speeches, "speeches", files_per_batch)
     keep_current(stream, tables, counts, poll_seconds)

@@ -5,18 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from orecart.session import temporary_settings
 from orecart.sources.store import Store
 from orecart.sources.tables import SCHEMAS
 
-# No row is too late to count, so state never expires. It lives on disk, and a batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
@@ -35,21 +26,17 @@ def keep_current(
 ) -> None:
     """Apply ``change`` of each batch to the store: until no new file is left, or with ``poll_seconds`` for good.
 
-    Of a streaming aggregate, a batch holds the groups that changed. Progress is kept in the store's folder, and
-    the store notes each batch with its change, so one that Spark repeats after a stop is not applied again.
+    No stream has state of its own, so nothing grows in memory and no row is too late. Progress is kept in the store's
+    folder, and the store notes each batch with its change, so one that Spark repeats after a stop is not applied again.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > store.last_batch():
             store.apply(change(batch), batch=number)
-        else:
-            # The batch must still run, or an aggregate's state would miss it.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{store.folder}/progress")
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{store.folder}/progress")
     try:
         query.awaitTermination()
     finally:

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from orecart.learning.regressors import Boosting
-from orecart.plans.market import forecasts, jobs, liquidity, sql
+from orecart.plans.market import forecasts, jobs, liquidity, sql, storage
 from orecart.plans.market.feature_table import SUMMARISED
 from orecart.plans.market.forecasts import VolatilityModels
+from orecart.session import temporary_settings
 from orecart.sources.csv import write_csv
 from orecart.sources.output import Output
 from orecart.sources.tables import load, local_table
@@ -49,8 +50,8 @@ def test_job_equals_its_sql(spark, data_dir, job):
 
 
 def test_liquidity_equals_its_sql(spark, data_dir):
-    summary = liquidity.summary(load(spark, data_dir, "order_book"), load(spark, data_dir, "trades"))
-    assert_matches_sql(summary, sql.LIQUIDITY, data_dir)
+    both = liquidity.side_by_side(load(spark, data_dir, "order_book"), load(spark, data_dir, "trades"))
+    assert_matches_sql(liquidity.summary(both), sql.LIQUIDITY, data_dir)
 
 
 def test_features_by_hand(spark, tmp_path):
@@ -115,6 +116,36 @@ def test_upserts_end_as_one_computation_would(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(last_change)).count() == len({trade[:2] for trade in trades[-20:]})
 
 
+def test_a_delivery_of_one_bucket_skips_most_of_the_stored_ticks(spark, small_dir, tmp_path):
+    trades, store = load(spark, small_dir, "trades"), storage.trade_feature_store(spark, tmp_path)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        store.upsert(trades)
+        near = store.ticks_near(trades.orderBy("size", "stock_id", "time_id").limit(1))
+        assert len(near.collect()) == 1
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < store.read("ticks").count() / 4
+
+
+def test_buckets_without_an_outcome_are_forecast_by_a_saved_model(spark, small_dir, tmp_path):
+    targets = str(tmp_path / "targets")
+    write_csv(load(spark, small_dir, "volatility_targets").select("target", "time_id", "stock_id"), targets)
+    unknown = jobs.volatility_unlabelled_forecast(spark, small_dir, targets_csv=targets, output=tmp_path).collect()
+    assert_same_rows([row[:4] for row in unknown], sql_rows(sql.BUCKETS_WITHOUT_OUTCOME, small_dir))
+    assert all(0 < row.forecast < 0.1 for row in unknown)
+    every = jobs.forecast_volatility(spark, small_dir, str(tmp_path))
+    assert_same_rows(every.where(every.row_id.isin([row.row_id for row in unknown])), unknown)
+
+
+def test_a_saved_forecaster_goes_by_feature_names(spark, learnable, tmp_path):
+    VolatilityModels(learnable, Output(spark, tmp_path)).save_forecaster(Boosting(0.25, 0.9, 0.8, 30, seed=1))
+    others = learnable.where("split = 'test' AND target > 0").selectExpr(
+        "'' AS row_id", "target AS log_return1_realized_volatility", *learnable.columns[::-1]
+    )
+    assert median(abs(row[3] - row.forecast) for row in forecasts.forecast(others, tmp_path).collect()) < 0.0002
+    VolatilityModels(learnable.limit(0), Output(spark, tmp_path)).save_forecaster()
+    assert {row.forecast for row in forecasts.forecast(others, tmp_path).collect()} == {None}
+
+
 def test_targets_are_split_two_to_one_within_each_stock(spark, data_dir):
     rows = jobs.target_stock_split(spark, data_dir).collect()
     assert_same_rows([(row.stock_id, row.time_id, row.target) for row in rows], sql_rows(sql.TARGETS, data_dir))

@@ -45,6 +45,7 @@ def test_a_stream_that_resumes_ends_as_its_sql(spark, small_dir, tmp_path, job):
         deliver(small_dir, tables, tmp_path, parts)
         result = job(spark, *arguments(job, small_dir, tmp_path), files_per_batch=1)
     assert Store(spark, tmp_path / "store").last_batch() == 2
+    assert not (tmp_path / "store" / "progress" / "state").exists()
     assert_matches_sql(result, sql, small_dir)
 
 
