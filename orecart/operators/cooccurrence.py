@@ -44,6 +44,9 @@ class Cooccurrence:
     ``entries`` has one row per basket and item, without nulls: ``basket`` (bigint), ``item`` (bigint or string)
     and ``value`` (double). ``pair_total`` is the sum of both values' product over all pairs in all baskets, and
     ``value_total`` the sum of all values.
+
+    For estimates, entries may also have a ``chance``, and be ``drawn`` if one draw of their basket is below it. Two
+    entries then meet only if either is drawn, and count for the inverse of the greater chance.
     """
 
     def __init__(self, entries: DataFrame, budget: Budget = Budget()):

@@ -39,9 +39,10 @@ class Tile:
         self._basket = entries["basket"].to_numpy()
         self._value = entries["value"].to_numpy()
         self._side = np.repeat(parcels["side"].to_numpy(), pc.list_value_length(parcels["entries"]).to_numpy())
-        flagged = "known" in entries.column_names
-        self._known = entries["known"].to_numpy() if flagged else None
-        self._wanted = entries["wanted"].to_numpy() if flagged else None
+        self._known, self._wanted, self._chance, self._drawn = (
+            entries[name].to_numpy() if name in entries.column_names else None
+            for name in ("known", "wanted", "chance", "drawn")
+        )
         self._meetings_in_memory = meetings_in_memory
 
     def pair_sums(self, names: Sequence[str], at_least: float = -math.inf) -> Iterator[pa.RecordBatch]:
@@ -94,6 +95,8 @@ class Tile:
         left, right, pair, _ = meetings
         x, y = self._value[left], self._value[right]
         counted = np.ones(len(pair)) if self._known is None else self._known[left] & self._known[right]
+        if self._chance is not None:
+            counted = counted / np.maximum(self._chance[left], self._chance[right])
         factors = {"baskets": (1.0,), "product": (x, y), "left_square": (x, x), "right_square": (y, y)}
         return [np.bincount(pair, math.prod(factors[name], start=counted)) for name in names]
 
@@ -105,7 +108,13 @@ class Tile:
         item = self._item[entries]
         basket_start = place[entries] - item
         start = np.searchsorted(place[partners], np.where(self._side[entries] == 0, place[entries] + 1, basket_start))
-        length = np.searchsorted(place[partners], basket_start + len(self._items)) - start
+        stop = np.searchsorted(place[partners], basket_start + len(self._items))
+        if self._drawn is not None:
+            # An entry that is not drawn takes its run from a second list, of the drawn partners only.
+            moved = len(partners) + np.append(0, np.cumsum(self._drawn[partners]))
+            start, stop = (np.where(self._drawn[entries], end, moved[end]) for end in (start, stop))
+            partners = np.append(partners, partners[self._drawn[partners]])
+        length = stop - start
 
         for chunk in self._chunks(item, length):
             runs = length[chunk]

@@ -1,16 +1,19 @@
 """Rating jobs over a folder of tables. With ``ratings_csv`` they read headered CSV instead of ``ratings``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orecart.operators.joins import attach
-from orecart.plans.ratings import blending, factorization, genres, history, similarity
-from orecart.plans.ratings.factorization import Factorizer
+from orecart.plans.ratings import backtest, blending, factorization, genres, history, similarity
+from orecart.plans.ratings.factorization import Factorizer, FactorStore
 from orecart.plans.ratings.history import PAIR
-from orecart.runtime import materialize, spread, together
-from orecart.sources.csv import read_csv
+from orecart.runtime import materialize, scratch_folder, spread, together
+from orecart.sources.headers import read_by_name
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
 
+START_OF_2023 = 1_672_531_200
+
 
 def rating_csv_split(
     spark: SparkSession, data_dir: str, *, seed: int = history.SEED, output: str | None = None
@@ -51,8 +54,8 @@ def movie_pair_similarity(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def approx_movie_similarity(spark: SparkSession, data_dir: str, *, strength: int = 20) -> DataFrame:
-    """Find the similarity of just the well-supported movie pairs, without pairing up whole long histories."""
-    pairs = similarity.strong_pairs(_current(spark, data_dir), strength)
+    """Estimate the similarity of the well-supported movie pairs, pairing up only a sample of the heavy raters."""
+    pairs = similarity.estimated_pairs(_current(spark, data_dir), strength)
     return pairs.withColumnsRenamed({"score": "approx_score", "strength": "approx_strength"})
 
 
@@ -126,6 +129,28 @@ def predict_ratings(spark: SparkSession, pairs: str, factors: str) -> DataFrame:
     return factorization.with_predictions(spark.read.parquet(pairs), spark.read.parquet(factors))
 
 
+def train_factor_store(spark: SparkSession, data_dir: str, store: str, *, ratings_csv: str | None = None) -> None:
+    """Factorise all current ratings into a new store, to which later users can be added."""
+    FactorStore(spark, store).learn(_current(spark, data_dir, ratings_csv))
+
+
+def add_new_users(spark: SparkSession, ratings: str, store: str) -> DataFrame:
+    """Add the users of a Parquet table of ratings to stored factors, without learning those anew."""
+    return FactorStore(spark, store).add_users(history.current(spark.read.schema(SCHEMAS["ratings"]).parquet(ratings)))
+
+
+def als_new_user_fold_in(
+    spark: SparkSession, data_dir: str, *, joined_from: int = START_OF_2023, store: str | None = None
+) -> DataFrame:
+    """Learn factors without the users whose ratings all date from ``joined_from`` on, and then add those users."""
+    ratings = materialize(history.current(_raw(spark, data_dir)))
+    is_new = (F.min("rated_at") >= joined_from).alias("is_new")
+    ratings = attach(ratings, ratings.groupBy("user_id").agg(is_new), "user_id")
+    factors = FactorStore(spark, store or scratch_folder(spark))
+    factors.learn(ratings.where("NOT is_new").select(*PAIR, "rating"))
+    return factors.add_users(ratings.where("is_new"))
+
+
 def als_top_movies(
     spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -152,6 +177,16 @@ def recommender_comparison(
     return blending.comparison(hybrid_rating_predictions(spark, data_dir, ratings_csv=ratings_csv, output=output))
 
 
+def recommender_ranking_backtest(
+    spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Test whether the top ten picks, by factors and by popularity, hit the movies that users went on to like."""
+    split = backtest.split_by_time(history.current(_raw(spark, data_dir, ratings_csv)))
+    results = materialize(backtest.evaluate(split, load(spark, data_dir, "movies")))
+    Output(spark, output).report("ranking_backtest", backtest.summary(results))
+    return results
+
+
 def blend_prediction_files(
     spark: SparkSession, data_dir: str, predictions: str, *, output: str | None = None
 ) -> DataFrame:
@@ -160,7 +195,7 @@ def blend_prediction_files(
 
 
 def _raw(spark: SparkSession, data_dir: str, ratings_csv: str | None = None) -> DataFrame:
-    rows = read_csv(spark, ratings_csv, SCHEMAS["ratings"]) if ratings_csv else load(spark, data_dir, "ratings")
+    rows = read_by_name(spark, ratings_csv, SCHEMAS["ratings"]) if ratings_csv else load(spark, data_dir, "ratings")
     return spread(rows, *PAIR)
 
 

@@ -6,10 +6,11 @@ Over the users who rated both of two movies, ``strength`` is their number and ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orecart.functions.draws import uniform
 from orecart.operators.cooccurrence import Cooccurrence, cosine
-from orecart.operators.joins import sized
+from orecart.operators.joins import attach, sized
 from orecart.operators.ranking import top_per_group
-from orecart.plans.ratings.history import PAIR
+from orecart.plans.ratings.history import PAIR, SEED
 from orecart.runtime import materialize, together
 
 MIN_SCORE = 0.95
@@ -17,6 +18,9 @@ MIN_STRENGTH = 5
 MATCHES = 10
 LONG_HISTORY = 4_000
 
+# With this many sampled raters, a pair's strength has a standard error of at most 12.5%.
+SAMPLED_RATERS = 64
+
 _ENTRY = ("user_id AS basket", "movie_id AS item", "rating AS value")
 
 
@@ -47,6 +51,32 @@ def strong_pairs(ratings: DataFrame, strength: int, long_history: int = LONG_HIS
     return _scored(sums)
 
 
+def estimated_pairs(ratings: DataFrame, strength: int, sampled_raters: int = SAMPLED_RATERS) -> DataFrame:
+    """Unbiased estimates for the pairs of about the given ``strength`` or more, from ``sampled_entries``."""
+    sums = Cooccurrence(sampled_entries(ratings, strength, sampled_raters)).pair_sums(at_least=strength)
+    return _scored(sums.withColumn("baskets", F.round("baskets")))
+
+
+def sampled_entries(ratings: DataFrame, strength: int, sampled_raters: int = SAMPLED_RATERS) -> DataFrame:
+    """The ratings of movies with enough raters, each with its ``chance`` and whether it is ``drawn``.
+
+    Users are put in classes by the length of their history. Two movies that ``h`` or more of a class's ``n`` users
+    rated can be expected to share ``h * h / n`` of them, so it is enough to pair up the share of the class that leaves
+    ``sampled_raters`` of those. Pairs with a rarely rated movie are thus counted in full, while the work for a pair of
+    popular ones stops growing, however many heavy raters there are.
+    """
+    entries = materialize(ratings.selectExpr(*_ENTRY))
+    users = entries.groupBy("basket").agg(F.floor(F.log(4.0, F.count("*"))).alias("class"))
+    classed = attach(entries, users, "basket")
+    raters = classed.groupBy("item", "class").count().selectExpr("*", "sum(count) OVER (PARTITION BY item) AS total")
+    # A 64-bit count leaves at most 32 classes.
+    class_sizes = F.broadcast(users.groupBy("class").count().toDF("class", "n"))
+    raters = raters.where(F.col("total") >= strength).join(class_sizes, "class")
+    chances = raters.selectExpr("item", "class", f"least({sampled_raters} * n / count / count, 1D) AS chance")
+    drawn = uniform(["basket"], SEED, "pairs") < F.col("chance")
+    return attach(classed, chances, ["item", "class"]).select("basket", "item", "value", "chance", drawn.alias("drawn"))
+
+
 def pairs_of(ratings: DataFrame, movie_id: int) -> DataFrame:
     """The pairs of one movie, as ``movie_a``. A plain join does: each rating meets at most one of that movie."""
     own = ratings.where(F.col("movie_id") == movie_id).selectExpr("user_id", "movie_id AS left", "rating AS x")

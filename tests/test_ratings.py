@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -10,7 +12,15 @@ from orecart.plans.ratings import factorization, genres, history, jobs, similari
 from orecart.sources.csv import write_csv
 from orecart.sources.tables import load
 from tests.odd_tables import TABLES, WIDE_ID
-from tests.support import assert_binomial, assert_matches_sql, assert_same_rows, data_folder, report, sql_rows
+from tests.support import (
+    assert_binomial,
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    report,
+    sql_rows,
+    write_table,
+)
 
 EXACT = {
     jobs.catalog_ratings: sql.CATALOGUE_RATINGS,
@@ -42,10 +52,39 @@ def test_the_raw_split_loses_nothing_and_parts_copies(spark, tmp_path):
 
 def test_strong_pairs_are_exact_with_or_without_long_histories_set_aside(spark, small_dir):
     expected = sql_rows(f"SELECT * FROM ({sql.PAIR_SIMILARITY}) WHERE strength >= 20", small_dir)
-    assert_same_rows(jobs.approx_movie_similarity(spark, small_dir), expected)
-    assert_same_rows(
-        similarity.strong_pairs(history.current(load(spark, small_dir, "ratings")), 20, long_history=30), expected
-    )
+    ratings = history.current(load(spark, small_dir, "ratings"))
+    assert_same_rows(similarity.strong_pairs(ratings, 20), expected)
+    assert_same_rows(similarity.strong_pairs(ratings, 20, long_history=30), expected)
+
+
+def assert_estimates_are_close(estimated, data_dir):
+    exact = {tuple(row[:2]): row[2:] for row in sql_rows(sql.PAIR_SIMILARITY, data_dir)}
+    found = {tuple(row[:2]): row[2:] for row in estimated.collect()}
+    strong = [pair for pair, (_, strength) in exact.items() if strength >= 20]
+    close = [
+        abs(found[pair][0] - exact[pair][0]) <= 0.03 and abs(found[pair][1] / exact[pair][1] - 1) <= 0.3
+        for pair in found.keys() & strong
+    ]
+    assert found.keys() <= exact.keys() and len(close) >= 0.95 * len(strong) and fmean(close) >= 0.95
+
+
+def test_estimated_similarities_are_close(spark, small_dir):
+    assert_estimates_are_close(jobs.approx_movie_similarity(spark, small_dir), small_dir)
+
+
+def test_hundreds_of_heavy_raters_are_paired_up_only_in_part(spark, tmp_path):
+    rng, popularity = random.Random(3), [0.85] * 120 + [0.3] * 20 + [0.03] * 60
+    ratings = [
+        (user, movie, min(5.0, 2 + movie % 3 + rng.randrange(4) / 2), 0)
+        for user in range(1500)
+        for movie, chance in enumerate(popularity)
+        if rng.random() < chance * (1 if user < 800 else 0.05)
+    ]
+    folder = data_folder(tmp_path, ratings=ratings)
+    assert_estimates_are_close(jobs.approx_movie_similarity(spark, folder), folder)
+    histories = similarity.sampled_entries(load(spark, folder, "ratings"), 20).toPandas().groupby("basket").drawn
+    spared = sum(math.comb(undrawn, 2) for undrawn in histories.size() - histories.sum())
+    assert spared > 0.75 * sum(math.comb(size, 2) for size in histories.size())
 
 
 def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir, tmp_path):
@@ -126,16 +165,64 @@ def test_stored_factors_solve_the_problem_and_give_the_top_movies(spark, data_di
     assert_same_rows(jobs.predict_ratings(spark, str(tmp_path / "pairs"), str(tmp_path / "factors")), picked)
 
 
-def test_a_hot_movie_is_solved_in_parts(spark):
-    scale = "(1 + user_id % 3 / 2) * (1 + movie_id % 4 / 3)"
+def assert_best_given_the_movies(factors, ratings) -> list[float]:
+    """Checks the users of ``ratings``, and returns the errors of their predictions."""
+    vectors, rated, errors = {row[:2]: np.array(row.factors) for row in factors}, defaultdict(dict), []
+    for user, movie, rating, *_ in ratings:
+        if ("movie", movie) in vectors:
+            rated[user][movie] = rating
+    for user, given in rated.items():
+        v, y = np.array([vectors["movie", movie] for movie in given]), np.array(list(given.values()))
+        optimum = np.linalg.solve(v.T @ v + 0.05 * len(given) * np.eye(20), v.T @ y)
+        assert np.linalg.norm(vectors["user", user] - optimum) <= 0.01 * np.linalg.norm(optimum)
+        errors.extend(v @ optimum - y)
+    return errors
+
+
+def test_a_hot_movie_and_a_hot_user_each_get_one_exact_vector(spark):
     pairs = spark.range(900).selectExpr("id AS user_id", "explode(array(0, 1 + id % 11, 20 + id % 13)) AS movie_id")
-    ratings = pairs.selectExpr("*", f"{scale} AS rating")
-    factorizer = factorization.Factorizer(ratings, max_ratings=200)
-    assert factorizer.ratings.where("movie_id = 0").select("movie").distinct().count() == 5
-    factors = factorizer.factors()
-    assert [row.n_ratings for row in factors.where("side = 'movie' AND entity_id = 0").collect()] == [900]
-    predicted = factorization.with_predictions(ratings.where("movie_id = 0"), factors).collect()
-    assert rmse(row.rating - row.prediction for row in predicted) < 0.15
+    pairs = pairs.union(spark.range(300).selectExpr(f"{WIDE_ID}", "id"))
+    ratings = pairs.selectExpr("*", "(1 + user_id % 3 / 2) * (1 + movie_id % 4 / 3) AS rating")
+    factors = factorization.Factorizer(ratings, max_ratings=200).factors().collect()
+    assert [row.n_ratings for row in factors if row[:2] == ("movie", 0)] == [901]
+    assert rmse(assert_best_given_the_movies(factors, ratings.collect())) < 0.15
+
+
+def test_new_users_are_added_once_and_change_no_stored_factor(spark, small_dir, tmp_path):
+    late = jobs.START_OF_2023
+    ratings = sql_rows(sql.CURRENT_RATINGS, small_dir) + [(-1, -5, 3.0, late), (-2, -5, 4.0, late), (-2, 7, 2.0, late)]
+    old = {user for user, _, _, rated_at in ratings if rated_at < late}
+    new, store = [row for row in ratings if row[0] not in old], str(tmp_path / "store")
+    rows = jobs.als_new_user_fold_in(spark, data_folder(tmp_path, ratings=ratings), store=store).collect()
+    assert {row.entity_id for row in rows if row.side == "user"} == {row[0] for row in new}
+    assert ("user", -1, 0, None) in rows and [row.n_ratings for row in rows if row[:2] == ("user", -2)] == [1]
+    assert rmse(assert_best_given_the_movies(rows, new)) < 0.7 * pstdev(row[2] for row in new)
+    before = factorization.FactorStore(spark, store).factors().collect()
+    write_table(tmp_path / "new", "ratings", new)
+    assert_same_rows(jobs.add_new_users(spark, str(tmp_path / "new"), store), rows, tolerance=0)
+    assert_same_rows(factorization.FactorStore(spark, store).factors(), before, tolerance=0)
+    with pytest.raises(FileExistsError):
+        jobs.train_factor_store(spark, small_dir, store)
+
+
+@pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
+def test_the_backtest_scores_picks_against_each_users_latest_ratings(spark, data_dir, tmp_path):
+    histories, catalogue = defaultdict(list), {movie for (movie,) in sql_rows("SELECT movie_id FROM movies", data_dir)}
+    for user, movie, rating, _ in sql_rows(f"FROM ({sql.CURRENT_RATINGS}) ORDER BY rated_at, movie_id", data_dir):
+        histories[user].append((movie, rating))
+    seen = {user: dict(rated[: len(rated) - len(rated) // 5]) for user, rated in histories.items()}
+    liked = {user: {m for m, rating in rated if rating >= 4} - seen[user].keys() for user, rated in histories.items()}
+    counts = Counter(movie for movies in seen.values() for movie in movies if movie in catalogue)
+    popular = sorted(counts, key=lambda movie: (-counts[movie], movie))
+    rows = jobs.recommender_ranking_backtest(spark, data_dir, output=tmp_path).collect()
+    assert sorted(row[:2] for row in rows) == sorted(product(("als", "popular"), filter(liked.get, liked)))
+    for name, user, n_relevant, picks, n_hits, ndcg in rows:
+        candidates = [movie for movie in popular if movie not in seen[user]]
+        assert picks == candidates[:10] or (name == "als" and len(set(picks) & set(candidates)) == len(candidates[:10]))
+        gains = [1 / math.log2(place + 2) for place, movie in enumerate(picks) if movie in liked[user]]
+        best = sum(1 / math.log2(place + 2) for place in range(min(10, n_relevant)))
+        assert (n_relevant, n_hits, ndcg) == (len(liked[user]), len(gains), pytest.approx(sum(gains) / best))
+    assert len(report(tmp_path, "ranking_backtest")) == (2 if rows else 0)
 
 
 def test_grid_search_chooses_the_least_error(spark, small_dir):
@@ -185,7 +272,16 @@ def test_prediction_files_are_matched_by_key_and_fall_back(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.als_rating_predictions, jobs.als_factors, jobs.als_top_movies, jobs.hybrid_rating_predictions]
+    "job",
+    [
+        jobs.als_rating_predictions,
+        jobs.als_factors,
+        jobs.als_top_movies,
+        jobs.als_new_user_fold_in,
+        jobs.approx_movie_similarity,
+        jobs.hybrid_rating_predictions,
+        jobs.recommender_ranking_backtest,
+    ],
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
