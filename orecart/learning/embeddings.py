@@ -6,71 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orecart.learning.tuning import task_count
-from orecart.learning.vocabulary import slot
 from orecart.operators.lookup import Lookup
-from orecart.operators.ranking import with_position
-from orecart.runtime import cores, materialize
+from orecart.runtime import cores, require_model_fits
 from orecart.sources import files
 
 DIMENSIONS = 100
 MIN_COUNT = 5
 SEED = 0
 
-# Bounds the model at 100 MB.
-MAX_SLOTS = 1 << 18
 MIN_WORDS_PER_TASK = 50_000
 
+# Training keeps two single-precision vectors per word.
+_BYTES_PER_WORD = 2 * 4 * DIMENSIONS
+
 
 class Embedding:
-    """The known words, each with the ``token`` under which the model has its vector. No known words, no model."""
+    """A vector of its own for every known word. Without known words there is no model, and all vectors are zero."""
 
-    def __init__(self, known: DataFrame, model: Word2VecModel | None, tokens: Lookup | None = None):
-        self._known = known
+    def __init__(self, model: Word2VecModel | None):
         self._model = model
-        self._tokens = tokens or Lookup(known)
 
     @classmethod
-    def fit(cls, texts: DataFrame, words: str, max_slots: int = MAX_SLOTS) -> "Embedding":
-        """Learn from a column of word arrays. A word is known if it occurs at least ``MIN_COUNT`` times."""
+    def fit(cls, texts: DataFrame, words: str) -> "Embedding":
+        """Learn from a stored column of word arrays. A word is known if it occurs at least ``MIN_COUNT`` times."""
         counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-        counts = materialize(counts.where(F.col("count") >= MIN_COUNT))
-        n_known, occurrences = counts.agg(F.count("*"), F.sum("count")).first()
-        if n_known <= max_slots:
-            known = counts.selectExpr("word", "word AS token")
-        else:
-            ranked = with_position(counts, "rank", [F.desc("count"), "word"])
-            known = materialize(ranked.select("word", slot(F.col("rank"), max_slots).cast("string").alias("token")))
+        n_known, occurrences = counts.where(F.col("count") >= MIN_COUNT).agg(F.count("*"), F.sum("count")).first()
         if not n_known:
-            return cls(known, None)
-        tokens = Lookup(known)
+            return cls(None)
+        require_model_fits(texts.sparkSession, f"An embedding of {n_known} words", n_known * _BYTES_PER_WORD)
         learner = Word2Vec(
-            inputCol="_tokens",
+            inputCol="_words",
             outputCol="_mean",
             vectorSize=DIMENSIONS,
-            minCount=1,
+            minCount=MIN_COUNT,
             numPartitions=task_count(cores(texts.sparkSession), occurrences, least=MIN_WORDS_PER_TASK),
             seed=SEED,
         )
-        return cls(known, learner.fit(materialize(tokens.values(texts, words, "_tokens").select("_tokens"))), tokens)
+        return cls(learner.fit(texts.select(F.col(words).alias("_words"))))
 
-    def with_vectors(self, rows: DataFrame, words: str, known: str, vector: str) -> DataFrame:
-        """Add the number of ``known`` words and the ``vector``: their embeddings' sum over the number of all words."""
-        rows = self._tokens.values(rows, words, "_tokens")
+    def with_vector(self, rows: DataFrame, words: str, vector: str) -> DataFrame:
+        """Add the ``vector``: the sum of the known words' embeddings over the number of all words."""
+        if self._model is None:
+            return rows.withColumn(vector, F.array_repeat(F.lit(0.0), DIMENSIONS))
         # Adding in a fixed order gives texts with the same words the very same vector.
-        rows = rows.withColumns({"_tokens": F.sort_array("_tokens"), known: F.size("_tokens")})
+        averaged = self._model.transform(rows.withColumn("_words", F.sort_array(words)))
+        return averaged.withColumn(vector, vector_to_array(F.col("_mean"))).drop("_words", "_mean")
+
+    def with_known_count(self, rows: DataFrame, words: str, count: str) -> DataFrame:
+        """Add how many of the words are known, repeats included."""
         if self._model is None:
-            return rows.withColumn(vector, F.array_repeat(F.lit(0.0), DIMENSIONS)).drop("_tokens")
-        rows = self._model.transform(rows).withColumn("_mean", vector_to_array(F.col("_mean")))
-        share = f"array_repeat({known} / greatest(size({words}), 1), {DIMENSIONS})"
-        scaled = F.expr(f"zip_with(_mean, {share}, (x, share) -> x * share)")
-        return rows.withColumn(vector, scaled).drop("_tokens", "_mean")
+            return rows.withColumn(count, F.lit(0))
+        known = Lookup.of_keys(self._model.getVectors().select("word"))
+        return known.values(rows, words, count).withColumn(count, F.size(count))
 
     def save(self, path: str) -> None:
-        self._known.write.parquet(f"{path}/known")
         if self._model is not None:
             self._model.save(f"{path}/vectors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Embedding":
-        model = Word2VecModel.load(f"{path}/vectors") if files.exists(spark, f"{path}/vectors") else None
-        return cls(spark.read.schema("word string, token string").parquet(f"{path}/known"), model)
+        return cls(Word2VecModel.load(f"{path}/vectors") if files.exists(spark, f"{path}/vectors") else None)

@@ -51,7 +51,12 @@ class Featurizer:
 
     def with_vectors(self, postings: DataFrame) -> DataFrame:
         for text, embedding in self._embeddings.items():
-            postings = embedding.with_vectors(postings, f"{text}_words", f"{text}_known", f"{text}_vector")
+            postings = embedding.with_vector(postings, f"{text}_words", f"{text}_vector")
+        return postings
+
+    def with_known_counts(self, postings: DataFrame) -> DataFrame:
+        for text, embedding in self._embeddings.items():
+            postings = embedding.with_known_count(postings, f"{text}_words", f"{text}_known")
         return postings
 
     def with_features(self, postings: DataFrame) -> DataFrame:
@@ -106,7 +111,8 @@ class FraudStudy:
 
     def text_vectors(self) -> DataFrame:
         columns = [f"{text}_{part}" for part in ("known", "vector") for text in TEXTS]
-        return self._featurizer.with_vectors(self._postings).select("job_id", *columns)
+        counted = self._featurizer.with_known_counts(self._postings)
+        return self._featurizer.with_vectors(counted).select("job_id", *columns)
 
     def scores(self, kind: str) -> DataFrame:
         """Fit one kind of classifier, report how it does on the test postings and score every posting."""

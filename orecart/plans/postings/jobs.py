@@ -2,25 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orecart.learning.typed_matrix import TypedEncoder
 from orecart.plans.postings import cleaning
 from orecart.plans.postings.fraud import FraudScorer, FraudStudy, screen_auc, screen_metrics
-from orecart.runtime import materialize, spread, together
+from orecart.runtime import materialize, spread
 from orecart.sources.csv import read_csv
+from orecart.sources.headers import read_by_name
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
 from orecart.sources.word_lists import stop_list
 
 
 def posting_csv_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load raw CSV exports into a table of sound postings and a quarantine of the other records."""
-    results = Output(spark, output)
-    records = materialize(cleaning.parse_exports(spread(load(spark, data_dir, "posting_exports"))))
-    sound, quarantined = together(
-        spark,
-        lambda: results.table("postings", records.where("status = 'ok'")),
-        lambda: results.table("quarantine", records.where("status <> 'ok'")),
-    )
-    return sound.unionByName(quarantined)
+    """Load raw CSV exports into a table of sound postings, with a folder beside it for each kind of bad record."""
+    records = cleaning.parse_exports(spread(load(spark, data_dir, "posting_exports")))
+    return Output(spark, output).table("postings", records, partition_by=["status"])
+
+
+def build_typed_matrix(spark: SparkSession, table_csv: str, *, output: str | None = None) -> DataFrame:
+    """Turn any headered CSV with an id first and a label last into feature vectors, and save its types and codes."""
+    table, results = materialize(read_csv(spark, table_csv, multi_line=True, keep_empty=True)), Output(spark, output)
+    TypedEncoder.fit(table).save(results)
+    return results.table("matrix", TypedEncoder.load(spark, results.folder).encode(table))
+
+
+def encode_typed_matrix(spark: SparkSession, table_csv: str, model: str) -> DataFrame:
+    """Encode another CSV with the types and codes in the output folder of ``build_typed_matrix``."""
+    return TypedEncoder.load(spark, model).encode(read_csv(spark, table_csv, multi_line=True, keep_empty=True))
 
 
 def posting_null_profile(spark: SparkSession, data_dir: str, *, postings_csv: str | None = None) -> DataFrame:
@@ -139,7 +147,7 @@ def evaluate_fraud_scores(spark: SparkSession, scores: str) -> DataFrame:
 
 def _raw(spark: SparkSession, data_dir: str, postings_csv: str | None) -> DataFrame:
     if postings_csv:
-        return read_csv(spark, postings_csv, SCHEMAS["job_postings"], multi_line=True)
+        return read_by_name(spark, postings_csv, SCHEMAS["job_postings"], multi_line=True)
     return load(spark, data_dir, "job_postings")
 
 

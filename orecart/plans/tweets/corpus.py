@@ -7,19 +7,14 @@ from orecart.functions.arrays import computed_once
 from orecart.functions.text import TWEET, normalize, pieces
 from orecart.operators.lookup import Lookup
 from orecart.plans.tweets.language import with_language
-from orecart.runtime import materialize, together
 from orecart.sources.output import Output
 
 
 def set_aside_incomplete(tweets: DataFrame, output: Output) -> DataFrame:
-    """Store the rows without a null as ``tweets`` and the others as ``incomplete``; return the former."""
-    tweets = materialize(tweets)
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in tweets.columns)
-    return together(
-        output.spark,
-        lambda: output.table("tweets", tweets.where(complete)),
-        lambda: output.table("incomplete", tweets.where(f"NOT ({complete})")),
-    )[0]
+    """Store the rows without a null in ``tweets/complete=true``, the others beside them, and return the former."""
+    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in tweets.columns))
+    stored = output.table("tweets", tweets.withColumn("complete", complete), partition_by=["complete"])
+    return stored.where("complete").drop("complete")
 
 
 def with_words(tweets: DataFrame, stop_list: Lookup) -> DataFrame:

@@ -4,16 +4,18 @@ All but the loader and the profile take only the rows without a null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orecart.learning import languages
 from orecart.operators.columns import missing_profile
 from orecart.plans.tweets import classification, corpus, language, sentiment, terms
 from orecart.plans.tweets.terms import TermVectors
-from orecart.plans.tweets.topics import TopicModel
+from orecart.plans.tweets.topics import TopicModel, most_coherent
 from orecart.runtime import materialize, spread
-from orecart.sources.csv import read_csv
+from orecart.sources.headers import HeaderedFiles, read_by_name
 from orecart.sources.output import Output
 from orecart.sources.tables import SCHEMAS, load
-from orecart.sources.word_lists import language_profiles, polarities, stop_list
+from orecart.sources.word_lists import built_in_stop_list, language_profiles, polarities, stop_list
 
 _SENTIMENT = ("tweet_id", "n_matched", "polarity", "sentiment", "binary_sentiment")
 
@@ -23,6 +25,17 @@ def load_tweet_csv(spark: SparkSession, tweets_csv: str, *, output: str | None =
     return corpus.set_aside_incomplete(_from_csv(spark, tweets_csv), Output(spark, output))
 
 
+def ingest_tweet_exports(spark: SparkSession, tweets_csv: str, *, output: str | None = None) -> DataFrame:
+    """Store raw exports with differing headers as tweets with their content words, needing no other table.
+
+    A file that lacks a column is reported and left out, and incomplete rows are set aside.
+    """
+    exports, results = HeaderedFiles(spark, tweets_csv, SCHEMAS["tweets"]), Output(spark, output)
+    results.report("rejected_files", exports.unfit())
+    worded = corpus.with_words(exports.rows(multi_line=True, keep_empty=True), built_in_stop_list(spark))
+    return corpus.set_aside_incomplete(worded.drop("clean_text", "tokens"), results)
+
+
 def tweet_missing_profile(spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None) -> DataFrame:
     """Measure the share of each column that is null or the text NaN."""
     return missing_profile(_raw(spark, data_dir, tweets_csv), nan_is_missing=True)
@@ -52,13 +65,21 @@ def tweet_language(spark: SparkSession, data_dir: str, *, tweets_csv: str | None
     return language.with_language(worded, language_profiles(spark, data_dir)).select("tweet_id", "lang", "n_hits")
 
 
-def tweet_model_language(
-    spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, keep: str = "en"
-) -> DataFrame:
-    """Detect each tweet's language with a character trigram model, and keep the tweets of one language."""
-    worded = tweet_words(spark, data_dir, tweets_csv=tweets_csv)
-    detected = language.by_spelling(worded, language_profiles(spark, data_dir))
-    return detected.where(detected.lang == keep)
+def tweet_spelling_language(spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None) -> DataFrame:
+    """Detect each tweet's language by its spelling; 'und' if it is none of those that have function words listed."""
+    return language.by_spelling(tweet_words(spark, data_dir, tweets_csv=tweets_csv), language_profiles(spark, data_dir))
+
+
+def document_language_model(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Learn and save a language detector, and test it on held-out documents and on languages that it has not seen."""
+    return language.detector_trial(spread(load(spark, data_dir, "documents")), Output(spark, output))
+
+
+def label_languages(spark: SparkSession, table: str, model: str, *, column: str = "text") -> DataFrame:
+    """Add the language of a text column to a Parquet table, by the profiles that ``document_language_model`` saved."""
+    profiles = spark.read.schema(languages.PROFILES).parquet(model)
+    detected = languages.with_fitting_languages(spread(spark.read.parquet(table)), column, profiles)
+    return detected.withColumn("detected_lang", F.expr(languages.answer())).drop("languages")
 
 
 def document_language_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +116,13 @@ def tweet_topic_term_report(spark: SparkSession, data_dir: str, *, tweets_csv: s
     return TopicModel(TermVectors(_documents(spark, data_dir, tweets_csv))).term_weights()
 
 
+def tweet_topic_coherence(
+    spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Choose among 5, 10 and 20 topics by how strongly their top words occur together, and save the chosen model."""
+    return most_coherent(TermVectors(_documents(spark, data_dir, tweets_csv)), Output(spark, output))
+
+
 def tweet_topic_mixtures(
     spark: SparkSession, data_dir: str, *, tweets_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -128,7 +156,7 @@ def tweet_topic_classifier(
 
 
 def _from_csv(spark: SparkSession, tweets_csv: str) -> DataFrame:
-    return read_csv(spark, tweets_csv, SCHEMAS["tweets"], multi_line=True, keep_empty=True)
+    return read_by_name(spark, tweets_csv, SCHEMAS["tweets"], multi_line=True, keep_empty=True)
 
 
 def _raw(spark: SparkSession, data_dir: str, tweets_csv: str | None) -> DataFrame:

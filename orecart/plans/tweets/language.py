@@ -1,19 +1,18 @@
 """Detecting a text's language. It is 'no' for a text without words and 'und' if it cannot be determined."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orecart.functions.arrays import computed_once, position_of_greatest
+from orecart.functions.draws import train_or_test
 from orecart.functions.text import PLAIN_WORDS, tokens
+from orecart.learning.languages import answer, learn_profiles, with_fitting_languages
 from orecart.operators.lookup import Lookup
 from orecart.runtime import materialize
+from orecart.sources.output import Output
 
-GRAM_LENGTH = 3
-GRAM_SLOTS = 1 << 16
 HITS_TO_TEACH = 3
+TRAIN_SHARE = 0.7
+SEED = 0
 
 
 def with_language(worded: DataFrame, profiles: Lookup) -> DataFrame:
@@ -44,27 +43,31 @@ def confusion(documents: DataFrame, profiles: Lookup) -> DataFrame:
 
 
 def by_spelling(worded: DataFrame, profiles: Lookup) -> DataFrame:
-    """``tweet_id``, ``words``, ``lang`` and ``confidence`` from a naive Bayes model of character trigrams.
+    """``tweet_id``, ``words`` and ``lang`` from the character sequences of the tweets.
 
-    The model learns from the tweets whose function words leave no doubt, so it knows as many languages as the
+    The detector learns from the tweets whose function words leave no doubt, so it knows as many languages as the
     profiles do. Unlike them, it also places the tweets that have no function word.
     """
-    rows = materialize(with_language(worded, profiles).select("tweet_id", "tokens", "words", "lang", "n_hits"))
-    teaches = f"n_hits >= {HITS_TO_TEACH} AND size(words) > 0"
-    languages = sorted(row.lang for row in rows.where(teaches).select("lang").distinct().collect())
-    if not languages:
-        return rows.selectExpr("tweet_id", "words", "lang", "double(NULL) AS confidence")
-    padded = F.expr("concat(' ', array_join(tokens, ' '), ' ')")
-    grams = rows.withColumn("grams", F.regexp_extract_all(padded, F.lit(f"(?=(.{{{GRAM_LENGTH}}}))"), 1))
-    vectors = HashingTF(inputCol="grams", outputCol="features", numFeatures=GRAM_SLOTS).transform(grams)
-    label = F.array_position(F.lit(languages), F.col("lang")) - 1
-    model = NaiveBayes().fit(vectors.where(teaches).withColumn("label", label))
-    chances = computed_once(vector_to_array(F.col("probability"))).alias("chances")
-    classified = model.transform(vectors).select("tweet_id", "words", chances)
-    has_words = F.size("words") > 0
-    return classified.select(
-        "tweet_id",
-        "words",
-        F.when(has_words, F.lit(languages)[position_of_greatest("chances")]).otherwise("no").alias("lang"),
-        F.when(has_words, F.array_max("chances")).alias("confidence"),
-    )
+    text = F.array_join("tokens", " ").alias("text")
+    rows = materialize(with_language(worded, profiles).select("tweet_id", "words", "lang", "n_hits", text))
+    learned = learn_profiles(rows.where(f"n_hits >= {HITS_TO_TEACH} AND size(words) > 0"))
+    detected = with_fitting_languages(rows, "text", learned)
+    return detected.selectExpr("tweet_id", "words", f"if(size(words) > 0, {answer()}, 'no') AS lang")
+
+
+def detector_trial(documents: DataFrame, output: Output) -> DataFrame:
+    """Learn and save a detector from 70% of the documents with a known ``lang``, and let the saved one label all.
+
+    ``blind_lang`` is what a detector that never saw a test document's language makes of it. As the languages' profiles
+    are learned apart from each other, that is the best of the other languages.
+    """
+    split = F.when(F.isnull("lang"), "unlabelled").otherwise(train_or_test(["doc_id", "text"], TRAIN_SHARE, SEED))
+    documents = documents.withColumn("split", split)
+    profiles = output.table("language_profiles", learn_profiles(documents.where("split = 'train'")))
+    blind = f"if(split = 'test', {answer('array_remove(languages, lang)')}, NULL) AS blind_lang"
+    detected = with_fitting_languages(documents, "text", profiles)
+    results = detected.selectExpr("doc_id", "lang AS true_lang", "split", f"{answer()} AS detected_lang", blind)
+    results = materialize(results)
+    figures = "avg(int(detected_lang = true_lang)) AS accuracy", "avg(int(blind_lang = 'und')) AS blind_und"
+    output.report("language_detector", results.where("split = 'test'").groupBy("true_lang").agg(*map(F.expr, figures)))
+    return results

@@ -1,6 +1,6 @@
 """Sentiment from a polarity lexicon: 1 is positive, 0 neutral and 2 negative."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import total
@@ -9,28 +9,14 @@ from orecart.operators.lookup import Lookup
 # A mean this close to zero is what rounding leaves of polarities that cancel out.
 NEUTRAL_MARGIN = 1e-9
 
-# English words that turn the next opinion around; 't' is what cleaning leaves of "n't".
-NEGATIONS = ("cannot", "hardly", "neither", "never", "no", "nor", "not", "t", "without")
-NEGATION_REACH = 3
+# English words that strengthen the next opinion, that turn it around ('t' is what cleaning leaves of "n't"), and that
+# a negation reaches across.
+INTENSIFIERS = ("very", "really", "extremely", "so", "too")
+NEGATIONS = ("no", "not", "never", "nor", "cannot", "t")
+ARTICLES = ("a", "an")
+INTENSITY = 1.3
 NEGATION_FACTOR = -0.5
 
-# English adverbs of degree, with the factor by which they scale the next word's polarity.
-INTENSIFIERS = {
-    "absolutely": 1.5,
-    "barely": 0.5,
-    "extremely": 1.5,
-    "incredibly": 1.5,
-    "most": 1.3,
-    "quite": 1.1,
-    "really": 1.3,
-    "slightly": 0.5,
-    "so": 1.3,
-    "somewhat": 0.7,
-    "too": 1.3,
-    "totally": 1.5,
-    "very": 1.3,
-}
-
 
 def with_sentiment(worded: DataFrame, polarities: Lookup) -> DataFrame:
     """Add ``n_matched`` and mean ``polarity`` of the ``words`` in the lexicon, and the labels that follow.
@@ -43,22 +29,27 @@ def with_sentiment(worded: DataFrame, polarities: Lookup) -> DataFrame:
 def with_sentiment_in_context(worded: DataFrame, lexicon: DataFrame) -> DataFrame:
     """As ``with_sentiment``, but "very good" and "not good" among the ``tokens`` differ from "good".
 
-    An intensifier scales the word after it. A negation shortly before a word reverses and halves it.
+    An intensifier strengthens the word after it. A negation reverses and halves the next word that is no intensifier or
+    article, and an intensifier in between then weakens that: "not very good" is milder than "not good".
     """
-    entries = Lookup(lexicon.select("word", F.struct("word", "polarity")))
-    negations = ", ".join(f"'{word}'" for word in NEGATIONS)
-    intensifiers = ", ".join(f"'{word}', {factor}D" for word, factor in INTENSIFIERS.items())
-    preceding = f"slice(tokens, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH}))"
-    scaled = f"_polarity[token] * coalesce(map({intensifiers})[get(tokens, i - 1)], 1)"
-    negated = f"arrays_overlap({preceding}, array({negations}))"
-    signed = f"greatest(least({scaled}, 1), -1) * if({negated}, {NEGATION_FACTOR}D, 1)"
-    opinions = f"array_compact(transform(tokens, (token, i) -> nvl2(_polarity[token], {signed}, NULL)))"
-    rows = (
-        entries.values(worded, "words", "_polarity")
-        .withColumn("_polarity", F.expr("map_from_entries(array_distinct(_polarity))"))
-        .withColumn("_matched", F.expr(opinions))
-    )
-    return _labelled(rows.drop("_polarity"))
+
+    def opinion(token: Column, place: Column) -> Column:
+        intensified = F.get("tokens", place - 1).isin(*INTENSIFIERS).eqNullSafe(True)
+        negated = F.substring("_reach", place + 1, 1) == F.lit(b"-")
+        factor = F.when(negated, NEGATION_FACTOR / F.when(intensified, INTENSITY).otherwise(1.0))
+        value = F.col("_polarity")[token] * factor.when(intensified, INTENSITY).otherwise(1.0)
+        return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0)))
+
+    def kind(token: Column) -> Column:
+        return F.when(token.isin(*NEGATIONS), "n").when(token.isin(*INTENSIFIERS, *ARTICLES), "a").otherwise("w")
+
+    # One letter per token, shifted by one; then a minus wherever a negation is still in force.
+    kinds = F.concat(F.lit("w"), F.array_join(F.transform("tokens", kind), ""))
+    reach = F.regexp_replace(kinds, r"n|\Ga", "-").cast("binary")
+    rows = Lookup(lexicon.select("word", F.struct("word", "polarity"))).values(worded, "words", "_entries")
+    context = F.struct(F.map_from_entries(F.array_distinct("_entries")).alias("_polarity"), reach.alias("_reach"))
+    opinions = F.array_compact(F.transform("tokens", opinion)).alias("_matched")
+    return _labelled(rows.select(*worded.columns, F.inline(F.array(context))).select(*worded.columns, opinions))
 
 
 def hourly_counts(labelled: DataFrame) -> DataFrame:

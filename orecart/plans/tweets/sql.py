@@ -62,6 +62,28 @@ SELECT tweet_id, n_matched, polarity, CASE sign(polarity) WHEN 1 THEN 1 WHEN 0 T
 FROM labelled
 """
 
+SENTIMENT_IN_CONTEXT = f"""{_WITH_LABELLED}, placed AS (
+    SELECT id, words, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place FROM worded
+), marked AS (
+    SELECT *, word IN ('very', 'really', 'extremely', 'so', 'too') AS intensifies FROM placed
+), context AS (
+    SELECT id, words, word, lag(intensifies) OVER earlier AS intensified,
+           last_value(if(intensifies OR word IN ('a', 'an'), NULL, word) IGNORE NULLS) OVER earlier
+               IN ('no', 'not', 'never', 'nor', 'cannot', 't') AS negated
+    FROM marked
+    WINDOW earlier AS (PARTITION BY id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), opinions AS (
+    SELECT id, count(*) AS n, avg(greatest(-1, least(1, polarity * CASE
+        WHEN negated AND intensified THEN -0.5 / 1.3 WHEN negated THEN -0.5 WHEN intensified THEN 1.3 ELSE 1
+    END))) AS mean
+    FROM context JOIN (SELECT DISTINCT * FROM sentiment_lexicon) USING (word) WHERE word IN words GROUP BY id
+)
+SELECT tweet_id, coalesce(n, 0)::INTEGER AS n_matched, CASE WHEN abs(mean) > 1e-9 THEN mean ELSE 0 END AS polarity,
+       CASE sign(polarity) WHEN 1 THEN 1 WHEN 0 THEN 0 ELSE 2 END AS sentiment,
+       CASE WHEN polarity > 0 THEN 1 ELSE 2 END AS binary_sentiment
+FROM worded LEFT JOIN opinions USING (id)
+"""
+
 LANGUAGE = f"{_WITH_LABELLED} SELECT tweet_id, lang, n_hits FROM labelled"
 
 ENGLISH_CORPUS = f"{_WITH_LABELLED} SELECT tweet_id, words, if(polarity > 0, 1, 2) AS sentiment FROM documents"

@@ -1,18 +1,17 @@
 """Term statistics and weights of documents, which are rows with a ``words`` array."""
 
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.functions.arrays import element_counts, sparse_vector
-from orecart.learning.vocabulary import slot
+from orecart.functions.arrays import element_counts
 from orecart.operators.joins import attach
-from orecart.operators.lookup import Lookup
 from orecart.operators.ranking import with_position
-from orecart.runtime import materialize, spread
+from orecart.runtime import materialize, require_model_fits
 
-# Bounds a ten-topic model at 84 MB.
-MAX_SLOTS = 1 << 20
+# About what a term's spelling, index and inverse document frequency take in a model.
+_BYTES_PER_TERM = 64
 
 
 def frequencies(documents: DataFrame) -> DataFrame:
@@ -41,20 +40,21 @@ def weights(documents: DataFrame) -> DataFrame:
 
 
 class TermVectors:
-    """``documents`` with their term weights as sparse ``features``, and the ``terms`` with their ``slot`` in those."""
+    """``documents`` with their term weights as sparse ``features``, in which all ``terms`` have their own place."""
 
-    def __init__(self, documents: DataFrame, max_slots: int = MAX_SLOTS):
+    def __init__(self, documents: DataFrame):
         documents = materialize(documents)
-        counts = documents.selectExpr("explode(words) AS term").groupBy("term").agg(F.expr("count(*) AS term_count"))
-        ranked = with_position(counts, "rank", [F.desc("term_count"), "term"])
-        self.terms = materialize(ranked.select("term", "term_count", slot(F.col("rank"), max_slots).alias("slot")))
-        self.width = max(1, min(self.terms.count(), max_slots))
-        self.size, self.occurrences = documents.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
-        slotted = Lookup(self.terms.select("term", "slot")).values(spread(documents), "words", "slots")
-        tf = sparse_vector(self.width, F.col("slots.element"), F.col("slots.occurrences"))
-        counted = slotted.withColumn("slots", element_counts("slots")).withColumn("tf", tf)
-        counted = materialize(counted.drop("slots"))
-        if self.size:
-            self.documents = IDF(inputCol="tf", outputCol="features").fit(counted).transform(counted).drop("tf")
-        else:
-            self.documents = counted.withColumnRenamed("tf", "features")
+        occurrences = documents.selectExpr("explode(words) AS term")
+        counts = materialize(occurrences.groupBy("term").agg(F.expr("count(*) AS term_count")))
+        n_terms, self.occurrences = counts.selectExpr("count(*)", "coalesce(sum(term_count), 0)").first()
+        self.size, self.width = documents.count(), max(1, n_terms)
+        if not n_terms:
+            self.terms = counts.withColumn("term_index", F.lit(0))
+            self.documents = documents.withColumn("features", array_to_vector(F.lit([0.0])))
+            return
+        require_model_fits(documents.sparkSession, f"A vocabulary of {n_terms} terms", n_terms * _BYTES_PER_TERM)
+        counter = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=n_terms).fit(documents)
+        alone = counter.transform(counts.withColumn("words", F.array("term")))
+        self.terms = alone.select("term", "term_count", F.unwrap_udt("tf")["indices"][0].alias("term_index"))
+        counted = counter.transform(documents)
+        self.documents = IDF(inputCol="tf", outputCol="features").fit(counted).transform(counted).drop("tf")

@@ -1,19 +1,25 @@
 """What the documents are about, by latent Dirichlet allocation over their term weights."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import position_of_greatest, total
 from orecart.learning.tuning import task_count
-from orecart.operators.joins import attach
-from orecart.operators.ranking import top_per_group
+from orecart.operators.joins import union_all
+from orecart.plans.tweets.coherence import with_coherence
 from orecart.plans.tweets.terms import TermVectors
-from orecart.runtime import cores
+from orecart.runtime import cores, in_parallel, materialize, require_model_fits
+from orecart.sources.output import Output
 from orecart.sources.tables import local_table
 
 TOPICS = 10
+TOPIC_CHOICES = (5, 10, 20)
 ITERATIONS = 10
 TOP_TERMS = 10
 SEED = 0
@@ -25,31 +31,45 @@ MIN_WORDS_PER_TASK = 20_000
 class TopicModel:
     """A topic model fitted to term vectors. Without documents there are no topics."""
 
-    def __init__(self, vectors: TermVectors):
-        self._vectors = vectors
+    def __init__(self, vectors: TermVectors, topics: int = TOPICS):
+        self._vectors, self._topics, self._spark = vectors, topics, vectors.terms.sparkSession
         self._model = None
         if vectors.size:
+            require_model_fits(self._spark, f"A topic model of {vectors.width} terms", 8 * topics * vectors.width)
             # Spark's defaults suit hundreds of iterations. With ten, each must take a large step on all the data.
-            learner = LDA(k=TOPICS, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=SEED)
-            tasks = task_count(cores(vectors.terms.sparkSession), vectors.occurrences, least=MIN_WORDS_PER_TASK)
+            learner = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=SEED)
+            tasks = task_count(cores(self._spark), vectors.occurrences, least=MIN_WORDS_PER_TASK)
             self._model = learner.fit(vectors.documents.coalesce(tasks))
 
     def term_weights(self) -> DataFrame:
         """Every ``topic`` with every ``term``, its ``term_count`` and its probability in the topic, ``weight``."""
-        terms = self._vectors.terms
         if self._model is None:
-            return local_table(terms.sparkSession, [], "topic int, term string, term_count bigint, weight double")
-        by_slot = self._model.describeTopics(self._vectors.width).selectExpr(
-            "topic", "inline(arrays_zip(termIndices, termWeights)) AS (slot, slot_weight)"
-        )
-        # Terms that share a slot divide its weight by their counts.
-        shares = terms.selectExpr("*", "term_count / sum(term_count) OVER (PARTITION BY slot) AS share")
-        weighted = attach(by_slot, shares, "slot")
-        return weighted.selectExpr("topic", "term", "term_count", "slot_weight * share AS weight")
+            return local_table(self._spark, [], "topic int, term string, term_count bigint, weight double")
+        matrix = self._model.topicsMatrix().toArray()
+        bounds = np.arange(len(matrix) + 1, dtype=np.int32)
+        weights = pa.ListArray.from_arrays(bounds * self._topics, (matrix / matrix.sum(axis=0)).ravel())
+        by_term = self._spark.createDataFrame(pa.table({"term_index": bounds[:-1], "weights": weights}))
+        by_topic = F.posexplode("weights").alias("topic", "weight")
+        named = self._vectors.terms.join(by_term, "term_index").select("*", by_topic)
+        return named.select("topic", "term", "term_count", "weight")
 
     def top_terms(self) -> DataFrame:
-        ranked = top_per_group(self.term_weights(), "term_rank", [F.desc("weight"), "term"], ["topic"], TOP_TERMS)
-        return ranked.select("topic", "term_rank", "term", "weight")
+        if self._model is None:
+            return local_table(self._spark, [], "topic int, term_rank int, term string, weight double")
+        by_place = F.posexplode("termIndices").alias("place", "term_index")
+        heaviest = self._model.describeTopics(TOP_TERMS).select("*", by_place)
+        named = self._vectors.terms.join(F.broadcast(heaviest), "term_index")
+        return named.selectExpr("topic", "place + 1 AS term_rank", "term", "termWeights[place] AS weight")
+
+    def top_term_lists(self) -> DataFrame:
+        in_order = F.expr("sort_array(collect_list(struct(term_rank, term))).term AS top_terms")
+        return self.top_terms().groupBy("topic").agg(in_order)
+
+    def save(self, output: Output) -> None:
+        """Store the model, if there is one, and the vocabulary that tells which term each of its features is."""
+        if self._model is not None:
+            output.model("topic_model", self._model)
+        output.table("topic_vocabulary", self._vectors.terms)
 
     def mixtures(self) -> DataFrame:
         """The documents with their topic shares (``mixture``) and, if those are ``usable``, their ``top_topic``.
@@ -58,7 +78,7 @@ class TopicModel:
         """
         documents = self._vectors.documents
         if self._model is None:
-            rows = documents.withColumn("mixture", F.array_repeat(F.lit(0.0), TOPICS))
+            rows = documents.withColumn("mixture", F.array_repeat(F.lit(0.0), self._topics))
         else:
             rows = self._model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
         usable = F.abs(total("mixture") - 1) <= SUM_TOLERANCE
@@ -67,11 +87,22 @@ class TopicModel:
 
     def sentiment_by_topic(self) -> DataFrame:
         """Each topic's top terms, its number of documents and how many of them have ``sentiment`` 1."""
-        top_terms = F.expr("sort_array(collect_list(struct(term_rank, term))).term AS top_terms")
         counts = (
             self.mixtures()
             .groupBy(F.zeroifnull("top_topic").alias("topic"))
             .agg(F.expr("count(*) AS n_tweets"), F.expr("count_if(sentiment = 1) AS n_positive"))
         )
-        topics = self.top_terms().groupBy("topic").agg(top_terms).join(counts, "topic", "left").fillna(0)
+        topics = self.top_term_lists().join(counts, "topic", "left").fillna(0)
         return topics.selectExpr("*", "try_divide(n_positive, n_tweets) AS positive_share")
+
+
+def most_coherent(vectors: TermVectors, output: Output, choices: Sequence[int] = TOPIC_CHOICES) -> DataFrame:
+    """The topics of a model for each number of topics, with their coherence. The best model is ``chosen`` and saved."""
+    models = dict(zip(choices, in_parallel(output.spark, lambda topics: TopicModel(vectors, topics), choices)))
+    topics = union_all(model.top_term_lists().select(F.lit(n).alias("n_topics"), "*") for n, model in models.items())
+    mean = F.avg("coherence").over(Window.partitionBy("n_topics"))
+    scored = materialize(with_coherence(topics, vectors.documents).withColumn("mean_coherence", mean))
+    winner = scored.orderBy(F.round("mean_coherence", 12).desc_nulls_last(), "n_topics").first()
+    chosen = winner.n_topics if winner else min(choices)
+    models[chosen].save(output)
+    return scored.withColumn("chosen", F.col("n_topics") == chosen)

@@ -1,11 +1,9 @@
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from orecart.functions import arrays, draws, numbers, text
-from orecart.learning.vocabulary import slot
 from orecart.sources.tables import local_table
 from tests.support import assert_binomial
 
@@ -75,10 +73,3 @@ def test_draws_follow_their_chances_independently(spark):
     for name, chance in {"a": 0.1, "b": 0.2, "c": 0.7}.items():
         assert_binomial(counts[name, True, 0], 20_000, chance * 0.25)
         assert counts[name, True, 1] == 0
-
-
-@pytest.mark.parametrize("slots", [7, 8])
-def test_words_share_slots_only_beyond_the_bound(spark, slots):
-    places = evaluate(spark, slot(F.col("x"), slots), range(40), "bigint")
-    assert places[:slots] == list(range(slots))
-    assert set(places[slots:]) == set(range(slots // 2, slots))

@@ -50,7 +50,20 @@ def test_exports_are_loaded_and_a_rerun_adds_nothing(spark, small_dir, tmp_path)
     expected = parsed_by_python(sql_rows("SELECT * FROM posting_exports", small_dir))
     for _ in range(2):
         assert_same_rows(jobs.posting_csv_load(spark, small_dir, output=tmp_path), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [row for row in expected if row[1] != "ok"])
+    sound = spark.read.parquet(str(tmp_path / "postings" / "status=ok"))
+    assert_same_rows(sound, [(path, *fields) for path, status, *fields in expected if status == "ok"])
+
+
+def test_types_are_inferred_from_all_rows_and_saved_with_the_codes(spark, tmp_path):
+    records = ['007,b," 1e1 ",,1,1', '8,"a\nb",,,2,0', "9,b,-.5,,NaN,0", '0,"",3,,,1']
+    (tmp_path / "first.csv").write_text("\n".join(["id,kind,size.cm,empty,almost,label", *records]))
+    (tmp_path / "second.csv").write_text("id,almost,empty,size.cm,kind,label\n11,2,x,4,new,1\n")
+    matrix = jobs.build_typed_matrix(spark, str(tmp_path / "first.csv"), output=tmp_path)
+    expected = [("007", 1, [10, 0, 0, 0]), ("8", 0, [None, 2, 0, 1]), ("9", 0, [-0.5, 0, 0, 2]), ("0", 1, [3, 1, 0, 3])]
+    assert_same_rows(matrix.drop("n_numeric"), expected)
+    assert list(report(tmp_path, "features").items())[:2] == [("size.cm", "numeric"), ("kind", "text")]
+    other = jobs.encode_typed_matrix(spark, str(tmp_path / "second.csv"), tmp_path)
+    assert_same_rows(other, [("11", 1, 1, [4, 3, 0, 1])])
 
 
 def test_no_exports_give_no_records(spark, empty_dir):

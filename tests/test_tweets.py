@@ -1,13 +1,17 @@
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
+from statistics import fmean
 
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 
-from orecart.plans.tweets import jobs, language, sentiment, sql
+from orecart.plans.tweets import jobs, language, sql
 from orecart.plans.tweets.terms import TermVectors
 from orecart.plans.tweets.topics import TopicModel
 from orecart.sources.csv import write_csv
-from orecart.sources.tables import load, local_table
+from orecart.sources.tables import load
 from orecart.sources.word_lists import language_profiles
 from tests.odd_tables import TABLES, tweet
 from tests.support import (
@@ -25,6 +29,7 @@ EXACT = {
     jobs.tweet_missing_profile: sql.MISSING_PROFILE,
     jobs.tweet_words: sql.WORDS,
     jobs.tweet_sentiment: sql.SENTIMENT,
+    jobs.tweet_model_sentiment: sql.SENTIMENT_IN_CONTEXT,
     jobs.tweet_language: sql.LANGUAGE,
     jobs.tweet_english_corpus: sql.ENGLISH_CORPUS,
     jobs.tweet_vocabulary: sql.VOCABULARY,
@@ -57,18 +62,32 @@ def test_the_corpus_cleans_each_tweet_once_without_joins_or_python(spark, tiny_d
 def test_csv_rows_are_kept_or_set_aside(spark, odd_dir, tmp_path):
     write_csv(load(spark, odd_dir, "tweets"), str(tmp_path / "in"))
     assert_matches_sql(jobs.load_tweet_csv(spark, str(tmp_path / "in"), output=tmp_path), sql.COMPLETE_TWEETS, odd_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "incomplete")), [row for row in TABLES["tweets"] if None in row])
+    set_aside = spark.read.parquet(str(tmp_path / "tweets" / "complete=false"))
+    assert_same_rows(set_aside, [row for row in TABLES["tweets"] if None in row])
     assert_matches_sql(jobs.tweet_tfidf(spark, odd_dir, tweets_csv=str(tmp_path / "in")), sql.TERM_WEIGHTS, odd_dir)
 
 
+def test_exports_need_no_other_table_and_a_file_without_texts_is_reported(spark, tmp_path):
+    rows = [tweet("1", 'Ore, "ore"\nand OUR cart', lon=""), tweet("2", "the"), tweet("3", "gone", lat=None)]
+    tweets, exports = load(spark, data_folder(tmp_path, tweets=rows), "tweets"), str(tmp_path / "exports")
+    for layout in (tweets, tweets.selectExpr("1 AS note", *tweets.columns[::-1]), tweets.drop("tweet")):
+        write_csv(layout, exports, mode="append")
+    loaded = jobs.ingest_tweet_exports(spark, exports, output=tmp_path)
+    assert_same_rows(loaded, [(*rows[0], ["ore", "ore", "cart"]), (*rows[1], [])] * 2)
+    assert [file["missing"] for file in report(tmp_path, "rejected_files")] == [["tweet"]]
+    assert_same_rows(jobs.tweet_words(spark, str(tmp_path)).select("words"), [(["ore", "ore", "cart"],), ([],)])
+
+
 def test_negations_and_intensifiers_change_polarity(spark, tmp_path):
-    very = sentiment.INTENSIFIERS["very"]
     cases = {
         "good": 0.6,
-        "very good": 0.6 * very,
+        "very good": 0.78,
         "very great": 1.0,
         "it isn't good": -0.3,
-        "not very bad": 0.35 * very,
+        "not very bad": 0.35 / 1.3,
+        "never really a good": -0.3,
+        "not, not a so very good": -0.3 / 1.3,
+        "not good, a good": 0.15,
         "not what I meant, good good": 0.6,
         "not very": 0.0,
         "": 0.0,
@@ -77,13 +96,28 @@ def test_negations_and_intensifiers_change_polarity(spark, tmp_path):
     assert_same_rows(jobs.tweet_model_sentiment(spark, folder).select("tweet_id", "polarity"), cases.items())
 
 
-def test_spelling_places_tweets_without_function_words(spark, tmp_path):
-    taught = ["the thinking and the walking is nothing", "el gato de la casa de el mercado"] * 3
-    folder = data_folder(
-        tmp_path, tweets=[tweet(text, text) for text in [*taught, "talking", "pescado", "the"]], **WORD_TABLES
-    )
-    english = jobs.tweet_model_language(spark, folder).collect()
-    assert Counter(row.tweet_id for row in english) == {taught[0]: 3, "talking": 1}
+def test_spelling_places_tweets_without_function_words_and_knows_its_limits(spark, tmp_path):
+    # All of these tweets are made up.
+    taught = {"the thinking and the walking is nothing": "en", "el gato de la casa de el mercado": "es"}
+    foreign = ["jag tycker om att springa i skogen", "hyvaa huomenta kaikille", "habari za asubuhi rafiki", "bore da"]
+    cases = taught | {"things walking": "en", "mercados": "es", "the": "no"} | dict.fromkeys(foreign, "und")
+    folder = data_folder(tmp_path, tweets=[tweet(text, text) for text in cases], **WORD_TABLES)
+    assert_same_rows(jobs.tweet_spelling_language(spark, folder).select("tweet_id", "lang"), cases.items())
+
+
+def test_a_saved_detector_labels_held_out_texts_and_rejects_unseen_languages(spark, small_dir, tmp_path):
+    rows = jobs.document_language_model(spark, small_dir, output=tmp_path).collect()
+    assert_binomial(sum(row.split == "train" for row in rows), 1000, 0.7)
+    assert all((row.blind_lang is None) == (row.split != "test") for row in rows)
+    figures = report(tmp_path, "language_detector")
+    assert len(figures) == 4 and all(one["accuracy"] > 0.85 and one["blind_und"] > 0.8 for one in figures)
+    labelled = jobs.label_languages(spark, f"{small_dir}/documents.parquet", str(tmp_path / "language_profiles"))
+    assert_same_rows(labelled.select("doc_id", "detected_lang"), [(row.doc_id, row.detected_lang) for row in rows])
+
+
+def test_texts_without_letters_or_labels(spark, odd_dir):
+    rows = {row.doc_id: row for row in jobs.document_language_model(spark, odd_dir).collect()}
+    assert (len(rows), rows[2].detected_lang, rows[3][2:]) == (5, "no", ("unlabelled", "no", None))
 
 
 def test_spelling_recovers_known_languages_from_content_words_alone(spark, small_dir):
@@ -132,12 +166,45 @@ def test_the_term_report_covers_a_vocabulary_of_one_document(spark, tmp_path):
     assert_same_rows(rows, [(topic, "ore", 2, 1.0) for topic in range(10)])
 
 
-def test_terms_beyond_the_model_bound_still_get_their_weights(spark):
-    documents = local_table(spark, [(theme[: n + 1],) for theme in THEMES for n in range(6)], "words array<string>")
-    vectors = TermVectors(documents, max_slots=6)
-    weights = TopicModel(vectors).term_weights().toPandas().groupby("topic").weight
-    assert vectors.width == 6
-    assert list(weights.count()) == [12] * 10 and list(weights.sum()) == pytest.approx([1] * 10)
+def test_the_term_report_covers_a_real_vocabulary(spark, small_dir):
+    rows = jobs.tweet_topic_term_report(spark, small_dir).toPandas()
+    counts = dict(sql_rows(f"SELECT term, term_count FROM ({sql.VOCABULARY})", small_dir))
+    assert len(rows) == 10 * len(counts) > 10_000 and rows.weight.min() >= 0
+    for _, topic in rows.groupby("topic"):
+        assert dict(zip(topic.term, topic.term_count)) == counts and topic.weight.sum() == pytest.approx(1)
+
+
+def test_models_learn_from_the_very_term_weights_of_the_tfidf_table(spark, small_dir):
+    vectors = TermVectors(jobs.tweet_english_corpus(spark, small_dir))
+    terms = {row.term_index: row.term for row in vectors.terms.collect()}
+    features = [
+        (row.tweet_id, terms[index], float(weight))
+        for row in vectors.documents.collect()
+        for index, weight in zip(row.features.indices, row.features.values)
+    ]
+    assert_same_rows(features, sql_rows(f"SELECT tweet_id, term, tfidf FROM ({sql.TERM_WEIGHTS})", small_dir))
+
+
+def test_top_terms_are_the_heaviest_of_the_full_report(spark, themed_dir):
+    model = TopicModel(TermVectors(jobs.tweet_english_corpus(spark, themed_dir)))
+    heaviest = model.term_weights().toPandas().sort_values("weight").groupby("topic").tail(10)
+    assert_same_rows(model.top_terms().drop("term_rank"), zip(heaviest.topic, heaviest.term, heaviest.weight))
+
+
+def test_the_most_coherent_number_of_topics_is_chosen_and_saved(spark, tiny_dir, tmp_path):
+    documents = [set(words) for _, words, _ in sql_rows(sql.ENGLISH_CORPUS, tiny_dir)]
+
+    def score(pair):
+        a, b, both = (fmean(set(terms) <= words for words in documents) for terms in (pair[:1], pair[1:], pair))
+        return math.log(both / (a * b)) / -math.log(both) if both else -1
+
+    rows = jobs.tweet_topic_coherence(spark, tiny_dir, output=tmp_path).collect()
+    assert Counter(row.n_topics for row in rows) == {5: 5, 10: 10, 20: 20}
+    for row in rows:
+        assert row.coherence == pytest.approx(fmean(map(score, combinations(row.top_terms, 2))))
+        assert row.mean_coherence == pytest.approx(fmean(x.coherence for x in rows if x.n_topics == row.n_topics))
+        assert row.chosen == (row.mean_coherence == max(x.mean_coherence for x in rows))
+    assert LocalLDAModel.load(str(tmp_path / "topic_model")).getK() == sum(row.chosen for row in rows)
 
 
 @pytest.mark.parametrize("job", [jobs.tweet_sentiment_classifier, jobs.tweet_topic_classifier])
@@ -159,7 +226,9 @@ def test_sentiment_is_learned_for_held_out_tweets(spark, themed_dir, tmp_path, j
         jobs.tweet_topic_sentiment,
         jobs.tweet_topic_classifier,
         jobs.tweet_sentiment_classifier,
-        jobs.tweet_model_language,
+        jobs.tweet_topic_coherence,
+        jobs.tweet_spelling_language,
+        jobs.document_language_model,
     ],
 )
 def test_no_documents_give_no_rows(spark, empty_dir, job):
