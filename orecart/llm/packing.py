@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orecart.llm import arrays
 from orecart.llm import documents as docs
 from orecart.llm.staging import store
-from orecart.llm.tokenizing import Encoder
+from orecart.llm.tokenizing import encoder_factory
 from orecart.operators.joins import sized
 from orecart.runtime import spread
 from orecart.sources.tables import local_table
@@ -45,11 +45,12 @@ def cut_pieces(
     The tokenizer, by default ``TOKENIZER`` in the folder ``$TOKENIZER_DIR``, is read here and sent with the tasks.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text(encoding="utf-8")
+    new_encoder = encoder_factory(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in arrays.by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or new_encoder()
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // capacity)

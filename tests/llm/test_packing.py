@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+LETTERS = st.text(st.characters(max_codepoint=0x5FF), max_size=4)
 FRAGMENTS = [" ", "  ", "\n", "\xa0", "\u2003", "\x1c", "a", "é", "'s", "'", "1", ".", "語", "🙂", "<|endoftext|>"]
 
 
@@ -35,15 +36,19 @@ def expected_pieces(rows, capacity):
 
 
 @pytest.fixture(scope="module", params=[packing.TOKENIZER, "word_bpe_49k.json"])
-def encoder(request):
-    return tokenizing.Encoder((FOLDER / request.param).read_text())
+def encoders(request):
+    definition = (FOLDER / request.param).read_text()
+    encoder = tokenizing.encoder_factory(definition)()
+    assert isinstance(encoder, tokenizing.ByteLevelEncoder) == (request.param == packing.TOKENIZER)
+    return encoder, Tokenizer.from_str(definition)
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_remembering_words_changes_no_id(encoder, texts):
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | LETTERS, max_size=12).map("".join), min_size=1, max_size=4))
+def test_an_encoder_gives_the_tokenizers_own_ids(encoders, texts):
+    encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
