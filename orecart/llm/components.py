@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.llm.staging import store
+from orecart.llm.staging import splittable, store
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def roots(links: DataFrame) -> DataFrame:
     edges = store(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root"))
     unsettled = edges
     while not unsettled.isEmpty():
-        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = splittable(edges.groupBy("node").agg(F.min("root").alias("parent")), "node")
         others = edges.join(parents, "node").where("root != parent")
         hung = others.selectExpr("root AS node", "parent AS root", "true AS moved").distinct()
         lineage = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from orecart.llm import arrays, blocks, components, shingles
 from orecart.llm import documents as docs
-from orecart.llm.staging import store
+from orecart.llm.staging import splittable, store
 
 _ROUNDING = 1e-9
+_ODDNESS_STEPS = 16
 _PROFILE_SCHEMA = (
     f"key {docs.KEY_TYPE}, digest binary, total double, shared double, "
     "shingles binary, weights binary, buckets array<bigint>"
@@ -35,6 +36,10 @@ class Similarity:
     band_samples: int = 5
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1.")
+
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (the class's smallest id), ``class_size`` and ``kept``.
@@ -55,14 +60,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = store(_profiles(documents, similarity).withColumn("row", F.monotonically_increasing_id()))
     # Rows with the same vector are one node, so that a text with many copies is compared once.
-    summary = [F.first(name).alias(name) for name in ("total", "shared", "buckets")]
-    nodes = store(profiles.groupBy("digest").agg(F.min("row").alias("node"), *summary))
-    roots = _link(nodes, profiles.where(F.size("buckets") > 0), similarity.threshold)
-    rows = profiles.select("key", "row", "digest").join(nodes.select("digest", "node"), "digest")
-    rows = store(rows.join(roots, "node", "left").select("key", "row", F.coalesce("root", "node").alias("root")))
-    classes = rows.groupBy("root").agg(F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("class_size"))
-    decided = rows.join(store(classes), "root")
-    return decided.selectExpr("key", "first.key.doc_id AS class_id", "class_size", "row = first.row AS kept")
+    summary = F.min(F.struct("key", "row", "total", "shared", "buckets")).alias("first"), F.count("*").alias("rows")
+    nodes = profiles.groupBy("digest").agg(*summary).select("digest", "rows", "first.*")
+    nodes = store(nodes.withColumnRenamed("row", "node"))
+    roots = components.roots(_links(nodes, profiles.where(F.size("buckets") > 0), similarity.threshold))
+    nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    first = F.min(F.struct("key", "node")).alias("first")
+    classes = nodes.groupBy("root").agg(first, F.sum("rows").alias("class_size"))
+    verdicts = nodes.select("digest", "root").join(splittable(classes, "root"), "root")
+    decided = profiles.select("key", "row", "digest").join(verdicts, "digest")
+    return decided.selectExpr("key", "first.key.doc_id AS class_id", "class_size", "row = first.node AS kept")
 
 
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,26 +123,39 @@ def _weigh(block: pa.Table, frequencies: np.ndarray, row_count: int, similarity:
     )
 
 
-def _link(nodes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """The components that comparing all pairs of every bucket would give, without forming all those pairs.
+def _links(nodes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """Links with the components that comparing all pairs of every bucket would give, without forming all those pairs.
 
-    Each member is first compared with its bucket's most typical one, which settles a bucket of near copies in linear
-    time. Only members left outside a bucket's largest class then meet the members of its other classes.
+    Each member is first compared with its bucket's most typical one, the hub, and joins the camp of the most typical
+    hub that it matches. That settles a bucket of near copies in linear time. Only members outside the hub's camp then
+    meet the members of the bucket's other camps.
+    """
+    rank = F.struct((F.col("shared") / F.col("total")).alias("typical"), "node").alias("rank")
+    members = nodes.select(F.explode("buckets").alias("bucket"), rank, "node", "total", "shared")
+    hub = F.max(F.struct("rank", "node", "total", "shared")).alias("other")
+    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("n"))
+    members = store(members.join(splittable(hubs.where("n > 1").drop("n"), "bucket"), "bucket"))
+    spokes = store(_verified(members, profiles, threshold))
+
+    matched = spokes.join(nodes.select(F.col("node").alias("b"), rank), "b")
+    camps = store(matched.groupBy("a").agg(F.max("rank")["node"].alias("camp")))
+    members = members.withColumn("hub", F.col("other.node")).drop("other")
+    for role, camp in (("node", "camp"), ("hub", "hub_camp")):
+        members = members.join(camps.toDF(role, camp), role, "left").withColumn(camp, F.coalesce(camp, role))
+    members = members.withColumn("oddness", _oddness(threshold))
+    bearable = F.explode(F.sequence(F.lit(0), _ODDNESS_STEPS - F.col("oddness"))).alias("oddness")
+    outsiders = members.where("camp != hub_camp").select("bucket", bearable, F.struct("*").alias("other"))
+    rest = members.where("node != hub").join(outsiders, ["bucket", "oddness"])
+    return spokes.union(_verified(rest.where("camp = hub_camp OR camp < other.camp"), profiles, threshold))
+
+
+def _oddness(threshold: float) -> Column:
+    """How much of the difference that the threshold allows a document's own shingles use up, in whole steps.
+
+    Two documents can match only if theirs add up to ``_ODDNESS_STEPS`` or less, so others need not meet.
     """
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "total", "shared")
-    typical = F.max_by(F.struct("node", "total", "shared"), F.struct(F.col("shared") / F.col("total"), "node"))
-    hubs = store(members.groupBy("bucket").agg(typical.alias("other"), F.count("*").alias("n")).where("n > 1"))
-    members = members.join(hubs, "bucket")
-    roots = components.roots(_verified(members, profiles, threshold))
-
-    members = store(members.drop("other").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    classes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = classes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes"))
-    mixed = store(members.join(store(largest.where("classes > 1")), "bucket"))
-    outsiders = mixed.where("root != largest").select("bucket", F.struct("node", "total", "shared", "root").alias("other"))
-    rest = mixed.join(outsiders, "bucket").where("root = largest OR root < other.root")
-    further = store(_verified(rest, profiles, threshold))
-    return roots if further.isEmpty() else components.roots(roots.union(further))
+    allowed = F.col("shared") * (1 / (threshold - _ROUNDING) - 1)
+    return F.floor(_ODDNESS_STEPS * (F.col("total") - F.col("shared")) / allowed)
 
 
 def _may_reach(threshold: float) -> Column:
@@ -145,12 +165,13 @@ def _may_reach(threshold: float) -> Column:
 
 
 def _verified(candidates: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other.node`` that are similar enough."""
-    ends = "node", "other.node"
+    """The distinct pairs of a node and its ``other`` that are similar enough: the less typical ``a``, and ``b``."""
+    ends = "rank", "other.rank"
     possible = candidates.where((F.col("node") != F.col("other.node")) & _may_reach(threshold))
-    pairs = possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    pairs = possible.select(F.least(*ends)["node"].alias("a"), F.greatest(*ends)["node"].alias("b")).distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(profiles.select("row", "shingles", "weights").toDF(end, f"keys_{end}", f"weights_{end}"), end)
+        vector = profiles.select("row", "shingles", "weights").toDF(end, f"keys_{end}", f"weights_{end}")
+        pairs = pairs.join(vector, end)
 
     def vectors(batch: pa.RecordBatch, end: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for keys, weights in zip(batch[f"keys_{end}"], batch[f"weights_{end}"]):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orecart.functions.arrays import computed_once
 from orecart.runtime import scratch_folder
 from orecart.session import temporary_settings
 
@@ -25,6 +26,14 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """Hide that rows are already partitioned by ``key``, so that a join on it shuffles both of its sides.
+
+    Only then can adaptive execution divide a hot key of the other side among tasks.
+    """
+    return aggregate.withColumn(key, computed_once(F.col(key)))
+
+
 def with_totals_before(rows: DataFrame, by: str, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the earlier rows of the same group. ``by`` is never null.
 
