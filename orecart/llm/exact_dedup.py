@@ -61,7 +61,7 @@ def _decide(documents: DataFrame, fan_in: int, compare_texts: bool) -> DataFrame
         (F.col("row") == F.col("first.row")).alias("kept"),
     )
     if compare_texts:
-        _confirm(documents, decided.where("group_size > 1").select("key", "mark").distinct())
+        _confirm(documents, decided.where("group_size > 1").select("key"))
     return decided
 
 
@@ -107,7 +107,8 @@ def _merge(slices: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _confirm(documents: DataFrame, copies: DataFrame) -> None:
-    texts = attach(documents.select(docs.key(), docs.text()), copies, "key").select("mark", _normalised())
-    clash = texts.groupBy("mark").agg((F.min("text") != F.max("text")).alias("differ")).where("differ").first()
+    texts = attach(documents.select(docs.key(), docs.text()), copies, "key", "left_semi").select(_normalised())
+    groups = texts.groupBy(_mark(F.col("text")).alias("mark"))
+    clash = groups.agg((F.min("text") != F.max("text")).alias("differ")).where("differ").first()
     if clash:
         raise ValueError(f"Different texts share their length, their checksum and the digest {clash.mark.digest}.")
