@@ -20,6 +20,7 @@ from orecart.llm import arrays, blocks
 from orecart.llm import documents as docs
 from orecart.llm.staging import store
 from orecart.llm.suffix_array import permuted_common_prefixes, suffix_array
+from orecart.operators.joins import sized
 from orecart.runtime import cores, partitions_for
 
 MIN_BYTES = 100
@@ -32,8 +33,8 @@ MAX_COPIES_AT_A_REGION = 64
 
 _NO_HOME = 0
 _HASHES_AT_ONCE = 1 << 15
-_STRETCH_SCHEMA = f"key {docs.KEY_TYPE}, start bigint, stop bigint, home bigint, content binary"
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+_RUN_SCHEMA = f"key {docs.KEY_TYPE}, start bigint, stop bigint"
+_STRETCH_SCHEMA = f"{_RUN_SCHEMA}, home bigint, content binary"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -48,25 +49,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         raise ValueError("min_bytes must be at least 8.")
     rows = documents.select(docs.key(), docs.text())
     stretches = store(_stretches(blocks.Blocks(rows), min_bytes))
-    suspects = stretches.select("key", F.lit(False).alias("first"), "start", "stop")
-    verdicts = suspects.unionByName(_first_windows(stretches, min_bytes).withColumn("first", F.lit(True)))
-    by_document = verdicts.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "start", "stop"))).alias("runs"))
+    # Taking runs out of other runs swaps the roles of their ends: what is left starts where they stop.
+    ends = stretches.select("key", "start", "stop").distinct()
+    ends = ends.union(_first_windows(stretches, min_bytes).select("key", "stop", "start"))
+    in_order = [F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")]
+    repeats = ends.groupBy("key").agg(*in_order)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.by_size(batches, "text", blocks.BLOCK_BYTES):
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            spans, rests = zip(*(_cut(text, runs, min_bytes) for text, runs in zip(texts, batch["runs"].to_pylist())))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["key"].field("doc_id"),
-                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                    "removed": pa.array(spans, _SPANS),
-                    "remaining": pa.array(rests, pa.binary()),
-                }
-            )
+        return (_cut(batch, min_bytes) for batch in arrays.by_size(batches, "text", blocks.BLOCK_BYTES))
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, remaining binary"
-    return rows.join(store(by_document), "key", "left").mapInArrow(cut, schema)
+    return rows.join(store(repeats), "key", "left").mapInArrow(cut, schema)
 
 
 class _Runs(NamedTuple):
@@ -93,7 +86,8 @@ def _anchor_runs(block: pa.Table, min_bytes: int) -> _Runs:
         anchors = arrays.scramble(anchors + words[places[starts] + shift])
     rows = np.searchsorted(offsets, starts, side="right") - 1
     text_hashes = pc.struct_field(block["key"], "text_hash").to_numpy()
-    return _Runs(starts, stops, anchors, rows, arrays.scramble(text_hashes[rows] + (starts - offsets[rows]) // REGION_BYTES))
+    regions = arrays.scramble(text_hashes[rows] + (starts - offsets[rows]) // REGION_BYTES)
+    return _Runs(starts, stops, anchors, rows, regions)
 
 
 def _anchor_places(words: np.ndarray, anchor_bytes: int, min_bytes: int) -> np.ndarray:
@@ -121,7 +115,8 @@ def _stretches(corpus: blocks.Blocks, min_bytes: int) -> DataFrame:
     def count_anchors(block: pa.Table) -> pa.Table:
         runs = _anchor_runs(block, min_bytes)
         keys, slots, counts = np.unique(runs.anchors, return_inverse=True, return_counts=True)
-        columns = {"anchors": keys, "counts": counts.astype(np.int32), "regions": _greatest(runs.regions, slots, len(keys))}
+        regions = _greatest(runs.regions, slots, len(keys))
+        columns = {"anchors": keys, "counts": counts.astype(np.int32), "regions": regions}
         return blocks.to_shards(block["block"][0].as_py(), keys, shards, **columns)
 
     def choose_homes(messages: pa.Table) -> pa.Table:
@@ -143,7 +138,8 @@ def _stretches(corpus: blocks.Blocks, min_bytes: int) -> DataFrame:
         place = {"key": keys, "start": starts - offsets[rows], "stop": stops - offsets[rows]}
         return pa.table(place | {"home": homes[first], "content": pa.array(content, pa.binary())})
 
-    counted = corpus.rows.groupBy("block").applyInArrow(count_anchors, blocks.message_schema("anchors", "counts", "regions"))
+    questions = blocks.message_schema("anchors", "counts", "regions")
+    counted = corpus.rows.groupBy("block").applyInArrow(count_anchors, questions)
     homes = counted.groupBy("shard").applyInArrow(choose_homes, blocks.message_schema("homes"))
     return blocks.with_replies(corpus.rows, homes, gather, _STRETCH_SCHEMA)
 
@@ -158,23 +154,24 @@ def _first_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of windows in ``stretches`` that have no earlier equal.
 
     Of identical stretches only the earliest can hold such a window, so the others stay behind. A home that would
-    still overfill a shard is taken apart into its single windows, each of which is at home where its bytes hash to.
+    still overfill a shard is taken apart into its single windows, which leaves nothing to sort: the same rule applies.
     """
     place = F.min(F.struct("key", "start")).alias("place")
     distinct = store(stretches.groupBy("home", "content").agg(place).select("home", "content", "place.*"))
-    loads = distinct.groupBy("home").agg(F.sum(F.length("content")).alias("load"))
-    crowded = store(loads.where(F.col("load") > SHARD_BYTES).select("home"))
-    if not crowded.isEmpty():
-        shift = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
-        windows = distinct.join(crowded, "home", "left_semi").withColumn("shift", shift)
-        windows = windows.selectExpr(f"substring(content, shift + 1, {min_bytes}) AS content", "key", "start + shift AS start")
-        windows = windows.groupBy("content").agg(place).select(F.xxhash64("content").alias("home"), "content", "place.*")
-        distinct = store(distinct.join(crowded, "home", "left_anti").unionByName(windows))
-    spark, size = stretches.sparkSession, distinct.select(F.sum(F.length("content"))).first()[0]
+    loads = store(distinct.groupBy("home").agg(F.sum(F.length("content")).alias("load")))
+    crowded = sized(loads.where(F.col("load") > SHARD_BYTES))
+
+    spark, size = stretches.sparkSession, loads.where(F.col("load") <= SHARD_BYTES).select(F.sum("load")).first()[0]
     shards = max(math.ceil((size or 0) / SHARD_BYTES), 2 * cores(spark))
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
+    sharded = distinct.join(crowded, "home", "left_anti").withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
     groups = sharded.repartition(partitions_for(spark, shards), "shard").groupBy("shard")
-    return groups.applyInArrow(lambda shard: _search(shard, min_bytes), f"key {docs.KEY_TYPE}, start bigint, stop bigint")
+    found = groups.applyInArrow(lambda shard: _search(shard, min_bytes), _RUN_SCHEMA)
+
+    shift = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
+    windows = distinct.join(crowded, "home", "left_semi").withColumn("shift", shift)
+    window = f"substring(content, shift + 1, {min_bytes}) AS window"
+    windows = windows.selectExpr(window, "key", "start + shift AS start")
+    return found.union(windows.groupBy("window").agg(place).selectExpr("place.*", "place.start + 1"))
 
 
 def _search(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -193,14 +190,21 @@ def _search(shard: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table({"key": shard["key"].take(rows), "start": starts + shift, "stop": stops + shift})
 
 
-def _cut(text: bytes, runs: list[dict] | None, min_bytes: int) -> tuple[list[tuple[int, int]], bytes]:
-    """The spans that repeated windows cover, and the rest. Runs of first windows come last and overrule the others."""
-    if not runs:
-        return [], text
-    repeated = np.zeros(len(text), bool)
-    for run in runs:
-        repeated[run["start"] : run["stop"]] = not run["first"]
-    for stop in arrays.true_runs(repeated)[1]:
-        repeated[stop : stop + min_bytes - 1] = True
-    starts, stops = arrays.true_runs(repeated)
-    return list(zip(starts.tolist(), stops.tolist())), np.frombuffer(text, np.uint8)[~repeated].tobytes()
+def _cut(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Merge the bytes that the repeated windows, from ``starts`` to ``stops``, cover into spans, and take those out."""
+    (data, offsets), rows = arrays.raw_bytes(batch["text"]), pc.list_parent_indices(batch["starts"]).to_numpy()
+    starts, stops = (batch[ends].flatten().to_numpy() for ends in ("starts", "stops"))
+    rows, starts, stops = (values[starts < stops] for values in (rows, starts, stops + min_bytes - 1))
+    opens = arrays.changes(rows) | (starts > np.roll(stops, 1))
+    rows, starts, stops = rows[opens], starts[opens], stops[np.roll(opens, -1)]
+    edges = np.concatenate(([0], (np.column_stack((starts, stops)) + offsets[rows, None]).ravel(), [len(data)]))
+    remaining = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
+    first_spans = np.searchsorted(rows, np.arange(len(offsets)))
+    return pa.record_batch(
+        {
+            "doc_id": batch["key"].field("doc_id"),
+            "n_bytes": np.diff(offsets),
+            "removed": arrays.lists(pa.StructArray.from_arrays([starts, stops], ["start", "stop"]), first_spans),
+            "remaining": arrays.binaries(remaining, offsets - arrays.offsets_of(stops - starts)[first_spans]),
+        }
+    )
