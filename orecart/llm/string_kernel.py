@@ -17,7 +17,7 @@ DECAY = 0.8
 # A longer word is the sum of its overlapping stretches of this many characters.
 STRETCH = 24
 _STRIDE = 16
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
 
 
 class _Occurrences(NamedTuple):

@@ -2,7 +2,7 @@
 
 The machine classifies sentences. The kernel of two sentences is the sum of ``string_kernel`` over their pairs of
 words, so a sentence's margin is a sum over its words and each distinct word is compared with the landmarks once per
-task. A document's score is the calibrated evidence in its worst passage, so no amount of clean text dilutes it.
+worker. A document's score is the calibrated evidence in its worst passage, so no amount of clean text dilutes it.
 """
 
 import random
@@ -20,6 +20,7 @@ from orecart.llm import arrays
 from orecart.llm import documents as docs
 from orecart.llm.staging import store
 from orecart.llm.string_kernel import STRETCH, Landmarks
+from orecart.llm.workers import once_per_worker
 from orecart.operators.joins import union_all
 from orecart.runtime import cores, spread
 
@@ -138,7 +139,7 @@ class _Sentences(NamedTuple):
 
 
 class _Judge:
-    """Applies a model in one task, and remembers what the words that it has met add to a margin."""
+    """Applies a model, and remembers what the words that it has met add to a margin."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.known, self.scores = model, pa.array([], pa.string()), np.empty(0)
@@ -163,11 +164,11 @@ class _Judge:
 
 def _with_evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows with ``evidence`` in place of ``text``."""
+    judge = once_per_worker(rows.sparkSession, lambda: _Judge(model))
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = _Judge(model)
         for batch in arrays.by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-            evidence = judge.evidence(_Sentences.of(batch["text"]))
+            evidence = judge().evidence(_Sentences.of(batch["text"]))
             yield batch.drop_columns("text").append_column("evidence", pa.array(evidence))
 
     return rows.mapInArrow(judge_all, rows.drop("text").schema.add("evidence", "double"))
