@@ -77,8 +77,7 @@ def fit_toxicity(
     model = ToxicityModel(Landmarks(list(suspects)), np.concatenate((0 * guilt, 4 * guilt / guilt.max())))
     whitening = model.landmarks.whitening()
     for _ in range(REFITS):
-        similarities, toxic = _labelled_sentences(sample, model)
-        weights, bias = _fit_svm(similarities, toxic, whitening)
+        weights, bias = _fit_svm(*_labelled_sentences(sample, model), whitening)
         model = replace(model, weights=weights, bias=bias)
     judged = _with_evidence(sample, model).toArrow()
     slope, intercept = _calibrate(np.log1p(judged["evidence"].to_numpy()), judged["toxic"].to_numpy())
@@ -235,9 +234,13 @@ def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.nda
             packed = arrays.binaries(sums.ravel(), np.arange(len(sums) + 1) * sums.shape[1])
             yield batch.select(["toxic", "draw"]).take(rows).append_column("similarities", packed)
 
-    found = sample.mapInArrow(choose, "toxic boolean, draw bigint, similarities binary").toArrow().sort_by("draw")
-    similarities = arrays.raw_bytes(found["similarities"])[0].view(np.float32)
-    return similarities.reshape(len(found), -1), found["toxic"].to_numpy()
+    found = sample.mapInArrow(choose, "toxic boolean, draw bigint, similarities binary").toArrow()
+    order, toxic = np.argsort(found["draw"].to_numpy(), kind="stable"), found["toxic"].to_numpy()
+    # Copied row by row, as sorting the table and joining its chunks would hold it three times over.
+    similarities = np.empty((len(found), len(model.weights)), np.float32)
+    for place, packed in zip(np.argsort(order), found["similarities"]):
+        similarities[place] = np.frombuffer(packed.as_buffer(), np.float32)
+    return similarities, toxic[order]
 
 
 def _disguised(words: list[str], seed: int) -> list[str]:
