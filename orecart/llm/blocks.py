@@ -5,27 +5,15 @@ that is in every document costs one entry per block. The keys are spread evenly
 has for one shard travels as one row of packed arrays. Shards reply in the order asked, so replies carry no keys.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orecart.llm import arrays
 
 BLOCK_BYTES = 6 << 20
-_ROW_BYTES = 100
-
-
-class Blocks:
-    """Rows with a ``key`` and a ``text``, dealt by key into blocks. There are as many shards as blocks."""
-
-    def __init__(self, rows: DataFrame):
-        self.row_count, size = rows.select(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
-        self.count = max(math.ceil((size or 0) / BLOCK_BYTES), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-        self.rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.count)))
 
 
 def message_schema(*columns: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orecart.llm import arrays, blocks, components, shingles
 from orecart.llm import documents as docs
+from orecart.llm.dealing import Blocks
 from orecart.llm.staging import splittable, store
 
 _ROUNDING = 1e-9
@@ -74,7 +75,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document's weighted shingles and buckets. The frequencies of shingles are counted over all documents."""
-    corpus = blocks.Blocks(documents.select(docs.key(), docs.text()))
+    corpus = Blocks(documents.select(docs.key(), docs.text()))
     row_count, shards = corpus.row_count, corpus.count
 
     def count_in_block(block: pa.Table) -> pa.Table:

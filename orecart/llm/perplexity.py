@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orecart.llm import arrays, blocks
 from orecart.llm import documents as docs
+from orecart.llm.dealing import Blocks
 from orecart.llm.staging import store
 from orecart.operators.joins import attach, union_all
 
@@ -101,7 +102,7 @@ def perplexities(documents: DataFrame, model: LanguageModel, passes: int = PASSE
     The blocks of the corpus take their turn in ``passes`` lots, so that only one lot's shuffle is on disk at a time.
     The result does not depend on their number.
     """
-    corpus = blocks.Blocks(documents.select(docs.key(), F.col("lang").cast("string"), docs.text()))
+    corpus = Blocks(documents.select(docs.key(), F.col("lang").cast("string"), docs.text()))
     order, shards = model.order, -(-corpus.count // passes)
     shards = max(shards, model.grams.count() * 16 // blocks.BLOCK_BYTES)
 

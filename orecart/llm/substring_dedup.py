@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orecart.llm import arrays, blocks
 from orecart.llm import documents as docs
+from orecart.llm.dealing import Blocks
 from orecart.llm.staging import store
 from orecart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from orecart.operators.joins import sized
@@ -48,7 +49,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8.")
     rows = documents.select(docs.key(), docs.text())
-    stretches = store(_stretches(blocks.Blocks(rows), min_bytes))
+    stretches = store(_stretches(Blocks(rows), min_bytes))
     # Taking runs out of other runs swaps the roles of their ends: what is left starts where they stop.
     ends = stretches.select("key", "start", "stop").distinct()
     ends = ends.union(_first_windows(stretches, min_bytes).select("key", "stop", "start"))
@@ -108,7 +109,7 @@ def _anchor_places(words: np.ndarray, anchor_bytes: int, min_bytes: int) -> np.n
     return places
 
 
-def _stretches(corpus: blocks.Blocks, min_bytes: int) -> DataFrame:
+def _stretches(corpus: Blocks, min_bytes: int) -> DataFrame:
     """Every window that may have an equal, in stretches: the windows from ``start`` to ``stop`` and their bytes."""
     shards, max_copies = corpus.count, MAX_COPIES_AT_A_REGION
 
