@@ -21,6 +21,9 @@ LONG_HISTORY = 4_000
 # With this many sampled raters, a pair's strength has a standard error of at most 12.5%.
 SAMPLED_RATERS = 64
 
+# An estimate stands only if its pair got this share of them. An error of 30% is then over two standard errors.
+TRUSTED_SHARE = 0.75
+
 _ENTRY = ("user_id AS basket", "movie_id AS item", "rating AS value")
 
 
@@ -52,8 +55,21 @@ def strong_pairs(ratings: DataFrame, strength: int, long_history: int = LONG_HIS
 
 
 def estimated_pairs(ratings: DataFrame, strength: int, sampled_raters: int = SAMPLED_RATERS) -> DataFrame:
-    """Unbiased estimates for the pairs of about the given ``strength`` or more, from ``sampled_entries``."""
-    sums = Cooccurrence(sampled_entries(ratings, strength, sampled_raters)).pair_sums(at_least=strength)
+    """Every pair of at least the given ``strength``: estimated if enough of its raters were sampled, else exact.
+
+    Popular movies with mostly separate audiences share few of the raters in ``sampled_entries``, or none. The movies
+    of all such pairs are paired up again, among themselves and with all their raters. At worst that adds the work of
+    an exact count. A slightly weaker pair is included if its estimate stands and reaches ``strength``.
+    """
+    sample = Cooccurrence(sampled_entries(ratings, strength, sampled_raters))
+    sums = materialize(sample.pair_sums(at_least=strength))
+    doubtful = sized(_doubtful_movies(sample.entries, sums, TRUSTED_SHARE * sampled_raters))
+    if not doubtful.isEmpty():
+        whole = sample.entries.join(doubtful, "item", "left_semi").select("basket", "item", "value")
+        for side in ("left", "right"):
+            sums = sums.join(doubtful.selectExpr(f"item AS {side}", f"true AS {side}_doubtful"), side, "left")
+        settled = sums.where("left_doubtful IS NULL OR right_doubtful IS NULL").drop("left_doubtful", "right_doubtful")
+        sums = settled.unionByName(Cooccurrence(whole).pair_sums(at_least=strength))
     return _scored(sums.withColumn("baskets", F.round("baskets")))
 
 
@@ -61,9 +77,9 @@ def sampled_entries(ratings: DataFrame, strength: int, sampled_raters: int = SAM
     """The ratings of movies with enough raters, each with its ``chance`` and whether it is ``drawn``.
 
     Users are put in classes by the length of their history. Two movies that ``h`` or more of a class's ``n`` users
-    rated can be expected to share ``h * h / n`` of them, so it is enough to pair up the share of the class that leaves
-    ``sampled_raters`` of those. Pairs with a rarely rated movie are thus counted in full, while the work for a pair of
-    popular ones stops growing, however many heavy raters there are.
+    rated share ``h * h / n`` of them if their audiences are independent, and the share of the class that leaves
+    ``sampled_raters`` of those is drawn. Pairs with a rarely rated movie are thus counted in full, while the sample for
+    a pair of popular ones stops growing, however many heavy raters there are.
     """
     entries = materialize(ratings.selectExpr(*_ENTRY))
     users = entries.groupBy("basket").agg(F.floor(F.log(4.0, F.count("*"))).alias("class"))
@@ -118,6 +134,20 @@ def neighbour_predictions(ratings: DataFrame, known: str = "true", wanted: str =
     return pairs.neighbour_means().toDF(*PAIR, "rating", "n_neighbours", "prediction")
 
 
+def _doubtful_movies(entries: DataFrame, sums: DataFrame, enough: float) -> DataFrame:
+    """The sampled movies that lack, with some other sampled movie, a pair in ``sums`` with ``enough`` sampled raters.
+
+    Counting each movie's good pairs also reveals those that have no row. Raters are reckoned at the least chance of
+    any class, so that a fully counted class cannot vouch for a thinly sampled one.
+    """
+    sampled = sized(entries.where("chance < 1").groupBy("item").agg(F.min("chance").alias("chance")))
+    for side in ("left", "right"):
+        sums = sums.join(sampled.toDF(side, f"{side}_chance"), side)
+    trusted = sums.where(F.col("baskets") * F.greatest("left_chance", "right_chance") >= enough)
+    partners = trusted.selectExpr("explode(array(left, right)) AS item").groupBy("item").count()
+    return sampled.join(partners, "item", "left").where(F.zeroifnull("count") < sampled.count() - 1).select("item")
+
+
 def _with_raters(sums: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the entries of a few users to pair sums that were made without them."""
     by_movie = sized(entries.groupBy("item").agg(F.expr("map_from_entries(collect_list(struct(basket, value)))")))

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from orecart.learning.indexer import FrequencyIndexerModel
+from orecart.operators.cooccurrence import Cooccurrence
 from orecart.plans.ratings import factorization, genres, history, jobs, similarity, sql
 from orecart.sources.csv import write_csv
-from orecart.sources.tables import load
+from orecart.sources.tables import SCHEMAS, load, local_table
 from tests.odd_tables import TABLES, WIDE_ID
 from tests.support import (
     assert_binomial,
@@ -87,6 +88,36 @@ def test_hundreds_of_heavy_raters_are_paired_up_only_in_part(spark, tmp_path):
     assert spared > 0.75 * sum(math.comb(size, 2) for size in histories.size())
 
 
+def test_strong_pairs_across_two_nearly_separate_audiences_are_exact(spark, tmp_path):
+    # Made-up ratings: two audiences with ten movies each, and 40 users who watch both kinds.
+    rng = random.Random(5)
+    ratings = [
+        (user, movie, rng.randrange(1, 11) / 2, 0)
+        for user, movie in product(range(4040), range(20))
+        if (user >= 4000 or user % 2 == movie % 2) and rng.random() < 0.7
+    ]
+    folder = data_folder(tmp_path, ratings=ratings)
+    expected = sql_rows(f"SELECT * FROM ({sql.PAIR_SIMILARITY}) WHERE strength >= 20", folder)
+    found = jobs.approx_movie_similarity(spark, folder).collect()
+    assert_same_rows([row[:2] for row in found], [row[:2] for row in expected])
+    across = [row for row in expected if (row[0] + row[1]) % 2]
+    assert 20 < len(across) < 100
+    assert_same_rows([row for row in found if (row[0] + row[1]) % 2], across)
+
+
+def test_only_the_movies_of_a_pair_without_sampled_raters_are_counted_again(spark):
+    # Made-up ratings: all users rate movies 0 to 3 and one of 4 and 5. Twenty who are not drawn rate both.
+    ratings = [(user, movie, 4.0, 0) for user in range(3000) for movie in (0, 1, 2, 3, 4 + user % 2)]
+    entries = similarity.sampled_entries(local_table(spark, ratings, SCHEMAS["ratings"]), 20)
+    ratings += [(row.basket, 9 - row.item, 4.0, 0) for row in entries.where("item >= 4 AND NOT drawn").take(20)]
+    table = local_table(spark, ratings, SCHEMAS["ratings"])
+    sample = Cooccurrence(similarity.sampled_entries(table, 20)).pair_sums()
+    estimates = {(row.left, row.right): math.floor(row.baskets + 0.5) for row in sample.collect()}
+    assert (4, 5) not in estimates and estimates[0, 1] != 3000
+    found = similarity.estimated_pairs(table, 20).select("movie_a", "movie_b", "strength")
+    assert_same_rows(found, [(4, 5, 20), *((*pair, strength) for pair, strength in estimates.items())])
+
+
 def test_one_movie_has_the_same_partners_as_among_all(spark, tiny_dir, tmp_path):
     thresholds = {"min_score": 0.9, "min_strength": 2}
     everyone = jobs.similar_movies(spark, tiny_dir, **thresholds).where("movie_id = 7").collect()
