@@ -64,12 +64,18 @@ def packed_sequences(
 
 
 def perplexity_quality(
-    spark: SparkSession, data_dir: str, *, keep_share: float = perplexity.KEEP_SHARE, order: int = perplexity.ORDER
+    spark: SparkSession, data_dir: str, *, keep_share: float | None = None, order: int = perplexity.ORDER
 ) -> DataFrame:
-    """Judge every document by its perplexity under a language model of all documents that are labelled as good."""
-    documents = load(spark, data_dir, "documents")
-    trusted = training_sets.trusted_documents(documents, load(spark, data_dir, "labels"))
-    return perplexity.judge_quality(documents, perplexity.fit_language_model(trusted, order), keep_share)
+    """Judge every document by its perplexity under a language model of all documents that are labelled as good.
+
+    Unless ``keep_share`` is given, each language keeps the share that is good among its labelled documents. One with
+    too few labels keeps ``perplexity.KEEP_SHARE``.
+    """
+    documents, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    model = perplexity.fit_language_model(training_sets.trusted_documents(documents, labels), order)
+    if keep_share is not None:
+        return perplexity.judge_quality(documents, model, keep_share)
+    return perplexity.judge_quality(documents, model, language_shares=training_sets.good_shares(documents, labels))
 
 
 def source_mix(

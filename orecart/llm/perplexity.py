@@ -164,7 +164,11 @@ def _score(block: pa.Table, replies: pa.Table, order: int) -> pa.Table:
 
 
 def judge_quality(
-    documents: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, passes: int = PASSES
+    documents: DataFrame,
+    model: LanguageModel,
+    keep_share: float = KEEP_SHARE,
+    passes: int = PASSES,
+    language_shares: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``perplexities`` with their language's ``threshold`` and whether they are ``kept``.
 
@@ -172,6 +176,8 @@ def judge_quality(
     Documents up to it are kept, so ties and repeated rows share their fate. Null is a language of its own, and a null
     id is passed on. A text is scored whole; a null or empty one by the chance that a text ends at once. Other columns
     are ignored, and no rows give no rows.
+
+    A language that has a row of ``lang`` and ``keep_share`` in ``language_shares`` keeps that share instead.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1.")
@@ -179,7 +185,12 @@ def judge_quality(
     scored = perplexities(documents, model, passes).withColumns({"language": F.struct("lang"), "step": step})
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = scored.groupBy("language", "step").count().withColumn("share", share).where(F.col("share") >= keep_share)
+    steps, wanted = scored.groupBy("language", "step").count().withColumn("share", share), F.lit(keep_share)
+    if language_shares is not None:
+        own = language_shares.select(F.struct(F.col("lang").cast("string").alias("lang")), "keep_share")
+        steps = attach(steps, own.toDF("language", "keep_share"), "language", "left")
+        wanted = F.coalesce("keep_share", wanted)
+    reached = steps.where(F.col("share") >= wanted)
     judged = attach(scored, reached.groupBy("language").agg(F.min("step").alias("last_step")), "language")
     threshold = F.exp(F.col("last_step") / THRESHOLD_STEPS).alias("threshold")
     return judged.select("doc_id", "lang", "n_bytes", "perplexity", threshold, F.expr("step <= last_step AS kept"))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from orecart.operators.joins import attach
 
+# Fewer labels say too little about a language: a single poor one would condemn all of it.
+MIN_LABELS = 20
+
 
 def held_out() -> Column:
     """One document in five, whose toxicity label is never learned. One without an id has no label to hold out."""
@@ -19,5 +22,15 @@ def toxicity_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are labelled as good and never as poor."""
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    return attach(documents, good.select("doc_id"), "doc_id", "left_semi")
+    return attach(documents, _qualities(labels).where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+
+
+def good_shares(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per ``lang`` with ``MIN_LABELS`` labelled documents or more, the ``keep_share`` of them that are trusted."""
+    labelled = attach(documents.select("doc_id", "lang"), _qualities(labels), "doc_id")
+    counts = labelled.groupBy("lang").agg(F.expr("count_if(quality = 1) AS good"), F.expr("count(quality) AS labelled"))
+    return counts.where(F.col("labelled") >= MIN_LABELS).selectExpr("lang", "good / labelled AS keep_share")
+
+
+def _qualities(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from orecart.llm import jobs, perplexity
+from orecart.llm import jobs, perplexity, training_sets
 from orecart.llm.tables import load
+from orecart.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
@@ -65,10 +66,21 @@ def test_each_language_keeps_its_best_share_and_what_goes_is_mostly_poor(spark,
     judged = jobs.perplexity_quality(spark, small_dir).join(labels, "doc_id", "left").toPandas()
     assert len(judged) == 1000
     for _, rows in judged.groupby("lang"):
-        quantile = sorted(rows.perplexity)[math.ceil(0.9 * len(rows)) - 1]
+        quantile = sorted(rows.perplexity)[math.ceil(rows.quality.mean() * len(rows)) - 1]
         assert quantile <= rows.threshold.min() == rows.threshold.max() <= quantile * 1.0002
         assert (rows.kept == (rows.perplexity <= rows.threshold)).all()
-    assert judged[judged.quality == 0].kept.mean() < 0.6 and judged[judged.quality == 1].kept.mean() > 0.97
+    assert judged[judged.quality == 0].kept.mean() < 0.15 and judged[judged.quality == 1].kept.mean() > 0.97
+
+
+def test_a_language_keeps_its_labelled_share_unless_it_has_too_few_labels(spark):
+    languages = ["en", None, "de", "fr"]
+    corpus = documents(spark, [(n, prose(8, n), languages[n // 40]) for n in range(160)], ", lang string")
+    marks = [(n, int(n < 10)) for n in range(20)] + [(n, 1) for n in range(40, 60)]
+    marks += [(40, 0), (41, 1), (60, None), (80, 0)]
+    shares = training_sets.good_shares(corpus, local_table(spark, marks, "doc_id bigint, quality int"))
+    model = perplexity.fit_language_model(corpus, order=2)
+    kept = perplexity.judge_quality(corpus, model, passes=1, language_shares=shares).where("kept")
+    assert_same_rows(kept.groupBy("lang").count(), [("en", 20), (None, 38), ("de", 36), ("fr", 36)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (1, "a", None), (None, None, "en")]])
