@@ -59,7 +59,6 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 _NO, _UNLESS_TITLED, _YES = range(3)
-_ORDINARY, _IN_MAIN, _IN_ARTICLE = range(3)
 
 
 def extract_main_text(
@@ -83,9 +82,8 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """A surge is a window with at least ``surge_share`` of the text of the page's fullest window."""
-    lines = _lines(page)
-    lengths = [len(line) for line in lines]
-    sums = [sum(lengths[start : start + window_lines]) for start in range(len(lines) + 1)]
+    lines = _lines(_preferred(list(_blocks(page)), window_lines, surge_share))
+    sums = _window_sums(lines, window_lines)
     threshold = surge_share * max(sums)
     surges = [start for start, total in enumerate(sums) if total >= threshold]
     foot, dive = surges[0], sums.index(0, surges[-1])
@@ -109,19 +107,38 @@ class _Element(NamedTuple):
     text_box: _Box
     furniture: int = _NO
     link: bool = False
-    standing: int = _ORDINARY
+    in_article: bool = False
+    in_main: bool = False
+
+
+_Block = tuple[str, float, _Element]
+
+
+def _preferred(found: list[_Block], window_lines: int, surge_share: float) -> list[_Block]:
+    """The marked articles if they hold the strongest surge, else the main part if it holds any, else all blocks."""
+
+    def fullest(blocks: list[_Block]) -> int:
+        return max(_window_sums(_lines(blocks), window_lines))
+
+    for mark, share in (("in_article", 1), ("in_main", surge_share)):
+        inside, outside = ([block for block in found if getattr(block[2], mark) == side] for side in (True, False))
+        if inside and (not outside or fullest(inside) >= share * fullest(outside)):
+            return inside
+    return found
+
+
+def _window_sums(lines: list[str], window_lines: int) -> list[int]:
+    lengths = [len(line) for line in lines]
+    return [sum(lengths[start : start + window_lines]) for start in range(len(lines) + 1)]
 
 
-def _lines(page: str) -> list[str]:
-    """The page's text lines and blank lines. If it marks an article or a main part, only that has text."""
-    found = list(_blocks(page))
-    standing = max((element.standing for _, _, element in found), default=_ORDINARY)
-    found = [block for block in found if block[2].standing == standing]
+def _lines(found: list[_Block]) -> list[str]:
+    """The text lines of the blocks that are not menu entries, and the blank lines between them."""
     only_links = [False, *(link_share >= 1 for _, link_share, _ in found), False]
     lines, box = [], None
     for place, (text, link_share, element) in enumerate(found):
         among_links = link_share >= 1 and (only_links[place] or only_links[place + 2])
-        if not (among_links if standing == _IN_ARTICLE else link_share > MAX_LINK_SHARE):
+        if not (among_links if element.in_article else link_share > MAX_LINK_SHARE):
             lines += [""] * _gap(box or element.text_box, element.text_box) + [text]
             box = element.text_box
     return lines
@@ -137,7 +154,7 @@ def _gap(first: _Box, second: _Box) -> int:
     return gap
 
 
-def _blocks(page: str) -> Iterator[tuple[str, float, _Element]]:
+def _blocks(page: str) -> Iterator[_Block]:
     """Every block of text outside furniture, with the share of it that is in links, and the element that holds it."""
     page, root = _HUGE_REFERENCE.sub("\ufffd", page.removeprefix("\ufeff")), _Box(None, 0)
     stack, open_tags, parts, position = [_Element("", root, root)], Counter(), [], 0
@@ -180,7 +197,7 @@ def _acquit(stack: list[_Element]) -> None:
         place -= 1
 
 
-def _block(parts: list[tuple[str, _Element]]) -> Iterator[tuple[str, float, _Element]]:
+def _block(parts: list[tuple[str, _Element]]) -> Iterator[_Block]:
     text = " ".join("".join(part for part, _ in parts).split())
     if text:
         linked = sum(sum(map(str.isalnum, part)) for part, element in parts if element.link)
@@ -193,16 +210,16 @@ def _opened(tag: str, source: str, parent: _Element) -> _Element:
     is_main = tag == "main" or attributes.get("role") == "main"
     # The page and its main part are never furniture, whatever they are called or wrapped in.
     is_page = is_main or tag in ("html", "body")
-    furniture = _NO if is_page else max(parent.furniture, _is_furniture(tag, attributes, parent.standing))
+    furniture = _NO if is_page else max(parent.furniture, _is_furniture(tag, attributes, parent.in_article))
     box = parent.box
-    if tag in LAYOUT and parent.standing != _IN_ARTICLE:
+    if tag in LAYOUT and not parent.in_article:
         box = _Box(box, box.depth + (1 if tag == "section" else WINDOW_LINES))
-    standing = max(parent.standing, _IN_ARTICLE * is_article, _IN_MAIN * is_main)
+    in_article, in_main = parent.in_article or is_article, parent.in_main or is_main
     link = parent.link or (tag == "a" and "href" in attributes and parent.tag != "h1")
-    return _Element(tag, box, parent.box if tag in BLOCKS else parent.text_box, furniture, link, standing)
+    return _Element(tag, box, parent.box if tag in BLOCKS else parent.text_box, furniture, link, in_article, in_main)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], standing: int) -> int:
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return _YES
     # The id of a heading tells what the text is about.
@@ -210,7 +227,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], standing: int) -> int:
     names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     # The header of an article is its title.
-    excused = {"header"} if standing == _IN_ARTICLE else set()
+    excused = {"header"} if in_article else set()
     if tag in FURNITURE and tag not in excused:
         return _UNLESS_TITLED if tag == "form" else _YES
     if FURNITURE_WORDS.isdisjoint(words - excused):

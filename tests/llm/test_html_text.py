@@ -16,6 +16,7 @@ BLOCKS = ["A title", prose(60, 1), "Short.", prose(90, 2), "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(12, n)}</a>' for n in range(30)) + "</ul>"
 OTHER = prose(200, 3)
+CARD = f'<article class="card"><p>{prose(15, 8)}</p></article>'
 
 LAYOUTS = {
     "elements": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{OTHER}</aside>",
@@ -27,6 +28,12 @@ LAYOUTS = {
     + STORY.replace("</h1>", "</h1></header>").replace("<p>Short", f'<div class="ad">{OTHER}</div><p>Short')
     + f'<form>{OTHER}</form><section id="comments"><article>{OTHER}</article></section></article>',
     "teasers": f"<main><article>{STORY}</article><article><p>{prose(15, 8)}</article></main>",
+    "teaser beside the main part": f"<main>{STORY}</main>{CARD}",
+    "teaser in the main part": f"<main>{CARD}{STORY}</main><div>{OTHER}</div>",
+    "teaser beside a plain story": f"{CARD}<div>{STORY}</div>",
+    "only a teaser in the main part": f"<main>{CARD}</main><div>{STORY}</div>",
+    "article in the main part": f"<main><article>{STORY}</article></main><div>{OTHER}</div>",
+    "weaker surge beside the article": f"<article>{STORY}</article><div>{prose(120, 9)}</div>",
     "misleading wrapper": f'<div class="page has-sidebar"><div>{STORY}</div><p hidden>{OTHER}</p></div>',
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "scripts": f'<script>"</p>{OTHER}"</script><!-- <p>{OTHER} -->{STORY}<style>{OTHER}</style>',
