@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence."""
-    return packing.manifest(docs)
+    """Pack the token ids of every row, repeats included, into padded sequences that list their pieces."""
+    return packing.pack_sequences(docs)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
 
     Nulls, empty and long texts, repeated rows and extra columns are treated as each stage's operator describes, and
-    no documents give no pieces.
+    no documents give no sequences.
     """
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:

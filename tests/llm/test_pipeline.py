@@ -14,7 +14,7 @@ from orecart.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, with_clashing
 from tests.llm.test_exact_dedup import brute_force as exact_groups
 from tests.llm.test_near_dedup import brute_force as near_classes
-from tests.llm.test_packing import token_ids
+from tests.llm.test_packing import expected_pieces
 from tests.support import assert_same_rows
 from tests.test_lost_executors import lose_all_executors
 
@@ -34,12 +34,12 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
     assert Counter(row[0] for row in distinct) == Counter(row[0] for row in exact_groups(clean) if row[3])
     assert Counter(row[0] for row in unlike) == Counter(row[0] for row in near_classes(distinct) if row[3])
     assert set(mixed) < set(unlike) and max(Counter(mixed).values()) == 3
-    packed, expected = Counter(), Counter()
-    for piece in tables[-1].collect():
-        packed[piece.doc_id] += piece.length
-    for (doc_id, _), ids in zip(mixed, token_ids(text for _, text in mixed)):
-        expected[doc_id] += len(ids)
-    assert packed == expected
+    packed = Counter(
+        (piece.doc_id, piece.start, *sequence.ids[piece.offset : piece.offset + piece.length])
+        for sequence in tables[-1].collect()
+        for piece in sequence.pieces
+    )
+    assert packed == Counter((doc_id, start, *ids) for doc_id, start, ids, _ in expected_pieces(mixed, 2048))
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
