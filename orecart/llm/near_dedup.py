@@ -46,9 +46,10 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     """One row per input row: ``doc_id``, ``class_id`` (the class's smallest id), ``class_size`` and ``kept``.
 
     Words are what ASCII white space separates in the whole lower-cased text. A shingle weighs its count in the text
-    times ``1 + ln((1 + rows) / (1 + rows with the shingle))``. A text shorter than a shingle is one shingle, so null,
-    empty and blank texts form one class. Exactly one row of a class is kept, also among repeated rows; a null id
-    counts as the largest. Other columns are ignored, and no rows give no rows.
+    times its rarity, ``1 + ln((1 + rows) / (1 + rows with the shingle))``, but no rarity counts for more than the
+    text's median one. A text shorter than a shingle is one shingle, so null, empty and blank texts form one class.
+    Exactly one row of a class is kept, also among repeated rows; a null id counts as the largest. Other columns are
+    ignored, and no rows give no rows.
     """
     return _classify(documents, similarity).select("key.doc_id", "class_id", "class_size", "kept")
 
@@ -102,7 +103,8 @@ def _weigh(block: pa.Table, frequencies: np.ndarray, row_count: int, similarity:
     """A document whose weight lies too much in shingles of its own can match no other, and gets no buckets."""
     keys, counts, offsets = shingles.bags(block["text"], similarity.shingle_words)
     frequency = frequencies[np.unique(keys, return_inverse=True)[1]].astype(np.float64)
-    weights = (counts * (1 + np.log((1 + row_count) / (1 + frequency)))).astype(np.float32)
+    rarity = shingles.levelled(1 + np.log((1 + row_count) / (1 + frequency)), offsets)
+    weights = (counts * rarity).astype(np.float32)
     total, shared = (np.add.reduceat(x, offsets[:-1], dtype=np.float64) for x in (weights, weights * (frequency > 1)))
     may_match = shared >= (similarity.threshold - _ROUNDING) * total
     sampler = shingles.WeightedSampler(similarity.bands * similarity.band_samples, similarity.seed)

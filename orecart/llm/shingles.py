@@ -40,6 +40,16 @@ def _word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
+def levelled(rarity: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The rarities of each text's shingles, with those above the text's lower median brought down to it.
+
+    Copies make the shingles of their own text common, while those of an edit stay rare. Left so, the same edit would
+    weigh the more, the more copies there are. Boilerplate, commoner than the rest of its text, still weighs less.
+    """
+    medians = [np.sort(rarity[start:stop])[(stop - start - 1) // 2] for start, stop in zip(offsets[:-1], offsets[1:])]
+    return np.minimum(rarity, np.repeat(medians, np.diff(offsets)))
+
+
 def weighted_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
     """The sum of the smaller weights over the sum of the larger ones. Each vector is (sorted keys, weights)."""
     (keys, weights), (other_keys, other_weights) = first, second

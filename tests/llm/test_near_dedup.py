@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -18,7 +19,11 @@ def brute_force(rows, threshold=0.8):
     bags = [Counter(tuple(text[start : start + 5]) for start in range(max(len(text) - 4, 1))) for text in texts]
     frequency = Counter(shingle for bag in bags for shingle in bag)
     rarity = {shingle: 1 + math.log((1 + len(rows)) / (1 + count)) for shingle, count in frequency.items()}
-    vectors = [{shingle: count * rarity[shingle] for shingle, count in bag.items()} for bag in bags]
+    medians = [median_low(rarity[shingle] for shingle in bag) for bag in bags]
+    vectors = [
+        {shingle: count * min(rarity[shingle], median) for shingle, count in bag.items()}
+        for bag, median in zip(bags, medians)
+    ]
     totals, classes = [sum(vector.values()) for vector in vectors], [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in vectors[a].keys() & vectors[b].keys())
@@ -51,10 +56,29 @@ def test_a_large_family_a_chain_and_odd_rows_equal_comparing_all_pairs(spark):
     texts = [" ".join(text) for text in family + offshoots + chain] + [" ".join(chain[0]).upper()]
     rows = [*zip(random.Random(3).sample(range(100, 1000), len(texts)), texts), *ODD_TEXTS]
     expected = list(brute_force(rows))
+    assert {size for *_, size, _ in expected} == {1, 3, len(chain) + 1, len(family) + len(offshoots)}
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), expected)
+
+
+def test_the_fringe_of_a_large_family_equals_comparing_all_pairs(spark):
+    family = [edited(words(400, 1), n % 15, n) for n in range(150)]
+    offshoots = [edited(text, 2, 1000 + n) for n, text in enumerate(family[::4])]
+    rows = list(enumerate(map(" ".join, family + offshoots)))
+    expected = list(brute_force(rows))
     assert {1, 2} < {size for *_, size, _ in expected} and max(size for *_, size, _ in expected) > 50
     assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_the_same_edits_make_a_near_copy_in_a_family_of_any_size(spark, copies):
+    original = words(400, 1)
+    family = [original, *(edited(original, 6, n) for n in range(copies))]
+    strangers = [words(300, 1000 + n) + original[:100] for n in range(50)]
+    rows = list(enumerate(map(" ".join, family + strangers)))
+    classes = near_dedup.near_duplicates(documents(spark, rows)).select("doc_id", "class_id")
+    assert_same_rows(classes, [(doc_id, 0 if doc_id < len(family) else doc_id) for doc_id, _ in rows])
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     table = documents(spark, ODD_TEXTS)
     kept = near_dedup.drop_near_duplicates(table)
