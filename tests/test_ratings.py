@@ -10,6 +10,7 @@ import pytest
 from orecart.learning.indexer import FrequencyIndexerModel
 from orecart.operators.cooccurrence import Cooccurrence
 from orecart.plans.ratings import factorization, genres, history, jobs, similarity, sql
+from orecart.runtime import materialize
 from orecart.sources.csv import write_csv
 from orecart.sources.tables import SCHEMAS, load, local_table
 from tests.odd_tables import TABLES, WIDE_ID
@@ -316,3 +317,15 @@ def test_prediction_files_are_matched_by_key_and_fall_back(spark, tmp_path):
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def dense_ratings(spark):
+    return spark.range(600).selectExpr("id % 20 AS user_id", "id DIV 20 AS movie_id", "double(id % 7 % 5) AS rating")
+
+
+def test_a_fit_does_not_keep_the_shuffles_of_its_iterations(spark):
+    factorizer, context = factorization.Factorizer(materialize(dense_ratings(spark))), spark._jsc.sc()
+    first = context.newShuffleId()
+    users, _ = factorizer.fit(factorizer.ratings)
+    kept = sum(map(context.env().mapOutputTracker().containsShuffle, range(first, context.newShuffleId())))
+    assert kept < factorization.ITERATIONS and users.count() == 20
