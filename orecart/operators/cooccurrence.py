@@ -5,6 +5,7 @@ one. Items are hashed into *blocks*, and each two blocks make a *tile* of the re
 of its tile's blocks, packed in *parcels*, and adds up their products in arrays of bounded size. Hence:
 
 * pairs inside a basket never become rows; a task emits finished sums, after any threshold;
+* an entry is sent only to tiles in which it has a partner, so its copies stop growing with the number of blocks;
 * a long basket is divided among all tiles, so its work is spread over the cluster;
 * a tile that is too large, because of a hot item or sheer volume, is cut into *shards* by basket, and the
   shards' sums are added up afterwards.
@@ -18,15 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from orecart.operators.joins import attach, union_all
-from orecart.operators.tiles import COSINE_SUMS, Tile
+from orecart.operators.joins import union_all
+from orecart.operators.tiles import COSINE_SUMS, Tile, merged_means, parcels_of
 from orecart.runtime import cores, materialize, partitions_for, together
 
 ALL_SUMS = ("baskets", *COSINE_SUMS)
 
 _ITEM_BUCKETS = 1 << 12
 _FEW_BLOCKS = 32
-_ENTRIES_PER_PARCEL = 2_000
+_MANY_BLOCKS = 256
+_ENTRIES_PER_PARCEL = 150_000
+
+# About how many packed entries take the room of one row of a shard's sums.
+_ENTRIES_PER_SUM = 8
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,8 @@ class Cooccurrence:
         )
         self.pair_total, self.value_total = totals.pair_total, totals.value_total
         self._shards = shards_per_block(totals.pairs, totals.longest, volumes, cores(spark), budget)
-        self._size = sum(count for _, count in volumes)
+        lots = math.ceil(max(_block_volumes(volumes, len(self._shards))) / _ENTRIES_PER_PARCEL)
+        self._lots = max(lots, 8 * max(self._shards) if max(self._shards) > 1 else 1)
         self._chunk = budget.pairs_in_memory
         self._item_type = self.entries.schema["item"].dataType.simpleString()
 
@@ -90,7 +96,7 @@ class Cooccurrence:
         positive similarity and their weighted ``mean``, null without any.
         """
         chunk = self._chunk
-        schema = f"basket bigint, item {self._item_type}, neighbours bigint, weight double, weighted double"
+        schema = "block bigint, lot bigint, sums binary"
 
         def whole(tasks: GroupedData) -> DataFrame:
             return tasks.applyInArrow(lambda parcels: Tile(parcels, chunk).neighbour_sums(), schema)
@@ -99,16 +105,12 @@ class Cooccurrence:
             both = shards.cogroup(self._totals_for(shards))
             return both.applyInArrow(lambda parcels, totals: Tile(parcels, chunk).neighbour_sums(totals), schema)
 
+        def merge(replies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from merged_means(replies).to_batches()
+
         sums = union_all(in_shards(tasks) if sharded else whole(tasks) for sharded, tasks in self._tasks())
-        return (
-            sums.unionByName(self.entries.where("wanted").select("basket", "item", "value"), allowMissingColumns=True)
-            .groupBy("basket", "item")
-            .agg(
-                F.expr("max(value) AS value"),
-                F.expr("coalesce(sum(neighbours), 0) AS neighbours"),
-                F.expr("sum(weighted) / sum(weight) AS mean"),
-            )
-        )
+        means = f"basket bigint, item {self._item_type}, value double, neighbours bigint, mean double"
+        return self._by_lot(sums).applyInArrow(merge, means)
 
     def _totals_for(self, shards: GroupedData) -> GroupedData:
         """For each shard, the sums over all shards of the pairs that occur in it. A pair has one row per shard."""
@@ -123,36 +125,38 @@ class Cooccurrence:
         return self._grouped(partial.withColumns(totals), sharded=True)
 
     def _parcels(self) -> DataFrame:
-        """The ``entries`` of a ``block`` and a ``lot`` of baskets in one row, with the ``others``: the blocks to meet.
-
-        Copying and converting one long row costs far less than doing so for each entry. With many blocks, most
-        baskets miss most of them; each basket is then a lot of its own and goes only where it has partners.
-        """
+        """In one row, the packed ``entries`` of a ``block`` and a ``lot`` of baskets that meet an ``other`` block."""
         blocks = len(self._shards)
-        lots = max(self._size // (blocks * _ENTRIES_PER_PARCEL), 8 * max(self._shards))
-        lot = F.pmod(F.xxhash64("basket"), lots) if blocks <= _FEW_BLOCKS else F.xxhash64("basket")
-        placed = self.entries.withColumns({"block": (_item_bucket() % blocks).cast("int"), "lot": lot})
-        # Packing merges nothing, so it is left until after the shuffle, where rows of a parcel are together.
-        grouped = placed.repartition("block", "lot").groupBy("block", "lot")
-        parcels = grouped.agg(F.collect_list(F.struct(*self.entries.columns)).alias("entries"))
-        if blocks <= _FEW_BLOCKS:
-            return parcels.withColumn("others", F.expr(f"sequence(0, {blocks - 1})"))
-        return attach(parcels, placed.groupBy("lot").agg(F.collect_set("block").alias("others")), "lot")
+        words = math.ceil(min(blocks, _MANY_BLOCKS) / 64)
+        bits = [f"if(block DIV 64 % {words} = {word}, shiftleft(1L, int(block % 64)), 0)" for word in range(words)]
+        masks = [f"mask_{word}" for word in range(words)]
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from parcels_of(pa.Table.from_batches(batches), masks, blocks)
+
+        lot = F.pmod(F.xxhash64("basket"), self._lots)
+        placed = self.entries.withColumns({"block": _item_bucket() % blocks}).selectExpr(
+            "*", *(f"bit_or({bit}) OVER (PARTITION BY basket) AS {mask}" for bit, mask in zip(bits, masks))
+        )
+        schema = "block bigint, lot bigint, other bigint, entries binary"
+        return self._by_lot(placed.withColumn("lot", lot)).applyInArrow(pack, schema)
+
+    def _by_lot(self, rows: DataFrame) -> GroupedData:
+        partitions = partitions_for(rows.sparkSession, len(self._shards) * self._lots)
+        return rows.repartition(partitions, "block", "lot").groupBy("block", "lot")
 
     def _tasks(self) -> Iterator[tuple[bool, GroupedData]]:
         """Copies of the parcels, grouped by the task that needs them: those of whole tiles, then those of shards."""
         shards = f"array({', '.join(map(str, self._shards))})"
-        copies = (
-            self._parcels()
-            .selectExpr("block", "lot", "entries", "explode(others) AS other")
-            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-            .selectExpr("*", f"greatest({shards}[low], {shards}[high]) AS shards")
-        )
+        kinds = sorted({count > 1 for count in self._shards})
+        parcels = materialize(self._parcels()) if len(kinds) > 1 else self._parcels()
+        copies = parcels.selectExpr("*", "int(least(block, other)) AS low", "int(greatest(block, other)) AS high")
+        copies = copies.selectExpr("*", f"greatest({shards}[low], {shards}[high]) AS shards")
         tile = "int(high * (high + 1) DIV 2 + low)"
-        for sharded in sorted({count > 1 for count in self._shards}):
+        for sharded in kinds:
             task = f"pmod(lot, shards) * {self._tile_count()} + {tile}" if sharded else tile
             routed = copies.where("shards > 1" if sharded else "shards = 1")
-            routed = routed.selectExpr("entries", "sign(block - other) AS side", f"{task} AS task")
+            routed = routed.selectExpr("block", "lot", "entries", "int(sign(block - other)) AS side", f"{task} AS task")
             yield sharded, self._grouped(routed, sharded)
 
     def _grouped(self, rows: DataFrame, sharded: bool) -> GroupedData:
@@ -181,6 +185,7 @@ def shards_per_block(pairs: float, longest: float, volumes: Sequence, slots: int
     ``volumes`` are the item buckets with their numbers of entries. More blocks mean more copies of every entry,
     so volume alone raises their number only to a point, and never far beyond the usual basket length; shards take
     over from there. The ``longest`` basket may ask for more blocks, to keep its share of a tile within budget.
+    Shards must exchange all their sums, so blocks are also added for as long as that saves more than the copies cost.
     """
     entries = sum(count for _, count in volumes)
     if not entries:
@@ -188,11 +193,27 @@ def shards_per_block(pairs: float, longest: float, volumes: Sequence, slots: int
     wanted = max(math.sqrt(2 * max(slots, 2 * pairs / budget.pairs)), 4 * entries / budget.entries)
     affordable = min(_FEW_BLOCKS, max(4, 4 * pairs / entries))
     blocks = min(math.ceil(max(min(wanted, affordable), longest / math.sqrt(budget.pairs))), _ITEM_BUCKETS)
-    block_volumes = [0] * blocks
+
+    def layout(count: int) -> tuple[float, list[int]]:
+        """About how many entries' worth of data travels with this many blocks, and their shards."""
+        sizes = _block_volumes(volumes, count)
+        load_per_entry = max(2 / budget.entries, 2 * pairs / entries / count / budget.pairs)
+        shards = [max(1, math.ceil(size * load_per_entry)) for size in sizes]
+        whole = sum(size for size, parts in zip(sizes, shards) if parts == 1) / entries
+        copies = entries * count * (1 - math.exp(-2 * pairs / entries / count))
+        return copies + _ENTRIES_PER_SUM * pairs * (1 - whole**2), shards
+
+    shards = layout(blocks)[1]
+    if max(shards) == 1:
+        return shards
+    return min(map(layout, range(blocks, max(blocks, _MANY_BLOCKS) + 1)), key=lambda choice: choice[0])[1]
+
+
+def _block_volumes(volumes: Sequence, blocks: int) -> list[int]:
+    sizes = [0] * blocks
     for bucket, count in volumes:
-        block_volumes[bucket % blocks] += count
-    load_per_entry = max(2 / budget.entries, 2 * pairs / entries / blocks / budget.pairs)
-    return [max(1, math.ceil(volume * load_per_entry)) for volume in block_volumes]
+        sizes[bucket % blocks] += count
+    return sizes
 
 
 def _item_bucket() -> Column:

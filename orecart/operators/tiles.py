@@ -1,19 +1,21 @@
 """The arithmetic that one task does for its tile of a co-occurrence matrix; see ``cooccurrence``."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from orecart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 COSINE_SUMS = ("product", "left_square", "right_square")
+NEIGHBOUR_SUMS = ("neighbours", "weight", "weighted")
 
 
 class Meetings(NamedTuple):
@@ -30,18 +32,21 @@ class Meetings(NamedTuple):
 
 
 class Tile:
-    """The entries of some parcels as flat arrays. ``side`` is -1 or 1 for the two blocks, 0 if they are the same."""
+    """The entries of some parcels as flat arrays. ``side`` is -1 or 1 for the two blocks, 0 if they are the same.
+
+    Parcels are unpacked a column at a time, so no more than one parcel's baskets and items are held in full width.
+    """
 
     def __init__(self, parcels: pa.Table, meetings_in_memory: int):
-        entries = pa.Table.from_struct_array(pc.list_flatten(parcels["entries"]))
-        self._items = pc.unique(entries["item"]).sort()
-        self._item = self._codes(entries["item"])
-        self._basket = entries["basket"].to_numpy()
-        self._value = entries["value"].to_numpy()
-        self._side = np.repeat(parcels["side"].to_numpy(), pc.list_value_length(parcels["entries"]).to_numpy())
-        self._known, self._wanted, self._chance, self._drawn = (
-            entries[name].to_numpy() if name in entries.column_names else None
-            for name in ("known", "wanted", "chance", "drawn")
+        self._labels = parcels.select(["block", "lot", "side"]).to_pylist()
+        self._parcels = [_opened(parcel) for parcel in parcels["entries"]]
+        self._bounds = np.cumsum([0, *(parcel.metadata.num_rows for parcel in self._parcels)], dtype=np.int32)
+        self._items = pc.unique(pa.chunked_array([pc.unique(part) for part in self._parts("item")])).sort()
+        self._item = np.concatenate([self._codes(part) for part in self._parts("item")])
+        present = self._parcels[0].schema.names
+        self._value, self._known, self._chance, self._drawn = (
+            np.concatenate([part.to_numpy() for part in self._parts(name)]) if name in present else None
+            for name in ("value", "known", "chance", "drawn")
         )
         self._meetings_in_memory = meetings_in_memory
 
@@ -57,7 +62,8 @@ class Tile:
     def neighbour_sums(self, totals: pa.Table | None = None) -> pa.Table:
         """Per wanted entry, the number, weight and weighted values of its neighbours within this tile.
 
-        Weights are cosines: from the pairs' ``totals`` if given, else from the entries at hand.
+        Weights are cosines: from the pairs' ``totals`` if given, else from the entries at hand. There is one packed
+        reply per parcel, for ``merged_means``.
         """
         if totals is not None:
             places = pd.Index(self._keys(self._codes(totals["left"]), self._codes(totals["right"])))
@@ -74,22 +80,24 @@ class Tile:
                 np.add.at(neighbours, entry, np.sign(share))
                 np.add.at(weight, entry, share)
                 np.add.at(weighted, entry, share * self._value[neighbour])
-        keep = self._wanted & (neighbours > 0)
-        return pa.table(
-            {
-                "basket": self._basket[keep],
-                "item": self._items.take(self._item[keep]),
-                "neighbours": neighbours[keep].astype(np.int64),
-                "weight": weight[keep],
-                "weighted": weighted[keep],
-            }
-        )
+        replies = []
+        for label, parcel, start in zip(self._labels, self._parcels, self._bounds):
+            # Every entry is in the tile of its block with itself, so only that one tells which entry is at a place.
+            names = ["place"] if label["side"] else ["place", "basket", "item", "value"]
+            wanted = np.flatnonzero(_column(parcel, "wanted").to_numpy())
+            sums = {name: total[start + wanted] for name, total in zip(NEIGHBOUR_SUMS, (neighbours, weight, weighted))}
+            reply = pa.table({name: _column(parcel, name).take(wanted) for name in names} | sums)
+            replies.append({"block": label["block"], "lot": label["lot"], "sums": _packed(reply)})
+        return pa.Table.from_pylist(replies)
+
+    def _parts(self, name: str) -> Iterator[pa.ChunkedArray]:
+        return (_column(parcel, name) for parcel in self._parcels)
 
     def _codes(self, items: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(items, self._items).to_numpy().astype(np.int64)
+        return pc.index_in(items, self._items).to_numpy()
 
     def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left * len(self._items) + right
+        return left.astype(np.int64) * len(self._items) + right
 
     def _sums(self, names: Sequence[str], meetings: Meetings) -> list[np.ndarray]:
         left, right, pair, _ = meetings
@@ -100,25 +108,32 @@ class Tile:
         factors = {"baskets": (1.0,), "product": (x, y), "left_square": (x, x), "right_square": (y, y)}
         return [np.bincount(pair, math.prod(factors[name], start=counted)) for name in names]
 
+    def _runs(self) -> Iterator[np.ndarray]:
+        """Per lot, three rows: the positions of one block's entries, and where the partners of each start and stop.
+
+        Sorted by basket and item, the partners of an entry of one block are one run of the other block's entries.
+        """
+        numbers = {(label["lot"], label["side"]): number for number, label in enumerate(self._labels)}
+        for (lot, side), own in sorted(numbers.items()):
+            if side <= 0 and (other := numbers.get((lot, -side))) is not None:
+                baskets, partners = (_column(self._parcels[number], "basket").to_numpy() for number in (own, other))
+                entries = np.arange(self._bounds[own], self._bounds[own + 1])
+                start, stop = (self._bounds[other] + partners.searchsorted(baskets, end) for end in ("left", "right"))
+                yield np.array([entries, start if side else entries + 1, stop], np.int32)
+
     def _meetings(self) -> Iterator[Meetings]:
-        # Sorted by basket and item, the partners of an entry of one block are one run of the other block's entries.
-        place = self._keys(pd.factorize(self._basket)[0], self._item)
-        ordered = np.argsort(place)
-        entries, partners = ordered[self._side[ordered] <= 0], ordered[self._side[ordered] >= 0]
-        item = self._item[entries]
-        basket_start = place[entries] - item
-        start = np.searchsorted(place[partners], np.where(self._side[entries] == 0, place[entries] + 1, basket_start))
-        stop = np.searchsorted(place[partners], basket_start + len(self._items))
+        entries, start, stop = np.hstack([np.empty((3, 0), np.int32), *self._runs()])
+        partners = np.arange(len(self._item), dtype=np.int32)
         if self._drawn is not None:
             # An entry that is not drawn takes its run from a second list, of the drawn partners only.
             moved = len(partners) + np.append(0, np.cumsum(self._drawn[partners]))
             start, stop = (np.where(self._drawn[entries], end, moved[end]) for end in (start, stop))
             partners = np.append(partners, partners[self._drawn[partners]])
-        length = stop - start
+        length = np.subtract(stop, start, out=stop)
 
-        for chunk in self._chunks(item, length):
+        for chunk in self._chunks(self._item[entries], length):
             runs = length[chunk]
-            one = np.repeat(entries[chunk], runs)
+            one = np.repeat(entries[chunk].astype(np.intp), runs)
             other = partners[np.arange(len(one)) + np.repeat(start[chunk] - (np.cumsum(runs) - runs), runs)]
             in_order = self._item[one] < self._item[other]
             left, right = np.where(in_order, one, other), np.where(in_order, other, one)
@@ -127,12 +142,64 @@ class Tile:
     def _chunks(self, item: np.ndarray, meetings: np.ndarray) -> list[np.ndarray]:
         """Positions of entries, divided by item so that each part has about as many meetings as fit in memory."""
         load = np.bincount(item, meetings, len(self._items))
-        chunk = ((np.cumsum(load) - load) // self._meetings_in_memory)[item]
+        chunk = ((np.cumsum(load) - load) // self._meetings_in_memory).astype(np.int32)[item]
         ordered = np.argsort(chunk, kind="stable")
         parts = np.split(ordered, np.flatnonzero(np.diff(chunk[ordered])) + 1)
         return [part for part in parts if meetings[part].any()]
 
 
+def parcels_of(lot: pa.Table, masks: Sequence[str], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Pack the entries of one block and lot for each ``other`` block, leaving out the baskets that lack it.
+
+    The 64-bit columns ``masks`` have a bit for each block of an entry's basket; blocks beyond them share the bits.
+    """
+    lot = lot.sort_by([("basket", "ascending"), ("item", "ascending")])
+    label = {name: lot[name][0].as_py() for name in ("block", "lot")}
+    entries, bits = lot.drop_columns([*label, *masks]), [lot[name].to_numpy() for name in masks]
+    if "wanted" in entries.column_names:
+        entries = entries.append_column("place", pa.array(np.arange(len(lot), dtype=np.int32)))
+    for other in range(blocks):
+        meets = (bits[other // 64 % len(bits)] >> other % 64 & 1).astype(bool)
+        if meets.any():
+            yield pa.RecordBatch.from_pylist([label | {"other": other, "entries": _packed(entries.filter(meets))}])
+
+
+def merged_means(replies: Iterable[pa.RecordBatch]) -> pa.Table:
+    """The wanted entries of one block and lot with their ``neighbours`` and ``mean``, from all tiles' replies."""
+    totals = np.zeros((len(NEIGHBOUR_SUMS), 0))
+    for reply in (_opened(packed).read(use_threads=False) for batch in replies for packed in batch["sums"]):
+        places = reply["place"].to_numpy()
+        if (missing := places.max(initial=-1) + 1 - totals.shape[1]) > 0:
+            totals = np.pad(totals, [(0, 0), (0, missing)])
+        for total, name in zip(totals, NEIGHBOUR_SUMS):
+            total[places] += reply[name].to_numpy()
+        if "basket" in reply.column_names:
+            entries = reply
+    neighbours, weight, weighted = totals[:, entries["place"].to_numpy()]
+    mean = pa.array(weighted / np.where(neighbours > 0, weight, 1), mask=neighbours == 0)
+    estimates = {"neighbours": neighbours.astype(np.int64), "mean": mean}
+    return pa.table({name: entries[name] for name in ("basket", "item", "value")} | estimates)
+
+
+def _packed(rows: pa.Table) -> bytes:
+    """The rows as Parquet, in which rising numbers and repeated values take a few bits each."""
+    rising = {name: "DELTA_BINARY_PACKED" for name in rows.column_names if name in ("basket", "place")}
+    repeated = [name for name in rows.column_names if name in ("item", "value", "chance", "neighbours")]
+    sink = pa.BufferOutputStream()
+    pq.write_table(
+        rows, sink, compression="zstd", use_dictionary=repeated, column_encoding=rising, write_statistics=False
+    )
+    return sink.getvalue().to_pybytes()
+
+
+def _opened(packed: pa.BinaryScalar) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer()))
+
+
+def _column(parcel: pq.ParquetFile, name: str) -> pa.ChunkedArray:
+    return parcel.read([name], use_threads=False)[name]
+
+
 def _cosines(product: np.ndarray, left_square: np.ndarray, right_square: np.ndarray) -> np.ndarray:
     length = np.sqrt(left_square * right_square)
     return np.divide(product, length, out=np.zeros_like(length), where=length > 0)

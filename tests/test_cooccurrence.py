@@ -3,6 +3,8 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from orecart.operators.cooccurrence import Budget, Cooccurrence, shards_per_block
@@ -82,3 +84,9 @@ def test_no_task_exceeds_its_budget_when_one_item_holds_a_third(entries):
         assert 2 * volume / count <= budget.entries
     assert (longest / len(shards)) ** 2 <= budget.pairs
     assert len(shards) <= 32
+
+
+def test_an_entry_travels_only_to_the_tiles_of_its_partners(spark):
+    entries = spark.range(2000).selectExpr("id DIV 2 AS basket", "id AS item", "1D AS value")
+    parcels = Cooccurrence(entries)._parcels().collect()
+    assert sum(pq.read_metadata(pa.BufferReader(parcel.entries)).num_rows for parcel in parcels) <= 2 * 2000
