@@ -2,7 +2,7 @@
 
 import pytest
 
-from orecart.operators import joins, lookup, ranking
+from orecart.operators import cooccurrence, joins, lookup, ranking
 from orecart.plans.postings import jobs as postings
 from orecart.plans.postings import sql as posting_sql
 from orecart.plans.ratings import jobs as ratings
@@ -33,3 +33,14 @@ def test_job_needs_no_broadcast_constant_or_single_sort(spark, tiny_dir, monkeyp
         result = job(spark, tiny_dir)
         assert_matches_sql(result, JOBS[job], tiny_dir)
         assert "Broadcast" not in final_plan(result)
+
+
+PAIR_JOBS = {
+    speeches.frequent_word_pairs: speech_sql.FREQUENT_PAIRS,
+}
+
+
+@pytest.mark.parametrize("job", PAIR_JOBS)
+def test_pairs_are_the_same_when_a_block_travels_in_many_parcels(spark, tiny_dir, monkeypatch, job):
+    monkeypatch.setattr(cooccurrence, "_ENTRIES_PER_PARCEL", 50)
+    assert_matches_sql(job(spark, tiny_dir), PAIR_JOBS[job], tiny_dir)
