@@ -1,13 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from orecart.operators.cooccurrence import Budget, Cooccurrence, shards_per_block
+from orecart.operators.tiles import Tile, parcels_of
 from orecart.sources.tables import local_table
 from tests.support import assert_same_rows
 
@@ -90,3 +93,19 @@ def test_an_entry_travels_only_to_the_tiles_of_its_partners(spark):
     entries = spark.range(2000).selectExpr("id DIV 2 AS basket", "id AS item", "1D AS value")
     parcels = Cooccurrence(entries)._parcels().collect()
     assert sum(pq.read_metadata(pa.BufferReader(parcel.entries)).num_rows for parcel in parcels) <= 2 * 2000
+
+
+def test_a_tile_takes_few_bytes_per_entry():
+    size, lots = 20_000, 10
+    places = np.arange(size)
+    columns = {"item": places % 500, "value": np.ones(size), "block": places * 0, "mask": places * 0 + 1}
+    tables = [pa.table(columns | {"basket": places // 4 + lot * size, "lot": places * 0 + lot}) for lot in range(lots)]
+    parcels = pa.Table.from_batches([parcel for table in tables for parcel in parcels_of(table, ["mask"], 1)])
+    parcels = parcels.append_column("side", pa.repeat(0, lots))
+    tracemalloc.start()
+    try:
+        meetings = sum(batch["baskets"].to_numpy().sum() for batch in Tile(parcels, 1000).pair_sums(["baskets"]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert meetings == 6 * lots * size // 4 and peak < 70 * lots * size
