@@ -38,7 +38,7 @@ _ENTRIES_PER_SUM = 8
 class Budget:
     """What one task may be given. The figures decide how the work is divided, never what is computed."""
 
-    entries: int = 4_000_000
+    entries: int = 6_000_000
     pairs: int = 16_000_000
     pairs_in_memory: int = 125_000
 

@@ -109,3 +109,9 @@ def test_a_tile_takes_few_bytes_per_entry():
     finally:
         tracemalloc.stop()
     assert meetings == 6 * lots * size // 4 and peak < 70 * lots * size
+
+
+def test_more_blocks_keep_tiles_whole_where_shards_would_cost_more():
+    entries = 40 * Budget().entries // 2
+    volumes = [(bucket, entries // 4096) for bucket in range(4096)]
+    assert max(shards_per_block(50.0 * entries, 5000, volumes, 12, Budget())) == 1

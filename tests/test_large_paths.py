@@ -38,6 +38,7 @@ def test_job_needs_no_broadcast_constant_or_single_sort(spark, tiny_dir, monkeyp
 PAIR_JOBS = {
     speeches.frequent_word_pairs: speech_sql.FREQUENT_PAIRS,
     speeches.word_pair_lift: speech_sql.LEFT_LIFT,
+    ratings.item_cf_predictions: rating_sql.NEIGHBOUR_PREDICTIONS,
 }
 
 
