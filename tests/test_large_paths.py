@@ -39,6 +39,7 @@ PAIR_JOBS = {
     speeches.frequent_word_pairs: speech_sql.FREQUENT_PAIRS,
     speeches.word_pair_lift: speech_sql.LEFT_LIFT,
     ratings.item_cf_predictions: rating_sql.NEIGHBOUR_PREDICTIONS,
+    ratings.movie_pair_similarity: rating_sql.PAIR_SIMILARITY,
 }
 
 
