@@ -66,7 +66,7 @@ def search(kind: str, train: TrainingSet) -> list[Trial]:
         models = [_estimator(kind, train.width, setting).fit(fit_rows) for setting in settings]
         return [evaluator.evaluate(model.transform(held_out)) for model in models]
 
-    return cross_validate(train.rows, train.usable, [[setting] for setting in GRIDS[kind]], assess)
+    return cross_validate(train.compact_rows, train.usable, [[setting] for setting in GRIDS[kind]], assess)
 
 
 def fit(kind: str, train: TrainingSet) -> Classifier:
