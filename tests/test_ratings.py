@@ -329,3 +329,13 @@ def test_a_fit_does_not_keep_the_shuffles_of_its_iterations(spark):
     users, _ = factorizer.fit(factorizer.ratings)
     kept = sum(map(context.env().mapOutputTracker().containsShuffle, range(first, context.newShuffleId())))
     assert kept < factorization.ITERATIONS and users.count() == 20
+
+
+def test_folds_share_the_cores_with_another_fit(spark, monkeypatch):
+    blocks, set_blocks = [], factorization.ALS.setNumBlocks
+    monkeypatch.setattr(factorization.ALS, "setNumBlocks", lambda als, n: blocks.append(n) or set_blocks(als, n))
+    monkeypatch.setattr(factorization, "MIN_RATINGS_PER_BLOCK", 1)
+    monkeypatch.setattr(factorization, "cores", lambda _: 12)
+    factorizer = factorization.Factorizer(materialize(dense_ratings(spark)))
+    factorizer.cross_validate(factorizer.ratings, [factorization.SETTING], other_fits=1)
+    assert blocks == [3, 3, 3]
