@@ -45,7 +45,7 @@ def hybrid(split: DataFrame, movies: DataFrame, output: Output) -> DataFrame:
     """Train all three models on the train ratings, store their test predictions as CSV and blend the stored ones."""
     train, test = "split = 'train'", "split = 'test'"
     models = {
-        "als": lambda: Factorizer(split).held_out_predictions(),
+        "als": lambda: Factorizer(split).held_out_predictions(side_by_side=len(MODELS)),
         "item_cf": lambda: similarity.neighbour_predictions(split, known=train, wanted=test),
         "genre": lambda: attach(split.where(test), genres.movie_predictions(split.where(train), movies), "movie_id"),
     }
