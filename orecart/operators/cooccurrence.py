@@ -27,7 +27,7 @@ ALL_SUMS = ("baskets", *COSINE_SUMS)
 
 _ITEM_BUCKETS = 1 << 12
 _FEW_BLOCKS = 32
-_MANY_BLOCKS = 256
+_MANY_BLOCKS = 128
 _ENTRIES_PER_PARCEL = 150_000
 
 # About how many packed entries take the room of one row of a shard's sums.
