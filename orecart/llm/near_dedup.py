@@ -20,10 +20,10 @@ from orecart.llm.dealing import Blocks
 from orecart.llm.staging import splittable, store
 
 _ROUNDING = 1e-9
-_ODDNESS_STEPS = 16
+_SIZE_STEP = 1.01
 _PROFILE_SCHEMA = (
-    f"key {docs.KEY_TYPE}, digest binary, total double, shared double, "
-    "shingles binary, weights binary, buckets array<bigint>"
+    f"key {docs.KEY_TYPE}, digest binary, total double, shared double, typical double, "
+    "shingles binary, weights binary, buckets array<bigint>, prefix array<struct<shingle: bigint, shared: double>>"
 )
 
 
@@ -62,7 +62,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = store(_profiles(documents, similarity).withColumn("row", F.monotonically_increasing_id()))
     # Rows with the same vector are one node, so that a text with many copies is compared once.
-    summary = F.min(F.struct("key", "row", "total", "shared", "buckets")).alias("first"), F.count("*").alias("rows")
+    facts = F.struct("key", "row", "total", "shared", "typical", "buckets")
+    summary = F.min(facts).alias("first"), F.count("*").alias("rows")
     nodes = profiles.groupBy("digest").agg(*summary).select("digest", "rows", "first.*")
     nodes = store(nodes.withColumnRenamed("row", "node"))
     roots = components.roots(_links(nodes, profiles.where(F.size("buckets") > 0), similarity.threshold))
@@ -106,7 +107,8 @@ def _weigh(block: pa.Table, frequencies: np.ndarray, row_count: int, similarity:
     rarity = shingles.levelled(1 + np.log((1 + row_count) / (1 + frequency)), offsets)
     weights = (counts * rarity).astype(np.float32)
     total, shared = (np.add.reduceat(x, offsets[:-1], dtype=np.float64) for x in (weights, weights * (frequency > 1)))
-    may_match = shared >= (similarity.threshold - _ROUNDING) * total
+    least_shared = (similarity.threshold - _ROUNDING) * total
+    may_match = shared >= least_shared
     sampler = shingles.WeightedSampler(similarity.bands * similarity.band_samples, similarity.seed)
     digests, buckets = [], []
     for part, is_candidate in zip(map(slice, offsets[:-1], offsets[1:]), may_match):
@@ -119,9 +121,11 @@ def _weigh(block: pa.Table, frequencies: np.ndarray, row_count: int, similarity:
             "digest": pa.array(digests, pa.binary()),
             "total": total,
             "shared": shared,
+            "typical": 1 - np.add.reduceat(weights / frequency, offsets[:-1]) / total,
             "shingles": arrays.binaries(keys[needed], bounds),
             "weights": arrays.binaries(weights[needed], bounds),
             "buckets": pa.array(buckets, pa.list_(pa.int64())),
+            "prefix": shingles.prefixes(keys[needed], weights[needed], frequency[needed], bounds, least_shared),
         }
     )
 
@@ -131,9 +135,9 @@ def _links(nodes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame
 
     Each member is first compared with its bucket's most typical one, the hub, and joins the camp of the most typical
     hub that it matches. That settles a bucket of near copies in linear time. Only members outside the hub's camp then
-    meet the members of the bucket's other camps.
+    look for partners in the bucket's other camps.
     """
-    rank = F.struct((F.col("shared") / F.col("total")).alias("typical"), "node").alias("rank")
+    rank = F.struct("typical", "node").alias("rank")
     members = nodes.select(F.explode("buckets").alias("bucket"), rank, "node", "total", "shared")
     hub = F.max(F.struct("rank", "node", "total", "shared")).alias("other")
     hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("n"))
@@ -142,23 +146,39 @@ def _links(nodes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame
 
     matched = spokes.join(nodes.select(F.col("node").alias("b"), rank), "b")
     camps = store(matched.groupBy("a").agg(F.max("rank")["node"].alias("camp")))
-    members = members.withColumn("hub", F.col("other.node")).drop("other")
+    members = members.groupBy("node", "rank", "total", F.col("other.node").alias("hub"))
+    members = members.agg(F.collect_list("bucket").alias("buckets")).where("node != hub")
     for role, camp in (("node", "camp"), ("hub", "hub_camp")):
         members = members.join(camps.toDF(role, camp), role, "left").withColumn(camp, F.coalesce(camp, role))
-    members = members.withColumn("oddness", _oddness(threshold))
-    bearable = F.explode(F.sequence(F.lit(0), _ODDNESS_STEPS - F.col("oddness"))).alias("oddness")
-    outsiders = members.where("camp != hub_camp").select("bucket", bearable, F.struct("*").alias("other"))
-    rest = members.where("node != hub").join(outsiders, ["bucket", "oddness"])
-    return spokes.union(_verified(rest.where("camp = hub_camp OR camp < other.camp"), profiles, threshold))
+    members = members.join(spokes.selectExpr("a AS node", "b AS hub", "true AS matched"), ["node", "hub"], "left")
+    members = store(members.withColumn("camp", F.expr("if(matched, hub_camp, camp)")).drop("matched"))
+    return spokes.union(_verified(_across_camps(members, profiles, threshold), profiles, threshold))
 
 
-def _oddness(threshold: float) -> Column:
-    """How much of the difference that the threshold allows a document's own shingles use up, in whole steps.
+def _across_camps(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The members of a bucket that may match an ``other`` one, which is neither in their camp nor in the hub's.
 
-    Two documents can match only if theirs add up to ``_ODDNESS_STEPS`` or less, so others need not meet.
+    They meet only on a shingle of both prefixes, and only in the size classes that the ``other`` can still match with
+    the weight that it has from this shingle on. Copies that differ from one text by unrelated edits thus stay apart.
     """
-    allowed = F.col("shared") * (1 / (threshold - _ROUNDING) - 1)
-    return F.floor(_ODDNESS_STEPS * (F.col("total") - F.col("shared")) / allowed)
+    outside = F.col("camp") != F.col("hub_camp")
+    members = members.withColumn("size", _size_class(F.col("total")))
+    hubs = members.groupBy("hub").agg(F.collect_set("size").alias("sizes"), F.bool_or(outside).alias("unsettled"))
+    members = members.join(splittable(hubs.where("unsettled"), "hub"), "hub")
+    members = members.join(profiles.selectExpr("row AS node", "prefix"), "node")
+    entries = members.select("*", F.inline("prefix"))
+
+    bar = threshold - _ROUNDING
+    least = _size_class(bar * F.col("total"))
+    most = _size_class(F.col("shared") * (1 + 1 / bar) - F.col("total"))
+    sizes = F.explode(F.filter("sizes", lambda size: size.between(least, most))).alias("size")
+    other = F.struct("node", "rank", "total", "shared", "camp", "buckets").alias("other")
+    met = entries.join(entries.where(outside).select("hub", "shingle", sizes, other), ["hub", "shingle", "size"])
+    return met.where(F.arrays_overlap("buckets", "other.buckets") & (~outside | (F.col("camp") < F.col("other.camp"))))
+
+
+def _size_class(weight: Column) -> Column:
+    return F.floor(F.log(_SIZE_STEP, weight))
 
 
 def _may_reach(threshold: float) -> Column:

@@ -50,6 +50,24 @@ def levelled(rarity: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.minimum(rarity, np.repeat(medians, np.diff(offsets)))
 
 
+def prefixes(
+    keys: np.ndarray, weights: np.ndarray, frequency: np.ndarray, offsets: np.ndarray, least_shared: np.ndarray
+) -> pa.Array:
+    """Per text, each ``shingle`` that can be the rarest one it has in common with a text that it matches.
+
+    All texts order their shingles alike, the rarest first. Two texts share at most the weight that each has from their
+    first common shingle on (``shared``), so a prefix ends where that falls below the text's ``least_shared``.
+    """
+    order, shared = np.empty(len(keys), np.intp), np.empty(len(keys))
+    for text in np.flatnonzero(np.diff(offsets)):
+        part = slice(offsets[text], offsets[text + 1])
+        order[part] = part.start + np.argsort(frequency[part], kind="stable")
+        shared[part] = np.cumsum(weights[order[part]][::-1], dtype=float)[::-1]
+    kept = np.flatnonzero((frequency[order] > 1) & (shared >= np.repeat(least_shared, np.diff(offsets))))
+    entries = pa.StructArray.from_arrays([keys[order[kept]].view(np.int64), shared[kept]], ["shingle", "shared"])
+    return arrays.lists(entries, np.searchsorted(kept, offsets))
+
+
 def weighted_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
     """The sum of the smaller weights over the sum of the larger ones. Each vector is (sorted keys, weights)."""
     (keys, weights), (other_keys, other_weights) = first, second

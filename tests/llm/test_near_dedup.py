@@ -79,6 +79,27 @@ def test_the_same_edits_make_a_near_copy_in_a_family_of_any_size(spark, copies):
     assert_same_rows(classes, [(doc_id, 0 if doc_id < len(family) else doc_id) for doc_id, _ in rows])
 
 
+def test_comparisons_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
+    compared, verified = [], near_dedup._verified
+
+    def counted(candidates, profiles, threshold):
+        compared.append(candidates.select("node", "other.node").distinct().count())
+        return verified(candidates, profiles, threshold)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    copies = [edited(words(150, 1), n % 7, n) for n in range(150)]
+    rows = list(enumerate(map(" ".join, copies + [text[:-1] for text in copies])))
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert sum(compared) < 20 * len(rows)
+
+
+def test_copies_of_different_lengths_equal_comparing_all_pairs(spark):
+    rng, original = random.Random(6), words(200, 1)
+    cuts = [original[rng.randrange(40) : 200 - rng.randrange(40)] for _ in range(200)]
+    rows = list(enumerate(" ".join(edited(text, 1 + n % 3, n)) for n, text in enumerate(cuts)))
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     table = documents(spark, ODD_TEXTS)
     kept = near_dedup.drop_near_duplicates(table)
