@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orecart.functions.arrays import position_of_greatest, total
+from orecart.learning import dirichlet
 from orecart.learning.tuning import task_count
 from orecart.operators.joins import union_all
 from orecart.plans.tweets.coherence import with_coherence
@@ -27,6 +28,9 @@ SUM_TOLERANCE = 1e-6
 
 MIN_WORDS_PER_TASK = 20_000
 
+# With fewer words, the further jobs that a fit in batches runs cost about as much as it saves.
+MIN_WORDS_FOR_BATCHES = 250_000
+
 
 class TopicModel:
     """A topic model fitted to term vectors. Without documents there are no topics."""
@@ -35,11 +39,15 @@ class TopicModel:
         self._vectors, self._topics, self._spark = vectors, topics, vectors.terms.sparkSession
         self._model = None
         if vectors.size:
-            require_model_fits(self._spark, f"A topic model of {vectors.width} terms", 8 * topics * vectors.width)
+            model_bytes = 8 * topics * vectors.width
+            require_model_fits(self._spark, f"A topic model of {vectors.width} terms", model_bytes)
             # Spark's defaults suit hundreds of iterations. With ten, each must take a large step on all the data.
             learner = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=SEED)
             tasks = task_count(cores(self._spark), vectors.occurrences, least=MIN_WORDS_PER_TASK)
-            self._model = learner.fit(vectors.documents.coalesce(tasks))
+            if vectors.occurrences >= MIN_WORDS_FOR_BATCHES and model_bytes <= dirichlet.MAX_MODEL_BYTES:
+                self._model = dirichlet.fit_in_batches(learner, vectors.documents, tasks)
+            else:
+                self._model = learner.fit(vectors.documents.coalesce(tasks))
 
     def term_weights(self) -> DataFrame:
         """Every ``topic`` with every ``term``, its ``term_count`` and its probability in the topic, ``weight``."""

@@ -1,7 +1,9 @@
 """Whole jobs give the same results by the routes that only large inputs take."""
 
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 
+from orecart.learning import dirichlet
 from orecart.operators import cooccurrence, joins, lookup, ranking
 from orecart.plans.postings import jobs as postings
 from orecart.plans.postings import sql as posting_sql
@@ -11,6 +13,7 @@ from orecart.plans.speeches import jobs as speeches
 from orecart.plans.speeches import sql as speech_sql
 from orecart.plans.tweets import jobs as tweets
 from orecart.plans.tweets import sql as tweet_sql
+from orecart.plans.tweets import topics
 from orecart.session import temporary_settings
 from tests.support import assert_matches_sql, final_plan
 
@@ -47,3 +50,26 @@ PAIR_JOBS = {
 def test_pairs_are_the_same_when_a_block_travels_in_many_parcels(spark, tiny_dir, monkeypatch, job):
     monkeypatch.setattr(cooccurrence, "_ENTRIES_PER_PARCEL", 50)
     assert_matches_sql(job(spark, tiny_dir), PAIR_JOBS[job], tiny_dir)
+
+
+@pytest.fixture
+def in_batches(monkeypatch):
+    """Fit topics in batches whatever the size. Gives the numbers of topics of the models that were so fitted."""
+    fitted, fit = [], dirichlet.fit_in_batches
+
+    def watched(learner, documents, tasks):
+        fitted.append(learner.getK())
+        return fit(learner, documents, tasks)
+
+    monkeypatch.setattr(topics, "MIN_WORDS_FOR_BATCHES", 1)
+    monkeypatch.setattr(dirichlet, "fit_in_batches", watched)
+    return fitted
+
+
+def test_the_most_coherent_model_fitted_in_batches_is_saved(spark, tiny_dir, in_batches, tmp_path):
+    rows = tweets.tweet_topic_coherence(spark, tiny_dir, output=tmp_path).collect()
+    assert sorted(in_batches) == [5, 10, 20] and len(rows) == 35
+    terms = dict(spark.read.parquet(str(tmp_path / "topic_vocabulary")).select("term_index", "term").collect())
+    saved = LocalLDAModel.load(str(tmp_path / "topic_model")).describeTopics().collect()
+    expected = {row.topic: row.top_terms for row in rows if row.chosen}
+    assert {row.topic: [terms[index] for index in row.termIndices] for row in saved} == expected
