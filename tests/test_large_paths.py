@@ -73,3 +73,10 @@ def test_the_most_coherent_model_fitted_in_batches_is_saved(spark, tiny_dir, in_
     saved = LocalLDAModel.load(str(tmp_path / "topic_model")).describeTopics().collect()
     expected = {row.topic: row.top_terms for row in rows if row.chosen}
     assert {row.topic: [terms[index] for index in row.termIndices] for row in saved} == expected
+
+
+def test_topics_fitted_in_batches_score_every_document(spark, tiny_dir, in_batches):
+    rows = tweets.tweet_topic_classifier(spark, tiny_dir).collect()
+    corpus = tweets.tweet_english_corpus(spark, tiny_dir).select("tweet_id", "sentiment").collect()
+    assert in_batches == [10] and sorted(row[:2] for row in rows) == sorted(corpus)
+    assert all(0 <= row.score <= 1 for row in rows) and len({row.score for row in rows}) > len(rows) / 2
