@@ -21,6 +21,7 @@ from orecart.llm.staging import splittable, store
 
 _ROUNDING = 1e-9
 _SIZE_STEP = 1.01
+_HUB_CAMP = -1
 _PROFILE_SCHEMA = (
     f"key {docs.KEY_TYPE}, digest binary, total double, shared double, typical double, "
     "shingles binary, weights binary, buckets array<bigint>, prefix array<struct<shingle: bigint, shared: double>>"
@@ -158,27 +159,30 @@ def _links(nodes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame
 def _across_camps(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """The members of a bucket that may match an ``other`` one, which is neither in their camp nor in the hub's.
 
-    They meet only on a shingle of both prefixes, and only in the size classes that the ``other`` can still match with
-    the weight that it has from this shingle on. Copies that differ from one text by unrelated edits thus stay apart.
+    They meet only on a shingle of both prefixes. The weight that a text has from there on limits how heavy a partner
+    can be: its ``reach``. A shingle's holders are summarised in cells of nearly equal weight, and the ``other`` visits
+    a cell only if that holds an earlier camp and each is within the other's reach. The hub's camp is the earliest.
+    Copies that differ from one text by unrelated edits thus stay apart.
     """
     outside = F.col("camp") != F.col("hub_camp")
-    members = members.withColumn("size", _size_class(F.col("total")))
-    hubs = members.groupBy("hub").agg(F.collect_set("size").alias("sizes"), F.bool_or(outside).alias("unsettled"))
-    members = members.join(splittable(hubs.where("unsettled"), "hub"), "hub")
-    members = members.join(profiles.selectExpr("row AS node", "prefix"), "node")
-    entries = members.select("*", F.inline("prefix"))
-
-    bar = threshold - _ROUNDING
-    least = _size_class(bar * F.col("total"))
-    most = _size_class(F.col("shared") * (1 + 1 / bar) - F.col("total"))
-    sizes = F.explode(F.filter("sizes", lambda size: size.between(least, most))).alias("size")
+    unsettled = splittable(members.where(outside).select("hub").distinct(), "hub")
+    members = members.join(unsettled, "hub").join(profiles.selectExpr("row AS node", "prefix"), "node")
+    camp = F.when(outside, F.col("camp")).otherwise(_HUB_CAMP).alias("camp")
+    size = F.floor(F.log(_SIZE_STEP, "total")).alias("size")
+    entries = store(members.select("hub", "node", "rank", "total", "buckets", camp, size, F.inline("prefix")))
+    entries = entries.withColumn("reach", F.col("shared") * (1 + 1 / (threshold - _ROUNDING)) - F.col("total"))
+    met = entries.join(splittable(_visits(entries), "shingle"), ["hub", "shingle", "size"])
+    return met.where(F.arrays_overlap("buckets", "other.buckets") & (F.col("camp") < F.col("other.camp")))
+
+
+def _visits(entries: DataFrame) -> DataFrame:
+    """The cells in which each ``other`` entry can have a partner. An entry without any such cell gets no row."""
+    bounds = F.min("total").alias("lightest"), F.max("reach").alias("farthest"), F.min("camp").alias("earliest")
+    cells = entries.groupBy("hub", "shingle", "size").agg(*bounds)
+    visits = entries.where(F.col("camp") != _HUB_CAMP).drop("size").join(cells, ["hub", "shingle"])
+    possible = visits.where("earliest < camp AND lightest <= reach AND total <= farthest")
     other = F.struct("node", "rank", "total", "shared", "camp", "buckets").alias("other")
-    met = entries.join(entries.where(outside).select("hub", "shingle", sizes, other), ["hub", "shingle", "size"])
-    return met.where(F.arrays_overlap("buckets", "other.buckets") & (~outside | (F.col("camp") < F.col("other.camp"))))
-
-
-def _size_class(weight: Column) -> Column:
-    return F.floor(F.log(_SIZE_STEP, weight))
+    return possible.select("hub", "shingle", "size", other)
 
 
 def _may_reach(threshold: float) -> Column:

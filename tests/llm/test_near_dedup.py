@@ -9,6 +9,7 @@ import pytest
 
 from orecart.llm import components, jobs, near_dedup, shingles
 from orecart.llm.tables import load
+from orecart.session import temporary_settings
 from orecart.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, words
 from tests.support import assert_same_rows
@@ -42,6 +43,15 @@ def edited(original, edits, seed):
     return copy
 
 
+def most_rows_generated(rows):
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return max(node.metrics().apply("numOutputRows").value() for node in nodes if node.nodeName() == "Generate")
+
+
 def test_the_job_equals_comparing_all_pairs(spark, tiny_dir):
     rows = load(spark, tiny_dir, "documents").select("doc_id", "text").collect()
     assert_same_rows(jobs.near_duplicate_classes(spark, tiny_dir), brute_force(rows))
@@ -100,6 +110,21 @@ def test_copies_of_different_lengths_equal_comparing_all_pairs(spark):
     assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+def test_a_shingle_is_not_copied_for_lengths_at_which_it_has_no_partner(spark, monkeypatch):
+    generated, across_camps = [], near_dedup._across_camps
+
+    def counted(*arguments):
+        candidates = across_camps(*arguments)
+        generated.append(most_rows_generated(candidates.select("node")))
+        return candidates
+
+    monkeypatch.setattr(near_dedup, "_across_camps", counted)
+    copies = [edited(words(150, 1), 4, n) + words(n % 30, 100 + n) for n in range(100)]
+    rows = list(enumerate(map(" ".join, [words(150, 1), *copies, *(text[1:] for text in copies)])))
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert generated[0] < 5 * len(rows)
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     table = documents(spark, ODD_TEXTS)
     kept = near_dedup.drop_near_duplicates(table)
