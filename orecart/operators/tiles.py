@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ ship_with_tasks(__name__)
 COSINE_SUMS = ("product", "left_square", "right_square")
 NEIGHBOUR_SUMS = ("neighbours", "weight", "weighted")
 
+_SORTED_AT_ONCE = 1 << 18
+
 
 class Meetings(NamedTuple):
     """A bounded chunk of the times that two entries share a basket. All meetings of a pair are in one chunk.
@@ -42,10 +45,10 @@ class Tile:
         self._parcels = [_opened(parcel) for parcel in parcels["entries"]]
         self._bounds = np.cumsum([0, *(parcel.metadata.num_rows for parcel in self._parcels)], dtype=np.int32)
         self._items = pc.unique(pa.chunked_array([pc.unique(part) for part in self._parts("item")])).sort()
-        self._item = np.concatenate([self._codes(part) for part in self._parts("item")])
+        self._item = self._joined(map(self._codes, self._parts("item")))
         present = self._parcels[0].schema.names
         self._value, self._known, self._chance, self._drawn = (
-            np.concatenate([part.to_numpy() for part in self._parts(name)]) if name in present else None
+            self._joined(part.to_numpy() for part in self._parts(name)) if name in present else None
             for name in ("value", "known", "chance", "drawn")
         )
         self._meetings_in_memory = meetings_in_memory
@@ -93,6 +96,14 @@ class Tile:
     def _parts(self, name: str) -> Iterator[pa.ChunkedArray]:
         return (_column(parcel, name) for parcel in self._parcels)
 
+    def _joined(self, parts: Iterator[np.ndarray]) -> np.ndarray:
+        """One part per parcel, end to end. Each is let go before the next is unpacked."""
+        first = next(parts)
+        whole = np.empty(self._bounds[-1], first.dtype)
+        for start, part in zip(self._bounds, chain([first], parts)):
+            whole[start : start + len(part)] = part
+        return whole
+
     def _codes(self, items: pa.ChunkedArray) -> np.ndarray:
         return pc.index_in(items, self._items).to_numpy()
 
@@ -123,29 +134,46 @@ class Tile:
 
     def _meetings(self) -> Iterator[Meetings]:
         entries, start, stop = np.hstack([np.empty((3, 0), np.int32), *self._runs()])
-        partners = np.arange(len(self._item), dtype=np.int32)
-        if self._drawn is not None:
-            # An entry that is not drawn takes its run from a second list, of the drawn partners only.
-            moved = len(partners) + np.append(0, np.cumsum(self._drawn[partners]))
-            start, stop = (np.where(self._drawn[entries], end, moved[end]) for end in (start, stop))
-            partners = np.append(partners, partners[self._drawn[partners]])
+        partners = None if self._drawn is None else self._sampled_partners(entries, start, stop)
         length = np.subtract(stop, start, out=stop)
-
-        for chunk in self._chunks(self._item[entries], length):
+        for chunk in self._chunks(entries, length):
             runs = length[chunk]
-            one = np.repeat(entries[chunk].astype(np.intp), runs)
-            other = partners[np.arange(len(one)) + np.repeat(start[chunk] - (np.cumsum(runs) - runs), runs)]
-            in_order = self._item[one] < self._item[other]
-            left, right = np.where(in_order, one, other), np.where(in_order, other, one)
-            yield Meetings(left, right, *pd.factorize(self._keys(self._item[left], self._item[right])))
-
-    def _chunks(self, item: np.ndarray, meetings: np.ndarray) -> list[np.ndarray]:
-        """Positions of entries, divided by item so that each part has about as many meetings as fit in memory."""
-        load = np.bincount(item, meetings, len(self._items))
-        chunk = ((np.cumsum(load) - load) // self._meetings_in_memory).astype(np.int32)[item]
-        ordered = np.argsort(chunk, kind="stable")
-        parts = np.split(ordered, np.flatnonzero(np.diff(chunk[ordered])) + 1)
-        return [part for part in parts if meetings[part].any()]
+            ones = np.repeat(entries[chunk], runs)
+            others = np.repeat(start[chunk] - (np.cumsum(runs, dtype=np.int32) - runs), runs)
+            others += np.arange(len(others), dtype=np.int32)
+            others = others if partners is None else partners[others]
+            # A hot item may have too many meetings all by itself. These are divided again, by the partner's item.
+            for part in self._chunks(others) if len(others) > 2 * self._meetings_in_memory else [slice(None)]:
+                one, other = ones[part].astype(np.intp), others[part].astype(np.intp)
+                in_order = self._item[one] < self._item[other]
+                left, right = np.where(in_order, one, other), np.where(in_order, other, one)
+                yield Meetings(left, right, *pd.factorize(self._keys(self._item[left], self._item[right])))
+
+    def _sampled_partners(self, entries: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """All positions and then the drawn ones again. The run of an entry that is not drawn is moved to those."""
+        everyone, undrawn = np.arange(len(self._item), dtype=np.int32), ~self._drawn[entries]
+        drawn_before = np.cumsum(np.append(False, self._drawn), dtype=np.int32)
+        for end in (start, stop):
+            end[undrawn] = len(everyone) + drawn_before[end[undrawn]]
+        return np.append(everyone, everyone[self._drawn])
+
+    def _chunks(self, entries: np.ndarray, meetings: np.ndarray | int = 1) -> Iterator[np.ndarray]:
+        """Places in ``entries``, divided by item so that each part has about as many ``meetings`` as fit in memory.
+
+        The entries are sorted a slice at a time, as sorting takes several times their own room.
+        """
+        meetings, load = np.broadcast_to(meetings, entries.shape), np.zeros(len(self._items))
+        slices = [slice(start, start + _SORTED_AT_ONCE) for start in range(0, len(entries), _SORTED_AT_ONCE)]
+        for part in slices:
+            load += np.bincount(self._item[entries[part]], meetings[part], len(load))
+        _, chunk_of = np.unique((np.cumsum(load) - load) // self._meetings_in_memory, return_inverse=True)
+        totals, pieces = np.bincount(chunk_of, load), []
+        chunk_of = chunk_of.astype(np.min_scalar_type(len(totals)))
+        for part in slices:
+            chunk = chunk_of[self._item[entries[part]]]
+            ordered = part.start + np.argsort(chunk, kind="stable").astype(np.int32)
+            pieces.append(np.split(ordered, np.cumsum(np.bincount(chunk, minlength=len(totals)))))
+        return (np.concatenate([piece[number] for piece in pieces]) for number in np.flatnonzero(totals))
 
 
 def parcels_of(lot: pa.Table, masks: Sequence[str], blocks: int) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from orecart.operators import tiles
 from orecart.operators.cooccurrence import Budget, Cooccurrence, shards_per_block
 from orecart.operators.tiles import Tile, parcels_of
 from orecart.sources.tables import local_table
@@ -111,6 +112,29 @@ def test_a_tile_takes_few_bytes_per_entry():
     assert meetings == 6 * lots * size // 4 and peak < 70 * lots * size
 
 
+def sums_and_bytes_per_entry(size=20_000, lots=10, **more) -> tuple[pa.Table, float]:
+    """Of a tile whose baskets each hold item 0 and three of 300 others. ``more`` are columns, as repeating values."""
+    places = np.arange(size)
+    constants = {"value": [1.0], "block": [0], "mask": [1], **more}
+    columns = {name: np.resize(values, size) for name, values in constants.items()}
+    columns["item"] = np.where(places % 4, places % 400, 0)
+    tables = [pa.table(columns | {"basket": places // 4 + lot * size, "lot": places * 0 + lot}) for lot in range(lots)]
+    parcels = pa.Table.from_batches([parcel for table in tables for parcel in parcels_of(table, ["mask"], 1)])
+    parcels = parcels.append_column("side", pa.repeat(0, lots))
+    tracemalloc.start()
+    try:
+        sums = pa.Table.from_batches(Tile(parcels, 1000).pair_sums(["baskets"]))
+        return sums, tracemalloc.get_traced_memory()[1] / (lots * size)
+    finally:
+        tracemalloc.stop()
+
+
+def test_an_item_in_every_basket_takes_no_more_memory(monkeypatch):
+    monkeypatch.setattr(tiles, "_SORTED_AT_ONCE", 20_000)
+    sums, size = sums_and_bytes_per_entry()
+    assert sums["baskets"].to_pylist() == [500] * 600 and size < 50
+
+
 def test_more_blocks_keep_tiles_whole_where_shards_would_cost_more():
     entries = 40 * Budget().entries // 2
     volumes = [(bucket, entries // 4096) for bucket in range(4096)]
