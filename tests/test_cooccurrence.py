@@ -135,6 +135,12 @@ def test_an_item_in_every_basket_takes_no_more_memory(monkeypatch):
     assert sums["baskets"].to_pylist() == [500] * 600 and size < 50
 
 
+def test_a_sampled_tile_with_a_hot_item_takes_few_bytes_per_entry(monkeypatch):
+    monkeypatch.setattr(tiles, "_SORTED_AT_ONCE", 20_000)
+    sums, size = sums_and_bytes_per_entry(chance=[0.5], drawn=[True] * 400 + [False] * 400)
+    assert sums["baskets"].to_pylist() == [500] * 600 and size < 65
+
+
 def test_more_blocks_keep_tiles_whole_where_shards_would_cost_more():
     entries = 40 * Budget().entries // 2
     volumes = [(bucket, entries // 4096) for bucket in range(4096)]
