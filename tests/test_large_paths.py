@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.clustering import LocalLDAModel
 
 from orecart.learning import dirichlet
-from orecart.operators import cooccurrence, joins, lookup, ranking
+from orecart.operators import cooccurrence, joins, lookup, ranking, tiles
 from orecart.plans.postings import jobs as postings
 from orecart.plans.postings import sql as posting_sql
 from orecart.plans.ratings import jobs as ratings
@@ -52,6 +52,11 @@ def test_pairs_are_the_same_when_a_block_travels_in_many_parcels(spark, tiny_dir
     assert_matches_sql(job(spark, tiny_dir), PAIR_JOBS[job], tiny_dir)
 
 
+def test_movie_pairs_are_the_same_when_a_tile_is_sorted_in_slices(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "_SORTED_AT_ONCE", 50)
+    assert_matches_sql(ratings.movie_pair_similarity(spark, tiny_dir), rating_sql.PAIR_SIMILARITY, tiny_dir)
+
+
 @pytest.fixture
 def in_batches(monkeypatch):
     """Fit topics in batches whatever the size. Gives the numbers of topics of the models that were so fitted."""
