@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orecart.learning.forests import scored_by_depth
 from orecart.learning.tuning import TrainingSet, Trial, best, cross_validate, grid, task_count, training_set
 from orecart.runtime import cores
 
@@ -59,14 +60,19 @@ def labelled(rows: DataFrame, width: int, values_per_row: int | None = None) ->
 
 
 def search(kind: str, train: TrainingSet) -> list[Trial]:
-    """The exact area under the ROC curve of each of the kind's settings in each fold."""
+    """The exact area under the ROC curve of each of the kind's settings in each fold. Forests share one fit."""
 
     def assess(settings: Sequence[dict], fit_rows: DataFrame, held_out: DataFrame) -> list[float]:
-        evaluator = BinaryClassificationEvaluator(numBins=0)
-        models = [_estimator(kind, train.width, setting).fit(fit_rows) for setting in settings]
-        return [evaluator.evaluate(model.transform(held_out)) for model in models]
-
-    return cross_validate(train.compact_rows, train.usable, [[setting] for setting in GRIDS[kind]], assess)
+        if kind == "forest":
+            depths = [setting["maxDepth"] for setting in settings]
+            deepest = _estimator(kind, train.width, settings[0] | {"maxDepth": max(depths)}).fit(fit_rows)
+            scored = scored_by_depth(deepest, held_out, depths)
+        else:
+            scored = [_estimator(kind, train.width, setting).fit(fit_rows).transform(held_out) for setting in settings]
+        return [BinaryClassificationEvaluator(numBins=0).evaluate(rows) for rows in scored]
+
+    groups = [GRIDS[kind]] if kind == "forest" else [[setting] for setting in GRIDS[kind]]
+    return cross_validate(train.compact_rows, train.usable, groups, assess)
 
 
 def fit(kind: str, train: TrainingSet) -> Classifier:
