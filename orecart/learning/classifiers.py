@@ -1,5 +1,6 @@
 """Two-class classifiers, tuned by cross-validated area under the ROC curve."""
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -60,19 +61,31 @@ def labelled(rows: DataFrame, width: int, values_per_row: int | None = None) ->
 
 
 def search(kind: str, train: TrainingSet) -> list[Trial]:
-    """The exact area under the ROC curve of each of the kind's settings in each fold. Forests share one fit."""
+    """The exact area under the ROC curve of each of the kind's settings in each fold.
+
+    Forests share one fit. A logistic model that converges within a lower iteration limit is that limit's model too.
+    """
 
     def assess(settings: Sequence[dict], fit_rows: DataFrame, held_out: DataFrame) -> list[float]:
+        area = BinaryClassificationEvaluator(numBins=0).evaluate
         if kind == "forest":
             depths = [setting["maxDepth"] for setting in settings]
             deepest = _estimator(kind, train.width, settings[0] | {"maxDepth": max(depths)}).fit(fit_rows)
-            scored = scored_by_depth(deepest, held_out, depths)
-        else:
-            scored = [_estimator(kind, train.width, setting).fit(fit_rows).transform(held_out) for setting in settings]
-        return [BinaryClassificationEvaluator(numBins=0).evaluate(rows) for rows in scored]
-
-    groups = [GRIDS[kind]] if kind == "forest" else [[setting] for setting in GRIDS[kind]]
-    return cross_validate(train.compact_rows, train.usable, groups, assess)
+            return [*map(area, scored_by_depth(deepest, held_out, depths))]
+        areas, iterations = {}, math.inf
+        for limit in sorted((setting["maxIter"] for setting in settings), reverse=True):
+            if limit < iterations:
+                model = _estimator(kind, train.width, settings[0] | {"maxIter": limit}).fit(fit_rows)
+                iterations = model.summary.totalIterations if kind == "logistic" else limit
+                score = area(model.transform(held_out))
+            areas[limit] = score
+        return [areas[setting["maxIter"]] for setting in settings]
+
+    by_penalty = {}
+    for setting in GRIDS[kind]:
+        by_penalty.setdefault(setting.get("regParam"), []).append(setting)
+    trials = cross_validate(train.compact_rows, train.usable, list(by_penalty.values()), assess)
+    return sorted(trials, key=lambda trial: GRIDS[kind].index(trial.setting))
 
 
 def fit(kind: str, train: TrainingSet) -> Classifier:

@@ -54,9 +54,11 @@ def _expectations(vectors: DataFrame, topics: np.ndarray, alpha: np.ndarray) ->
     shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(np.exp(_expected_log(topics)).T))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, log_shares = np.zeros(shared.value.shape), np.zeros(width)
+        # An unpickled array has a type object of its own, for which ``np.add.at`` takes a far slower route.
+        chances = shared.value.view(np.float64)
+        counts, log_shares = np.zeros(chances.shape), np.zeros(width)
         for terms, weights in (group for batch in batches for group in _by_length(batch, width)):
-            beta = shared.value.take(terms, axis=1)
+            beta = chances.take(terms, axis=1)
             log_theta = _expected_log(_inferred(beta, weights, alpha))
             log_shares += log_theta.sum(axis=1)
             beta *= np.exp(log_theta)[:, None]
