@@ -61,7 +61,7 @@ def cross_validate(
     """Score all settings on each ``fold`` of the rows that is ``usable``, several fits at a time.
 
     ``assess(settings, fit_rows, held_out)`` is called once per group and fold, so settings that can share a fit
-    belong in one group.
+    belong in one group. All folds of a group start together, as a few left over would keep most cores idle.
     """
 
     def run(job: tuple[int, int]) -> Sequence[float | None]:
@@ -71,7 +71,7 @@ def cross_validate(
     folds = range(len(usable))
     # Grids list their costliest settings last; starting with those keeps the cluster busy to the end.
     jobs = [(group, fold) for group in reversed(range(len(groups))) for fold in folds if usable[fold]]
-    scores = dict(zip(jobs, in_parallel(rows.sparkSession, run, jobs)))
+    scores = dict(zip(jobs, in_parallel(rows.sparkSession, run, jobs, max(CONCURRENT_JOBS, len(folds)))))
     return [
         Trial(setting, [scores[group, fold][place] if usable[fold] else None for fold in folds])
         for group, settings in enumerate(groups)

@@ -79,9 +79,9 @@ def partitions_for(spark: SparkSession, groups: int) -> int:
     return min(groups, MAX_PARTITIONS_PER_CORE * cores(spark))
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_JOBS) -> list:
     """``action`` of every item, in order, with their Spark jobs running side by side."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
